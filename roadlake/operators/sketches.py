@@ -71,7 +71,8 @@ def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame
             F.count("*").alias("n_total"),
         )
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for no input, where a plain aggregate gives an unreadable sketch.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", sketch, F.lit(n_counters)).alias("sketch"),
         F.sum("n_total").alias("n_total"),
     )
