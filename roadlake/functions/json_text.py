@@ -4,7 +4,7 @@
 ``201900000001.0`` becomes ``2.01900000001E11``. ``to_json`` writes small coordinates with an exponent.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from itertools import groupby
 
 from pyspark.sql import Column
@@ -21,10 +21,11 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": _BROKEN,
 }
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-# Everything from the previous match up to the next number that follows a key, and that number.
-_UP_TO_NUMBER = rf'\G((?:[^":]++|{_STRING}|:(?!\s*+[-0-9]))*+:\s*+)({_NUMBER})'
+# A quote right after a letter is neither escaped nor opens a string, so with a colon it ends a key.
+_NUMBER_AFTER_KEY = rf'"(?<=\w")\s*+:\s*+({_NUMBER})'
+# Text that opens with a brace and ends at the first closing one has no inner object and nothing trailing.
+_ONE_PAIR_OF_BRACES = rf"^[{WHITE_SPACE}]*+\x7B[^\x7D]*+\x7D[{WHITE_SPACE}]*+\z"
 
 
 def trim_white_space(text: Column) -> Column:
@@ -32,32 +33,46 @@ def trim_white_space(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def quote_numbers(text: Column) -> Column:
-    """Turn every number that is a key's value into a string. Invalid JSON stays invalid."""
-    return F.regexp_replace(text, _UP_TO_NUMBER, '$1"$2"')
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
-def parse_as_text(text: Column, keys: Iterable[str]) -> Column:
-    """A struct with the text of each top-level key; ``is_json_object`` tells whether to trust it."""
-    return F.from_json(text, ddl(dict.fromkeys([*keys, _BROKEN], "string")), _STRICT)
+def _parse(text: Column, keys: Sequence[str]) -> Column:
+    """The keys' values in the text's first JSON value, or null if that is no well-formed object."""
+    parsed = F.from_json(text, ddl(dict.fromkeys([*keys, _BROKEN], "string")), _STRICT)
+    return _once(parsed, lambda values: F.when(values[_BROKEN].isNull(), values))
 
 
-def closes_once(text: Column) -> Column:
-    """Whether the first closing brace ends the text, which rules out inner objects and trailing text."""
-    return text.rlike(rf"^[^}}]*+\}}[{WHITE_SPACE}]*+\z")
+def json_fields(text: Column, keys: Sequence[str]) -> Column:
+    """A struct with the text of some top-level keys, or null unless the text is exactly one JSON object.
 
-
-def is_json_object(text: Column, parsed: Column | None = None) -> Column:
-    """Whether the text is exactly one well-formed JSON object. Pass ``parse_as_text`` if at hand."""
-    parsed = parse_as_text(text, []) if parsed is None else parsed
+    Numbers keep the form they were written in, and nested values become compact JSON.
+    """
+    exact = _parse(F.regexp_replace(text, _NUMBER_AFTER_KEY, '":"$1"') if keys else text, keys)
 
     def n_values(ending: str) -> Column:
         return F.json_array_length(F.concat(F.lit("["), text, F.lit(ending)))
 
+    def restore_nested(parses: Column) -> Column:
+        # Putting numbers in quotes also reaches into nested objects, so these are taken from a plain parse.
+        values = [
+            F.when(F.left(parses["plain"][key], F.lit(1)).isin(*"[{"), parses["plain"][key])
+            .otherwise(parses["exact"][key])
+            .alias(key)
+            for key in [*keys, _BROKEN]
+        ]
+        return F.when(parses["plain"].isNotNull(), F.struct(*values))
+
     # The parser reaches what is appended only if nothing follows the text's first value.
-    nothing_follows = closes_once(text) | ((n_values("]") == 1) & (n_values(",0]") == 2))
-    is_object = trim_white_space(text).startswith("{") & parsed[_BROKEN].isNull() & nothing_follows
-    return F.coalesce(is_object, F.lit(False))
+    is_one_object = trim_white_space(text).startswith("{") & (n_values("]") == 1) & (n_values(",0]") == 2)
+    parses = F.struct(exact.alias("exact"), _parse(text, keys).alias("plain"))
+    return F.when(text.rlike(_ONE_PAIR_OF_BRACES), exact).when(is_one_object, _once(parses, restore_nested))
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether the text is exactly one well-formed JSON object."""
+    return json_fields(text, []).isNotNull()
 
 
 def json_with_nulls(values: Column) -> Column:

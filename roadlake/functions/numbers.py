@@ -8,9 +8,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from roadlake.functions.text import null_if_empty
-
-_DECIMAL = r"([+-]?[0-9]+)(?:[.,][0-9]+)?"
+_DECIMAL = r"[+-]?[0-9]+(?:[.,][0-9]+)?"
 _NUMBER = rf"^ *{_DECIMAL} *\z"
 _SCIENTIFIC_NUMBER = rf"^ *{_DECIMAL}(?:[eE][+-]?[0-9]+)? *\z"
 
@@ -23,7 +21,8 @@ def parse_number(text: Column, allow_exponent: bool = False) -> Column:
 
 def parse_integer(text: Column) -> Column:
     """``parse_number`` truncated toward zero; null also beyond 32 bits."""
-    return null_if_empty(F.regexp_extract(text, _NUMBER, 1)).try_cast("int")
+    whole_part = F.substring_index(F.substring_index(text, ".", 1), ",", 1)
+    return F.when(text.rlike(_NUMBER), whole_part).try_cast("int")
 
 
 def integer_code(text: Column) -> Column:

@@ -34,8 +34,8 @@ def restore_text(text: Column) -> Column:
 
 def restore_code(text: Column) -> Column:
     """Like ``restore_text``; an integer that went through a float also loses its ``.0``."""
-    as_integer = F.regexp_replace(text, r"^(-?[0-9]+)\.0\z", "$1")
-    return F.when(text.endswith(".0"), as_integer).otherwise(restore_text(text))
+    was_float = text.endswith(".0") & text.rlike(r"^-?[0-9]+\.0\z")
+    return F.when(was_float, F.substring_index(text, ".", 1)).when(~is_missing_marker(text), text)
 
 
 def drop_float_suffix(text: Column) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.operators.merge import CURATED_TYPES, as_curated, curated_reports, merge_reports
+from roadlake.operators.merge import CURATED_TYPES, as_curated, curated_reports, effective_reports
 from roadlake.schema import PARTITION_COLUMNS
 from roadlake.sources.versioned import VersionedTable
 from roadlake.workspace import materialize
@@ -24,14 +24,15 @@ class CuratedTable(VersionedTable):
     def merge_messages(self, messages: DataFrame) -> int:
         """Add or correct accidents from their newest messages.
 
-        Only partitions that an accident leaves or enters are rewritten; of the others, just the accident
-        numbers are read.
+        Only partitions that an accident leaves or enters are rewritten, so merging the same messages again
+        rewrites none.
         """
-        reports = materialize(curated_reports(messages))
-        former = self.read().join(reports, "num_acc", "left_semi")
-        partitions = former.select(*self.partition_by).union(reports.select(*self.partition_by)).distinct()
+        changed = materialize(effective_reports(self.read(), curated_reports(messages), self.partition_by))
+        left = changed.where(F.col("former").isNotNull()).select("former.*")
+        partitions = left.union(changed.select(*self.partition_by)).distinct()
         is_touched = {tuple(partition) for partition in partitions.collect()}.__contains__
-        return self.commit(merge_reports(self.read(only=is_touched), reports), replaces=is_touched)
+        unchanged = self.read(only=is_touched).join(changed.select("num_acc"), "num_acc", "left_anti")
+        return self.commit(unchanged.unionByName(changed.drop("former")), replaces=is_touched)
 
     def replace_years(self, typed: DataFrame, years: Collection[int]) -> int:
         """Put the typed rows of some years in place of all that the table holds for those years."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake.jobs.checks import require_equal_counts
-from roadlake.operators.frames import quarantine_rows, stringify
+from roadlake.operators.frames import quarantine_rows, stringify, with_costly_column
 from roadlake.operators.histograms import histogram
 from roadlake.operators.profile import describe, preview
 from roadlake.operators.records import broken_rules, with_hour
@@ -45,7 +45,7 @@ def explore(spark: SparkSession, source: DataFrame | str, report: str, key_colum
 
 def validate(accidents: DataFrame, passed: str, quarantine: str) -> DataFrame:
     """Store the rows within their documented ranges; store and give the others, with their ``broken_rules``."""
-    checked = accidents.withColumn("broken_rules", broken_rules(with_severity="grav" in accidents.columns))
+    checked = with_costly_column(accidents, "broken_rules", broken_rules(with_severity="grav" in accidents.columns))
     sound, failing = quarantine_rows(checked, F.size("broken_rules") == 0)
     n_passed = store_table(sound.drop("broken_rules"), passed).count()
     quarantined = store_table(failing, quarantine)

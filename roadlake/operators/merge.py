@@ -1,5 +1,7 @@
 """Bringing several records of one accident down to one: copies in the raw zone, and corrections."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,23 +46,21 @@ def curated_reports(messages: DataFrame) -> DataFrame:
     return as_curated(latest_reports(typed_messages(messages)), "inserted")
 
 
-def merge_reports(curated: DataFrame, reports: DataFrame) -> DataFrame:
-    """Apply ``curated_reports`` to curated rows.
+def effective_reports(curated: DataFrame, reports: DataFrame, remember: Sequence[str]) -> DataFrame:
+    """The curated rows that ``curated_reports`` make, leaving out reports no newer than the stored row.
 
-    A report replaces all accident fields unless the row comes from a newer message; ``grav`` stays.
+    A report replaces all accident fields, while ``grav`` stays. ``former`` holds the columns to ``remember``
+    of the row that it replaces, and is null for a new accident.
     """
-    both = curated.select("num_acc", F.struct("*").alias("old")).join(
-        reports.select("num_acc", F.struct("*").alias("new")), "num_acc", "full"
-    )
-    old_order, new_order = (F.struct(*[f"{side}.{name}" for name in MESSAGE_ORDER]) for side in ("old", "new"))
-    corrected = (
-        F.col("new")
-        .withField("grav", F.col("old.grav"))
-        .withField("origin", F.when(F.col("old.origin") == "inserted", "inserted").otherwise("updated"))
+    stored = curated.select(
+        "num_acc", F.struct("grav", "origin", *MESSAGE_ORDER).alias("old"), F.struct(*remember).alias("former")
     )
-    row = (
-        F.when(F.col("old").isNull(), F.col("new"))
-        .when(F.col("new").isNotNull() & (new_order > old_order), corrected)
-        .otherwise(F.col("old"))
+    is_new = F.col("old").isNull()
+    is_newer = F.struct(*MESSAGE_ORDER) > F.struct(*[f"old.{name}" for name in MESSAGE_ORDER])
+    origin = F.when(is_new | (F.col("old.origin") == "inserted"), "inserted").otherwise("updated")
+    return (
+        reports.join(stored, "num_acc", "left")
+        .where(is_new | is_newer)
+        .withColumns({"grav": F.col("old.grav"), "origin": origin})
+        .select(*CURATED_TYPES, "former")
     )
-    return both.select(row.alias("row")).select("row.*")

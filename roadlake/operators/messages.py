@@ -27,24 +27,11 @@ def mark_readable(messages: DataFrame) -> DataFrame:
 
 
 def open_messages(messages: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
-    """Add ``is_readable`` and the accident fields as text; the fields mean nothing where it is false.
-
-    Numbers keep the form they were written in, and nested values become compact JSON.
-    """
-    payload, keys = F.col("payload"), [SOURCE_NAMES[name] for name in fields]
-    parses = F.struct(
-        json_text.parse_as_text(json_text.quote_numbers(payload), keys).alias("exact"),
-        # Quoting also alters the inside of nested objects; the rare payloads with any are read again.
-        F.when(~json_text.closes_once(payload), json_text.parse_as_text(payload, keys)).alias("unquoted"),
-    )
-
-    def text_of(key: str) -> Column:
-        nested = F.col(f"_parses.unquoted.{key}")
-        return F.when(nested.rlike(r"^[\[{]"), nested).otherwise(F.col(f"_parses.exact.{key}"))
-
-    opened = {"is_readable": json_text.is_json_object(payload, F.col("_parses.exact"))}
-    opened |= {name: text_of(key) for name, key in zip(fields, keys)}
-    return with_costly_column(messages, "_parses", parses).withColumns(opened).drop("_parses")
+    """Add ``is_readable`` and the accident fields as text, exactly as the payload spells them."""
+    values = json_text.json_fields(F.col("payload"), [SOURCE_NAMES[name] for name in fields])
+    opened = {"is_readable": F.col("_values").isNotNull()}
+    opened |= {name: F.col("_values")[SOURCE_NAMES[name]] for name in fields}
+    return with_costly_column(messages, "_values", values).withColumns(opened).drop("_values")
 
 
 def decode_json(messages: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from roadlake.functions.geo import chord_length, globe_position, is_located
 from roadlake.operators.components import connected_components
+from roadlake.operators.frames import union_by_name
 from roadlake.operators.joins import join_back
 from roadlake.operators.proximity import AXES, CUBE, CUBE_CAPACITY, cube_of, touching_cubes, within_reach
 from roadlake.operators.ranking import Order, number_in_order
@@ -87,20 +88,24 @@ def _units(sites: DataFrame, width: float, min_accidents: int, capacity: int) ->
 
 
 def _contacts(units: DataFrame, reach: float, width: float, capacity: int) -> DataFrame:
-    """The pairs of neighbouring units ``a`` and ``b``, a unit with itself included.
+    """The pairs of neighbouring units ``a`` and ``b``.
 
-    Where ``a`` is a single site, ``n_near`` counts the accidents of ``b`` in its reach.
+    A single site ``a`` is paired with every unit in its reach, itself included, and ``n_near`` counts the
+    accidents there. Two dense units are paired once, with ``is_dense`` set.
     """
-    probes = units.where(~F.col("is_crowded")).select("an", *AXES, F.col("unit").alias("a"))
-    others = units.select("an", *AXES, F.col("unit").alias("b"), F.col("n_accidents").alias("n_near"))
-    near = within_reach(probes, others, reach, ["an"], ["b"], {"n_near": F.sum}, capacity)
-    contacts = near.groupBy("a", "b").agg(F.sum("n_near").alias("n_near"))
+    probes = units.where(~F.col("is_crowded")).select("an", *AXES, F.col("unit").alias("a"), "is_dense")
+    others = units.withColumnsRenamed({"unit": "b", "is_dense": "is_dense_too", "n_accidents": "n_near"})
+    classes = ["b", "is_dense_too", "is_crowded"]
+    contacts = (
+        within_reach(probes, others, reach, ["an"], classes, {"n_near": F.sum}, capacity)
+        .where(~F.col("is_dense") | F.col("is_crowded") | (F.col("is_dense_too") & (F.col("a") < F.col("b"))))
+        .groupBy("a", "b", "is_dense")
+        .agg(F.sum("n_near").alias("n_near"))
+    )
     crowded = units.where("is_crowded")
     if not crowded.isEmpty():
         touching = touching_cubes(crowded, reach, width, ["an"], "unit")
-        themselves = crowded.groupBy(F.col("unit").alias("a"), F.col("unit").alias("b"))
-        own = themselves.agg(F.sum("n_accidents").alias("n_near"))
-        contacts = contacts.union(own).union(touching.withColumn("n_near", F.lit(0)))
+        contacts = union_by_name([contacts, touching.withColumn("is_dense", F.lit(True))])
     return materialize(contacts)
 
 
@@ -119,25 +124,26 @@ def density_clusters(
     units = _units(_sites(points, "an", ["first_num_acc"]), width, min_accidents, capacity // 8)
     contacts = _contacts(units, reach, width, capacity)
 
-    sizes = contacts.groupBy(F.col("a").alias("node")).agg(F.sum("n_near").alias("n_near"))
-    core = materialize(sizes.where(F.col("n_near") >= min_accidents).select("node"))
-    links = contacts.join(core.toDF("a"), "a", "left_semi").join(core.toDF("b"), "b", "left_semi")
+    sparse = contacts.where(~F.col("is_dense")).select("a", "b", "n_near")
+    core_sites = sparse.groupBy("a").agg(F.sum("n_near").alias("n_near")).where(F.col("n_near") >= min_accidents)
+    dense_units = units.where(F.col("is_dense") & (F.col("site") == F.col("unit")))
+    core = materialize(dense_units.select(F.col("unit").alias("node")).union(core_sites.select("a")))
+    sparse_links = sparse.join(core.toDF("a"), "a", "left_semi").join(core.toDF("b"), "b", "left_semi")
+    links = union_by_name([contacts.where("is_dense"), sparse_links])
+
     members = core.join(connected_components(links), "node", "left").select(
-        "node", F.coalesce("component", "node").alias("component")
+        F.col("node").alias("unit"), F.coalesce("component", "node").alias("component")
     )
     names = units.select(F.col("site").alias("first_site"), F.col("first_num_acc").alias("cluster_id"))
-    clusters = members.groupBy("component").agg(F.min("node").alias("first_site"), F.count("*").alias("n_units"))
+    clusters = members.groupBy("component").agg(F.min("unit").alias("first_site"), F.count("*").alias("n_units"))
     named = join_back(members, materialize(clusters.join(names, "first_site")), ["component"], "n_units")
-
-    # A core unit's core neighbours, itself among them, are all in its own cluster.
-    verdicts = (
-        contacts.join(named.select(F.col("node").alias("b"), "cluster_id"), "b")
-        .groupBy(F.col("a").alias("unit"))
-        .agg(F.min("cluster_id").alias("cluster_id"), F.bool_or(F.col("a") == F.col("b")).alias("is_core"))
-    )
-    kind = F.when(F.col("is_core"), "core").when(~F.col("is_core"), "border").otherwise("noise")
-    answers = units.join(verdicts, "unit", "left").select(
-        "lat", "lon", "an", "n_accidents", kind.alias("point_kind"), "cluster_id"
+    borders = (
+        sparse.join(core.toDF("a"), "a", "left_anti")
+        .join(named.select(F.col("unit").alias("b"), "cluster_id"), "b")
+        .groupBy("a")
+        .agg(F.lit("border"), F.min("cluster_id"))
     )
+    verdicts = named.select("unit", F.lit("core").alias("point_kind"), "cluster_id").union(borders)
+    answers = units.select("unit", "lat", "lon", "an", "n_accidents").join(verdicts, "unit", "left")
     labelled = join_back(points, materialize(answers), ["lat", "lon", "an"], "n_accidents")
-    return labelled.select("num_acc", "point_kind", "cluster_id")
+    return labelled.select("num_acc", F.coalesce("point_kind", F.lit("noise")).alias("point_kind"), "cluster_id")

@@ -14,8 +14,8 @@ from roadlake.operators.documents import document_changes
 from roadlake.operators.frames import union_by_name
 from roadlake.operators.merge import curated_reports
 from roadlake.operators.records import restore_types
-from roadlake.plans.downloads import yearly_files
-from roadlake.schema import CLEANED_TYPES, FIELDS, PARTITION_COLUMNS
+from roadlake.operators.yearly_files import YearlyFiles
+from roadlake.schema import CLEANED_TYPES, PARTITION_COLUMNS
 from roadlake.sources.tables import read_table
 from roadlake.workspace import scratch_path
 
@@ -64,9 +64,9 @@ def curated_table_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def replace_reissued_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts per partition after two years have been replaced by the content of the yearly files."""
     table = _new_table(spark, data_dir)
-    cleaned, _ = yearly_files(spark, data_dir).clean()
-    as_in_the_file = cleaned.withColumns({name: to_latin1_characters(F.col(name)) for name in FIELDS})
-    table.replace_years(restore_types(as_in_the_file), REISSUED_YEARS)
+    lines = read_table(spark, data_dir, "yearly_lines").withColumn("line_text", to_latin1_characters(F.col("line_text")))
+    cleaned, _ = YearlyFiles.from_numbered_lines(lines).clean()
+    table.replace_years(restore_types(cleaned), REISSUED_YEARS)
     return (
         table.read()
         .groupBy("an", "dep")

@@ -10,8 +10,7 @@ from roadlake.sources.tables import read_table
 from roadlake.workspace import scratch_path
 
 
-def yearly_files(spark: SparkSession, data_dir: str) -> YearlyFiles:
-    """The yearly files of a data folder."""
+def _yearly_files(spark: SparkSession, data_dir: str) -> YearlyFiles:
     return YearlyFiles.from_numbered_lines(read_table(spark, data_dir, "yearly_lines"))
 
 
@@ -35,23 +34,23 @@ def combine_yearly_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_file_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's delimiter, missing and extra columns and malformed lines, to look at before loading."""
-    return yearly_files(spark, data_dir).layout_report()
+    return _yearly_files(spark, data_dir).layout_report()
 
 
 def quarantine_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that cleaning rejects, with their position, the reason and their raw text."""
-    _, rejected = yearly_files(spark, data_dir).clean()
+    _, rejected = _yearly_files(spark, data_dir).clean()
     return quarantine_lines(rejected, scratch_path(spark, "quarantine"))
 
 
 def repair_split_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accidents recovered from lines that an unquoted delimiter in the address had split."""
-    return yearly_files(spark, data_dir).repair_split_addresses()
+    return _yearly_files(spark, data_dir).repair_split_addresses()
 
 
 def conform_columns_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """All well-formed lines, those of files with an overlong header being named by position."""
-    return yearly_files(spark, data_dir).conform_columns()
+    return _yearly_files(spark, data_dir).conform_columns()
 
 
 def export_cleaned_csv(spark: SparkSession, data_dir: str) -> DataFrame:

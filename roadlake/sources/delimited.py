@@ -9,6 +9,7 @@ from roadlake.functions.numbers import parse_integer, parse_number
 from roadlake.functions.text import matches_glob, to_latin1_characters
 from roadlake.operators.yearly_files import FILE_PATTERN, YearlyFiles
 from roadlake.schema import CLEANED_TYPES, SOURCE_NAMES, ddl
+from roadlake.session import COMPILABLE_METHODS, preferring
 from roadlake.workspace import counting
 
 ENCODING = "ISO-8859-1"
@@ -35,11 +36,9 @@ def read_delimited(spark: SparkSession, path: str, columns: Sequence[str] | None
 
 def write_delimited(rows: DataFrame, path: str) -> int:
     """Write quoted CSV in place of an earlier output, with ``?`` for what Latin-1 lacks. Gives the row count."""
-    # Header names may hold dots or differ only in case, so the columns are addressed by position.
-    numbered = rows.toDF(*[f"c{position}" for position in range(len(rows.columns))])
-    text = numbered.select(*[to_latin1_characters(F.col(name).cast("string")) for name in numbered.columns])
-    written, n_rows = counting(text.toDF(*rows.columns))
-    written.write.options(**DIALECT, quoteAll=True).mode("overwrite").csv(path)
+    written, n_rows = counting(rows)
+    with preferring(rows.sparkSession, COMPILABLE_METHODS):
+        written.write.options(**DIALECT, quoteAll=True).mode("overwrite").csv(path)
     return n_rows()
 
 
@@ -62,6 +61,12 @@ def read_cleaned(spark: SparkSession, source: DataFrame | str) -> DataFrame:
     return rows.select(*[declared(name, kind).alias(name) for name, kind in CLEANED_TYPES.items() if name in stored_types])
 
 
+def _decoded_line(stored: Column) -> Column:
+    """The text of a Latin-1 line that Spark read without decoding, less the return of a CRLF."""
+    encoded = stored.cast("binary")
+    return F.decode(F.left(encoded, F.length(encoded) - stored.endswith("\r").cast("int")), ENCODING)
+
+
 def read_mixed_delimited(spark: SparkSession, folder: str, pattern: str = FILE_PATTERN) -> YearlyFiles:
     """The Latin-1 files of a folder whose names match a pattern, whatever their delimiters and columns.
 
@@ -69,21 +74,15 @@ def read_mixed_delimited(spark: SparkSession, folder: str, pattern: str = FILE_P
     """
     stored = spark.read.text(folder, lineSep="\n")
     name = F.col("file_name").cast("string") if "file_name" in stored.columns else F.col("_metadata.file_name")
-    text = F.decode(F.col("value").cast("binary"), ENCODING)
-    lines = stored.where(matches_glob(name, pattern)).select(
-        name.alias("file_name"),
-        F.left(text, F.length(text) - F.col("value").endswith("\r").cast("int")).alias("line_text"),
-        F.col("_metadata.file_name").alias("piece"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-    )
-    reading_order = F.struct(F.length("piece"), "piece", F.monotonically_increasing_id())
+    lines = stored.where(matches_glob(name, pattern)).select(name.alias("file_name"), "value", "_metadata")
+    piece = F.col("_metadata.file_name")
     headers = (
-        lines.where(F.col("block_start") == 0)
-        .withColumn("reading_order", reading_order)
+        lines.where(F.col("_metadata.file_block_start") == 0)
+        .withColumn("reading_order", F.struct(F.length(piece), piece, F.monotonically_increasing_id()))
         .groupBy("file_name")
-        .agg(F.min_by("line_text", "reading_order").alias("header"))
+        .agg(_decoded_line(F.min_by("value", "reading_order")).alias("header"))
     )
-    return YearlyFiles(lines.select("file_name", "line_text"), headers)
+    return YearlyFiles(lines.select("file_name", _decoded_line(F.col("value")).alias("line_text")), headers)
 
 
 def write_line_files(lines: DataFrame, folder: str) -> None:

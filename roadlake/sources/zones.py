@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake.schema import PROCESSED_TYPES, RAW_TYPES, ddl
+from roadlake.session import COMPILABLE_METHODS, preferring
 from roadlake.workspace import counting
 
 # A file stream skips files that look old; a copy that kept its date must not be lost to that.
 _ANY_AGE = "36500d"
+# Each file costs time however little it holds, so even a few rows are worth spreading over all cores.
+_ALL_CORES_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+# One job lists all years at once; by default each year would get a job for its departments.
+_ONE_LISTING_JOB = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "4"}
 
 
 def store_table(rows: DataFrame, path: str) -> DataFrame:
@@ -26,13 +31,15 @@ def write_partitioned(rows: DataFrame, path: str, by: Sequence[str], keep_others
     """
     written, n_rows = counting(rows.hint("rebalance", *by))
     scope = "dynamic" if keep_others else "static"
-    written.write.partitionBy(*by).option("partitionOverwriteMode", scope).mode("overwrite").parquet(path)
+    with preferring(rows.sparkSession, _ALL_CORES_WRITE | COMPILABLE_METHODS):
+        written.write.partitionBy(*by).option("partitionOverwriteMode", scope).mode("overwrite").parquet(path)
     return n_rows()
 
 
 def read_partitioned(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
     """A zone with its partition columns. Declaring the types keeps department ``01`` from becoming 1."""
-    return spark.read.schema(ddl(types)).parquet(path).select(*types)
+    with preferring(spark, _ONE_LISTING_JOB):
+        return spark.read.schema(ddl(types)).parquet(path).select(*types)
 
 
 def read_processed_zone(spark: SparkSession, path: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Running a stream until it has caught up, into outputs that a replayed batch cannot double."""
 
 import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,28 +10,20 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from roadlake.operators.frames import empty_frame
 from roadlake.schema import ddl
+from roadlake.session import preferring
 from roadlake.sources import files
 
 log = logging.getLogger(__name__)
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
+def state_on_disk(spark: SparkSession) -> AbstractContextManager:
     """Streams started inside keep their state in RocksDB, unless the session names a store itself.
 
     Spark's default holds all state on the heap, which will not do for state that grows with the data.
     """
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _STATE_ON_DISK)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+    return preferring(spark, {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB})
 
 
 def drain_stream(writer: DataStreamWriter, checkpoint: str) -> None:
