@@ -21,11 +21,12 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": _BROKEN,
 }
+_GAP = f"[{WHITE_SPACE}]*+"
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 # A quote right after a letter is neither escaped nor opens a string, so with a colon it ends a key.
-_NUMBER_AFTER_KEY = rf'"(?<=\w")\s*+:\s*+({_NUMBER})'
+_NUMBER_AFTER_KEY = rf'"(?<=\w"){_GAP}:{_GAP}({_NUMBER})'
 # Text that opens with a brace and ends at the first closing one has no inner object and nothing trailing.
-_ONE_PAIR_OF_BRACES = rf"^[{WHITE_SPACE}]*+\x7B[^\x7D]*+\x7D[{WHITE_SPACE}]*+\z"
+_ONE_PAIR_OF_BRACES = rf"^{_GAP}\x7B[^\x7D]*+\x7D{_GAP}\z"
 
 
 def trim_white_space(text: Column) -> Column:

@@ -1,9 +1,10 @@
 """Search documents: their shape, their index mapping, and the actions that keep an index current."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlake.functions.geo import is_valid_point
+from roadlake.operators.joins import fetch_matches
 from roadlake.schema import ONE_HOT_COLUMNS, PROCESSED_TYPES
 
 INDEX_NAME = "accidents"
@@ -42,15 +43,12 @@ def document_changes(old: DataFrame, changed: DataFrame) -> DataFrame:
 
     ``changed`` holds the new row of every accident that may have changed; the others are not looked at.
     """
-
-    def document() -> Column:
-        return F.when(is_valid_point(), F.struct(*SEARCHED_FIELDS))
-
+    document = F.when(is_valid_point(), F.struct(*SEARCHED_FIELDS))
+    indexed = filter_valid_coordinates(old).select("num_acc", document.alias("before"))
     before, after = F.col("before"), F.col("after")
     action = F.when(before.isNull(), "create").when(after.isNull(), "delete").otherwise("update")
     return (
-        changed.select("num_acc", document().alias("after"))
-        .join(filter_valid_coordinates(old).select("num_acc", document().alias("before")), "num_acc", "left")
+        fetch_matches(changed.select("num_acc", document.alias("after")), indexed, "num_acc")
         .where(~before.eqNullSafe(after))
         .select("num_acc", action.alias("index_action"), "after.*")
     )

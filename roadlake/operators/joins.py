@@ -89,3 +89,13 @@ def join_back(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str
     salted = hot.attach(rows, keys).withColumn(_SALT, salt).drop("_shares")
     copies = groups.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_shares - 1)))
     return join_groups(salted, copies, [*keys, _SALT], "left").drop(_SALT)
+
+
+def fetch_matches(few: DataFrame, many: DataFrame, key: str) -> DataFrame:
+    """A left join for a left side that is usually far smaller than the right.
+
+    Spark cannot broadcast the left side of a left join, and would shuffle all of the right. It can thin out
+    the right side by the stored keys, if their size allows, and otherwise shuffles no more than before.
+    """
+    few = materialize(few)
+    return few.join(many.join(few.select(key), key, "left_semi"), key, "left")

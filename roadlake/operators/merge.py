@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadlake.functions.clock import normalize_year
 from roadlake.functions.text import null_if_empty
+from roadlake.operators.joins import fetch_matches
 from roadlake.operators.messages import latest_reports, typed_messages
 from roadlake.operators.records import typed_field
 from roadlake.schema import CLEANED_TYPES, FIELDS, MESSAGE_ORDER, MESSAGE_TYPES
@@ -59,7 +60,7 @@ def effective_reports(curated: DataFrame, reports: DataFrame, remember: Sequence
     is_newer = F.struct(*MESSAGE_ORDER) > F.struct(*[f"old.{name}" for name in MESSAGE_ORDER])
     origin = F.when(is_new | (F.col("old.origin") == "inserted"), "inserted").otherwise("updated")
     return (
-        reports.join(stored, "num_acc", "left")
+        fetch_matches(reports, stored, "num_acc")
         .where(is_new | is_newer)
         .withColumns({"grav": F.col("old.grav"), "origin": origin})
         .select(*CURATED_TYPES, "former")

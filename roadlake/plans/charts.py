@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from roadlake.operators import histograms
 from roadlake.operators.fill_values import has_observed_point
 from roadlake.operators.records import with_hour
-from roadlake.plans.preprocessing import filled_records
+from roadlake.plans.common import filled_records
 from roadlake.sources.tables import read_table
 
 

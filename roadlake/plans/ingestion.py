@@ -7,19 +7,15 @@ from roadlake.functions.numbers import parse_number
 from roadlake.jobs import ingest
 from roadlake.operators import audit
 from roadlake.operators.messages import decode_json
+from roadlake.plans.common import message_topic
 from roadlake.schema import FIELD_TYPES, FIELDS, SOURCE_NAMES, ddl
-from roadlake.sources.tables import read_table, table_path
+from roadlake.sources.tables import read_table
 from roadlake.sources.topics import FolderTopic
 from roadlake.sources.zones import write_partitioned
 from roadlake.streaming.landing import RawZoneLoader
 from roadlake.workspace import scratch_path
 
 
-def message_topic(data_dir: str) -> FolderTopic:
-    """The table ``topic_messages`` as a topic."""
-    return FolderTopic(table_path(data_dir, "topic_messages"))
-
-
 def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accident as the JSON message found in the topic after publishing, and the fields it holds."""
     topic = FolderTopic(scratch_path(spark, "topic"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadlake.operators import centres, hotspots, neighbourhoods
 from roadlake.operators.fill_values import has_observed_point
-from roadlake.plans.preprocessing import filled_records
+from roadlake.plans.common import filled_records
 from roadlake.sources.tables import read_table
 
 

@@ -3,24 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.jobs.preprocess import build_processed_zone, load_vocabulary, save_category_index
+from roadlake.jobs.preprocess import load_vocabulary, save_category_index
 from roadlake.operators import impute, records
 from roadlake.operators.encode import count_unseen, one_hot
 from roadlake.operators.fill_values import CONSTANT_FILLS, COORDINATES, FillValues
 from roadlake.operators.messages import typed_messages
-from roadlake.schema import FIELDS, MESSAGE_ID, ONE_HOT_COLUMNS, ONE_HOT_FIELDS
-from roadlake.sources.tables import read_table, table_path
+from roadlake.plans.common import filled_records, processed_zone, typed_records
+from roadlake.schema import MESSAGE_ID, ONE_HOT_COLUMNS, ONE_HOT_FIELDS
+from roadlake.sources.tables import read_table
 from roadlake.sources.zones import read_processed_zone
 from roadlake.workspace import scratch_path
 
 
-def processed_zone(spark: SparkSession, data_dir: str) -> str:
-    """Build a processed zone from a data folder's raw zone, and give its path."""
-    processed = scratch_path(spark, "processed")
-    build_processed_zone(spark, table_path(data_dir, "raw_zone"), processed)
-    return processed
-
-
 def preprocess_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processed zone: typed and filled, with the hour and five one-hot encoded categories."""
     return read_processed_zone(spark, processed_zone(spark, data_dir))
@@ -28,19 +22,11 @@ def preprocess_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restore_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw zone with its types back, and nulls for missing-value markers and junk."""
-    return records.restore_types(read_table(spark, data_dir, "raw_zone").select(*FIELDS))
-
-
-def filled_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed raw zone with its gaps filled, and the rule that supplied each coordinate and zone."""
-    typed = restore_types(spark, data_dir)
-    return FillValues.learn(typed).apply(typed, with_sources=True)
+    return typed_records(spark, data_dir)
 
 
 def _filled_under_own_department(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    typed = restore_types(spark, data_dir).withColumn("own_dep", F.col("dep"))
-    filled = FillValues.learn(typed).apply(typed, with_sources=True)
-    return filled.select("num_acc", F.col("own_dep").alias("dep"), *columns)
+    return filled_records(spark, data_dir).select("num_acc", F.col("unfilled_dep").alias("dep"), *columns)
 
 
 def impute_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,13 +43,13 @@ def impute_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Address and commune filled with constants, and the department with the most frequent one."""
     codes = ("adr", "com", "dep")
     n_filled = sum(F.col(name).isNull().cast("int") for name in codes)
-    typed = restore_types(spark, data_dir).select("num_acc", *codes, n_filled.alias("n_filled"))
+    typed = typed_records(spark, data_dir).select("num_acc", *codes, n_filled.alias("n_filled"))
     return impute.impute_global_mode(impute.impute_constants(typed, CONSTANT_FILLS), "dep")
 
 
 def imputation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per department, how much preprocessing fills in and with which values."""
-    return FillValues.learn(restore_types(spark, data_dir)).report()
+    return FillValues.learn(typed_records(spark, data_dir)).report()
 
 
 def impute_cleaned_file(spark: SparkSession, data_dir: str) -> DataFrame:

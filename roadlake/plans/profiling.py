@@ -8,7 +8,7 @@ from roadlake.functions.text import null_if_empty
 from roadlake.jobs import quality
 from roadlake.operators import association, audit, profile, sketches
 from roadlake.operators.records import with_hour
-from roadlake.plans.preprocessing import restore_types
+from roadlake.plans.common import typed_records
 from roadlake.schema import KEY_COLUMNS, ONE_HOT_FIELDS
 from roadlake.sources.tables import read_table
 from roadlake.workspace import scratch_path
@@ -63,7 +63,7 @@ def approx_numeric_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct accidents and addresses of the raw zone per partition, per year and overall."""
-    return quality.summarize_distinct(restore_types(spark, data_dir), scratch_path(spark, "summaries"))
+    return quality.summarize_distinct(typed_records(spark, data_dir), scratch_path(spark, "summaries"))
 
 
 def approx_frequent_addresses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from roadlake.jobs.workflow import run_workflow
 from roadlake.operators.documents import DOCUMENT_TYPES, INDEX_NAME
 from roadlake.operators.frames import literal_frame
 from roadlake.operators.records import with_hour
-from roadlake.plans.preprocessing import filled_records, processed_zone
+from roadlake.plans.common import filled_records, processed_zone
 from roadlake.sources.bulk import read_entries
 from roadlake.sources.catalog import query_table
 from roadlake.sources.search_service import DryRun, HttpSearchService

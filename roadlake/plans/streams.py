@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadlake.jobs.preprocess import save_fill_values
 from roadlake.jobs.train import fit_classifier
 from roadlake.ml.features import SEVERITY
-from roadlake.plans.ingestion import message_topic
+from roadlake.plans.common import message_topic
 from roadlake.schema import MESSAGE_ID
 from roadlake.sources.tables import read_table, table_path
 from roadlake.streaming import alerts, documents, enrich, landing, monitors

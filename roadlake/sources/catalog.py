@@ -24,7 +24,7 @@ def create_namespace(spark: SparkSession, name: str, location: str | None = None
 
 
 def register_table(spark: SparkSession, name: str, types: Mapping[str, str], location: str, by: Sequence[str]) -> None:
-    """Declare an external Parquet table over a folder, and make all partitions now on disk visible."""
+    """Declare an external Parquet table over a folder, with exactly the partitions that are now on disk."""
     table, folder = _quoted_name(name), files.qualified(spark, location)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({ddl(types)}) USING parquet "
@@ -33,7 +33,7 @@ def register_table(spark: SparkSession, name: str, types: Mapping[str, str], loc
     declared = spark.sql(f"DESCRIBE EXTENDED {table}").where(F.col("col_name") == "Location").first()["data_type"]
     if files.qualified(spark, declared) != folder:
         raise ValueError(f"{name} already names the files under {declared}, not those under {location}")
-    spark.catalog.recoverPartitions(table)
+    spark.sql(f"MSCK REPAIR TABLE {table} SYNC PARTITIONS")
 
 
 def register_view(spark: SparkSession, name: str, table: str, columns: Sequence[str]) -> None:

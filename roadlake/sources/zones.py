@@ -47,17 +47,17 @@ def read_processed_zone(spark: SparkSession, path: str) -> DataFrame:
     return read_partitioned(spark, path, PROCESSED_TYPES)
 
 
-def read_raw_zone(spark: SparkSession, path: str) -> DataFrame:
+def read_raw_zone(spark: SparkSession, path: str, types: Mapping[str, str] = RAW_TYPES) -> DataFrame:
     """The accident fields as text, with the ``folder_year`` and ``file_name`` that each row lies under.
 
     Files may lie at any depth, as different loaders left them; a column that a file lacks is null.
     """
     file_path = F.col("_metadata.file_path")
     return (
-        spark.read.schema(ddl(RAW_TYPES))
+        spark.read.schema(ddl(types))
         .parquet(path, recursiveFileLookup=True)
         .select(
-            *RAW_TYPES,
+            *types,
             F.regexp_substr(file_path, F.lit(r"(?<=/year=)-?[0-9]+(?=/)")).try_cast("int").alias("folder_year"),
             F.regexp_extract(file_path, r"/(year=.*|[^/]*)\z", 1).alias("file_name"),
         )

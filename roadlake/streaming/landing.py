@@ -18,7 +18,7 @@ from roadlake.operators.records import normalize_records
 from roadlake.schema import FIELDS, MESSAGE_ID, MESSAGE_TYPES, RAW_TYPES
 from roadlake.sources import files
 from roadlake.sources.topics import Topic
-from roadlake.sources.zones import read_partitioned, write_partitioned
+from roadlake.sources.zones import read_partitioned, read_raw_zone, write_partitioned
 from roadlake.streaming.sinks import append_stream, drain_stream, state_on_disk
 from roadlake.workspace import counting
 
@@ -100,7 +100,11 @@ class RawZoneLoader:
 
     def landed(self) -> DataFrame:
         """The rows in the zone, each with the message it came from."""
-        return _read_output(self._spark, self._raw, LANDED_TYPES)
+        if not files.exists(self._spark, self._raw):
+            return empty_frame(self._spark, LANDED_TYPES)
+        in_files = {name: kind for name, kind in LANDED_TYPES.items() if name != "year"}
+        zone = read_raw_zone(self._spark, self._raw, in_files)
+        return zone.withColumnRenamed("folder_year", "year").select(*LANDED_TYPES)
 
     def unreadable(self) -> DataFrame:
         """The messages set aside since the last reload."""

@@ -2,17 +2,20 @@
 
 import math
 import os
+import random
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from roadlake.schema import CLEANED_TYPES, MESSAGE_TYPES, ddl
 from roadlake.sources.tables import TABLE_TYPES, table_path
+from roadlake.sources.topics import FolderTopic
 
 START = datetime(2021, 3, 1, tzinfo=UTC)
 
@@ -93,3 +96,23 @@ def physical_plan(result: DataFrame) -> str:
 def data_files(folder) -> dict[str, int]:
     """The data files under a folder, with the times at which they were written."""
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
+
+
+def in_instalments(data_dir: str, table: str, folder: Path, drain) -> DataFrame:
+    """Deliver a table's rows in shuffled order as three files, calling ``drain(topic, output)`` twice.
+
+    Between the calls the checkpoint loses its last commit, as if the stream had died right after writing
+    that batch, so the second call replays it.
+    """
+    rows = pq.read_table(table_path(data_dir, table))
+    order = random.Random(0).sample(range(rows.num_rows), rows.num_rows)
+    topic, output = FolderTopic(f"{folder}/arrived", files_per_batch=1), folder / "output"
+    Path(topic.path).mkdir()
+    for part in (0, 1):
+        pq.write_table(rows.take(order[part::3]), f"{topic.path}/part-{part}.parquet")
+    drain(topic, str(output))
+    [last_commit] = output.rglob("commits/1")
+    last_commit.unlink()
+    last_commit.with_name(".1.crc").unlink(missing_ok=True)
+    pq.write_table(rows.take(order[2::3]), f"{topic.path}/part-2.parquet")
+    return drain(topic, str(output))
