@@ -7,8 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlake.jobs.checks import require_equal_counts
-from roadlake.operators.encode import Vocabulary, encode_features, index_categories, vocabulary_of
+from roadlake.operators.encode import Vocabulary, fit_vocabulary, index_categories, one_hot, vocabulary_of
 from roadlake.operators.fill_values import FillValues
+from roadlake.operators.frames import spread
 from roadlake.operators.records import restore_types, with_hour
 from roadlake.schema import ONE_HOT_FIELDS, PARTITION_COLUMNS, PROCESSED_TYPES
 from roadlake.sources.zones import read_raw_zone, store_table, write_partitioned
@@ -25,18 +26,18 @@ class PreprocessReport(NamedTuple):
     n_written: int
 
 
-def preprocess(typed: DataFrame, fill_values: FillValues) -> DataFrame:
-    """Typed records with their gaps filled, their hour, and five one-hot encoded categories."""
-    _, encoded = encode_features(typed, ONE_HOT_FIELDS)
-    filled = with_hour(fill_values.apply(encoded))
-    return filled.withColumn("year", filled["an"]).select(*PROCESSED_TYPES)
+def preprocess(raw: DataFrame, fill_values: FillValues, vocabulary: Vocabulary) -> DataFrame:
+    """All-text records typed, with their gaps filled, their hour, and five one-hot encoded categories."""
+    encoded = one_hot(with_hour(fill_values.apply(restore_types(raw))), vocabulary)
+    return encoded.withColumn("year", encoded["an"]).select(*PROCESSED_TYPES)
 
 
 def build_processed_zone(spark: SparkSession, raw: str, processed: str) -> PreprocessReport:
     """Replace the processed zone with the preprocessed raw zone. The rows are shuffled once, to be written."""
-    typed = restore_types(read_raw_zone(spark, raw))
-    fill_values = FillValues.learn(typed)
-    n_written = write_partitioned(preprocess(typed, fill_values), processed, PARTITION_COLUMNS)
+    records = read_raw_zone(spark, raw)
+    typed = restore_types(records)
+    fill_values, vocabulary = FillValues.learn(typed), fit_vocabulary(typed, ONE_HOT_FIELDS)
+    n_written = write_partitioned(preprocess(spread(records), fill_values, vocabulary), processed, PARTITION_COLUMNS)
     report = PreprocessReport(fill_values.n_rows, n_written)
     require_equal_counts(**report._asdict())
     log.info("%s", report)

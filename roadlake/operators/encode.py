@@ -64,6 +64,11 @@ def vocabulary_of(counts: DataFrame, columns: Sequence[str]) -> Vocabulary:
     return {name: [row["category"] for row in ordered if row["column_name"] == name] for name in columns}
 
 
+def fit_vocabulary(rows: DataFrame, columns: Sequence[str]) -> Vocabulary:
+    """Each column's values by falling count, ties by value, from one scan."""
+    return vocabulary_of(category_counts(rows, columns), columns)
+
+
 def slot_of(value: Column, categories: Sequence[str]) -> Column:
     """The value's place among the categories, from 0; their number if it is null or not among them."""
     place = F.nullif(F.array_position(text_array(categories), value), F.lit(0))
@@ -86,9 +91,3 @@ def count_unseen(vocabulary: Vocabulary) -> Column:
     """How many of a row's values are present but unknown to the vocabulary."""
     is_unseen = [~F.array_contains(text_array(known), F.col(name)) for name, known in vocabulary.items()]
     return sum(F.when(test, 1).otherwise(0) for test in is_unseen)
-
-
-def encode_features(rows: DataFrame, columns: Sequence[str]) -> tuple[Vocabulary, DataFrame]:
-    """Fit a vocabulary on the rows, and one-hot encode them with it."""
-    vocabulary = vocabulary_of(category_counts(rows, columns), columns)
-    return vocabulary, one_hot(rows, vocabulary)

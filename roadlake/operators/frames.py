@@ -26,6 +26,25 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def row_in_task() -> Column:
+    """A row's position within its task, from 0."""
+    return F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+
+
+def count_splits(scan: DataFrame) -> int:
+    """In how many tasks a scan is read. Do not ask this of a frame that shuffles, which would run it."""
+    return scan.rdd.getNumPartitions()
+
+
+def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Deal the rows of a small scan out to all cores, ahead of costly work on each; a large one is not moved.
+
+    A stream cannot tell its size, so it is judged by a batch ``scan`` of the same source.
+    """
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(n_cores) if 2 * count_splits(rows if scan is None else scan) <= n_cores else rows
+
+
 def with_costly_column(frame: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once per row, however many later filters use it.
 

@@ -30,6 +30,12 @@ def hour_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return buckets.select(F.col("bucket").cast("int").alias("hour"), "n_rows")
 
 
+def year_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accidents by year, short years included as they are stored."""
+    buckets = histograms.histogram(read_table(spark, data_dir, "accidents"), "an")
+    return buckets.select(F.col("bucket").cast("int").alias("an"), "n_rows")
+
+
 def compare_hour_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a chart of the parsed hour and one of the time's first two characters disagree."""
     return histograms.compare_hour_rules(read_table(spark, data_dir, "accidents"))

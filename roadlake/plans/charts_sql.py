@@ -9,6 +9,8 @@ FROM {FILLED_RAW_ZONE} GROUP BY dep, hour"""
 
 HOUR_HISTOGRAM = f"SELECT {HOUR} AS hour, count(*) AS n_rows FROM accidents WHERE hour IS NOT NULL GROUP BY 1"
 
+YEAR_HISTOGRAM = "SELECT an, count(*) AS n_rows FROM accidents WHERE an IS NOT NULL GROUP BY an"
+
 COMPARE_HOUR_RULES = f"""
 SELECT hour, prefix_hour, count(*) AS n_rows, hour IS NOT DISTINCT FROM prefix_hour AS agree
 FROM (SELECT {HOUR} AS hour,

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadlake.jobs.preprocess import build_processed_zone
 from roadlake.operators.fill_values import FillValues
+from roadlake.operators.frames import spread
 from roadlake.operators.records import restore_types
 from roadlake.schema import FIELDS
 from roadlake.sources.tables import read_table, table_path
@@ -16,6 +17,11 @@ def message_topic(data_dir: str) -> FolderTopic:
     return FolderTopic(table_path(data_dir, "topic_messages"))
 
 
+def messages_to_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``topic_messages``, on all cores even if it is small."""
+    return spread(read_table(spark, data_dir, "topic_messages"))
+
+
 def typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw zone's accident fields with their types."""
     return restore_types(read_table(spark, data_dir, "raw_zone").select(*FIELDS))

@@ -15,6 +15,7 @@ from roadlake.operators.frames import union_by_name
 from roadlake.operators.merge import curated_reports
 from roadlake.operators.records import restore_types
 from roadlake.operators.yearly_files import YearlyFiles
+from roadlake.plans.common import messages_to_decode
 from roadlake.schema import CLEANED_TYPES, PARTITION_COLUMNS
 from roadlake.sources.tables import read_table
 from roadlake.workspace import scratch_path
@@ -37,7 +38,7 @@ def _new_table(spark: SparkSession, data_dir: str, partition_by: tuple[str, ...]
 def upsert_curated_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated table after new and corrected accidents from the topic have been merged in."""
     table = _new_table(spark, data_dir)
-    table.merge_messages(read_table(spark, data_dir, "topic_messages"))
+    table.merge_messages(messages_to_decode(spark, data_dir))
     return table.read().select(*CLEANED_TYPES, "origin")
 
 
@@ -46,7 +47,7 @@ def curated_table_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     # Each version keeps its files, so a table with a history is cut by year only.
     table = _new_table(spark, data_dir, partition_by=("an",))
     for start, end in pairwise([None, *LOAD_TIMES, None]):
-        messages = read_table(spark, data_dir, "topic_messages")
+        messages = messages_to_decode(spark, data_dir)
         messages = messages.where(F.col("sent_at") >= start) if start else messages
         table.merge_messages(messages.where(F.col("sent_at") < end) if end else messages)
     return (
@@ -81,6 +82,6 @@ def replace_reissued_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reindex_changed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fewest index actions that bring the search index up to date after merging the topic."""
-    reports = curated_reports(read_table(spark, data_dir, "topic_messages"))
+    reports = curated_reports(messages_to_decode(spark, data_dir))
     changes = document_changes(read_table(spark, data_dir, "accidents"), reports)
     return export_changes(changes, scratch_path(spark, "reindex"))

@@ -7,7 +7,7 @@ from roadlake.functions.numbers import parse_number
 from roadlake.jobs import ingest
 from roadlake.operators import audit
 from roadlake.operators.messages import decode_json
-from roadlake.plans.common import message_topic
+from roadlake.plans.common import message_topic, messages_to_decode
 from roadlake.schema import FIELD_TYPES, FIELDS, SOURCE_NAMES, ddl
 from roadlake.sources.tables import read_table
 from roadlake.sources.topics import FolderTopic
@@ -28,7 +28,7 @@ def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable messages as rows of text with one fixed schema."""
-    return decode_json(read_table(spark, data_dir, "topic_messages")).drop("payload")
+    return decode_json(messages_to_decode(spark, data_dir)).drop("payload")
 
 
 def land_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def audit_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_topic_with_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which accidents are unsent, unknown, unchanged or changed in the topic."""
-    accidents, messages = (read_table(spark, data_dir, name) for name in ("accidents", "topic_messages"))
+    accidents, messages = read_table(spark, data_dir, "accidents"), messages_to_decode(spark, data_dir)
     return audit.reconcile_topic_with_file(accidents, messages)
 
 

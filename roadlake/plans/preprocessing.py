@@ -8,7 +8,7 @@ from roadlake.operators import impute, records
 from roadlake.operators.encode import count_unseen, one_hot
 from roadlake.operators.fill_values import CONSTANT_FILLS, COORDINATES, FillValues
 from roadlake.operators.messages import typed_messages
-from roadlake.plans.common import filled_records, processed_zone, typed_records
+from roadlake.plans.common import filled_records, messages_to_decode, processed_zone, typed_records
 from roadlake.schema import MESSAGE_ID, ONE_HOT_COLUMNS, ONE_HOT_FIELDS
 from roadlake.sources.tables import read_table
 from roadlake.sources.zones import read_processed_zone
@@ -80,6 +80,6 @@ def encode_with_saved_vocabulary(spark: SparkSession, data_dir: str) -> DataFram
     saved = scratch_path(spark, "index")
     save_category_index(read_table(spark, data_dir, "accidents"), saved, ONE_HOT_FIELDS)
     vocabulary = load_vocabulary(spark, saved)
-    messages = typed_messages(read_table(spark, data_dir, "topic_messages"), ["num_acc", *ONE_HOT_FIELDS])
+    messages = typed_messages(messages_to_decode(spark, data_dir), ["num_acc", *ONE_HOT_FIELDS])
     n_unseen = count_unseen(vocabulary).alias("n_unseen")
     return one_hot(messages, vocabulary).select(*MESSAGE_ID, "num_acc", *ONE_HOT_COLUMNS, n_unseen)

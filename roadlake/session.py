@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python line behind every expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # By default every folder is listed by a task of its own, which costs more than the listing.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     **COMPILABLE_METHODS,
 }
 

@@ -1,14 +1,18 @@
 """Bulk files for a search service: lines of JSON, each action followed by its document if it has one."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake.functions.json_text import json_with_nulls
+from roadlake.operators.frames import count_splits, row_in_task
 from roadlake.schema import ddl
 
 BATCH_SIZE = 1000
+# A full task yields some two thousand batches, so this keeps an export near a hundred thousand files.
+TASKS_WITH_SINGLE_BATCH_FILES = 64
 
 _ACTION_TYPE = "map<string, struct<_index: string, _id: string>>"
 _BETWEEN_ENTRIES = r'\n(?=\{"(?:index|delete)":\{"_index")'
@@ -26,13 +30,20 @@ def bulk_entry(index: str, doc_id: Column, document: Column) -> Column:
 
 
 def write_batches(rows: DataFrame, entry: Column, folder: str, batch_size: int = BATCH_SIZE) -> None:
-    """Write one ``bulk_entry`` per row in place of an earlier export. Each file is one request's body."""
-    rows.select(entry).write.option("maxRecordsPerFile", batch_size).mode("overwrite").text(folder)
+    """Write one ``bulk_entry`` per row of a scan, in place of an earlier export and without a shuffle.
+
+    Each file is one batch. Where that would make millions of files, each holds several with an empty line
+    between them.
+    """
+    batches_per_file = max(math.ceil(count_splits(rows) / TASKS_WITH_SINGLE_BATCH_FILES), 1)
+    position = row_in_task() % (batch_size * batches_per_file)
+    text = F.concat(F.when((position > 0) & (position % batch_size == 0), "\n").otherwise(""), entry)
+    rows.select(text).write.option("maxRecordsPerFile", batch_size * batches_per_file).mode("overwrite").text(folder)
 
 
 def read_batches(spark: SparkSession, folder: str) -> DataFrame:
     """The ``body`` of each batch."""
-    return spark.read.text(folder, wholetext=True).toDF("body").where(F.col("body") != "")
+    return spark.read.text(folder, lineSep="\n\n").toDF("body")
 
 
 def read_entries(spark: SparkSession, folder: str, document_types: Mapping[str, str]) -> DataFrame:

@@ -6,14 +6,12 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadlake.operators.frames import row_in_task, spread
 from roadlake.schema import MESSAGE_TYPES, ddl
 from roadlake.sources import files
 from roadlake.sources.zones import stream_parquet
 from roadlake.workspace import counting
 
-# The bits of ``monotonically_increasing_id`` that count the rows of one task.
-_ROW_IN_TASK = (1 << 33) - 1
-
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -28,7 +26,7 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages from the earliest one that the stream's checkpoint has not seen."""
-        return stream_parquet(spark, self.path, MESSAGE_TYPES, self.files_per_batch)
+        return spread(stream_parquet(spark, self.path, MESSAGE_TYPES, self.files_per_batch), self.read(spark))
 
     def is_empty(self, spark: SparkSession) -> bool:
         """Whether nothing has been sent yet."""
@@ -41,7 +39,7 @@ class FolderTopic:
         messages, n_sent = counting(
             payloads.select(
                 F.spark_partition_id().alias("topic_partition"),
-                (F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) + last_offset + 1).alias("msg_offset"),
+                (row_in_task() + last_offset + 1).alias("msg_offset"),
                 F.current_timestamp().alias("sent_at"),
                 "payload",
             )

@@ -61,7 +61,8 @@ def test_one_hot_arrays_equal_those_of_mllib(spark, awkward_dir):
         OneHotEncoder(inputCol="slot", outputCol="vector"),
     ]
     expected = Pipeline(stages=stages).fit(accidents).transform(accidents).select("num_acc", vector_to_array("vector"))
-    assert_same_rows(encode.encode_features(accidents, ["atm"])[1].select("num_acc", "atm_ohe"), expected)
+    encoded = encode.one_hot(accidents, encode.fit_vocabulary(accidents, ["atm"]))
+    assert_same_rows(encoded.select("num_acc", "atm_ohe"), expected)
 
 
 def test_null_and_unseen_values_share_the_last_index(spark):
@@ -75,4 +76,4 @@ def test_null_and_unseen_values_share_the_last_index(spark):
 def test_too_many_categories_for_one_hot_fail_instead_of_being_cut(spark, monkeypatch):
     monkeypatch.setattr(encode, "MAX_ONE_HOT_SLOTS", 2)
     with pytest.raises(ValueError, match="too many"):
-        encode.encode_features(accidents_of(spark, [{"lum": value} for value in "abc"]), ["lum"])
+        encode.fit_vocabulary(accidents_of(spark, [{"lum": value} for value in "abc"]), ["lum"])

@@ -3,14 +3,16 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from roadlake.jobs import serve
 from roadlake.jobs.preprocess import build_processed_zone
 from roadlake.operators.documents import DOCUMENT_TYPES, document_changes
 from roadlake.plans.serving import MONTHLY_NIGHT_SHARE
 from roadlake.schema import NARROW_COLUMNS, RAW_TYPES
-from roadlake.sources.bulk import read_entries
+from roadlake.sources import bulk
 from roadlake.sources.catalog import query_table
+from roadlake.sources.search_service import split_entries
 from tests.helpers import accidents_of, assert_same_rows, data_files, frame, rows_of
 
 RAW_ROWS = [
@@ -71,7 +73,17 @@ def test_an_export_has_small_batches_and_a_rerun_adds_nothing(spark, processed,
     for action, document in entries:
         assert action["index"]["_index"] == "accidents" and list(document) == list(DOCUMENT_TYPES)
         assert document["location"] == {"lat": document["lat"], "lon": document["lon"]} and document["an"] == 2015
-    assert read_entries(spark, serve.batches_folder(export), {"adr": "string"}).count() == 6
+    assert bulk.read_entries(spark, serve.batches_folder(export), {"adr": "string"}).count() == 6
+
+
+def test_a_huge_export_puts_several_batches_into_each_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(bulk, "TASKS_WITH_SINGLE_BATCH_FILES", 1)
+    entry = bulk.bulk_entry("accidents", F.col("id").cast("string"), F.struct("id"))
+    bulk.write_batches(spark.range(0, 21, numPartitions=3), entry, str(tmp_path), batch_size=2)
+    sizes = [len(split_entries(body)) for (body,) in rows_of(bulk.read_batches(spark, str(tmp_path)))]
+    assert len(data_files(tmp_path)) == 6 and sorted(sizes) == [1] * 3 + [2] * 9
+    entries = bulk.read_entries(spark, str(tmp_path), {"id": "int"}).select("doc_id", "document.id")
+    assert_same_rows(entries, [(str(at), at) for at in range(21)])
 
 
 def test_the_mapping_is_written_once(spark, processed, tmp_path):
@@ -89,7 +101,7 @@ def test_changes_become_index_and_delete_entries(spark, tmp_path):
     old = accidents_of(spark, [located, located, {}, located])
     new = accidents_of(spark, [{}, located | {"adr": "rue"}, located, located | {"lum": "5"}])
     serve.export_changes(document_changes(old, new), str(tmp_path))
-    entries = read_entries(spark, serve.batches_folder(tmp_path), {"adr": "string"}).drop("index_name")
+    entries = bulk.read_entries(spark, serve.batches_folder(tmp_path), {"adr": "string"}).drop("index_name")
     expected = [("delete", "000000", None), ("index", "000001", {"adr": "rue"}), ("index", "000002", {"adr": None})]
     assert_same_rows(entries, expected)
     assert json.loads((tmp_path / "counts.json").read_text()) == {"create": 1, "update": 1, "delete": 1}
