@@ -1,41 +1,28 @@
 """The curated table: the current record of every accident, changed only by whole, numbered loads."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadlake.operators.merge import CURATED_TYPES, as_curated, curated_reports, effective_reports
 from roadlake.schema import PARTITION_COLUMNS
 from roadlake.sources.versioned import VersionedTable
-from roadlake.workspace import materialize
 
 
 class CuratedTable(VersionedTable):
     """The curated table under ``root``. Every load gives the number of the version that it made."""
 
     def __init__(self, spark: SparkSession, root: str, partition_by: Sequence[str] = PARTITION_COLUMNS):
-        super().__init__(spark, root, CURATED_TYPES, partition_by)
+        super().__init__(spark, root, CURATED_TYPES, "num_acc", partition_by)
 
     def load_accidents(self, accidents: DataFrame) -> int:
         """Make the cleaned accidents the table's whole content."""
-        return self.commit(as_curated(accidents, "kept"))
+        return self.replace_all(as_curated(accidents, "kept"))
 
     def merge_messages(self, messages: DataFrame) -> int:
-        """Add or correct accidents from their newest messages.
-
-        Only partitions that an accident leaves or enters are rewritten, so merging the same messages again
-        rewrites none.
-        """
-        changed = materialize(effective_reports(self.read(), curated_reports(messages), self.partition_by))
-        left = changed.where(F.col("former").isNotNull()).select("former.*")
-        partitions = left.union(changed.select(*self.partition_by)).distinct()
-        is_touched = {tuple(partition) for partition in partitions.collect()}.__contains__
-        unchanged = self.read(only=is_touched).join(changed.select("num_acc"), "num_acc", "left_anti")
-        return self.commit(unchanged.unionByName(changed.drop("former")), replaces=is_touched)
-
-    def replace_years(self, typed: DataFrame, years: Collection[int]) -> int:
+        """Add or correct accidents from their newest messages; merging the same ones again writes nothing."""
+        return self.upsert(effective_reports(self.read(), curated_reports(messages)))
+
+    def replace_years(self, typed: DataFrame, years: Iterable[int]) -> int:
         """Put the typed rows of some years in place of all that the table holds for those years."""
-        position = self.partition_by.index("an")
-        reissued = as_curated(typed.where(F.col("an").isin(list(years))), "reissued")
-        return self.commit(reissued, replaces=lambda partition: partition[position] in years)
+        return self.replace_partitions(as_curated(typed, "reissued"), "an", years)

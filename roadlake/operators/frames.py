@@ -27,7 +27,7 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def row_in_task() -> Column:
-    """A row's position within its task, from 0."""
+    """A row's position within its task, from 0. Make it a column before using it twice: each use counts anew."""
     return F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
 
 

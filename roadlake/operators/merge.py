@@ -47,15 +47,12 @@ def curated_reports(messages: DataFrame) -> DataFrame:
     return as_curated(latest_reports(typed_messages(messages)), "inserted")
 
 
-def effective_reports(curated: DataFrame, reports: DataFrame, remember: Sequence[str]) -> DataFrame:
+def effective_reports(curated: DataFrame, reports: DataFrame) -> DataFrame:
     """The curated rows that ``curated_reports`` make, leaving out reports no newer than the stored row.
 
-    A report replaces all accident fields, while ``grav`` stays. ``former`` holds the columns to ``remember``
-    of the row that it replaces, and is null for a new accident.
+    A report replaces all accident fields, while ``grav`` stays.
     """
-    stored = curated.select(
-        "num_acc", F.struct("grav", "origin", *MESSAGE_ORDER).alias("old"), F.struct(*remember).alias("former")
-    )
+    stored = curated.select("num_acc", F.struct("grav", "origin", *MESSAGE_ORDER).alias("old"))
     is_new = F.col("old").isNull()
     is_newer = F.struct(*MESSAGE_ORDER) > F.struct(*[f"old.{name}" for name in MESSAGE_ORDER])
     origin = F.when(is_new | (F.col("old.origin") == "inserted"), "inserted").otherwise("updated")
@@ -63,5 +60,5 @@ def effective_reports(curated: DataFrame, reports: DataFrame, remember: Sequence
         fetch_matches(reports, stored, "num_acc")
         .where(is_new | is_newer)
         .withColumns({"grav": F.col("old.grav"), "origin": origin})
-        .select(*CURATED_TYPES, "former")
+        .select(*CURATED_TYPES)
     )

@@ -35,10 +35,11 @@ def write_batches(rows: DataFrame, entry: Column, folder: str, batch_size: int =
     Each file is one batch. Where that would make millions of files, each holds several with an empty line
     between them.
     """
-    batches_per_file = max(math.ceil(count_splits(rows) / TASKS_WITH_SINGLE_BATCH_FILES), 1)
-    position = row_in_task() % (batch_size * batches_per_file)
-    text = F.concat(F.when((position > 0) & (position % batch_size == 0), "\n").otherwise(""), entry)
-    rows.select(text).write.option("maxRecordsPerFile", batch_size * batches_per_file).mode("overwrite").text(folder)
+    per_file = batch_size * max(math.ceil(count_splits(rows) / TASKS_WITH_SINGLE_BATCH_FILES), 1)
+    numbered = rows.select(entry.alias("entry"), (row_in_task() % per_file).alias("in_file"))
+    opens_further_batch = (F.col("in_file") > 0) & (F.col("in_file") % batch_size == 0)
+    text = numbered.select(F.concat(F.when(opens_further_batch, "\n").otherwise(""), "entry"))
+    text.write.option("maxRecordsPerFile", per_file).mode("overwrite").text(folder)
 
 
 def read_batches(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,76 +1,98 @@
 """A partitioned Parquet table whose loads are atomic and whose earlier states stay readable.
 
-A load writes the partitions it changes to a new folder, and then a manifest that says which folder serves
-which partition. No file is ever altered, so readers see whole versions and a load that stops leaves
-nothing behind that matters. Loads are made one at a time.
+A load writes only its own rows, to a new folder, and then a manifest: the list of loads that make up the
+new version. No file is ever altered, so readers see whole versions and a load that stops leaves nothing
+behind that matters. Corrections are scattered over all partitions; rewriting those would copy the table for
+every load, so readers leave out the superseded rows instead. Loads are made one at a time.
 """
 
-import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.functions.json_text import json_with_nulls
-from roadlake.functions.text import text_array
 from roadlake.operators.frames import empty_frame, union_by_name
 from roadlake.sources import files
 from roadlake.sources.zones import read_partitioned, write_partitioned
 
-# Picks partitions by their values, given in the order of the partition columns.
-PartitionTest = Callable[[tuple], bool]
+# A version that would consist of more loads than this is written out whole, so that reading stays cheap.
+MOST_LOADS = 16
 
 
-def _values(partition: str) -> tuple:
-    return tuple(json.loads(partition).values())
+@dataclass(frozen=True)
+class _Load:
+    """A folder of rows, and the earlier rows it supersedes: those with its keys, or in some partitions."""
+
+    folder: str
+    by_key: bool = False
+    by_partition: dict[str, list] = field(default_factory=dict)
 
 
 class VersionedTable:
-    """The table under ``root``, with versions numbered from 0."""
+    """The table under ``root``. Versions are numbered from 0, and every load gives the one it made."""
 
-    def __init__(self, spark: SparkSession, root: str, types: Mapping[str, str], partition_by: Sequence[str]):
-        self.partition_by = tuple(partition_by)
+    def __init__(self, spark: SparkSession, root: str, types: Mapping[str, str], key: str, partition_by: Sequence[str]):
         self._spark, self._root, self._types = spark, root, types
+        self._key, self._partition_by = key, partition_by
         self._listed: dict[str, DataFrame] = {}
 
     def versions(self) -> list[int]:
         """The committed versions, oldest first."""
-        return sorted(int(name.removesuffix(".json")) for name in files.list_names(self._spark, f"{self._root}/versions"))
-
-    def _manifest(self, version: int | None) -> dict[str, list[str]]:
-        if version is None:
-            version = max(self.versions(), default=None)
-        return {} if version is None else files.read_json(self._spark, f"{self._root}/versions/{version}.json")
-
-    def _partition(self) -> Column:
-        return json_with_nulls(F.struct(*self.partition_by))
-
-    def read(self, version: int | None = None, only: PartitionTest = lambda _: True) -> DataFrame:
-        """The rows of a version, by default the latest, from all partitions or ``only`` some."""
-        parts = []
-        for folder, partitions in self._manifest(version).items():
-            if wanted := [partition for partition in partitions if only(_values(partition))]:
-                if folder not in self._listed:
-                    self._listed[folder] = read_partitioned(self._spark, f"{self._root}/{folder}", self._types)
-                parts.append(self._listed[folder].where(F.array_contains(text_array(wanted), self._partition())))
-        return union_by_name(parts) if parts else empty_frame(self._spark, self._types)
-
-    def commit(self, rows: DataFrame, replaces: PartitionTest = lambda _: True) -> int:
-        """Make a version in which ``rows`` take the place of the chosen partitions, and give its number."""
+        names = files.list_names(self._spark, f"{self._root}/versions")
+        return sorted(int(name.removesuffix(".json")) for name in names)
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows of a version, by default the latest."""
+        return self._rows(self._manifest(max(self.versions(), default=-1) if version is None else version))
+
+    def replace_all(self, rows: DataFrame) -> int:
+        """Make the rows the table's whole content."""
+        return self._commit(rows)
+
+    def upsert(self, rows: DataFrame) -> int:
+        """Add the rows in place of any with the same key, in whichever partition those are."""
+        return self._commit(rows, by_key=True)
+
+    def replace_partitions(self, rows: DataFrame, column: str, values: Iterable) -> int:
+        """Put those of the rows that have one of the values in place of all that the table has with them."""
+        values = list(values)
+        return self._commit(rows.where(F.col(column).isin(values)), by_partition={column: values})
+
+    def _manifest(self, version: int) -> list[_Load]:
+        loads = files.read_json(self._spark, f"{self._root}/versions/{version}.json") if version >= 0 else []
+        return [_Load(**load) for load in loads]
+
+    def _stored(self, load: _Load) -> DataFrame:
+        if load.folder not in self._listed:
+            self._listed[load.folder] = read_partitioned(self._spark, f"{self._root}/{load.folder}", self._types)
+        return self._listed[load.folder]
+
+    def _rows(self, loads: Sequence[_Load]) -> DataFrame:
+        rows, newer_keys = empty_frame(self._spark, self._types), []
+        for place, load in enumerate(loads):
+            for column, values in load.by_partition.items():
+                rows = rows.where(F.col(column).isNull() | ~F.col(column).isin(values))
+            added = self._stored(load).withColumn("_place", F.lit(place))
+            rows = union_by_name([rows, added])
+            if load.by_key:
+                newer_keys.append(added.select(self._key, "_place").toDF("_newer_key", "_newer_place"))
+        if newer_keys:
+            is_superseded = (F.col(self._key) == F.col("_newer_key")) & (F.col("_place") < F.col("_newer_place"))
+            rows = rows.join(union_by_name(newer_keys), is_superseded, "left_anti")
+        return rows.drop("_place")
+
+    def _write(self, rows: DataFrame, version: int) -> str:
+        folder = f"data/{version}-{uuid4().hex}"
+        write_partitioned(rows.select(*self._types), f"{self._root}/{folder}", self._partition_by)
+        return folder
+
+    def _commit(self, rows: DataFrame, **supersedes) -> int:
         version = max(self.versions(), default=-1) + 1
-        earlier = self._manifest(version - 1) if version else {}
-        manifest = {
-            folder: [partition for partition in partitions if not replaces(_values(partition))]
-            for folder, partitions in earlier.items()
-        }
-        folder, written = f"data/{version}-{uuid4().hex}", Observation()
-        # A folder name cannot tell the empty string from null.
-        as_stored = {name: F.when(F.col(name).cast("string") != "", F.col(name)) for name in self.partition_by}
-        observed = rows.select(*self._types).withColumns(as_stored)
-        observed = observed.observe(written, F.collect_set(self._partition()).alias("partitions"))
-        if write_partitioned(observed, f"{self._root}/{folder}", self.partition_by):
-            manifest[folder] = sorted(written.get["partitions"])
-        live = {folder: partitions for folder, partitions in manifest.items() if partitions}
-        files.create_json(self._spark, f"{self._root}/versions/{version}.json", live)
+        earlier = self._manifest(version - 1) if supersedes else []
+        loads = [*earlier, _Load(self._write(rows, version), **supersedes)]
+        if len(loads) > MOST_LOADS:
+            loads = [_Load(self._write(self._rows(loads), version))]
+        files.create_json(self._spark, f"{self._root}/versions/{version}.json", [asdict(load) for load in loads])
         return version

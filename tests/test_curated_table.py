@@ -3,7 +3,7 @@
 import pytest
 
 from roadlake.jobs.curate import CuratedTable
-from roadlake.sources import files
+from roadlake.sources import files, versioned
 from tests.helpers import accidents_of, assert_same_rows, data_files, messages_of
 
 LOADED = [("000000", 2018, "01", 4, "kept"), ("000001", 2019, "2A", 1, "kept"), ("000002", None, None, None, "kept")]
@@ -63,3 +63,18 @@ def test_replacing_a_year_empties_its_other_departments_and_spares_other_years(s
         assert_same_rows(content(table), [LOADED[0], LOADED[2], ("new", 2019, "75", None, "reissued")])
     assert before.items() <= data_files(tmp_path).items()
     assert all("/an=2019/" in name for name in data_files(tmp_path).keys() - before.keys())
+
+
+def test_an_accident_that_moved_into_a_replaced_year_does_not_return_to_its_old_one(spark, table):
+    table.merge_messages(messages_of(spark, [MOVE]))
+    table.replace_years(accidents_of(spark, []), [2020])
+    assert_same_rows(content(table), [LOADED[0], LOADED[2]])
+
+
+def test_many_loads_are_folded_into_one_and_history_stays(spark, table, monkeypatch):
+    monkeypatch.setattr(versioned, "MOST_LOADS", 2)
+    table.merge_messages(messages_of(spark, [MOVE]))
+    table.merge_messages(messages_of(spark, ['{"Num_Acc":7}'], first_offset=1))
+    assert all("/data/2-" in path for path in table.read().inputFiles())
+    assert_same_rows(content(table), [*MOVED, ("7", None, None, None, "inserted")])
+    assert_same_rows(content(table, version=1), MOVED)
