@@ -1,3 +1 @@
 """Spark jobs that ingest, clean, publish and analyse road-accident records."""
-
-__version__ = "0.1.0"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake.operators.frames import empty_frame
-from roadlake.operators.impute import group_counts
+from roadlake.operators.groups import group_counts
 from roadlake.operators.yearly_files import FILE_PATTERN
 from roadlake.schema import SOURCE_NAMES
 from roadlake.sources.delimited import read_delimited, read_mixed_delimited, write_delimited

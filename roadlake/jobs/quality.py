@@ -21,7 +21,9 @@ from roadlake.sources.zones import store_table
 log = logging.getLogger(__name__)
 
 
-def explore(spark: SparkSession, source: DataFrame | str, report: str, key_columns: Sequence[str] = KEY_COLUMNS) -> DataFrame:
+def explore(
+    spark: SparkSession, source: DataFrame | str, report: str, key_columns: Sequence[str] = KEY_COLUMNS
+) -> DataFrame:
     """Save a report on the cleaned file, and give its table of column statistics.
 
     ``summary.json`` holds the shape, five sample rows, the accidents per hour and the absent key columns.
@@ -30,7 +32,8 @@ def explore(spark: SparkSession, source: DataFrame | str, report: str, key_colum
     absent = [name for name in key_columns if name not in accidents.columns]
     if absent:
         log.warning("the input lacks the key columns %s, which are skipped", ", ".join(absent))
-    statistics = store_table(describe(accidents, [name for name in key_columns if name not in absent]), f"{report}/columns")
+    present = [name for name in key_columns if name not in absent]
+    statistics = store_table(describe(accidents, present), f"{report}/columns")
     hours = histogram(with_hour(accidents), "hour").collect() if "hrmn" in accidents.columns else []
     summary = {
         "n_rows": statistics.first()["n_rows"],

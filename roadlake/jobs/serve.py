@@ -46,7 +46,9 @@ class LoadReport(NamedTuple):
     failures: dict[str, int]
 
 
-def publish_tables(spark: SparkSession, processed: str, schema: str, schema_location: str | None = None) -> PublishedNames:
+def publish_tables(
+    spark: SparkSession, processed: str, schema: str, schema_location: str | None = None
+) -> PublishedNames:
     """Declare the processed zone as an external table and a narrow view. Run it again after each rebuild."""
     names = PublishedNames(f"{schema}.{TABLE_NAME}", f"{schema}.{NARROW_VIEW_NAME}")
     catalog.create_namespace(spark, schema, schema_location)
@@ -85,7 +87,8 @@ def export_changes(changes: DataFrame, export: str, index: str = INDEX_NAME) ->
     """
     changes = materialize(changes)
     document = F.when(F.col("index_action") != "delete", F.struct("num_acc", *SEARCHED_FIELDS, "location"))
-    bulk.write_batches(with_location(changes), bulk.bulk_entry(index, F.col("num_acc"), document), batches_folder(export))
+    entry = bulk.bulk_entry(index, F.col("num_acc"), document)
+    bulk.write_batches(with_location(changes), entry, batches_folder(export))
     counts = dict(changes.groupBy("index_action").count().collect())
     files.write_json(changes.sparkSession, f"{export}/counts.json", counts)
     log.info("index actions: %s", counts)

@@ -30,7 +30,9 @@ def _retrying_once(name: str, stage: Callable, pause_s: float):
         return stage()
 
 
-def reconcile_stages(source: DataFrame, messages: DataFrame, raw: DataFrame, table: DataFrame, documents: DataFrame) -> DataFrame:
+def reconcile_stages(
+    source: DataFrame, messages: DataFrame, raw: DataFrame, table: DataFrame, documents: DataFrame
+) -> DataFrame:
     """Per year, the rows found in each stage's own output, and a few figures from the table."""
 
     def per_year(rows: DataFrame, year: Column, name: str, *figures: Column) -> DataFrame:
@@ -68,7 +70,7 @@ def run_workflow(
     skips the finished stages and repeats the one that was stopped, which loses and doubles nothing.
     """
     accidents, topic = read_cleaned(spark, source), topic or FolderTopic(f"{root}/topic")
-    raw, processed, export = f"{root}/raw", f"{root}/processed", f"{root}/export"
+    raw, processed, warehouse, export = (f"{root}/{name}" for name in ("raw", "processed", "warehouse", "export"))
     loader = RawZoneLoader(spark, topic, raw)
 
     def unless_finished(name: str, stage: Callable) -> None:
@@ -80,7 +82,7 @@ def run_workflow(
     unless_finished("land", loader.land)
     unless_finished("preprocess", lambda: build_processed_zone(spark, raw, processed))
     # A catalog may not outlive its session, so this stage is never skipped.
-    names = _retrying_once("register", lambda: publish_tables(spark, processed, schema, f"{root}/schema"), retry_pause_s)
+    names = _retrying_once("register", lambda: publish_tables(spark, processed, schema, warehouse), retry_pause_s)
     unless_finished("export", lambda: export_documents(spark, processed, export))
 
     documents = bulk.read_entries(spark, batches_folder(export), {"an": "int"}).select("document.an")

@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadlake.operators.impute import group_counts
+from roadlake.ml.features import Task, is_held_out
+from roadlake.operators.groups import group_counts
 from roadlake.operators.joins import join_groups
 from roadlake.operators.ranking import most_frequent
-from roadlake.operators.records import with_hour
+from roadlake.operators.records import accident_hour
+from roadlake.workspace import materialize
 
 WEIGHTED = "weighted"
 
@@ -17,13 +19,13 @@ def _ratio(part: Column, whole: Column) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
-def confusion_matrix(predictions: DataFrame, classes: Sequence[int]) -> DataFrame:
-    """``n_rows`` for every pair of label and prediction, and their share of the label's rows."""
+def confusion_matrix(counts: DataFrame, classes: Sequence[int]) -> DataFrame:
+    """From ``n_rows`` by label and prediction: those of every pair, and their share of the label's rows."""
     every_class = F.explode(F.lit(list(classes)))
-    one_row = predictions.sparkSession.range(0, 1, numPartitions=1)
+    one_row = counts.sparkSession.range(0, 1, numPartitions=1)
     zeros = one_row.select(every_class.alias("label")).select("label", every_class.alias("prediction"), F.lit(0))
     return (
-        group_counts(predictions, ["label", "prediction"])
+        counts.select("label", "prediction", "n_rows")
         .union(zeros)
         .groupBy("label", "prediction")
         .agg(F.sum("n_rows").alias("n_rows"))
@@ -56,11 +58,15 @@ def f1_report(matrix: DataFrame) -> DataFrame:
     )
 
 
-def hour_baseline(training: DataFrame, unseen: DataFrame, default: int) -> DataFrame:
-    """Add as ``prediction`` the most frequent training label of the hour, else of all hours, else a default."""
-    counts = group_counts(with_hour(training), ["hour", "label"])
-    # One row per hour of the day and one for no hour.
-    by_hour = F.broadcast(counts.groupBy("hour").agg(most_frequent("label").alias("prediction")))
-    overall = group_counts(training, ["label"]).agg(most_frequent("label")).scalar()
-    predicted = join_groups(with_hour(unseen), by_hour, ["hour"], "left")
-    return predicted.withColumn("prediction", F.coalesce("prediction", overall, F.lit(default)))
+def hour_baseline(accidents: DataFrame, task: Task) -> DataFrame:
+    """Counts of the held-out accidents by label and by the most frequent training label of their hour.
+
+    For an hour without training rows that of all hours is predicted, and failing that the first class.
+    """
+    labelled = task.labelled(accidents).select(is_held_out().alias("held_out"), accident_hour().alias("hour"), "label")
+    counts = materialize(group_counts(labelled, labelled.columns))
+    training = counts.where(~F.col("held_out"))
+    by_hour = training.groupBy("hour").agg(most_frequent("label").alias("usual"))
+    overall = training.groupBy("label").agg(F.sum("n_rows").alias("n_rows")).agg(most_frequent("label"))
+    prediction = F.coalesce("usual", overall.scalar(), F.lit(task.classes[0])).alias("prediction")
+    return join_groups(counts.where("held_out"), by_hour, ["hour"], "left").select("label", prediction, "n_rows")

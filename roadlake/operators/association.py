@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roadlake.functions.numbers import finite
 from roadlake.functions.text import text_array
-from roadlake.operators.impute import group_counts
+from roadlake.operators.groups import group_counts
 from roadlake.workspace import materialize
 
 Pairs = Sequence[tuple[str, str]]
@@ -54,11 +54,13 @@ def category_associations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     pairs = list(combinations(sorted(columns), 2))
     codes = rows.select(*[F.col(name).cast("string") for name in columns])
     cells = materialize(group_counts(_paired_values(codes, pairs), ["pair", "a", "b"]))
+    # A value is counted as distinct where it meets the first of its partners.
     totals_a, totals_b = (
         cells.groupBy("pair", side).agg(F.sum("n_rows").alias(f"n_{side}"), F.min(other).alias(f"first_{other}"))
         for side, other in ("ab", "ba")
     )
-    totals = cells.groupBy("pair").agg(F.sum("n_rows").alias("n_total"))
+    # One row per pair of columns.
+    totals = F.broadcast(cells.groupBy("pair").agg(F.sum("n_rows").alias("n_total")))
 
     def exact(count: str) -> Column:
         return F.col(count).cast("decimal(18,0)")
@@ -69,7 +71,7 @@ def category_associations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     sums = (
         cells.join(totals_a, ["pair", "a"])
         .join(totals_b, ["pair", "b"])
-        .join(F.broadcast(totals), "pair")
+        .join(totals, "pair")
         .groupBy("pair", "n_total")
         .agg(
             F.count_if(F.col("b") == F.col("first_b")).alias("n_values_a"),

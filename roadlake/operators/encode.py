@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlake.functions.text import text_array
-from roadlake.operators.impute import group_counts
+from roadlake.operators.groups import group_counts
 from roadlake.operators.joins import Lookup
 from roadlake.operators.ranking import with_total_before
 

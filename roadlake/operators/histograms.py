@@ -5,14 +5,14 @@ Each reduces the accidents to a small aggregate first, and adds empty buckets an
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlake.functions.clock import prefix_hour
 from roadlake.functions.text import null_if_empty
 from roadlake.operators.encode import category_counts
 from roadlake.operators.frames import union_by_name
-from roadlake.operators.impute import group_counts
+from roadlake.operators.groups import group_counts
 from roadlake.operators.ranking import top_rows
 from roadlake.operators.records import accident_date, accident_hour, has_severity, is_fatal
 from roadlake.schema import FIRST_YEAR, LAST_YEAR
@@ -55,7 +55,7 @@ def top_terms(rows: DataFrame, columns: Sequence[str], k: int) -> DataFrame:
         F.sum(F.when(is_term, F.col("n_rows"))).alias("n_present"), F.sum("n_rows").alias("n_all")
     )
     top = top_rows(counts.where(is_term), [F.desc("n_rows"), "category"], k, "term_rank", ["column_name"])
-    n_shown = F.expr("sum(n_rows) OVER (PARTITION BY column_name)")
+    n_shown = F.sum("n_rows").over(Window.partitionBy("column_name"))
     return top.join(totals, "column_name").select(
         "column_name",
         "term_rank",
@@ -72,6 +72,7 @@ def department_year_histogram(accidents: DataFrame, first: int = FIRST_YEAR, las
 
     Accidents outside the span are counted in one more row with a null year.
     """
+    # A stand-in for the null year, which no year of the span follows.
     outside = first - 2
     bucket = F.when(F.col("an").between(first, last), F.col("an")).otherwise(outside)
     by_department = (

@@ -13,7 +13,7 @@ from roadlake.functions.geo import geohash_name, geohash_position, is_located, i
 from roadlake.functions.text import street_name
 from roadlake.operators.components import connected_components
 from roadlake.operators.frames import union_by_name, with_costly_column
-from roadlake.operators.impute import group_counts
+from roadlake.operators.groups import group_counts
 from roadlake.operators.joins import join_back, join_groups
 from roadlake.operators.ranking import most_frequent, top_rows
 from roadlake.operators.records import is_fatal
@@ -67,9 +67,9 @@ def top_hotspots(accidents: DataFrame, length: int, k: int) -> DataFrame:
 
 def group_hotspots(accidents: DataFrame, by: str, length: int, k: int) -> DataFrame:
     """Each group's ``k`` fullest cells, with their share of its located accidents."""
-    points = accidents.where(is_located())
-    totals = points.groupBy(by).agg(F.count("*").alias("n_located"))
-    top = join_groups(_fullest(_cell_sums(points, length, [by]), k, [by]), totals, [by])
+    cells = materialize(_cell_sums(accidents.where(is_located()), length, [by]))
+    totals = cells.groupBy(by).agg(F.sum("n_rows").alias("n_located"))
+    top = join_groups(_fullest(cells, k, [by]), totals, [by])
     share = F.col("n_rows") / F.col("n_located")
     return top.select(by, "hotspot_rank", "cell", "n_rows", share.alias("share"), *_centre())
 

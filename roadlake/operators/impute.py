@@ -1,7 +1,4 @@
-"""Filling of gaps in any column with a constant, a mean or a mode.
-
-Group statistics are aggregated and joined back. A window would move every row of a group to one task.
-"""
+"""Filling of gaps in any column with a constant, a mean or a mode."""
 
 from collections.abc import Mapping, Sequence
 from typing import Any
@@ -10,42 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlake.functions.numbers import finite
-from roadlake.functions.text import null_if_empty
-from roadlake.operators.joins import Lookup, attach_group_value
-from roadlake.operators.ranking import most_frequent
+from roadlake.operators.groups import column_means, global_mode, group_mode, with_group_mean
+from roadlake.operators.joins import attach_group_value
 
 # What fills a code when its most frequent value is itself missing.
 UNKNOWN = "Unknown"
 
 
-def group_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``n_rows`` per combination of the keys; null is a value like any other."""
-    return rows.groupBy(*keys).agg(F.count("*").alias("n_rows"))
-
-
-def column_means(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """``mean_<column>`` over the finite values, overall or per group."""
-    return rows.groupBy(*by).agg(*[F.avg(finite(F.col(name))).alias(f"mean_{name}") for name in columns])
-
-
-def with_group_mean(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Give every row its group's ``mean_<column>``. Rows with a null key form a group."""
-    return Lookup.of(column_means(rows, columns, by)).attach(rows, by)
-
-
-def group_mode(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
-    """``mode_<column>`` per group and its row count, ``mode_rows``. Null may be the mode."""
-    counts = group_counts(rows, [*by, column]).groupBy(*by)
-    return counts.agg(most_frequent(column).alias(f"mode_{column}"), F.max("n_rows").alias("mode_rows"))
-
-
-def global_mode(rows: DataFrame, column: str, default: str = UNKNOWN) -> DataFrame:
-    """One row with a text column's ``mode_<column>``, or the default if that is null or empty."""
-    mode = f"mode_{column}"
-    overall = group_mode(rows, column, [])
-    return overall.select(F.coalesce(null_if_empty(F.col(mode)), F.lit(default)).alias(mode))
-
-
 def impute_constants(rows: DataFrame, values: Mapping[str, Any]) -> DataFrame:
     """Fill each named column's nulls with a value; a value of ``None`` leaves them."""
     return rows.withColumns({name: F.coalesce(name, F.lit(value)) for name, value in values.items()})

@@ -1,7 +1,5 @@
 """Bringing several records of one accident down to one: copies in the raw zone, and corrections."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 

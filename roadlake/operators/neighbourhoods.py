@@ -60,7 +60,8 @@ def precursors_nearby(
         )
     )
     names = sites.select(F.col("site").alias("last_site"), F.col("first_num_acc").alias("last_precursor"))
-    answers = sites.select("site", "lat", "lon", "day", "n_accidents").join(found.join(names, "last_site"), "site", "left")
+    named = found.join(names, "last_site").drop("last_site")
+    answers = sites.select("site", "lat", "lon", "day", "n_accidents").join(named, "site", "left")
     return join_back(points, materialize(answers), ["lat", "lon", "day"], "n_accidents").select(
         "num_acc", F.coalesce("n_precursors", F.lit(0)).alias("n_precursors"), "last_precursor", "days_since"
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadlake.functions.numbers import finite
 from roadlake.operators.encode import category_counts
-from roadlake.operators.impute import group_counts
+from roadlake.operators.groups import group_counts
 from roadlake.operators.joins import Lookup
 from roadlake.operators.ranking import top_rows, with_total_before
 from roadlake.workspace import materialize
@@ -59,29 +59,29 @@ def describe_numeric(
     Spark's ``percentile`` gathers all of a column's values in one task. Here each distinct value learns
     which ranks it occupies from a distributed running total.
     """
-    values = numeric_values(rows, columns)
-    moments = Lookup.of(
-        values.groupBy("column_name").agg(
-            F.count("*").alias("n_values"),
-            F.avg("value").alias("mean_value"),
-            F.stddev_samp("value").alias("std_value"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-        )
+    value, n_rows, n_values = F.col("value"), F.col("n_rows"), F.col("n_values")
+    counts = group_counts(numeric_values(rows, columns), ["column_name", "value"])
+    ranked = with_total_before(counts, ["column_name"], ["value"], n_rows, "first_rank")
+    means = ranked.groupBy("column_name").agg(
+        F.sum(n_rows).alias("n_values"), (F.sum(value * n_rows) / F.sum(n_rows)).alias("mean_value")
     )
-    counts = group_counts(values, ["column_name", "value"])
-    ranked = with_total_before(counts, ["column_name"], ["value"], F.col("n_rows"), "first_rank")
 
     def quantile(share: float) -> Column:
-        rank = (F.col("n_values") - 1) * share
-        below, above = (
-            F.max(F.when(F.col("first_rank") <= whole, F.col("value"))) for whole in (F.floor(rank), F.ceil(rank))
-        )
+        rank = (n_values - 1) * share
+        below, above = (F.max(F.when(F.col("first_rank") <= whole, value)) for whole in (F.floor(rank), F.ceil(rank)))
         return below + (above - below) * (rank - F.floor(rank))
 
-    described = moments.attach(ranked, ["column_name"]).groupBy(*moments.table.columns)
-    return described.agg(*[quantile(share).alias(name) for name, share in quantiles.items()]).select(
-        "column_name", "n_values", "mean_value", "std_value", "min_value", *quantiles, "max_value"
+    variance = F.try_divide(F.sum(n_rows * (value - F.col("mean_value")) ** 2), n_values - 1)
+    return (
+        Lookup.of(means)
+        .attach(ranked, ["column_name"])
+        .groupBy(*means.columns)
+        .agg(
+            F.sqrt(variance).alias("std_value"),
+            F.min(value).alias("min_value"),
+            *[quantile(share).alias(name) for name, share in quantiles.items()],
+            F.max(value).alias("max_value"),
+        )
     )
 
 

@@ -14,7 +14,8 @@ Order = Sequence[Column | str]
 def top_rows(frame: DataFrame, order: Order, k: int, rank: str, by: Sequence[str] = ()) -> DataFrame:
     """The first ``k`` rows overall or per group, numbered from 1 in the column ``rank``.
 
-    Spark keeps only ``k`` rows per group in each task before it shuffles, so a hot group costs no more.
+    For ``k`` up to 1,000, Spark keeps only that many rows per group in each task before it shuffles, so a hot
+    group costs no more than any other.
     """
     if not by:
         frame = frame.orderBy(*order).limit(k)

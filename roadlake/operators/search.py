@@ -83,11 +83,12 @@ def saved_search_hits(accidents: DataFrame, searches: DataFrame) -> DataFrame:
 
     An accident is tried only against the searches filed under its words, department, latitude or hour.
     """
-    own_keys = F.array(_key("dep", F.col("dep")), _key("lat", _latitude_band(F.col("lat"))), _key("hour", F.col("hour")))
+    own_keys = [_key("dep", F.col("dep")), _key("lat", _latitude_band(F.col("lat"))), _key("hour", F.col("hour"))]
     keyed = (
         with_hour(accidents.where(is_valid_point()))
-        .select("num_acc", "dep", "an", "hour", "lat", "lon", words(F.coalesce("adr", F.lit(""))).alias("address_words"))
-        .withColumn("key", F.explode(F.array_union("address_words", own_keys)))
+        .select("num_acc", "dep", "an", "hour", "lat", "lon", "adr")
+        .withColumn("address_words", words(F.coalesce("adr", F.lit(""))))
+        .withColumn("key", F.explode(F.array_union("address_words", F.array(*own_keys))))
     )
     any_department = F.coalesce(F.array_size("deps"), F.lit(0)) == 0
     is_hit = (
@@ -161,4 +162,5 @@ def rank_address_matches(accidents: DataFrame, searches: DataFrame, k: int) -> D
         .select("search_id", "num_acc", "adr", F.aggregate("rarities", F.lit(0.0), add_word).alias("score"))
     )
     order = [F.round("score", SCORE_DECIMALS).desc(), "num_acc"]
-    return top_rows(scored, order, k, "hit_rank", ["search_id"]).select("search_id", "hit_rank", "num_acc", "adr", "score")
+    best = top_rows(scored, order, k, "hit_rank", ["search_id"])
+    return best.select("search_id", "hit_rank", "num_acc", "adr", "score")

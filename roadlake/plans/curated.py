@@ -44,7 +44,7 @@ def upsert_curated_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curated_table_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Figures per department from every version of the table, all read after the last load."""
-    # Each version keeps its files, so a table with a history is cut by year only.
+    # Every load adds a file to each partition, so a table with frequent loads is cut by year only.
     table = _new_table(spark, data_dir, partition_by=("an",))
     for start, end in pairwise([None, *LOAD_TIMES, None]):
         messages = messages_to_decode(spark, data_dir)
@@ -65,8 +65,9 @@ def curated_table_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def replace_reissued_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts per partition after two years have been replaced by the content of the yearly files."""
     table = _new_table(spark, data_dir)
-    lines = read_table(spark, data_dir, "yearly_lines").withColumn("line_text", to_latin1_characters(F.col("line_text")))
-    cleaned, _ = YearlyFiles.from_numbered_lines(lines).clean()
+    lines = read_table(spark, data_dir, "yearly_lines")
+    as_in_latin1_files = lines.withColumn("line_text", to_latin1_characters(F.col("line_text")))
+    cleaned, _ = YearlyFiles.from_numbered_lines(as_in_latin1_files).clean()
     table.replace_years(restore_types(cleaned), REISSUED_YEARS)
     return (
         table.read()

@@ -41,7 +41,8 @@ def land_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def reload_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts per year of a copy of the raw zone, after its content has been replaced by the whole topic."""
     raw = scratch_path(spark, "raw")
-    write_partitioned(read_table(spark, data_dir, "raw_zone").select(*FIELDS, F.col("folder_year").alias("year")), raw, ["year"])
+    earlier = read_table(spark, data_dir, "raw_zone").select(*FIELDS, F.col("folder_year").alias("year"))
+    write_partitioned(earlier, raw, ["year"])
     loader = RawZoneLoader(spark, message_topic(data_dir), raw)
     loader.reload()
     return (

@@ -53,12 +53,13 @@ def read_cleaned(spark: SparkSession, source: DataFrame | str) -> DataFrame:
     rows = source.withColumnsRenamed({outside: field for field, outside in SOURCE_NAMES.items()})
     stored_types = dict(rows.dtypes)
 
-    def declared(name: str, kind: str) -> Column:
+    def declared(name: str) -> Column:
+        kind = CLEANED_TYPES[name]
         if stored_types[name] != "string" or kind == "string":
             return F.col(name).cast(kind)
         return parse_integer(F.col(name)) if kind == "int" else parse_number(F.col(name), allow_exponent=True)
 
-    return rows.select(*[declared(name, kind).alias(name) for name, kind in CLEANED_TYPES.items() if name in stored_types])
+    return rows.select(*[declared(name).alias(name) for name in CLEANED_TYPES if name in stored_types])
 
 
 def _decoded_line(stored: Column) -> Column:

@@ -2,6 +2,7 @@ import pytest
 
 from roadlake.operators.joins import BROADCAST_LIMIT_SETTING, ROWS_PER_TASK_SETTING
 from roadlake.session import build_session, preferring
+from roadlake.workspace import clear_scratch
 from tests.awkward_tables import awkward_rows, write_tables
 
 
@@ -17,6 +18,7 @@ def spark(tmp_path_factory):
     session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
+    clear_scratch(session)
     session.stop()
 
 

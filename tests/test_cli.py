@@ -1,8 +1,12 @@
 """The command line, from yearly files to a queried table. The files are made up for these tests."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from roadlake import cli
+from roadlake.plans.listing import named_queries
 from tests.helpers import shared_tables
 
 
@@ -37,6 +41,11 @@ def test_a_named_query_can_be_written(spark, tmp_path):
         cli.main(["query", "unknown", str(tmp_path)])
 
 
+def test_every_named_query_is_documented():
+    listed = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", listed, re.MULTILINE) == list(named_queries())
+
+
 @pytest.mark.parametrize("command", cli.COMMANDS)
 def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit, match="0"):

@@ -85,7 +85,7 @@ def test_the_report_on_a_csv_names_the_key_columns_it_lacks(spark, cleaned, tmp_
     assert (summary["n_rows"], summary["absent_key_columns"], summary["accidents_per_hour"]) == (2, ["grav"], {"9": 1})
     assert [row["num_acc"] for row in summary["sample_rows"]] == ["1", "3"]
     assert list(SOURCE_NAMES) == summary["columns"] and set(summary["columns"]) == set(statistics)
-    assert (statistics["lon"]["q50"], statistics["lon"]["std_value"], statistics["atm"]["n_distinct"]) == (-2.5, None, 0)
+    assert (statistics["lon"].q50, statistics["lon"].std_value, statistics["atm"].n_distinct) == (-2.5, None, 0)
 
 
 @pytest.mark.parametrize("column", ["dep", "lat"])

@@ -46,7 +46,8 @@ def test_preferences_yield_to_the_session_and_end_with_the_work(spark):
 
 def test_search_conditions_reach_the_scan(spark, awkward_dir):
     with preferring(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
-        [pushed] = re.findall(r"PushedFilters: (.*), ReadSchema", physical_plan(searches.search_accidents(spark, awkward_dir)))
+        plan = physical_plan(searches.search_accidents(spark, awkward_dir))
+    [pushed] = re.findall(r"PushedFilters: (.*), ReadSchema", plan)
     assert all(condition in pushed for condition in ("In(dep", "EqualTo(gps,M)", "(an,2008)", "(lat,48.8)"))
 
 
