@@ -11,7 +11,7 @@ from roadlake.operators.groups import group_counts
 from roadlake.operators.yearly_files import FILE_PATTERN
 from roadlake.schema import SOURCE_NAMES
 from roadlake.sources.delimited import read_delimited, read_mixed_delimited, write_delimited
-from roadlake.sources.zones import store_table
+from roadlake.sources.editions import current_edition, new_edition
 
 log = logging.getLogger(__name__)
 
@@ -25,11 +25,13 @@ class ConsolidationReport(NamedTuple):
     n_rejected: int
 
 
-def quarantine_lines(rejected: DataFrame, folder: str) -> DataFrame:
+def quarantine_lines(rejected: DataFrame, quarantine: str) -> DataFrame:
     """Store rejected ``lines``, and their ``counts`` per file and reason; give the stored lines."""
-    stored = store_table(rejected, f"{folder}/lines")
-    group_counts(stored, ["file_name", "reason"]).write.mode("overwrite").json(f"{folder}/counts")
-    return stored
+    spark, reader = rejected.sparkSession, rejected.sparkSession.read.schema(rejected.schema)
+    with new_edition(spark, quarantine) as folder:
+        rejected.write.parquet(f"{folder}/lines")
+        group_counts(reader.parquet(f"{folder}/lines"), ["file_name", "reason"]).write.json(f"{folder}/counts")
+    return reader.parquet(f"{current_edition(spark, quarantine)}/lines")
 
 
 def consolidate_files(

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from roadlake.jobs.checks import require_equal_counts
 from roadlake.operators.merge import keep_best_copies
 from roadlake.operators.messages import encode_json
-from roadlake.sources import files
 from roadlake.sources.delimited import read_cleaned
+from roadlake.sources.editions import new_edition
 from roadlake.sources.topics import Topic
 from roadlake.sources.zones import read_partitioned, write_partitioned
 from roadlake.streaming.landing import RawZoneLoader
@@ -51,13 +51,11 @@ def ingest(spark: SparkSession, source: DataFrame | str, topic: Topic, raw: str)
 
 
 def repair_raw_zone(raw: DataFrame, repaired: str) -> DataFrame:
-    """Write a new raw zone with each accident once, under its own year, and give its rows.
+    """Write a raw zone with each accident once, under its own year, and give its rows.
 
-    The old zone is only read, and the new one, which must not exist yet, appears when it is complete.
+    The old zone is only read, and the new one appears when it is complete.
     """
-    spark, kept, draft = raw.sparkSession, keep_best_copies(raw), files.draft_path(repaired)
-    if files.exists(spark, repaired):
-        raise FileExistsError(repaired)
-    log.info("kept %d rows", write_partitioned(kept, draft, ["year"]))
-    files.publish(spark, draft, repaired)
+    spark, kept = raw.sparkSession, keep_best_copies(raw)
+    with new_edition(spark, repaired) as folder:
+        log.info("kept %d rows", write_partitioned(kept, folder, ["year"]))
     return read_partitioned(spark, repaired, dict(kept.dtypes))

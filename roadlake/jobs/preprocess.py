@@ -12,7 +12,8 @@ from roadlake.operators.fill_values import FillValues
 from roadlake.operators.frames import spread
 from roadlake.operators.records import restore_types, with_hour
 from roadlake.schema import ONE_HOT_FIELDS, PARTITION_COLUMNS, PROCESSED_TYPES
-from roadlake.sources.zones import read_raw_zone, store_table, write_partitioned
+from roadlake.sources.editions import current_edition, new_edition
+from roadlake.sources.zones import read_raw_zone, replace_table, write_partitioned
 
 log = logging.getLogger(__name__)
 
@@ -37,9 +38,10 @@ def build_processed_zone(spark: SparkSession, raw: str, processed: str) -> Prepr
     records = read_raw_zone(spark, raw)
     typed = restore_types(records)
     fill_values, vocabulary = FillValues.learn(typed), fit_vocabulary(typed, ONE_HOT_FIELDS)
-    n_written = write_partitioned(preprocess(spread(records), fill_values, vocabulary), processed, PARTITION_COLUMNS)
-    report = PreprocessReport(fill_values.n_rows, n_written)
-    require_equal_counts(**report._asdict())
+    with new_edition(spark, processed) as folder:
+        n_written = write_partitioned(preprocess(spread(records), fill_values, vocabulary), folder, PARTITION_COLUMNS)
+        report = PreprocessReport(fill_values.n_rows, n_written)
+        require_equal_counts(**report._asdict())
     log.info("%s", report)
     return report
 
@@ -53,9 +55,9 @@ def save_fill_values(spark: SparkSession, raw: str, folder: str) -> DataFrame:
 
 def save_category_index(accidents: DataFrame, folder: str, columns: Sequence[str] = INDEXED_FIELDS) -> DataFrame:
     """Fit and store the index of each categorical column, and give the stored table."""
-    return store_table(index_categories(accidents, columns), folder)
+    return replace_table(index_categories(accidents, columns), folder)
 
 
 def load_vocabulary(spark: SparkSession, folder: str, columns: Sequence[str] = ONE_HOT_FIELDS) -> Vocabulary:
     """The vocabulary for one-hot encoding, from an index that ``save_category_index`` stored."""
-    return vocabulary_of(spark.read.parquet(folder), columns)
+    return vocabulary_of(spark.read.parquet(current_edition(spark, folder)), columns)

@@ -16,7 +16,9 @@ from roadlake.operators.sketches import distinct_sketches, roll_up_sketches
 from roadlake.schema import KEY_COLUMNS, PARTITION_COLUMNS
 from roadlake.sources import files
 from roadlake.sources.delimited import read_cleaned
-from roadlake.sources.zones import store_table
+from roadlake.sources.editions import new_edition
+from roadlake.sources.zones import replace_table
+from roadlake.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -26,23 +28,26 @@ def explore(
 ) -> DataFrame:
     """Save a report on the cleaned file, and give its table of column statistics.
 
-    ``summary.json`` holds the shape, five sample rows, the accidents per hour and the absent key columns.
+    ``report.json`` also holds the shape, five sample rows, the accidents per hour and the absent key columns.
     """
     accidents = read_cleaned(spark, source)
     absent = [name for name in key_columns if name not in accidents.columns]
     if absent:
         log.warning("the input lacks the key columns %s, which are skipped", ", ".join(absent))
     present = [name for name in key_columns if name not in absent]
-    statistics = store_table(describe(accidents, present), f"{report}/columns")
+    statistics = materialize(describe(accidents, present))
     hours = histogram(with_hour(accidents), "hour").collect() if "hrmn" in accidents.columns else []
+    described = [row.asDict() for row in statistics.collect()]
     summary = {
-        "n_rows": statistics.first()["n_rows"],
+        "n_rows": described[0]["n_rows"],
         "columns": accidents.columns,
         "absent_key_columns": absent,
+        "statistics": described,
         "sample_rows": [row.asDict() for row in stringify(preview(accidents, accidents.columns[0])).collect()],
         "accidents_per_hour": dict(sorted(hours)),
     }
-    files.write_json(spark, f"{report}/summary.json", summary)
+    with new_edition(spark, report) as folder:
+        files.create_json(spark, f"{folder}/report.json", summary)
     return statistics
 
 
@@ -50,8 +55,8 @@ def validate(accidents: DataFrame, passed: str, quarantine: str) -> DataFrame:
     """Store the rows within their documented ranges; store and give the others, with their ``broken_rules``."""
     checked = with_costly_column(accidents, "broken_rules", broken_rules(with_severity="grav" in accidents.columns))
     sound, failing = quarantine_rows(checked, F.size("broken_rules") == 0)
-    n_passed = store_table(sound.drop("broken_rules"), passed).count()
-    quarantined = store_table(failing, quarantine)
+    n_passed = replace_table(sound.drop("broken_rules"), passed).count()
+    quarantined = replace_table(failing, quarantine)
     n_failed = quarantined.count()
     require_equal_counts(n_input=accidents.count(), n_passed_and_failed=n_passed + n_failed)
     log.info("%d rows passed and %d failed", n_passed, n_failed)
@@ -61,9 +66,9 @@ def validate(accidents: DataFrame, passed: str, quarantine: str) -> DataFrame:
 def summarize_distinct(typed: DataFrame, folder: str) -> DataFrame:
     """Store a small summary per year and department; estimate distinct accidents and addresses from them."""
     sketches = distinct_sketches(typed, PARTITION_COLUMNS, {"num_acc": "approx_accidents", "adr": "approx_addresses"})
-    return roll_up_sketches(store_table(sketches, folder), PARTITION_COLUMNS)
+    return roll_up_sketches(replace_table(sketches, folder), PARTITION_COLUMNS)
 
 
 def save_sample(accidents: DataFrame, folder: str, fraction: float = 0.1, seed: int = 0) -> DataFrame:
     """Store and give a repeatable sample of the accidents."""
-    return store_table(sample_by_key(accidents, "num_acc", fraction, seed), folder)
+    return replace_table(sample_by_key(accidents, "num_acc", fraction, seed), folder)

@@ -12,6 +12,7 @@ from roadlake.operators.documents import INDEX_NAME, SEARCHED_FIELDS, index_mapp
 from roadlake.operators.hotspots import dashboard_panels
 from roadlake.schema import NARROW_COLUMNS, PARTITION_COLUMNS, PROCESSED_TYPES
 from roadlake.sources import bulk, catalog, files
+from roadlake.sources.editions import new_edition
 from roadlake.sources.search_service import ACCEPTED, SearchService, ensure_index, send_batches
 from roadlake.sources.zones import read_partitioned, read_processed_zone, write_partitioned
 from roadlake.workspace import materialize
@@ -73,7 +74,8 @@ def export_documents(
         seen, F.count("*").alias("n_read"), F.count_if(is_valid_point()).alias("n_valid")
     )
     entry = bulk.bulk_entry(index, F.col("num_acc"), F.struct("*"))
-    bulk.write_batches(to_documents(rows), entry, batches_folder(export), batch_size)
+    with new_edition(spark, batches_folder(export)) as folder:
+        bulk.write_batches(to_documents(rows), entry, folder, batch_size)
     n_read, n_valid = seen.get["n_read"], seen.get["n_valid"]
     report = ExportReport(n_read, n_read - n_valid, n_valid)
     log.info("%s", report)
@@ -81,16 +83,17 @@ def export_documents(
 
 
 def export_changes(changes: DataFrame, export: str, index: str = INDEX_NAME) -> DataFrame:
-    """Write ``document_changes`` as bulk batches with their ``counts.json``, and give the changes.
+    """Write ``document_changes`` as bulk batches with their ``_counts.json``, and give the changes.
 
     New and changed documents are both indexed whole, so that sending a batch twice does no harm.
     """
     changes = materialize(changes)
     document = F.when(F.col("index_action") != "delete", F.struct("num_acc", *SEARCHED_FIELDS, "location"))
     entry = bulk.bulk_entry(index, F.col("num_acc"), document)
-    bulk.write_batches(with_location(changes), entry, batches_folder(export))
     counts = dict(changes.groupBy("index_action").count().collect())
-    files.write_json(changes.sparkSession, f"{export}/counts.json", counts)
+    with new_edition(changes.sparkSession, batches_folder(export)) as folder:
+        bulk.write_batches(with_location(changes), entry, folder)
+        files.create_json(changes.sparkSession, f"{folder}/_counts.json", counts)
     log.info("index actions: %s", counts)
     return changes
 
@@ -111,8 +114,9 @@ def load_search_service(
     return report
 
 
-def refresh_dashboard(processed: DataFrame, folder: str) -> DataFrame:
+def refresh_dashboard(processed: DataFrame, output: str) -> DataFrame:
     """Store the data of the three dashboard panels in place of the earlier data, and give what was stored."""
     panels = dashboard_panels(processed)
-    write_partitioned(panels, folder, ["panel"])
-    return read_partitioned(processed.sparkSession, folder, dict(panels.dtypes))
+    with new_edition(processed.sparkSession, output) as folder:
+        write_partitioned(panels, folder, ["panel"])
+    return read_partitioned(processed.sparkSession, output, dict(panels.dtypes))

@@ -15,6 +15,7 @@ from roadlake.operators.impute import UNKNOWN, impute_constants
 from roadlake.operators.joins import Lookup
 from roadlake.operators.ranking import most_frequent
 from roadlake.sources import files
+from roadlake.sources.editions import current_edition, new_edition
 from roadlake.workspace import materialize
 
 # What a missing address and a missing commune become.
@@ -88,14 +89,17 @@ class FillValues:
         departments = Lookup.of(department_statistics(sums))
         return cls(departments, _overall_values(sums, departments.table))
 
-    def save(self, folder: str) -> None:
-        """Store the values for later jobs."""
-        self.departments.table.write.mode("overwrite").parquet(f"{folder}/departments")
-        files.write_json(self.departments.table.sparkSession, f"{folder}/overall.json", self.overall)
+    def save(self, output: str) -> None:
+        """Store the values for later jobs, as the output's new edition."""
+        spark = self.departments.table.sparkSession
+        with new_edition(spark, output) as folder:
+            self.departments.table.write.parquet(f"{folder}/departments")
+            files.create_json(spark, f"{folder}/overall.json", self.overall)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "FillValues":
-        """The values that ``save`` stored."""
+    def load(cls, spark: SparkSession, output: str) -> "FillValues":
+        """The values that ``save`` stored last."""
+        folder = current_edition(spark, output)
         departments = Lookup.of(spark.read.parquet(f"{folder}/departments"))
         return cls(departments, files.read_json(spark, f"{folder}/overall.json"))
 

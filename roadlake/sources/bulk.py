@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from roadlake.functions.json_text import json_with_nulls
 from roadlake.operators.frames import count_splits, row_in_task
 from roadlake.schema import ddl
+from roadlake.sources.editions import current_edition
 
 BATCH_SIZE = 1000
 # A full task yields some two thousand batches, so this keeps an export near a hundred thousand files.
@@ -30,7 +31,7 @@ def bulk_entry(index: str, doc_id: Column, document: Column) -> Column:
 
 
 def write_batches(rows: DataFrame, entry: Column, folder: str, batch_size: int = BATCH_SIZE) -> None:
-    """Write one ``bulk_entry`` per row of a scan, in place of an earlier export and without a shuffle.
+    """Write one ``bulk_entry`` per row of a scan to a new folder, without a shuffle.
 
     Each file is one batch. Where that would make millions of files, each holds several with an empty line
     between them.
@@ -39,12 +40,12 @@ def write_batches(rows: DataFrame, entry: Column, folder: str, batch_size: int =
     numbered = rows.select(entry.alias("entry"), (row_in_task() % per_file).alias("in_file"))
     opens_further_batch = (F.col("in_file") > 0) & (F.col("in_file") % batch_size == 0)
     text = numbered.select(F.concat(F.when(opens_further_batch, "\n").otherwise(""), "entry"))
-    text.write.option("maxRecordsPerFile", per_file).mode("overwrite").text(folder)
+    text.write.option("maxRecordsPerFile", per_file).text(folder)
 
 
 def read_batches(spark: SparkSession, folder: str) -> DataFrame:
     """The ``body`` of each batch."""
-    return spark.read.text(folder, lineSep="\n\n").toDF("body")
+    return spark.read.text(current_edition(spark, folder), lineSep="\n\n").toDF("body")
 
 
 def read_entries(spark: SparkSession, folder: str, document_types: Mapping[str, str]) -> DataFrame:

@@ -3,10 +3,10 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadlake.schema import ddl
 from roadlake.sources import files
+from roadlake.sources.editions import current_edition, output_of
 
 
 def _quoted_name(name: str) -> str:
@@ -23,16 +23,23 @@ def create_namespace(spark: SparkSession, name: str, location: str | None = None
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted_name(name)}{where}")
 
 
-def register_table(spark: SparkSession, name: str, types: Mapping[str, str], location: str, by: Sequence[str]) -> None:
-    """Declare an external Parquet table over a folder, with exactly the partitions that are now on disk."""
-    table, folder = _quoted_name(name), files.qualified(spark, location)
+def _external_location(spark: SparkSession, table: str) -> str | None:
+    described = {row["col_name"]: row["data_type"] for row in spark.sql(f"DESCRIBE EXTENDED {table}").collect()}
+    return files.qualified(spark, described["Location"]) if described["Type"] == "EXTERNAL" else None
+
+
+def register_table(spark: SparkSession, name: str, types: Mapping[str, str], output: str, by: Sequence[str]) -> None:
+    """Declare an external Parquet table with exactly the partitions of an output's current edition."""
+    table, folder = _quoted_name(name), files.qualified(spark, current_edition(spark, output))
+    if spark.catalog.tableExists(table) and (declared := _external_location(spark, table)) != folder:
+        if not declared or output_of(declared) != output_of(folder):
+            raise ValueError(f"{name} already names other data than that under {output}")
+        # Each partition is declared with its own path. Dropping an external table touches no file.
+        spark.sql(f"DROP TABLE {table}")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({ddl(types)}) USING parquet "
         f"PARTITIONED BY ({', '.join(map(_quoted_name, by))}) LOCATION {_quoted_text(folder)}"
     )
-    declared = spark.sql(f"DESCRIBE EXTENDED {table}").where(F.col("col_name") == "Location").first()["data_type"]
-    if files.qualified(spark, declared) != folder:
-        raise ValueError(f"{name} already names the files under {declared}, not those under {location}")
     spark.sql(f"MSCK REPAIR TABLE {table} SYNC PARTITIONS")
 
 

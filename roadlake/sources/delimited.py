@@ -10,6 +10,7 @@ from roadlake.functions.text import matches_glob, to_latin1_characters
 from roadlake.operators.yearly_files import FILE_PATTERN, YearlyFiles
 from roadlake.schema import CLEANED_TYPES, SOURCE_NAMES, ddl
 from roadlake.session import COMPILABLE_METHODS, preferring
+from roadlake.sources.editions import current_edition, new_edition
 from roadlake.workspace import counting
 
 ENCODING = "ISO-8859-1"
@@ -31,14 +32,16 @@ def read_delimited(spark: SparkSession, path: str, columns: Sequence[str] | None
     ``options`` override the ``DIALECT``; pass ``multiLine=True`` if values may hold line ends.
     """
     reader = spark.read.options(**(DIALECT | {"mode": "FAILFAST"} | options))
-    return (reader if columns is None else reader.schema(ddl(dict.fromkeys(columns, "string")))).csv(path)
+    if columns is not None:
+        reader = reader.schema(ddl(dict.fromkeys(columns, "string")))
+    return reader.csv(current_edition(spark, path))
 
 
-def write_delimited(rows: DataFrame, path: str) -> int:
-    """Write quoted CSV in place of an earlier output, with ``?`` for what Latin-1 lacks. Gives the row count."""
+def write_delimited(rows: DataFrame, output: str) -> int:
+    """Write quoted CSV as an output's new edition, with ``?`` for what Latin-1 lacks; give the row count."""
     written, n_rows = counting(rows)
-    with preferring(rows.sparkSession, COMPILABLE_METHODS):
-        written.write.options(**DIALECT, quoteAll=True).mode("overwrite").csv(path)
+    with preferring(rows.sparkSession, COMPILABLE_METHODS), new_edition(rows.sparkSession, output) as folder:
+        written.write.options(**DIALECT, quoteAll=True).csv(folder)
     return n_rows()
 
 
@@ -49,7 +52,7 @@ def read_cleaned(spark: SparkSession, source: DataFrame | str) -> DataFrame:
     """
     if isinstance(source, str):
         is_csv = source.rstrip("/").endswith(".csv")
-        source = read_delimited(spark, source) if is_csv else spark.read.parquet(source)
+        source = read_delimited(spark, source) if is_csv else spark.read.parquet(current_edition(spark, source))
     rows = source.withColumnsRenamed({outside: field for field, outside in SOURCE_NAMES.items()})
     stored_types = dict(rows.dtypes)
 

@@ -1,6 +1,8 @@
 """Small control files (markers, manifests, reports) on any file system that Spark can reach."""
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
@@ -34,8 +36,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def draft_path(path: str) -> str:
-    """A hidden place beside ``path`` in which to prepare it."""
+def _draft_path(path: str) -> str:
     folder, separator, _ = path.rstrip("/").rpartition("/")
     return f"{folder}{separator}_draft-{uuid4().hex}"
 
@@ -45,24 +46,30 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
     file_system, location = locate(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
+    file_system.mkdirs(file_system.makeQualified(location).getParent())
     if not file_system.rename(locate(spark, draft)[1], location):
         raise OSError(f"could not rename {draft} to {path}")
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Write or rewrite a small JSON file."""
-    file_system, location = locate(spark, path)
-    stream = file_system.create(location, True)
-    try:
-        stream.write(json.dumps(content, indent=1, default=str).encode())
-    finally:
-        stream.close()
+@contextmanager
+def new_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """A hidden place to write to, which becomes ``path`` when the block ends without an error."""
+    if exists(spark, path):
+        raise FileExistsError(path)
+    draft = _draft_path(path)
+    yield draft
+    publish(spark, draft, path)
 
 
 def create_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Write a new JSON file so that it is never seen half written."""
-    draft = draft_path(path)
-    write_json(spark, draft, content)
+    """Write a small new JSON file so that it is never seen half written."""
+    draft = _draft_path(path)
+    file_system, location = locate(spark, draft)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(json.dumps(content, indent=1).encode())
+    finally:
+        stream.close()
     publish(spark, draft, path)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadlake.schema import PROCESSED_TYPES, RAW_TYPES, ddl
 from roadlake.session import COMPILABLE_METHODS, preferring
+from roadlake.sources.editions import current_edition, new_edition
 from roadlake.workspace import counting
 
 # A file stream skips files that look old; a copy that kept its date must not be lost to that.
@@ -17,29 +18,28 @@ _ALL_CORES_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1
 _ONE_LISTING_JOB = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "4"}
 
 
-def store_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write an unpartitioned table in place of its earlier content, and give the stored rows."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def replace_table(rows: DataFrame, output: str) -> DataFrame:
+    """Make the rows the new edition of an unpartitioned table, and give them as stored."""
+    with new_edition(rows.sparkSession, output) as folder:
+        rows.write.parquet(folder)
+    return read_partitioned(rows.sparkSession, output, dict(rows.dtypes))
 
 
-def write_partitioned(rows: DataFrame, path: str, by: Sequence[str], keep_others: bool = False) -> int:
-    """Write a zone in place of its earlier content, and give the row count.
+def write_partitioned(rows: DataFrame, folder: str, by: Sequence[str]) -> int:
+    """Write a new folder of partitions, and give the row count.
 
-    With ``keep_others`` only the partitions that get rows are replaced. Rebalancing gives a small partition
-    one file and splits a hot one over as many tasks as it needs.
+    Rebalancing gives a small partition one file and splits a hot one over as many tasks as it needs.
     """
     written, n_rows = counting(rows.hint("rebalance", *by))
-    scope = "dynamic" if keep_others else "static"
     with preferring(rows.sparkSession, _ALL_CORES_WRITE | COMPILABLE_METHODS):
-        written.write.partitionBy(*by).option("partitionOverwriteMode", scope).mode("overwrite").parquet(path)
+        written.write.partitionBy(*by).parquet(folder)
     return n_rows()
 
 
 def read_partitioned(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
     """A zone with its partition columns. Declaring the types keeps department ``01`` from becoming 1."""
     with preferring(spark, _ONE_LISTING_JOB):
-        return spark.read.schema(ddl(types)).parquet(path).select(*types)
+        return spark.read.schema(ddl(types)).parquet(current_edition(spark, path)).select(*types)
 
 
 def read_processed_zone(spark: SparkSession, path: str) -> DataFrame:
@@ -53,15 +53,11 @@ def read_raw_zone(spark: SparkSession, path: str, types: Mapping[str, str] = RAW
     Files may lie at any depth, as different loaders left them; a column that a file lacks is null.
     """
     file_path = F.col("_metadata.file_path")
-    return (
-        spark.read.schema(ddl(types))
-        .parquet(path, recursiveFileLookup=True)
-        .select(
-            *types,
-            F.regexp_substr(file_path, F.lit(r"(?<=/year=)-?[0-9]+(?=/)")).try_cast("int").alias("folder_year"),
-            F.regexp_extract(file_path, r"/(year=.*|[^/]*)\z", 1).alias("file_name"),
-        )
-    )
+    from_year = F.when(file_path.contains("/year="), F.substring_index(file_path, "/year=", -1))
+    folder_year = F.substring_index(from_year, "/", 1).try_cast("int")
+    file_name = F.coalesce(F.concat(F.lit("year="), from_year), "_metadata.file_name")
+    records = spark.read.schema(ddl(types)).parquet(current_edition(spark, path), recursiveFileLookup=True)
+    return records.select(*types, folder_year.alias("folder_year"), file_name.alias("file_name"))
 
 
 def stream_parquet(

@@ -1,11 +1,12 @@
 """From the topic into the raw zone, with unreadable messages set aside.
 
-Each batch writes to folders named after it. A batch that is replayed after a stop thus takes the place of
-its first try in both outputs, and no message is lost or repeated.
+Each batch writes to folders named after it. A batch that is replayed after a stop thus sees what its first
+try achieved in either output and does only the rest, so no message is lost or repeated.
 """
 
 import logging
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,16 +16,18 @@ from roadlake.functions.text import digest
 from roadlake.operators.frames import empty_frame
 from roadlake.operators.messages import DEAD_LETTER_TYPES, dead_letters, decode_json, mark_readable, open_messages
 from roadlake.operators.records import normalize_records
-from roadlake.schema import FIELDS, MESSAGE_ID, MESSAGE_TYPES, RAW_TYPES
+from roadlake.schema import MESSAGE_ID, MESSAGE_TYPES, RAW_TYPES
 from roadlake.sources import files
+from roadlake.sources.editions import current_edition, new_edition
 from roadlake.sources.topics import Topic
 from roadlake.sources.zones import read_partitioned, read_raw_zone, write_partitioned
-from roadlake.streaming.sinks import append_stream, drain_stream, state_on_disk
-from roadlake.workspace import counting
+from roadlake.streaming.sinks import append_stream, drain_stream, state_on_disk, write_batch
 
 log = logging.getLogger(__name__)
 
 LANDED_TYPES = {name: MESSAGE_TYPES[name] for name in MESSAGE_ID} | {"year": "int"} | RAW_TYPES
+# The checkpoint and the dead letters lie hidden inside the zone, so that they cannot part from its rows.
+_STATE = "_landing"
 # Over how many tasks the copies of one payload are thinned out before they meet in one.
 _REPEAT_LANES = 64
 
@@ -37,28 +40,33 @@ class BatchReport(NamedTuple):
     n_unreadable: int
 
 
-def _route(marked: DataFrame, write_readable: Callable[[DataFrame, int], int], folder: str) -> list[BatchReport]:
+def _route(marked: DataFrame, write_readable: Callable[[DataFrame, int], None], folder: str) -> list[BatchReport]:
     """Drain messages marked ``is_readable`` to a writer, and the others to ``<folder>/unreadable``."""
     reports = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            n_readable = write_readable(batch.where("is_readable"), batch_id)
-            n_unreadable = _write_batch(dead_letters(batch), f"{folder}/unreadable", batch_id)
+            write_readable(batch.where("is_readable"), batch_id)
+            write_batch(dead_letters(batch), f"{folder}/unreadable", batch_id)
+            counts = batch.agg(F.count_if("is_readable"), F.count_if(~F.col("is_readable"))).first()
         finally:
             batch.unpersist()
-        reports.append(BatchReport(batch_id, n_readable, n_unreadable))
+        reports.append(BatchReport(batch_id, *counts))
         log.info("%s", reports[-1])
 
     drain_stream(marked.writeStream.foreachBatch(write), f"{folder}/checkpoint")
     return reports
 
 
-def _write_batch(rows: DataFrame, folder: str, batch_id: int) -> int:
-    written, n_rows = counting(rows)
-    written.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
-    return n_rows()
+def _append_by_year(zone: str, readable: DataFrame, batch_id: int) -> None:
+    """Write a batch whole and out of sight, then move its years into the zone. A replay moves what is left."""
+    spark, written = readable.sparkSession, f"{zone}/{_STATE}/written/{batch_id}"
+    if not files.exists(spark, written):
+        with files.new_folder(spark, written) as draft:
+            write_partitioned(normalize_records(readable).select(*LANDED_TYPES), draft, ["year"])
+    for year in files.list_names(spark, written):
+        files.publish(spark, f"{written}/{year}", f"{zone}/{year}/batch={batch_id}")
 
 
 def _read_output(spark: SparkSession, folder: str, types: dict[str, str]) -> DataFrame:
@@ -66,56 +74,43 @@ def _read_output(spark: SparkSession, folder: str, types: dict[str, str]) -> Dat
 
 
 class RawZoneLoader:
-    """Lands a topic in the raw zone at ``raw``; its position and dead letters are kept under ``state``."""
+    """Lands a topic in the raw zone at ``raw``."""
 
-    def __init__(self, spark: SparkSession, topic: Topic, raw: str, state: str | None = None):
+    def __init__(self, spark: SparkSession, topic: Topic, raw: str):
         self._spark, self._topic, self._raw = spark, topic, raw
-        self._state = state or f"{raw.rstrip('/')}-state"
 
-    def _load_number(self) -> int:
-        """0 at first, and one more with every reload. Each load has a checkpoint of its own."""
-        return max((int(name.removeprefix("load-")) for name in files.list_names(self._spark, self._state)), default=0)
-
-    def _write(self, readable: DataFrame, batch_id: int, replace_all: bool) -> int:
-        rows = normalize_records(readable).select(*MESSAGE_ID, *FIELDS, "year", F.lit(batch_id).alias("batch"))
-        return write_partitioned(rows, self._raw, ["year", "batch"], keep_others=not replace_all)
+    def _land_in(self, zone: str) -> list[BatchReport]:
+        opened = open_messages(self._topic.stream(self._spark))
+        # Only dead letters keep their payload, which halves what a batch holds in memory.
+        opened = opened.withColumn("payload", F.when(~F.col("is_readable"), F.col("payload")))
+        return _route(opened, partial(_append_by_year, zone), f"{zone}/{_STATE}")
 
     def land(self) -> list[BatchReport]:
         """Append the messages not yet landed, each under its own year, and stop."""
-        load = self._load_number()
-        return _route(
-            open_messages(self._topic.stream(self._spark)),
-            lambda readable, batch_id: self._write(readable, batch_id, replace_all=load > 0 and batch_id == 0),
-            f"{self._state}/load-{load}",
-        )
+        return self._land_in(current_edition(self._spark, self._raw))
 
     def reload(self) -> list[BatchReport]:
-        """Replace the zone's whole content with the whole topic. Later calls of ``land`` go on from there."""
-        load = self._load_number() + 1
-        is_empty = self._topic.read(self._spark).isEmpty()
-        files.create_json(self._spark, f"{self._state}/load-{load}/load.json", {"replaces": self._raw})
-        if is_empty:
-            self._write(open_messages(empty_frame(self._spark, MESSAGE_TYPES)), 0, replace_all=True)
-        return self.land()
+        """Replace the zone with a new edition that holds the whole topic; ``land`` goes on from there."""
+        with new_edition(self._spark, self._raw) as zone:
+            return self._land_in(zone)
 
     def landed(self) -> DataFrame:
         """The rows in the zone, each with the message it came from."""
-        if not files.exists(self._spark, self._raw):
-            return empty_frame(self._spark, LANDED_TYPES)
         in_files = {name: kind for name, kind in LANDED_TYPES.items() if name != "year"}
         zone = read_raw_zone(self._spark, self._raw, in_files)
         return zone.withColumnRenamed("folder_year", "year").select(*LANDED_TYPES)
 
     def unreadable(self) -> DataFrame:
         """The messages set aside since the last reload."""
-        return _read_output(self._spark, f"{self._state}/load-{self._load_number()}/unreadable", DEAD_LETTER_TYPES)
+        zone = current_edition(self._spark, self._raw)
+        return _read_output(self._spark, f"{zone}/{_STATE}/unreadable", DEAD_LETTER_TYPES)
 
 
 def quarantine_messages(spark: SparkSession, topic: Topic, folder: str) -> tuple[DataFrame, DataFrame]:
     """Sort new messages, unchanged, into a ``readable`` and an ``unreadable`` folder; give both in full."""
 
-    def write_readable(rows: DataFrame, batch_id: int) -> int:
-        return _write_batch(rows.select(*MESSAGE_TYPES), f"{folder}/readable", batch_id)
+    def write_readable(rows: DataFrame, batch_id: int) -> None:
+        write_batch(rows.select(*MESSAGE_TYPES), f"{folder}/readable", batch_id)
 
     _route(mark_readable(topic.stream(spark)), write_readable, folder)
     return (

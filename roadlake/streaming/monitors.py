@@ -14,6 +14,7 @@ from roadlake.operators.fill_values import department_statistics, zone_sums
 from roadlake.operators.messages import landed_messages, open_messages
 from roadlake.operators.records import restore_types, with_hour
 from roadlake.schema import RAW_TYPES
+from roadlake.sources.editions import current_edition, edition_number
 from roadlake.sources.topics import Topic
 from roadlake.sources.zones import stream_parquet
 from roadlake.streaming.sinks import KeyedStore, drain_stream, keep_aggregate
@@ -100,8 +101,12 @@ def dashboard_counts(spark: SparkSession, topic: Topic, folder: str) -> DataFram
 
 
 def fill_statistics(spark: SparkSession, raw: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The ``department_statistics`` of a raw zone, brought up to date from its new files only."""
-    sums = zone_sums(restore_types(stream_parquet(spark, raw, RAW_TYPES, files_per_batch)))
+    """The ``department_statistics`` of a raw zone, brought up to date from its new files only.
+
+    A reloaded zone holds the old rows in new files, so each of its editions is counted from scratch.
+    """
+    folder = f"{folder}/of-edition-{edition_number(spark, raw)}"
+    sums = zone_sums(restore_types(stream_parquet(spark, current_edition(spark, raw), RAW_TYPES, files_per_batch)))
     store = KeyedStore(spark, f"{folder}/rows", dict(department_statistics(sums).dtypes), ["dep"])
 
     def write(all_sums: DataFrame, batch_id: int) -> None:

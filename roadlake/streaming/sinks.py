@@ -43,6 +43,17 @@ def append_stream(stream: DataFrame, folder: str) -> DataFrame:
     return stream.sparkSession.read.schema(stream.schema).parquet(f"{folder}/rows")
 
 
+def write_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
+    """Write a batch's rows to ``<folder>/batch=<id>``, whole or not at all, unless an earlier try did."""
+    spark, path = rows.sparkSession, f"{folder}/batch={batch_id}"
+    if files.exists(spark, path):
+        # A replayed batch has to be computed all the same, or the stream's state would not advance.
+        rows.write.format("noop").mode("append").save()
+        return
+    with files.new_folder(spark, path) as draft:
+        rows.write.parquet(draft)
+
+
 class KeyedStore:
     """One current row per key, kept as the changes of each batch, so a batch costs only what it changes.
 
@@ -56,13 +67,12 @@ class KeyedStore:
         self._keys, self._snapshot_every = list(keys), snapshot_every
 
     def _changes(self, before: int | None) -> tuple[DataFrame, int]:
-        """The rows of the complete batches since the last snapshot, and how many batches those are."""
+        """The rows of the batches since the last snapshot, and how many batches those are."""
         batches = sorted(int(name.removeprefix("batch=")) for name in files.list_names(self._spark, self._folder))
         paths = []
         for batch_id in reversed(batches):
-            path = f"{self._folder}/batch={batch_id}"
-            if (before is None or batch_id < before) and files.exists(self._spark, f"{path}/_COMPLETE"):
-                paths.append(path)
+            if before is None or batch_id < before:
+                paths.append(f"{self._folder}/batch={batch_id}")
                 if batch_id % self._snapshot_every == 0:
                     break
         types = self._types | {"batch": "bigint"}
@@ -80,13 +90,11 @@ class KeyedStore:
         return self._latest(changes) if n_batches > 1 else changes.drop("batch")
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch's new row for each key that it changes. A replay takes the place of the first try."""
+        """Store a batch's new row for each key that it changes. A replay changes nothing."""
         rows = rows.select(*self._types)
         if batch_id and batch_id % self._snapshot_every == 0:
             rows = self._latest(self._changes(batch_id)[0].union(rows.withColumn("batch", F.lit(batch_id))))
-        path = f"{self._folder}/batch={batch_id}"
-        rows.write.mode("overwrite").parquet(path)
-        files.write_json(self._spark, f"{path}/_COMPLETE", batch_id)
+        write_batch(rows, self._folder, batch_id)
 
 
 def keep_aggregate(aggregate: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:

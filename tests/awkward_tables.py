@@ -119,6 +119,10 @@ def awkward_rows(seed: int) -> dict[str, list]:
     """The rows of each table."""
     draw = random.Random(seed)
     accidents = [_accident(draw) | {"grav": draw.choice([1, 2, 3, 4, -1, None])} for _ in range(1200)]
+    # On and just beyond each bound of the compound search.
+    corner = {"dep": "93", "gps": "M", "an": 2018, "hrmn": "1959", "lat": 48.8, "lon": 2.45, "adr": "1,ALLÉE x"}
+    beyond = [{}, {"an": 2019}, {"hrmn": "2000"}, {"lat": 48.79999}, {"lon": math.nan}, {"adr": "ruelle"}]
+    accidents += [corner | change | {"num_acc": f"corner {at}"} for at, change in enumerate(beyond)]
     raw = [_raw_row(draw) for _ in range(400)]
     return {
         "accidents": list({row["num_acc"]: row for row in accidents}.values()),

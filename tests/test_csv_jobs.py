@@ -38,7 +38,7 @@ def test_files_of_different_layouts_become_one_latin1_file(spark, downloads, cle
     consolidate_files(spark, downloads, cleaned, f"{tmp_path}/rejected")
     typed = delimited.read_cleaned(spark, cleaned).select("num_acc", "adr", "dep", "lon")
     assert_same_rows(typed, [("1", 'é "b"; c', None, None), ("3", None, "01", -2.5)])
-    written = b"".join(path.read_bytes() for path in (tmp_path / "cleaned.csv").glob("part-*"))
+    written = b"".join(path.read_bytes() for path in tmp_path.glob("cleaned.csv/edition-2/part-*"))
     assert written.startswith(";".join(f'"{name}"' for name in SOURCE_NAMES.values()).encode())
     assert b'"\xe9 ""b""; c"' in written
 
@@ -49,8 +49,8 @@ def test_rejected_lines_keep_their_file_and_text(spark, cleaned, tmp_path):
         ("caracteristique-2005.csv", "missing_id", ",x,5"),
         ("caracteristique-2019.csv", "malformed", '"2A;1;4;'),
     ]
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/rejected/lines"), expected)
-    counts = spark.read.json(f"{tmp_path}/rejected/counts").select("file_name", "reason", "n_rows")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/rejected/edition-1/lines"), expected)
+    counts = spark.read.json(f"{tmp_path}/rejected/edition-1/counts").select("file_name", "reason", "n_rows")
     assert_same_rows(counts, [(name, reason, 1) for name, reason, _ in expected])
 
 
@@ -81,7 +81,7 @@ def test_any_text_survives_being_written_and_read(spark, tmp_path):
 
 def test_the_report_on_a_csv_names_the_key_columns_it_lacks(spark, cleaned, tmp_path):
     statistics = {row["column_name"]: row for row in explore(spark, cleaned, f"{tmp_path}/report").collect()}
-    summary = json.loads((tmp_path / "report" / "summary.json").read_text())
+    summary = json.loads((tmp_path / "report" / "edition-1" / "report.json").read_text())
     assert (summary["n_rows"], summary["absent_key_columns"], summary["accidents_per_hour"]) == (2, ["grav"], {"9": 1})
     assert [row["num_acc"] for row in summary["sample_rows"]] == ["1", "3"]
     assert list(SOURCE_NAMES) == summary["columns"] and set(summary["columns"]) == set(statistics)
@@ -99,4 +99,4 @@ def test_validation_stores_each_row_once(spark, tmp_path):
     accidents = accidents_of(spark, [sound, sound | {"an": 2015, "lat": 91.0}]).drop("grav")
     failing = validate(accidents, f"{tmp_path}/passed", f"{tmp_path}/failed")
     assert rows_of(failing.select("num_acc", "broken_rules")) == [("000001", ["date", "coordinates"])]
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/passed"), accidents.where("an = 2016"))
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/passed/edition-1"), accidents.where("an = 2016"))

@@ -45,7 +45,9 @@ def test_registering_twice_changes_nothing(spark, processed):
 def test_a_rebuilt_zone_shows_only_its_new_partitions(spark, processed, tmp_path):
     assert spark.table(serve.publish_tables(spark, processed, "rebuilt").table).count() == 7
     names = serve.publish_tables(spark, build(spark, tmp_path, [dict(an="2020", dep="75")]), "rebuilt")
-    assert rows_of(spark.table(names.table).select("an", "dep")) == [(2020, "75")]
+    for name in names:
+        assert rows_of(spark.table(name).select("an", "dep")) == [(2020, "75")]
+    assert len(data_files(f"{processed}/edition-1")) == 3
 
 
 def test_a_name_that_means_other_files_is_refused(spark, processed, tmp_path):
@@ -66,7 +68,8 @@ def test_an_export_has_small_batches_and_a_rerun_adds_nothing(spark, processed,
     export = tmp_path / "export"
     for _ in range(2):
         assert serve.export_documents(spark, processed, str(export), batch_size=2) == (7, 1, 6)
-    batches = [[json.loads(line) for line in path.read_text().splitlines()] for path in export.rglob("part-*")]
+    paths = export.glob("batches/edition-2/part-*")
+    batches = [[json.loads(line) for line in path.read_text().splitlines()] for path in paths]
     assert max(map(len, batches)) == 4
     entries = [entry for batch in batches for entry in zip(batch[::2], batch[1::2])]
     assert sorted(action["index"].get("_id", "") for action, _ in entries) == ["", *"01234"]
@@ -79,10 +82,10 @@ def test_an_export_has_small_batches_and_a_rerun_adds_nothing(spark, processed,
 def test_a_huge_export_puts_several_batches_into_each_file(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(bulk, "TASKS_WITH_SINGLE_BATCH_FILES", 1)
     entry = bulk.bulk_entry("accidents", F.col("id").cast("string"), F.struct("id"))
-    bulk.write_batches(spark.range(0, 21, numPartitions=3), entry, str(tmp_path), batch_size=2)
-    sizes = [len(split_entries(body)) for (body,) in rows_of(bulk.read_batches(spark, str(tmp_path)))]
+    bulk.write_batches(spark.range(0, 21, numPartitions=3), entry, f"{tmp_path}/bulk", batch_size=2)
+    sizes = [len(split_entries(body)) for (body,) in rows_of(bulk.read_batches(spark, f"{tmp_path}/bulk"))]
     assert len(data_files(tmp_path)) == 6 and sorted(sizes) == [1] * 3 + [2] * 9
-    entries = bulk.read_entries(spark, str(tmp_path), {"id": "int"}).select("doc_id", "document.id")
+    entries = bulk.read_entries(spark, f"{tmp_path}/bulk", {"id": "int"}).select("doc_id", "document.id")
     assert_same_rows(entries, [(str(at), at) for at in range(21)])
 
 
@@ -104,4 +107,5 @@ def test_changes_become_index_and_delete_entries(spark, tmp_path):
     entries = bulk.read_entries(spark, serve.batches_folder(tmp_path), {"adr": "string"}).drop("index_name")
     expected = [("delete", "000000", None), ("index", "000001", {"adr": "rue"}), ("index", "000002", {"adr": None})]
     assert_same_rows(entries, expected)
-    assert json.loads((tmp_path / "counts.json").read_text()) == {"create": 1, "update": 1, "delete": 1}
+    [counts] = tmp_path.rglob("_counts.json")
+    assert json.loads(counts.read_text()) == {"create": 1, "update": 1, "delete": 1}

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from roadlake.jobs.preprocess import save_fill_values
 from roadlake.plans import ingestion_sql, streams_sql
+from roadlake.sources import files
 from roadlake.sources.tables import table_path
 from roadlake.sources.topics import FolderTopic
 from roadlake.sources.zones import read_raw_zone
@@ -107,23 +108,38 @@ def test_landing_reports_each_batch_and_files_each_row_under_its_own_year(spark,
     assert_same_rows(filed, [("2019", 2019), ("2020", 2020), ("0", 0)])
 
 
-def test_a_reload_leaves_nothing_old_and_landing_goes_on_from_it(spark, topic, tmp_path):
-    raw = tmp_path / "raw"
-    loader = landing.RawZoneLoader(spark, topic, str(raw))
+def test_a_reload_shows_nothing_old_and_landing_goes_on_from_it(spark, topic, tmp_path):
+    raw = f"{tmp_path}/raw"
+    loader = landing.RawZoneLoader(spark, topic, raw)
 
     def years_after(action):
         action()
-        return sorted(row["year"] for row in loader.landed().collect())
+        statistics = monitors.fill_statistics(spark, raw, f"{tmp_path}/statistics")
+        years = sorted(row["folder_year"] for row in read_raw_zone(spark, raw).collect())
+        assert sum(row["n_rows"] for row in statistics.collect()) == len(years)
+        return years
 
-    for expected, payloads in (([], []), ([2019], ['{"an":2019}']), ([2019], [])):
-        frame(spark, {"an": "string"}, [("1999",)]).write.parquet(f"{raw}/year=1999")
-        if payloads:
-            send(spark, topic, payloads)
-        assert years_after(loader.reload) == expected and not (raw / "year=1999").exists()
+    frame(spark, {"an": "string"}, [("1999",)]).write.parquet(f"{raw}/year=1999")
+    assert years_after(loader.land) == [1999] and years_after(loader.reload) == []
+    send(spark, topic, ['{"an":2019}'])
+    assert years_after(loader.reload) == years_after(loader.reload) == [2019]
     send(spark, topic, ['{"an":2020}'], first_offset=1)
     assert years_after(loader.land) == [2019, 2020]
 
 
+def test_a_batch_that_stops_between_two_years_is_finished_on_resuming(spark, topic, tmp_path, monkeypatch):
+    def stop_at_2020(session, draft, path, publish=files.publish):
+        if "year=2020" in path:
+            raise OSError("stopped")
+        publish(session, draft, path)
+
+    send(spark, topic, ['{"an":2019}', '{"an":2020}'])
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(files, "publish", stop_at_2020)
+        land(spark, topic, tmp_path)
+    assert_same_rows(land(spark, topic, tmp_path).select("year"), [(2019,), (2020,)])
+
+
 def test_landing_goes_on_beside_the_files_of_an_earlier_loader(spark, topic, tmp_path):
     frame(spark, {"an": "string"}, [("2019",)]).write.parquet(f"{tmp_path}/raw/year=2019")
     send(spark, topic, ['{"an":2019}'])
@@ -142,7 +158,8 @@ def test_a_store_reads_from_its_last_snapshot_and_skips_an_unfinished_batch(spar
     store = KeyedStore(spark, str(tmp_path), types, ["key"], snapshot_every=2)
     for batch_id, keys in enumerate([(1, None), (2,), (1,), (None, 3)]):
         store.upsert(frame(spark, types, [(key, batch_id) for key in keys]), batch_id)
-    frame(spark, types, [(1, 4)]).write.parquet(f"{tmp_path}/batch=4")
+    with pytest.raises(Exception, match="stopped"):
+        store.upsert(spark.range(2).selectExpr("1 AS key", "if(id = 0, 4, raise_error('stopped')) AS value"), 4)
     assert_same_rows(store.read(), [(1, 2), (2, 1), (3, 3), (None, 3)])
     assert {Path(path).parent.name for path in store.read().inputFiles()} == {"batch=2", "batch=3"}
     assert_same_rows(store.read(before=2), [(1, 0), (2, 1), (None, 0)])

@@ -8,11 +8,13 @@ from pyspark import TaskContext
 
 from roadlake.jobs import ingest, workflow
 from roadlake.jobs.checks import CountMismatch
+from roadlake.jobs.preprocess import build_processed_zone
 from roadlake.plans.ingestion import publish_messages
 from roadlake.schema import FIELDS, SOURCE_NAMES
+from roadlake.sources.editions import new_edition
 from roadlake.sources.tables import read_table
 from roadlake.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, open_topic
-from roadlake.sources.zones import read_raw_zone
+from roadlake.sources.zones import read_partitioned, read_raw_zone, replace_table
 from tests.helpers import START, accidents_of, assert_same_rows, data_files, frame, messages_of, rows_of
 
 
@@ -100,12 +102,26 @@ def test_a_second_failure_stops_the_run_and_a_restart_finishes_it(spark, acciden
     assert published == [3]
 
 
-def test_a_repair_leaves_the_old_zone_and_any_existing_folder_alone(spark, tmp_path):
-    types = {"num_acc": "string", "an": "string", "adr": "string"}
-    frame(spark, types, [("1", "2006", "nan"), ("1.0", "2006", "rue")]).write.parquet(f"{tmp_path}/raw/year=2005")
-    before, raw = data_files(tmp_path / "raw"), read_raw_zone(spark, f"{tmp_path}/raw")
-    ingest.repair_raw_zone(raw, f"{tmp_path}/new")
-    assert rows_of(read_raw_zone(spark, f"{tmp_path}/new").select("num_acc", "folder_year")) == [("1.0", 2006)]
-    with pytest.raises(FileExistsError):
-        ingest.repair_raw_zone(raw, f"{tmp_path}/raw")
-    assert data_files(tmp_path / "raw") == before
+def test_a_zone_can_be_repaired_in_place_and_its_old_files_stay(spark, tmp_path):
+    types, raw = {"num_acc": "string", "an": "string", "adr": "string"}, f"{tmp_path}/raw"
+    frame(spark, types, [("1", "2006", "nan"), ("1.0", "2006", "rue")]).write.parquet(f"{raw}/year=2005")
+    before = data_files(raw)
+    ingest.repair_raw_zone(read_raw_zone(spark, raw), raw)
+    assert rows_of(read_raw_zone(spark, raw).select("num_acc", "folder_year")) == [("1.0", 2006)]
+    assert before.items() < data_files(raw).items()
+
+
+def test_a_mistyped_output_path_costs_nothing_that_lies_there(spark, tmp_path):
+    frame(spark, {"an": "string"}, [("2019",)]).write.parquet(f"{tmp_path}/raw/year=2019")
+    before = data_files(tmp_path)
+    assert build_processed_zone(spark, f"{tmp_path}/raw", str(tmp_path)) == (1, 1)
+    assert before.items() < data_files(tmp_path).items()
+
+
+def test_a_failed_rerun_leaves_the_earlier_edition_current(spark, tmp_path):
+    replace_table(spark.range(1), str(tmp_path))
+    with pytest.raises(OSError), new_edition(spark, str(tmp_path)) as folder:
+        spark.range(2).write.parquet(folder)
+        raise OSError("stopped")
+    assert read_partitioned(spark, str(tmp_path), {"id": "bigint"}).count() == 1
+    assert replace_table(spark.range(3), str(tmp_path)).count() == 3
