@@ -5,8 +5,6 @@ That shrinks the graph by a constant factor on average whatever its shape, so a
 takes a few dozen ever cheaper passes where spreading labels along it would take a million.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,17 +34,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A label is one of the component's own nodes. Nodes linked to nothing but themselves are left out.
     """
+    remaining = materialize(_distinct_edges(edges))
     passes = []
-    remaining, n_edges = materialize_counted(_distinct_edges(edges))
-    for seed in count():
-        merges = materialize(_merges(remaining, seed))
+    while True:
+        merges = materialize(_merges(remaining, seed=len(passes)))
         passes.append(merges)
-        if n_edges:
-            contracted = _follow(_follow(remaining, "a", merges), "b", merges)
-            remaining, n_edges = materialize_counted(_distinct_edges(contracted))
-        if not n_edges:
+        merged = _follow(_follow(remaining, "a", merges), "b", merges)
+        remaining, n_edges = materialize_counted(_distinct_edges(merged))
+        if n_edges == 0:
             break
     labels = passes.pop()
     while passes:
         labels = _follow(passes.pop(), "component", labels)
     return materialize(labels.select("node", "component"))
+
+
+def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
+    """Add the ``component`` of each row's node; a node without edges is a component of its own."""
+    return _follow(rows.withColumn("component", F.col(node)), "component", connected_components(edges))

@@ -4,14 +4,16 @@ Accidents are counted per cell before anything is shuffled, and ranked lists are
 neither a crowded cell nor a large department ends up in one place.
 """
 
+import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlake.functions.geo import geohash_name, geohash_position, is_located, is_valid_point
 from roadlake.functions.text import street_name
-from roadlake.operators.components import connected_components
+from roadlake.operators.components import with_component
 from roadlake.operators.frames import union_by_name, with_costly_column
 from roadlake.operators.groups import group_counts
 from roadlake.operators.joins import join_back, join_groups
@@ -154,7 +156,7 @@ def hotspot_regions(accidents: DataFrame, cells_per_degree: int = 64, density: i
     ]
     cells = materialize(group_counts(accidents.where(is_located()).select(*position), ["cell_y", "cell_x"]))
     n_cells, n_accidents = cells.agg(F.count("*"), F.sum("n_rows")).first()
-    least_rows = -(-density * n_accidents // n_cells) if n_cells else 0
+    least_rows = math.ceil(Fraction(density * n_accidents, n_cells)) if n_cells else 0
 
     # Cells are numbered row by row, with a gap between rows so that nothing wraps at longitude 180.
     stride = 360 * cells_per_degree + 2
@@ -167,9 +169,7 @@ def hotspot_regions(accidents: DataFrame, cells_per_degree: int = 64, density: i
         .select("a", (F.col("a") + F.col("step")).alias("b"))
         .join(dense.select(F.col("node").alias("b")), "b", "left_semi")
     )
-    members = dense.join(connected_components(touching), "node", "left").withColumn(
-        "component", F.coalesce("component", "node")
-    )
+    members = with_component(dense, "node", touching)
     regions = materialize(
         members.groupBy("component").agg(
             F.min_by("cell_y", "node").alias("region_y"),

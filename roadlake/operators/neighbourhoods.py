@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlake.functions.geo import chord_length, globe_position, is_located
-from roadlake.operators.components import connected_components
+from roadlake.operators.components import with_component
 from roadlake.operators.frames import union_by_name
 from roadlake.operators.joins import join_back
 from roadlake.operators.proximity import AXES, CUBE, CUBE_CAPACITY, cube_of, touching_cubes, within_reach
@@ -18,6 +18,9 @@ from roadlake.operators.ranking import Order, number_in_order
 from roadlake.operators.records import accident_date
 from roadlake.workspace import materialize
 
+# A dense cube with more sites than this share of the capacity is linked as a whole, not site by site.
+_CROWDED_SHARE = 1 / 8
+
 
 def _sites(points: DataFrame, when: str, order: Order) -> DataFrame:
     """Per point and value of ``when``: ``n_accidents``, ``first_num_acc``, a ``site`` number, a position."""
@@ -82,7 +85,7 @@ def _units(sites: DataFrame, width: float, min_accidents: int, capacity: int) ->
         join_back(placed, materialize(cubes), ["an", *CUBE], "n_sites").select(
             *sites.columns,
             "is_dense",
-            (F.col("is_dense") & (F.col("n_sites") > capacity)).alias("is_crowded"),
+            (F.col("is_dense") & (F.col("n_sites") > capacity * _CROWDED_SHARE)).alias("is_crowded"),
             F.when(F.col("is_dense"), F.col("first_site")).otherwise(F.col("site")).alias("unit"),
         )
     )
@@ -110,6 +113,23 @@ def _contacts(units: DataFrame, reach: float, width: float, capacity: int) -> Da
     return materialize(contacts)
 
 
+def _core_units(units: DataFrame, contacts: DataFrame, min_accidents: int) -> DataFrame:
+    """Every dense ``unit``, and every single site with enough accidents in reach."""
+    dense = units.where(F.col("is_dense") & (F.col("site") == F.col("unit")))
+    single = contacts.where(~F.col("is_dense")).groupBy("a").agg(F.sum("n_near").alias("n_near"))
+    return materialize(dense.select("unit").union(single.where(F.col("n_near") >= min_accidents).select("a")))
+
+
+def _clusters(units: DataFrame, core: DataFrame, contacts: DataFrame) -> DataFrame:
+    """The ``cluster_id`` of every core ``unit``."""
+    single = contacts.where(~F.col("is_dense"))
+    single_links = single.join(core.toDF("a"), "a", "left_semi").join(core.toDF("b"), "b", "left_semi")
+    members = with_component(core, "unit", union_by_name([contacts.where("is_dense"), single_links]))
+    clusters = members.groupBy("component").agg(F.min("unit").alias("site"), F.count("*").alias("n_units"))
+    named = clusters.join(units.select("site", F.col("first_num_acc").alias("cluster_id")), "site")
+    return join_back(members, materialize(named), ["component"], "n_units").select("unit", "cluster_id")
+
+
 def density_clusters(
     accidents: DataFrame, radius_m: float, min_accidents: int, capacity: int = CUBE_CAPACITY
 ) -> DataFrame:
@@ -120,31 +140,22 @@ def density_clusters(
     accident joins the cluster with the smallest name.
     """
     reach = chord_length(radius_m)
+    # Even opposite corners of such a cube are in reach of each other.
     width = 0.999 * reach / math.sqrt(len(AXES))
     points = accidents.where(is_located()).select("num_acc", "lat", "lon", "an")
-    units = _units(_sites(points, "an", ["first_num_acc"]), width, min_accidents, capacity // 8)
+    units = _units(_sites(points, "an", ["first_num_acc"]), width, min_accidents, capacity)
     contacts = _contacts(units, reach, width, capacity)
-
-    sparse = contacts.where(~F.col("is_dense")).select("a", "b", "n_near")
-    core_sites = sparse.groupBy("a").agg(F.sum("n_near").alias("n_near")).where(F.col("n_near") >= min_accidents)
-    dense_units = units.where(F.col("is_dense") & (F.col("site") == F.col("unit")))
-    core = materialize(dense_units.select(F.col("unit").alias("node")).union(core_sites.select("a")))
-    sparse_links = sparse.join(core.toDF("a"), "a", "left_semi").join(core.toDF("b"), "b", "left_semi")
-    links = union_by_name([contacts.where("is_dense"), sparse_links])
-
-    members = core.join(connected_components(links), "node", "left").select(
-        F.col("node").alias("unit"), F.coalesce("component", "node").alias("component")
-    )
-    names = units.select(F.col("site").alias("first_site"), F.col("first_num_acc").alias("cluster_id"))
-    clusters = members.groupBy("component").agg(F.min("unit").alias("first_site"), F.count("*").alias("n_units"))
-    named = join_back(members, materialize(clusters.join(names, "first_site")), ["component"], "n_units")
+    core = _core_units(units, contacts, min_accidents)
+    clusters = _clusters(units, core, contacts)
     borders = (
-        sparse.join(core.toDF("a"), "a", "left_anti")
-        .join(named.select(F.col("unit").alias("b"), "cluster_id"), "b")
-        .groupBy("a")
-        .agg(F.lit("border"), F.min("cluster_id"))
+        contacts.where(~F.col("is_dense"))
+        .join(core.toDF("a"), "a", "left_anti")
+        .join(clusters.toDF("b", "cluster_id"), "b")
+        .groupBy(F.col("a").alias("unit"))
+        .agg(F.min("cluster_id").alias("cluster_id"))
     )
-    verdicts = named.select("unit", F.lit("core").alias("point_kind"), "cluster_id").union(borders)
+    kinds = {"core": clusters, "border": borders}
+    verdicts = union_by_name(found.withColumn("point_kind", F.lit(kind)) for kind, found in kinds.items())
     answers = units.select("unit", "lat", "lon", "an", "n_accidents").join(verdicts, "unit", "left")
     labelled = join_back(points, materialize(answers), ["lat", "lon", "an"], "n_accidents")
     return labelled.select("num_acc", F.coalesce("point_kind", F.lit("noise")).alias("point_kind"), "cluster_id")

@@ -32,7 +32,7 @@ def preview(rows: DataFrame, order_by: str, n: int = 5) -> DataFrame:
 def null_profile(rows: DataFrame) -> DataFrame:
     """Per column, ``n_rows`` and ``n_missing``: the values that are null, NaN or infinite."""
 
-    def describe(name: str, kind: str) -> Column:
+    def gaps(name: str, kind: str) -> Column:
         value = finite(F.col(name)) if kind in ("float", "double") else F.col(name)
         return F.struct(
             F.lit(name).alias("column_name"),
@@ -40,7 +40,7 @@ def null_profile(rows: DataFrame) -> DataFrame:
             F.count_if(value.isNull()).alias("n_missing"),
         )
 
-    described = F.array(*[describe(name, kind) for name, kind in rows.dtypes])
+    described = F.array(*[gaps(name, kind) for name, kind in rows.dtypes])
     return rows.agg(described.alias("columns")).select(F.inline("columns"))
 
 
