@@ -78,11 +78,6 @@ def _audit_raw(spark: SparkSession, raw: str):
     return audit_raw_files(read_raw_zone(spark, raw))
 
 
-def _repair(spark: SparkSession, raw: str, repaired: str):
-    """Write a new raw zone with each accident once, under its own year."""
-    return ingest.repair_raw_zone(read_raw_zone(spark, raw), repaired)
-
-
 def _register(spark: SparkSession, processed: str, schema: str, sql: str = ""):
     """Declare the processed zone as a SQL table and a narrow view, and run SQL on them if any is given."""
     names = serve.publish_tables(spark, processed, schema)
@@ -163,7 +158,7 @@ COMMANDS: dict[str, Callable] = {
     "ingest": _ingest,
     "audit-topic": _audit_topic,
     "audit-raw": _audit_raw,
-    "repair": _repair,
+    "repair": ingest.repair_raw_zone,
     "preprocess": preprocess.build_processed_zone,
     "learn-fills": preprocess.save_fill_values,
     "register": _register,

@@ -11,8 +11,8 @@ from roadlake.operators.messages import encode_json
 from roadlake.sources.delimited import read_cleaned
 from roadlake.sources.editions import new_edition
 from roadlake.sources.topics import Topic
-from roadlake.sources.zones import read_partitioned, write_partitioned
-from roadlake.streaming.landing import RawZoneLoader
+from roadlake.sources.zones import read_partitioned, read_raw_zone, write_partitioned
+from roadlake.streaming.landing import RawZoneLoader, copy_position
 
 log = logging.getLogger(__name__)
 
@@ -38,10 +38,9 @@ def publish_accidents(spark: SparkSession, source: DataFrame | str, topic: Topic
     return n_delivered
 
 
-def ingest(spark: SparkSession, source: DataFrame | str, topic: Topic, raw: str) -> IngestReport:
-    """Publish the cleaned rows to a topic of their own, land them, and check that each arrived once."""
-    accidents = read_cleaned(spark, source)
-    publish_accidents(spark, accidents, topic)
+def land_and_check(accidents: DataFrame, topic: Topic, raw: str) -> IngestReport:
+    """Land a topic to which only these accidents were published, and check that each arrived once."""
+    spark = accidents.sparkSession
     loader = RawZoneLoader(spark, topic, raw)
     loader.land()
     report = IngestReport(accidents.count(), topic.read(spark).count(), loader.landed().count())
@@ -50,12 +49,21 @@ def ingest(spark: SparkSession, source: DataFrame | str, topic: Topic, raw: str)
     return report
 
 
-def repair_raw_zone(raw: DataFrame, repaired: str) -> DataFrame:
-    """Write a raw zone with each accident once, under its own year, and give its rows.
+def ingest(spark: SparkSession, source: DataFrame | str, topic: Topic, raw: str) -> IngestReport:
+    """Publish the cleaned rows to a topic of their own and land them. A stopped run can be repeated."""
+    accidents = read_cleaned(spark, source)
+    publish_accidents(spark, accidents, topic)
+    return land_and_check(accidents, topic, raw)
+
+
+def repair_raw_zone(spark: SparkSession, raw: DataFrame | str, repaired: str) -> DataFrame:
+    """Rewrite a raw zone, or rows from one, with each accident once and under its own year; give the result.
 
-    The old zone is only read, and the new one appears when it is complete.
+    The old files are only read, and the new zone appears when it is complete, so both may have one path.
     """
-    spark, kept = raw.sparkSession, keep_best_copies(raw)
+    kept = keep_best_copies(read_raw_zone(spark, raw) if isinstance(raw, str) else raw)
     with new_edition(spark, repaired) as folder:
         log.info("kept %d rows", write_partitioned(kept, folder, ["year"]))
+        if isinstance(raw, str):
+            copy_position(spark, raw, folder)
     return read_partitioned(spark, repaired, dict(kept.dtypes))

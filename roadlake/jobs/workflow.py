@@ -8,15 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake.functions.clock import normalize_year
-from roadlake.jobs.ingest import publish_accidents
+from roadlake.jobs.ingest import land_and_check, publish_accidents
 from roadlake.jobs.preprocess import build_processed_zone
 from roadlake.jobs.serve import batches_folder, export_documents, publish_tables
-from roadlake.operators.frames import union_by_name
+from roadlake.operators.frames import spread, union_by_name
 from roadlake.operators.messages import decode_json
 from roadlake.sources import bulk, files
 from roadlake.sources.delimited import read_cleaned
 from roadlake.sources.topics import FolderTopic, Topic
-from roadlake.streaming.landing import RawZoneLoader
+from roadlake.sources.zones import read_raw_zone
 
 log = logging.getLogger(__name__)
 
@@ -46,8 +46,8 @@ def reconcile_stages(
     )
     stages = [
         per_year(source, F.col("an"), "n_source"),
-        per_year(decode_json(messages, ["an"]), normalize_year(F.col("an")), "n_published"),
-        per_year(raw, F.col("year"), "n_landed"),
+        per_year(decode_json(spread(messages), ["an"]), normalize_year(F.col("an")), "n_published"),
+        per_year(raw, F.col("folder_year"), "n_landed"),
         per_year(table, F.col("an"), "n_in_table", *figures),
         per_year(documents, F.col("an"), "n_exported"),
     ]
@@ -71,7 +71,6 @@ def run_workflow(
     """
     accidents, topic = read_cleaned(spark, source), topic or FolderTopic(f"{root}/topic")
     raw, processed, warehouse, export = (f"{root}/{name}" for name in ("raw", "processed", "warehouse", "export"))
-    loader = RawZoneLoader(spark, topic, raw)
 
     def unless_finished(name: str, stage: Callable) -> None:
         marker = f"{root}/finished/{name}.json"
@@ -79,11 +78,12 @@ def run_workflow(
             files.create_json(spark, marker, repr(_retrying_once(name, stage, retry_pause_s)))
 
     unless_finished("publish", lambda: publish_accidents(spark, accidents, topic))
-    unless_finished("land", loader.land)
+    unless_finished("land", lambda: land_and_check(accidents, topic, raw))
     unless_finished("preprocess", lambda: build_processed_zone(spark, raw, processed))
     # A catalog may not outlive its session, so this stage is never skipped.
     names = _retrying_once("register", lambda: publish_tables(spark, processed, schema, warehouse), retry_pause_s)
     unless_finished("export", lambda: export_documents(spark, processed, export))
 
     documents = bulk.read_entries(spark, batches_folder(export), {"an": "int"}).select("document.an")
-    return reconcile_stages(accidents, topic.read(spark), loader.landed(), spark.table(names.table), documents)
+    landed, table = read_raw_zone(spark, raw), spark.table(names.table)
+    return reconcile_stages(accidents, topic.read(spark), landed, table, documents)

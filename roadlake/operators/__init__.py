@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames; none of them knows where its input is stored."""
+"""Transformations from DataFrames to DataFrames. Those that need several passes store what lies between."""

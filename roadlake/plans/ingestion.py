@@ -83,4 +83,4 @@ def reconcile_topic_with_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw zone rewritten so that each accident appears once and lies under its own year."""
-    return ingest.repair_raw_zone(read_table(spark, data_dir, "raw_zone"), scratch_path(spark, "repaired"))
+    return ingest.repair_raw_zone(spark, read_table(spark, data_dir, "raw_zone"), scratch_path(spark, "repaired"))

@@ -61,6 +61,12 @@ def new_folder(spark: SparkSession, path: str) -> Iterator[str]:
     publish(spark, draft, path)
 
 
+def copy_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a small folder to a new place, leaving the original."""
+    copy = spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+    copy(*locate(spark, source), *locate(spark, target), False, spark._jsc.hadoopConfiguration())
+
+
 def create_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write a small new JSON file so that it is never seen half written."""
     draft = _draft_path(path)

@@ -106,6 +106,13 @@ class RawZoneLoader:
         return _read_output(self._spark, f"{zone}/{_STATE}/unreadable", DEAD_LETTER_TYPES)
 
 
+def copy_position(spark: SparkSession, raw: str, folder: str) -> None:
+    """Let landing go on in a rewritten copy of a raw zone from where it stands in the zone itself."""
+    checkpoint = f"{current_edition(spark, raw)}/{_STATE}/checkpoint"
+    if files.exists(spark, checkpoint):
+        files.copy_folder(spark, checkpoint, f"{folder}/{_STATE}/checkpoint")
+
+
 def quarantine_messages(spark: SparkSession, topic: Topic, folder: str) -> tuple[DataFrame, DataFrame]:
     """Sort new messages, unchanged, into a ``readable`` and an ``unreadable`` folder; give both in full."""
 

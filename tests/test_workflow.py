@@ -87,7 +87,7 @@ def fail_some_times(monkeypatch, stage, n_failures):
 
 
 def test_every_stage_may_fail_once(spark, accidents, tmp_path, monkeypatch):
-    for stage in ("publish_accidents", "build_processed_zone", "publish_tables", "export_documents"):
+    for stage in ("publish_accidents", "land_and_check", "build_processed_zone", "publish_tables", "export_documents"):
         fail_some_times(monkeypatch, stage, 1)
     assert_same_rows(workflow.run_workflow(spark, accidents, str(tmp_path), "flaky", retry_pause_s=0), RECONCILED)
 
@@ -106,11 +106,18 @@ def test_a_zone_can_be_repaired_in_place_and_its_old_files_stay(spark, tmp_path)
     types, raw = {"num_acc": "string", "an": "string", "adr": "string"}, f"{tmp_path}/raw"
     frame(spark, types, [("1", "2006", "nan"), ("1.0", "2006", "rue")]).write.parquet(f"{raw}/year=2005")
     before = data_files(raw)
-    ingest.repair_raw_zone(read_raw_zone(spark, raw), raw)
+    ingest.repair_raw_zone(spark, raw, raw)
     assert rows_of(read_raw_zone(spark, raw).select("num_acc", "folder_year")) == [("1.0", 2006)]
     assert before.items() < data_files(raw).items()
 
 
+def test_landing_goes_on_after_a_repair_without_starting_over(spark, accidents, tmp_path):
+    topic, raw = FolderTopic(f"{tmp_path}/topic"), f"{tmp_path}/raw"
+    assert ingest.ingest(spark, accidents.where("an = 2019"), topic, raw) == (2, 2, 2)
+    ingest.repair_raw_zone(spark, raw, raw)
+    assert ingest.ingest(spark, accidents, topic, raw) == (3, 3, 3)
+
+
 def test_a_mistyped_output_path_costs_nothing_that_lies_there(spark, tmp_path):
     frame(spark, {"an": "string"}, [("2019",)]).write.parquet(f"{tmp_path}/raw/year=2019")
     before = data_files(tmp_path)
