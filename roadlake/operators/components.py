@@ -34,7 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A label is one of the component's own nodes. Nodes linked to nothing but themselves are left out.
     """
-    remaining = materialize(_distinct_edges(edges))
+    remaining = materialize(edges.where(F.col("a") != F.col("b")).select("a", "b"))
     passes = []
     while True:
         merges = materialize(_merges(remaining, seed=len(passes)))

@@ -131,6 +131,7 @@ def within_reach(
         width /= _CUT
         visits = _descend(visits, _cut_cubes(points, cube, width), cube, reach)
 
+    # A cube has a bounded number of rows here, and adaptive execution splits the visitors of a popular one.
     # Totals have no position: a probe still visiting a cut cube has all of it in reach.
     found = union_by_name(contents).withColumnsRenamed({axis: f"found_{axis}" for axis in AXES})
     return (
@@ -140,6 +141,35 @@ def within_reach(
     )
 
 
+def _boxes(points: DataFrame, width: float, keys: Sequence[str], label: str) -> DataFrame:
+    """Per ``label`` and cube of a grid, a ``box`` struct: the cube, the box of its points, and one of them."""
+    sample = [F.min_by(axis, F.xxhash64(*AXES)).alias(axis) for axis in AXES]
+    boxes = points.withColumns(cube_of(width)).groupBy(*keys, label, *CUBE).agg(*_box(), *sample)
+    return boxes.select(F.col(label).alias("label"), F.struct("*").alias("box"))
+
+
+def _nearby_boxes(boxes: DataFrame, keys: Sequence[str], n_cubes: int) -> DataFrame:
+    """Each pair of boxes, once, whose cubes are at most ``n_cubes`` apart along every axis."""
+    placed = boxes.withColumns({name: F.col(f"box.{name}") for name in (*keys, *CUBE)})
+    steps = [list(step) for step in product(range(-n_cubes, n_cubes + 1), repeat=3) if step > (0, 0, 0)]
+    moved = {name: F.col(name) + F.col("step")[at] for at, name in enumerate(CUBE)}
+    stepped = placed.withColumn("step", F.explode(F.lit(steps))).withColumns(moved)
+    return join_groups(_as_side(stepped, "a"), _as_side(placed, "b"), [*CUBE, *keys]).select("a", "box_a", "b", "box_b")
+
+
+def _as_side(boxes: DataFrame, side: str) -> DataFrame:
+    return boxes.withColumnsRenamed({"label": side, "box": f"box_{side}"})
+
+
+def _halve(pairs: DataFrame, halves: DataFrame) -> DataFrame:
+    """Replace both boxes of each pair by their parts among the ``halves``, whose cubes are half as wide."""
+    by_whole = halves.withColumns({name: F.shiftright(F.col(f"box.{name}"), 1) for name in CUBE})
+    for side in "ab":
+        wholes = pairs.withColumns({name: F.col(f"box_{side}.{name}") for name in CUBE}).drop(f"box_{side}")
+        pairs = wholes.join(_as_side(by_whole, side), [side, *CUBE]).drop(*CUBE)
+    return pairs
+
+
 def touching_cubes(points: DataFrame, reach: float, width: float, keys: Sequence[str], label: str) -> DataFrame:
     """The pairs of cubes that share their keys and have two points at most ``reach`` apart.
 
@@ -147,35 +177,17 @@ def touching_cubes(points: DataFrame, reach: float, width: float, keys: Sequence
     labels ``a`` and ``b`` per pair. One close pair of points settles two cubes, as does a wide gap between
     their boxes. Only the unsettled ones are halved and tried again.
     """
-
-    def boxes(halvings: int, side: str) -> DataFrame:
-        sample = [F.min_by(axis, F.xxhash64(*AXES)).alias(axis) for axis in AXES]
-        found = points.withColumns(cube_of(width / 2**halvings)).groupBy(*keys, label, *CUBE).agg(*_box(), *sample)
-        return found.select(F.col(label).alias(side), F.struct("*").alias(f"box_{side}"))
-
-    def halves(pairs: DataFrame, halvings: int, side: str) -> DataFrame:
-        own = {name: F.col(f"box_{side}.{name}") for name in CUBE}
-        parents = {name: F.shiftright(position, 1) for name, position in own.items()}
-        wholes = pairs.withColumns(own).drop(f"box_{side}")
-        return wholes.join(boxes(halvings, side).withColumns(parents), [side, *CUBE]).drop(*CUBE)
-
-    def located(side: str) -> DataFrame:
-        return boxes(0, side).withColumns({name: F.col(f"box_{side}.{name}") for name in (*keys, *CUBE)})
-
-    farthest = int(reach / width) + 1
-    steps = [list(step) for step in product(range(-farthest, farthest + 1), repeat=3) if step > (0, 0, 0)]
-    stepped = located("a").withColumn("step", F.explode(F.lit(steps)))
-    stepped = stepped.withColumns({name: F.col(name) + F.col("step")[at] for at, name in enumerate(CUBE)})
-    pairs = join_groups(stepped, located("b"), [*CUBE, *keys]).select("a", "box_a", "b", "box_b")
-
     may_touch = _squared_gap("box_a.low_", "box_a.high_", "box_b.low_", "box_b.high_") <= reach**2
+    do_touch = _squared_distance("box_a.", "box_b.") <= reach**2
+    pairs = _nearby_boxes(_boxes(points, width, keys, label), keys, n_cubes=int(reach / width) + 1)
     links = []
-    for halvings in range(1, _MOST_HALVINGS + 1):
+    for _ in range(_MOST_HALVINGS):
         candidates = materialize(pairs.where(may_touch))
-        linked = candidates.where(_squared_distance("box_a.", "box_b.") <= reach**2).select("a", "b").distinct()
-        links.append(linked)
-        unsettled, n_unsettled = materialize_counted(candidates.join(linked, ["a", "b"], "left_anti"))
+        links.append(candidates.where(do_touch).select("a", "b").distinct())
+        unsettled, n_unsettled = materialize_counted(candidates.join(links[-1], ["a", "b"], "left_anti"))
         if n_unsettled == 0:
             break
-        pairs = halves(halves(unsettled, halvings, "a"), halvings, "b")
+        involved = points.join(unsettled.select(F.explode(F.array("a", "b")).alias(label)), label, "left_semi")
+        width /= 2
+        pairs = _halve(unsettled, _boxes(involved, width, keys, label))
     return union_by_name(links)
