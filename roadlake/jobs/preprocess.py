@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from roadlake.jobs.checks import require_equal_counts
 from roadlake.operators.encode import Vocabulary, fit_vocabulary, index_categories, one_hot, vocabulary_of
 from roadlake.operators.fill_values import FillValues
-from roadlake.operators.frames import spread
 from roadlake.operators.records import restore_types, with_hour
 from roadlake.schema import ONE_HOT_FIELDS, PARTITION_COLUMNS, PROCESSED_TYPES
 from roadlake.sources.editions import current_edition, new_edition
@@ -27,19 +27,21 @@ class PreprocessReport(NamedTuple):
     n_written: int
 
 
-def preprocess(raw: DataFrame, fill_values: FillValues, vocabulary: Vocabulary) -> DataFrame:
-    """All-text records typed, with their gaps filled, their hour, and five one-hot encoded categories."""
-    encoded = one_hot(with_hour(fill_values.apply(restore_types(raw))), vocabulary)
-    return encoded.withColumn("year", encoded["an"]).select(*PROCESSED_TYPES)
+def with_features(filled: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Filled records as processed rows: with their year, their hour and five one-hot encoded categories."""
+    return one_hot(with_hour(filled), vocabulary).withColumn("year", filled["an"]).select(*PROCESSED_TYPES)
 
 
 def build_processed_zone(spark: SparkSession, raw: str, processed: str) -> PreprocessReport:
-    """Replace the processed zone with the preprocessed raw zone. The rows are shuffled once, to be written."""
-    records = read_raw_zone(spark, raw)
-    typed = restore_types(records)
-    fill_values, vocabulary = FillValues.learn(typed), fit_vocabulary(typed, ONE_HOT_FIELDS)
+    """Replace the processed zone with the raw zone typed, filled and encoded.
+
+    The rows are shuffled once, to be written.
+    """
+    typed = restore_types(read_raw_zone(spark, raw))
+    fill_values = FillValues.learn(typed)
+    add_features = partial(with_features, vocabulary=fit_vocabulary(typed, ONE_HOT_FIELDS))
     with new_edition(spark, processed) as folder:
-        n_written = write_partitioned(preprocess(spread(records), fill_values, vocabulary), folder, PARTITION_COLUMNS)
+        n_written = write_partitioned(fill_values.apply(typed), folder, PARTITION_COLUMNS, widen=add_features)
         report = PreprocessReport(fill_values.n_rows, n_written)
         require_equal_counts(**report._asdict())
     log.info("%s", report)

@@ -42,7 +42,7 @@ def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     A stream cannot tell its size, so it is judged by a batch ``scan`` of the same source.
     """
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(n_cores) if 2 * count_splits(rows if scan is None else scan) <= n_cores else rows
+    return rows.repartition(n_cores) if 4 * count_splits(rows if scan is None else scan) <= n_cores else rows
 
 
 def with_costly_column(frame: DataFrame, name: str, value: Column) -> DataFrame:

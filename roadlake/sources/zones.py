@@ -1,6 +1,6 @@
 """The partitioned Parquet zones: raw (all text, by year) and processed (typed, by year and department)."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +12,10 @@ from roadlake.workspace import counting
 
 # A file stream skips files that look old; a copy that kept its date must not be lost to that.
 _ANY_AGE = "36500d"
-# Each file costs time however little it holds, so even a few rows are worth spreading over all cores.
-_ALL_CORES_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+# Enough shuffle partitions for a hot key to have one nearly to itself; Spark merges the others again.
+_LEAST_SHUFFLE_PARTITIONS = 256
+# The bounds on the shuffled bytes that one task writes.
+_LEAST_TASK_BYTES, _MOST_TASK_BYTES = 8 << 20, 256 << 20
 # One job lists all years at once; by default each year would get a job for its departments.
 _ONE_LISTING_JOB = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "4"}
 
@@ -25,13 +27,29 @@ def replace_table(rows: DataFrame, output: str) -> DataFrame:
     return read_partitioned(rows.sparkSession, output, dict(rows.dtypes))
 
 
-def write_partitioned(rows: DataFrame, folder: str, by: Sequence[str]) -> int:
+def _task_sizes(rows: DataFrame) -> dict[str, str]:
+    """Settings that give a large input large files, and still keep all cores busy with a small one."""
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    input_bytes = sum(inputs.apply(at).stats().sizeInBytes() for at in range(inputs.size()))
+    per_core = input_bytes // rows.sparkSession.sparkContext.defaultParallelism
+    return {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(min(max(per_core, _LEAST_TASK_BYTES), _MOST_TASK_BYTES)),
+        # Each file costs time however little it holds, so even a few rows are worth spreading.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    }
+
+
+def write_partitioned(
+    rows: DataFrame, folder: str, by: Sequence[str], widen: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> int:
     """Write a new folder of partitions, and give the row count.
 
-    Rebalancing gives a small partition one file and splits a hot one over as many tasks as it needs.
+    Rebalancing gives a small partition one file and splits a hot one over as many tasks as it needs. Bulky
+    columns that follow from the others are best added by ``widen``, which runs after the shuffle and sort.
     """
-    written, n_rows = counting(rows.hint("rebalance", *by))
-    with preferring(rows.sparkSession, _ALL_CORES_WRITE | COMPILABLE_METHODS):
+    n_partitions = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _LEAST_SHUFFLE_PARTITIONS)
+    written, n_rows = counting(widen(rows.hint("rebalance", n_partitions, *by).sortWithinPartitions(*by)))
+    with preferring(rows.sparkSession, _task_sizes(rows) | COMPILABLE_METHODS):
         written.write.partitionBy(*by).parquet(folder)
     return n_rows()
 

@@ -1,6 +1,7 @@
 """How the work is run: where intermediate tables go, and what reaches the scans."""
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
@@ -11,7 +12,8 @@ from roadlake.plans import charts, downloads, ingestion, places, preprocessing,
 from roadlake.session import preferring
 from roadlake.sources import files
 from roadlake.sources.tables import read_table
-from tests.helpers import physical_plan
+from roadlake.sources.zones import write_partitioned
+from tests.helpers import data_files, physical_plan
 
 
 def session_without_shared_folder(master):
@@ -44,6 +46,15 @@ def test_preferences_yield_to_the_session_and_end_with_the_work(spark):
     assert (spark.conf.get(chosen), spark.conf.get(open_to_choice, None)) == ("8", None)
 
 
+def test_a_hot_partition_is_written_by_several_tasks_and_a_small_one_by_one(spark, tmp_path):
+    rows = spark.range(0, 900_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 'hot', string(id % 50)) AS dep", "sha2(string(id), 256) AS adr"
+    )
+    assert write_partitioned(rows, f"{tmp_path}/zone", ["dep"]) == 900_000
+    n_files = Counter(name.partition("/")[0] for name in data_files(tmp_path / "zone"))
+    assert n_files.pop("dep=hot") > 1 and set(n_files.values()) == {1}
+
+
 def test_search_conditions_reach_the_scan(spark, awkward_dir):
     with preferring(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         plan = physical_plan(searches.search_accidents(spark, awkward_dir))
