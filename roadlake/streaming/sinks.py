@@ -15,6 +15,8 @@ from roadlake.sources import files
 
 log = logging.getLogger(__name__)
 
+SNAPSHOT_EVERY = 32
+
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -57,14 +59,11 @@ def write_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
 class KeyedStore:
     """One current row per key, kept as the changes of each batch, so a batch costs only what it changes.
 
-    Every so many batches the whole state is written instead, and readers start from there.
+    Every ``SNAPSHOT_EVERY`` batches the whole state is written instead, and readers start from there.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, types: dict[str, str], keys: Sequence[str], snapshot_every: int = 32
-    ):
-        self._spark, self._folder, self._types = spark, folder, types
-        self._keys, self._snapshot_every = list(keys), snapshot_every
+    def __init__(self, spark: SparkSession, folder: str, types: dict[str, str], keys: Sequence[str]):
+        self._spark, self._folder, self._types, self._keys = spark, folder, types, keys
 
     def _changes(self, before: int | None) -> tuple[DataFrame, int]:
         """The rows of the batches since the last snapshot, and how many batches those are."""
@@ -73,7 +72,7 @@ class KeyedStore:
         for batch_id in reversed(batches):
             if before is None or batch_id < before:
                 paths.append(f"{self._folder}/batch={batch_id}")
-                if batch_id % self._snapshot_every == 0:
+                if batch_id % SNAPSHOT_EVERY == 0:
                     break
         types = self._types | {"batch": "bigint"}
         if not paths:
@@ -92,7 +91,7 @@ class KeyedStore:
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's new row for each key that it changes. A replay changes nothing."""
         rows = rows.select(*self._types)
-        if batch_id and batch_id % self._snapshot_every == 0:
+        if batch_id and batch_id % SNAPSHOT_EVERY == 0:
             rows = self._latest(self._changes(batch_id)[0].union(rows.withColumn("batch", F.lit(batch_id))))
         write_batch(rows, self._folder, batch_id)
 

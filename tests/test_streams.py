@@ -11,11 +11,15 @@ from roadlake.sources import files
 from roadlake.sources.tables import table_path
 from roadlake.sources.topics import FolderTopic
 from roadlake.sources.zones import read_raw_zone
-from roadlake.streaming import alerts, documents, enrich, landing, monitors
-from roadlake.streaming.sinks import KeyedStore
+from roadlake.streaming import alerts, documents, enrich, landing, monitors, sinks
 from tests.helpers import assert_same_rows, frame, in_instalments, messages_of, rows_of, run_sql
 
 
+@pytest.fixture(autouse=True)
+def early_snapshots(monkeypatch):
+    monkeypatch.setattr(sinks, "SNAPSHOT_EVERY", 2)
+
+
 def land(spark, topic, folder):
     loader = landing.RawZoneLoader(spark, topic, f"{folder}/raw")
     loader.land()
@@ -155,7 +159,7 @@ def test_an_error_in_the_source_stops_the_stream(spark, topic, tmp_path):
 
 def test_a_store_reads_from_its_last_snapshot_and_skips_an_unfinished_batch(spark, tmp_path):
     types = {"key": "int", "value": "int"}
-    store = KeyedStore(spark, str(tmp_path), types, ["key"], snapshot_every=2)
+    store = sinks.KeyedStore(spark, str(tmp_path), types, ["key"])
     for batch_id, keys in enumerate([(1, None), (2,), (1,), (None, 3)]):
         store.upsert(frame(spark, types, [(key, batch_id) for key in keys]), batch_id)
     with pytest.raises(Exception, match="stopped"):
