@@ -11,6 +11,7 @@ from roadlake.functions.geo import is_valid_point
 from roadlake.operators.documents import INDEX_NAME, SEARCHED_FIELDS, index_mapping, to_documents, with_location
 from roadlake.operators.hotspots import dashboard_panels
 from roadlake.schema import NARROW_COLUMNS, PARTITION_COLUMNS, PROCESSED_TYPES
+from roadlake.session import preferring
 from roadlake.sources import bulk, catalog, files
 from roadlake.sources.editions import new_edition
 from roadlake.sources.search_service import ACCEPTED, SearchService, ensure_index, send_batches
@@ -22,6 +23,9 @@ log = logging.getLogger(__name__)
 TABLE_NAME = "accidents_processed"
 NARROW_VIEW_NAME = "accidents_narrow"
 
+# Spark reckons each file at 4 MB more than it holds, which among small files gives one task all large ones.
+_TASKS_BY_BYTES = {"spark.sql.files.openCostInBytes": "16k"}
+
 
 class PublishedNames(NamedTuple):
     """The catalog names of the processed zone in its full and its narrow form."""
@@ -74,7 +78,7 @@ def export_documents(
         seen, F.count("*").alias("n_read"), F.count_if(is_valid_point()).alias("n_valid")
     )
     entry = bulk.bulk_entry(index, F.col("num_acc"), F.struct("*"))
-    with new_edition(spark, batches_folder(export)) as folder:
+    with preferring(spark, _TASKS_BY_BYTES), new_edition(spark, batches_folder(export)) as folder:
         bulk.write_batches(to_documents(rows), entry, folder, batch_size)
     n_read, n_valid = seen.get["n_read"], seen.get["n_valid"]
     report = ExportReport(n_read, n_read - n_valid, n_valid)

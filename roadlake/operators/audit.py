@@ -7,7 +7,7 @@ from roadlake.functions.geo import is_valid_point
 from roadlake.functions.text import digest, is_missing_marker
 from roadlake.operators.joins import Lookup
 from roadlake.operators.messages import latest_reports, mark_readable, typed_messages
-from roadlake.operators.records import restore_types, typed_field
+from roadlake.operators.records import is_gap, restore_types, typed_field
 from roadlake.schema import FIELD_TYPES, FIELDS, MESSAGE_ORDER
 
 # How many consecutive offsets one task sorts when it looks for late messages.
@@ -92,13 +92,12 @@ def null_profile_by_year(raw: DataFrame) -> DataFrame:
 
     def gaps(name: str) -> Column:
         stored = F.col(name)
-        is_junk = F.lit(False) if FIELD_TYPES[name] == "string" else typed_field(name).isNull()
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count("*").alias("n_rows"),
             F.count_if(stored.isNull()).alias("n_null"),
             F.count_if(is_missing_marker(stored)).alias("n_marker"),
-            F.count_if(~is_missing_marker(stored) & is_junk).alias("n_junk"),
+            F.count_if(~is_missing_marker(stored) & is_gap(name)).alias("n_junk"),
         )
 
     years = raw.groupBy(typed_field("an").alias("year")).agg(F.array(*map(gaps, FIELDS)).alias("fields"))

@@ -7,7 +7,7 @@ from roadlake.functions.clock import normalize_year
 from roadlake.functions.text import null_if_empty
 from roadlake.operators.joins import fetch_matches
 from roadlake.operators.messages import latest_reports, typed_messages
-from roadlake.operators.records import typed_field
+from roadlake.operators.records import is_gap, typed_field
 from roadlake.schema import CLEANED_TYPES, FIELDS, MESSAGE_ORDER, MESSAGE_TYPES
 
 # A curated row remembers the message it came from, so that an older one can never replace it.
@@ -20,7 +20,7 @@ def keep_best_copies(raw: DataFrame) -> DataFrame:
     The copy with the fewest gaps wins, then the smallest file name, then the smallest values. Rows without
     an accident number are no copies of each other and all stay.
     """
-    n_gaps = sum(typed_field(name).isNull().cast("int") for name in FIELDS)
+    n_gaps = sum(is_gap(name).cast("int") for name in FIELDS)
     accident = typed_field("num_acc")
     best = (
         raw.where(accident.isNotNull())

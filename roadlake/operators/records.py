@@ -17,6 +17,11 @@ def typed_field(name: str) -> Column:
     return restore(F.col(name))
 
 
+def is_gap(name: str) -> Column:
+    """Whether ``typed_field`` is null, which for text is much cheaper to tell than its value."""
+    return (restore_text(F.col(name)) if FIELD_TYPES[name] == "string" else typed_field(name)).isNull()
+
+
 def restore_types(rows: DataFrame) -> DataFrame:
     """Give the accident fields of all-text rows their types back. Other columns pass through."""
     present = set(rows.columns)
