@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from roadlake.functions.numbers import finite
 from roadlake.functions.text import text_array
 from roadlake.operators.groups import group_counts
+from roadlake.operators.joins import Lookup
 from roadlake.workspace import materialize
 
 Pairs = Sequence[tuple[str, str]]
@@ -45,47 +46,48 @@ def feature_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _for_every_pair(measures, pairs, ["n_rows"])
 
 
-def category_associations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson's chi-square and Cramér's V of each pair over the rows where neither is null.
+def _margin(cells: DataFrame, side: str, other: str) -> Lookup:
+    """Per value of one side: its row count, and the first value of the other side that it occurs with."""
+    totals = [F.sum("n_rows").alias(f"n_{side}"), F.min(other).alias(f"first_{other}")]
+    return Lookup.of(cells.groupBy("pair", side).agg(*totals))
+
+
+def _chi_square() -> Column:
+    """The statistic, as an aggregate over only the combinations that occur.
 
-    Only the combinations that occur are counted. Each of the others adds just its expected count to the
-    statistic, and those add up to what the occurring ones leave of the total.
+    Each of the others would add just its expected count, and those sum to what the former leave of the total.
     """
+    n_a, n_b, n_total = (F.col(count).cast("decimal(18,0)") for count in ("n_a", "n_b", "n_total"))
+    expected = (n_a * n_b).cast("double") / n_total
+    never_seen = (n_total * n_total - F.sum(n_a * n_b)).cast("double") / n_total
+    return F.sum((F.col("n_rows") - expected) ** 2 / expected) + never_seen
+
+
+def category_associations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Pearson's chi-square and Cramér's V of each pair over the rows where neither is null."""
     pairs = list(combinations(sorted(columns), 2))
     codes = rows.select(*[F.col(name).cast("string") for name in columns])
     cells = materialize(group_counts(_paired_values(codes, pairs), ["pair", "a", "b"]))
-    # A value is counted as distinct where it meets the first of its partners.
-    totals_a, totals_b = (
-        cells.groupBy("pair", side).agg(F.sum("n_rows").alias(f"n_{side}"), F.min(other).alias(f"first_{other}"))
-        for side, other in ("ab", "ba")
-    )
+    with_margins = _margin(cells, "a", "b").attach(_margin(cells, "b", "a").attach(cells, ["pair", "b"]), ["pair", "a"])
     # One row per pair of columns.
     totals = F.broadcast(cells.groupBy("pair").agg(F.sum("n_rows").alias("n_total")))
-
-    def exact(count: str) -> Column:
-        return F.col(count).cast("decimal(18,0)")
-
-    n_total, margins = F.col("n_total"), exact("n_a") * exact("n_b")
-    expected = margins.cast("double") / n_total
-    never_seen = (exact("n_total") * exact("n_total") - F.sum(margins)).cast("double") / n_total
     sums = (
-        cells.join(totals_a, ["pair", "a"])
-        .join(totals_b, ["pair", "b"])
-        .join(totals, "pair")
+        with_margins.join(totals, "pair")
         .groupBy("pair", "n_total")
         .agg(
             F.count_if(F.col("b") == F.col("first_b")).alias("n_values_a"),
             F.count_if(F.col("a") == F.col("first_a")).alias("n_values_b"),
-            (F.sum((F.col("n_rows") - expected) ** 2 / expected) + never_seen).alias("statistic"),
+            _chi_square().alias("statistic"),
         )
     )
-    freedom = F.nullif(F.least("n_values_a", "n_values_b") - 1, F.lit(0)).cast("double")
+    freedom = F.least("n_values_a", "n_values_b") - 1
+    strength = F.sqrt(F.least(F.try_divide(F.col("statistic") / F.col("n_total"), freedom), F.lit(1.0)))
     measures = sums.select(
         "pair",
-        n_total.alias("n_rows"),
+        F.col("n_total").alias("n_rows"),
         "n_values_a",
         "n_values_b",
         F.when(freedom > 0, F.col("statistic")).alias("chi_square"),
-        F.when(freedom > 0, F.sqrt(F.least(F.col("statistic") / (n_total * freedom), F.lit(1.0)))).alias("cramers_v"),
+        F.when(freedom > 0, strength).alias("cramers_v"),
     )
     return _for_every_pair(measures, pairs, ["n_rows", "n_values_a", "n_values_b"])

@@ -8,7 +8,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from roadlake.workspace import materialize
+from roadlake.workspace import materialize, materialize_counted
 
 BROADCAST_LIMIT_SETTING = "spark.roadlake.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
@@ -16,8 +16,10 @@ ROWS_PER_TASK_SETTING = "spark.roadlake.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 500_000
 
 _ROW_OVERHEAD_BYTES = 64
-_LOOKUP_COPIES = 16
-_SALT = "_salt"
+# Any further key has under a ten-thousandth of the rows, and is joined like all others.
+_MOST_HOT_KEYS = 10_000
+_SHARES_IN_A_STREAM = 16
+_SHARES, _SALT = "_shares", "_salt"
 
 
 def rows_per_task(frame: DataFrame) -> int:
@@ -32,6 +34,25 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(right.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
+def _join_in_shares(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Both sides tell in how many shares each key is joined: its rows are dealt out, its table rows copied."""
+    dealt = rows.withColumn(_SALT, F.spark_partition_id() % F.col(_SHARES)).drop(_SHARES)
+    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.col(_SHARES) - 1))).drop(_SHARES)
+    return join_groups(dealt, copies, [*keys, _SALT], how).drop(_SALT)
+
+
+def _join_salting_hot_keys(rows: DataFrame, table: DataFrame, sizes: DataFrame, how: str) -> DataFrame:
+    """Salt only the keys too large for one task, each as widely as it needs; ``sizes`` is keys, then count."""
+    *keys, size = sizes.columns
+    largest = sizes.where(F.col(size) > rows_per_task(rows)).orderBy(F.desc(size)).limit(_MOST_HOT_KEYS)
+    n_shares = F.ceil(F.col(size) / rows_per_task(rows)).cast("int")
+    hot, n_hot = materialize_counted(largest.select(*keys, n_shares.alias(_SHARES)))
+    if n_hot == 0:
+        return join_groups(rows, table, keys, how)
+    rows, table = (join_groups(side, F.broadcast(hot), keys, "left").fillna({_SHARES: 1}) for side in (rows, table))
+    return _join_in_shares(rows, table, keys, how)
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A stored side table whose size is known, so that it is broadcast only when that is safe."""
@@ -50,24 +71,28 @@ class Lookup:
         measured = size.get
         return cls(table, measured["rows"], (measured["bytes"] or 0) <= limit)
 
+    def _part(self, part: DataFrame) -> "Lookup":
+        return replace(self, table=part) if self.fits_broadcast else Lookup.of(part)
+
     def where(self, condition: Column) -> "Lookup":
-        """Some of the rows; what was measured remains an upper bound."""
-        return replace(self, table=self.table.where(condition))
+        """Some of the rows, which are measured anew only if the whole is too large."""
+        return self._part(self.table.where(condition))
 
     def select(self, *columns: Column | str) -> "Lookup":
-        """Some of the columns; what was measured remains an upper bound."""
-        return replace(self, table=self.table.select(*columns))
+        """Some of the columns, which are measured anew only if the whole is too large."""
+        return self._part(self.table.select(*columns))
 
     def attach(self, rows: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
         """Join the table onto a batch or a stream, null matching null.
 
-        A table too large to broadcast is copied a few times, and a hot key's rows spread over the copies.
+        If it is too large to broadcast, the hot keys are salted; in a stream, which cannot tell them, all are.
         """
         if self.fits_broadcast:
             return join_groups(rows, F.broadcast(self.table), keys, how)
-        copies = self.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(_LOOKUP_COPIES - 1))))
-        salted = rows.withColumn(_SALT, F.spark_partition_id() % _LOOKUP_COPIES)
-        return join_groups(salted, copies.hint("merge"), [*keys, _SALT], how).drop(_SALT)
+        if rows.isStreaming:
+            rows, table = (side.withColumn(_SHARES, F.lit(_SHARES_IN_A_STREAM)) for side in (rows, self.table))
+            return _join_in_shares(rows, table, keys, how)
+        return _join_salting_hot_keys(rows, self.table, rows.groupBy(*keys).count(), how)
 
 
 def attach_group_value(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
@@ -78,17 +103,10 @@ def attach_group_value(rows: DataFrame, values: DataFrame, key: str) -> DataFram
 def join_back(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
     """Give rows the columns of their group, where there may be nearly as many groups as rows.
 
-    ``groups`` has one row per key, and in ``size`` the number of rows with that key. Only groups too
-    large for one task are salted, each as widely as it needs. It is read twice, so it should be stored.
+    ``groups`` has one row per key, and in ``size`` the number of rows with that key, by which the hot keys
+    are salted. It is read twice, so it should be stored.
     """
-    n_shares = F.ceil(F.col(size) / rows_per_task(rows)).cast("int")
-    hot = Lookup.of(groups.where(F.col(size) > rows_per_task(rows)).select(*keys, n_shares.alias("_shares")))
-    if hot.n_rows == 0:
-        return join_groups(rows, groups, keys, "left")
-    salt = F.spark_partition_id() % F.coalesce("_shares", F.lit(1))
-    salted = hot.attach(rows, keys).withColumn(_SALT, salt).drop("_shares")
-    copies = groups.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_shares - 1)))
-    return join_groups(salted, copies, [*keys, _SALT], "left").drop(_SALT)
+    return _join_salting_hot_keys(rows, groups, groups.select(*keys, size), "left")
 
 
 def fetch_matches(few: DataFrame, many: DataFrame, key: str) -> DataFrame:

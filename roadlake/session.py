@@ -7,6 +7,13 @@ from pyspark.sql import SparkSession
 
 # Spark fuses a stage into one method, but the JVM only interprets those that are longer than this.
 COMPILABLE_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+# Each file costs time however little it holds, so even a few rows are worth spreading over all cores.
+ALL_CORES_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+# By default each year gets a listing job, and each folder a task that costs more than listing it.
+ONE_LISTING_JOB = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",
+}
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -16,8 +23,7 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python line behind every expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # By default every folder is listed by a task of its own, which costs more than the listing.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    **ONE_LISTING_JOB,
     **COMPILABLE_METHODS,
 }
 

@@ -9,7 +9,7 @@ from roadlake.functions.numbers import parse_integer, parse_number
 from roadlake.functions.text import matches_glob, to_latin1_characters
 from roadlake.operators.yearly_files import FILE_PATTERN, YearlyFiles
 from roadlake.schema import CLEANED_TYPES, SOURCE_NAMES, ddl
-from roadlake.session import COMPILABLE_METHODS, preferring
+from roadlake.session import ALL_CORES_WRITE, COMPILABLE_METHODS, ONE_LISTING_JOB, preferring
 from roadlake.sources.editions import current_edition, new_edition
 from roadlake.workspace import counting
 
@@ -76,7 +76,8 @@ def read_mixed_delimited(spark: SparkSession, folder: str, pattern: str = FILE_P
 
     The folder holds plain files, or the folders of numbered pieces that ``write_line_files`` makes.
     """
-    stored = spark.read.text(folder, lineSep="\n")
+    with preferring(spark, ONE_LISTING_JOB):
+        stored = spark.read.text(folder, lineSep="\n")
     name = F.col("file_name").cast("string") if "file_name" in stored.columns else F.col("_metadata.file_name")
     lines = stored.where(matches_glob(name, pattern)).select(name.alias("file_name"), "value", "_metadata")
     piece = F.col("_metadata.file_name")
@@ -93,4 +94,5 @@ def write_line_files(lines: DataFrame, folder: str) -> None:
     """Unpack a table of numbered lines into Latin-1 files, each a folder of pieces written in parallel."""
     text = F.encode(to_latin1_characters(F.col("line_text")), ENCODING).cast("string")
     ordered = lines.withColumn("line_text", text).orderBy("file_name", "line_no").drop("line_no")
-    ordered.write.partitionBy("file_name").text(folder, lineSep="\r\n")
+    with preferring(lines.sparkSession, ALL_CORES_WRITE):
+        ordered.write.partitionBy("file_name").text(folder, lineSep="\r\n")

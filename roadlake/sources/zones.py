@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake.schema import PROCESSED_TYPES, RAW_TYPES, ddl
-from roadlake.session import COMPILABLE_METHODS, preferring
+from roadlake.session import ALL_CORES_WRITE, COMPILABLE_METHODS, ONE_LISTING_JOB, preferring
 from roadlake.sources.editions import current_edition, new_edition
 from roadlake.workspace import counting
 
@@ -16,8 +16,6 @@ _ANY_AGE = "36500d"
 _LEAST_SHUFFLE_PARTITIONS = 256
 # The bounds on the shuffled bytes that one task writes.
 _LEAST_TASK_BYTES, _MOST_TASK_BYTES = 8 << 20, 256 << 20
-# One job lists all years at once; by default each year would get a job for its departments.
-_ONE_LISTING_JOB = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "4"}
 
 
 def replace_table(rows: DataFrame, output: str) -> DataFrame:
@@ -32,11 +30,8 @@ def _task_sizes(rows: DataFrame) -> dict[str, str]:
     inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
     input_bytes = sum(inputs.apply(at).stats().sizeInBytes() for at in range(inputs.size()))
     per_core = input_bytes // rows.sparkSession.sparkContext.defaultParallelism
-    return {
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(min(max(per_core, _LEAST_TASK_BYTES), _MOST_TASK_BYTES)),
-        # Each file costs time however little it holds, so even a few rows are worth spreading.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
-    }
+    task_bytes = min(max(per_core, _LEAST_TASK_BYTES), _MOST_TASK_BYTES)
+    return {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes)} | ALL_CORES_WRITE
 
 
 def write_partitioned(
@@ -56,7 +51,7 @@ def write_partitioned(
 
 def read_partitioned(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
     """A zone with its partition columns. Declaring the types keeps department ``01`` from becoming 1."""
-    with preferring(spark, _ONE_LISTING_JOB):
+    with preferring(spark, ONE_LISTING_JOB):
         return spark.read.schema(ddl(types)).parquet(current_edition(spark, path)).select(*types)
 
 

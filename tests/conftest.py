@@ -29,7 +29,7 @@ def awkward_dir(spark, tmp_path_factory):
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Nothing may be broadcast and a group of four rows is too large for a task, so the fallbacks run."""
+    """No side table may be broadcast and a group of four rows is too large for a task, so the fallbacks run."""
     limits = {BROADCAST_LIMIT_SETTING: "0", ROWS_PER_TASK_SETTING: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with preferring(spark, limits):
         yield

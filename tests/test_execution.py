@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from roadlake import workspace
+from roadlake.operators.frames import count_splits, spread
 from roadlake.operators.messages import latest_reports, typed_messages
 from roadlake.plans import charts, downloads, ingestion, places, preprocessing, searches
 from roadlake.session import preferring
@@ -82,10 +83,17 @@ def test_only_the_needed_columns_are_read(spark, awkward_dir, query, columns):
         downloads.conform_columns_by_position,
     ],
 )
-def test_row_by_row_work_needs_neither_a_shuffle_nor_python(spark, awkward_dir, query):
+def test_row_by_row_work_needs_neither_a_shuffle_by_key_nor_python(spark, awkward_dir, query):
     assert not re.search("Exchange (hash|range|Single)|Python|Pandas", physical_plan(query(spark, awkward_dir)))
 
 
+def test_only_a_scan_that_would_leave_cores_idle_is_spread(spark):
+    n_cores = spark.sparkContext.defaultParallelism
+    large = spark.range(0, 99, numPartitions=n_cores)
+    assert spread(large) is large
+    assert count_splits(spread(large.coalesce(1))) == (n_cores if n_cores >= 4 else 1)
+
+
 def test_filters_do_not_make_a_payload_be_parsed_again(spark, awkward_dir):
     typed = typed_messages(read_table(spark, awkward_dir, "topic_messages"))
     filtered = typed.where("lat > 0 AND num_acc IS NOT NULL")

@@ -1,6 +1,7 @@
 """The building blocks that keep hot keys apart give the same rows on either of their paths."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -40,10 +41,10 @@ def test_a_small_lookup_is_broadcast(skewed):
     ],
     ids=["lookup", "join_back"],
 )
-def test_a_hot_key_is_spread_when_nothing_may_be_broadcast(spark, skewed, as_if_huge, join):
+def test_a_hot_key_is_spread_when_the_table_may_not_be_broadcast(spark, skewed, as_if_huge, join):
     with preferring(spark, UNCOALESCED):
         joined = join(skewed, skewed.groupBy("key").count()).where(F.col("count") > 0)
-        assert "Broadcast" not in physical_plan(joined)
+        assert re.search("SortMergeJoin .*_salt", physical_plan(joined))
         assert Counter(row[-1] for row in rows_of(joined)) == {720: 720, 1: 80}
         assert largest_task(joined) < 400
 
