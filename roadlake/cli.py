@@ -19,7 +19,7 @@ from roadlake.sources.search_service import DryRun, HttpSearchService
 from roadlake.sources.topics import open_topic
 from roadlake.sources.zones import read_processed_zone, read_raw_zone
 from roadlake.streaming import alerts, documents, enrich, landing, monitors
-from roadlake.workspace import clear_scratch
+from roadlake.workspace import clear_scratch, shared_folder
 
 STREAMS = {
     "drop-repeats": landing.drop_repeats,
@@ -201,6 +201,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("roadlake").setLevel(logging.INFO)
     spark = build_session()
+    logging.getLogger(__name__).info("intermediate tables go to %s", shared_folder(spark))
     try:
         result = COMMANDS[arguments.pop("command")](spark, **arguments)
         if isinstance(result, DataFrame):

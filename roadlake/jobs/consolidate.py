@@ -35,10 +35,18 @@ def quarantine_lines(rejected: DataFrame, quarantine: str) -> DataFrame:
 
 
 def consolidate_files(
-    spark: SparkSession, downloads: str, cleaned: str, quarantine: str, pattern: str = FILE_PATTERN
+    spark: SparkSession,
+    downloads: str,
+    cleaned: str,
+    quarantine: str,
+    pattern: str = FILE_PATTERN,
+    mend_addresses: bool = False,
 ) -> ConsolidationReport:
-    """Write the usable lines of all yearly files as one 16-column CSV, and set the others aside."""
-    kept, rejected = read_mixed_delimited(spark, downloads, pattern).clean()
+    """Write the usable lines of all yearly files as one 16-column CSV, and set the others aside.
+
+    ``mend_addresses`` also keeps the lines with too many fields, taking the surplus to be part of the address.
+    """
+    kept, rejected = read_mixed_delimited(spark, downloads, pattern).clean(mend_addresses)
     n_kept = write_delimited(kept.withColumnsRenamed(SOURCE_NAMES), cleaned)
     report = ConsolidationReport(n_kept, quarantine_lines(rejected, quarantine).count())
     log.info("%s", report)

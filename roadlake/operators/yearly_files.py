@@ -42,6 +42,23 @@ def _has_id() -> Column:
     return _value_at(_place("num_acc")).isNotNull()
 
 
+def _n_surplus() -> Column:
+    return F.array_size("fields") - F.col("n_columns")
+
+
+def _mended_value(field: str) -> Column:
+    """A field of a line whose surplus fields are taken to be pieces of its address."""
+    address, place = _place("adr"), _place(field)
+    if field != "adr":
+        return _value_at(F.when(place > address, place + _n_surplus()).otherwise(place))
+    pieces = F.slice("fields", F.when(address >= 0, address + 1), _n_surplus() + 1)
+    return null_if_empty(F.call_function("array_join", F.transform(pieces, csv_text.unquote), F.col("delimiter")))
+
+
+def _can_be_mended() -> Column:
+    return (_n_surplus() > 0) & (_place("adr") >= 0) & _mended_value("num_acc").isNotNull()
+
+
 class YearlyFiles:
     """The lines of a set of CSV files, with the layout that each file's header declares.
 
@@ -95,33 +112,25 @@ class YearlyFiles:
             F.coalesce("n_malformed", F.lit(0)).alias("n_malformed"),
         )
 
-    def clean(self) -> tuple[DataFrame, DataFrame]:
-        """The accident fields of every usable line as text, and the other data lines with a ``reason``."""
-        kept, rejected = quarantine_rows(self._data_lines(), _is_well_formed() & _has_id())
+    def clean(self, mend_addresses: bool = False) -> tuple[DataFrame, DataFrame]:
+        """The accident fields of every usable line as text, and the other data lines with a ``reason``.
+
+        With ``mend_addresses``, the lines that ``repair_split_addresses`` recovers are usable too.
+        """
+        is_usable = _is_well_formed() & _has_id()
+        kept, rejected = quarantine_rows(self._data_lines(), is_usable | (_can_be_mended() & mend_addresses))
+        values = {field: _mended_value(field) if mend_addresses else _value_at(_place(field)) for field in FIELDS}
         reason = F.when(_is_well_formed(), "missing_id").otherwise("malformed")
         return (
-            kept.select(*[_value_at(_place(field)).alias(field) for field in FIELDS]),
+            kept.select(*[value.alias(field) for field, value in values.items()]),
             rejected.select(*self._position, reason.alias("reason"), "line_text"),
         )
 
     def repair_split_addresses(self) -> DataFrame:
         """Read each line with too many fields as if a bare delimiter had split its address."""
-        address, surplus = _place("adr"), F.col("n_surplus")
-        pieces = F.transform(F.slice("fields", address + 1, surplus + 1), csv_text.unquote)
-
-        def value(field: str) -> Column:
-            if field == "adr":
-                return null_if_empty(F.call_function("array_join", pieces, F.col("delimiter")))
-            place = _place(field)
-            return _value_at(F.when(place > address, place + surplus).otherwise(place))
-
-        return (
-            self._data_lines()
-            .withColumn("n_surplus", F.array_size("fields") - F.col("n_columns"))
-            .where((surplus > 0) & (address >= 0))
-            .select(*self._position, "n_surplus", *[value(field).alias(field) for field in FIELDS])
-            .where(F.col("num_acc").isNotNull())
-        )
+        values = [_mended_value(field).alias(field) for field in FIELDS]
+        lines = self._data_lines().where(_can_be_mended())
+        return lines.select(*self._position, _n_surplus().alias("n_surplus"), *values)
 
     def conform_columns(self) -> DataFrame:
         """The well-formed lines; where a header is too long, fields are named by position instead."""

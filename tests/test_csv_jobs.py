@@ -54,6 +54,13 @@ def test_rejected_lines_keep_their_file_and_text(spark, cleaned, tmp_path):
     assert_same_rows(counts, [(name, reason, 1) for name, reason, _ in expected])
 
 
+def test_split_addresses_can_be_mended_instead_of_rejected(spark, downloads, tmp_path):
+    cleaned = f"{tmp_path}/cleaned.csv"
+    assert consolidate_files(spark, downloads, cleaned, f"{tmp_path}/rejected", mend_addresses=True) == (3, 2)
+    expected = [("1", 'é "b"; c', "930"), ("2", "a,b", "c"), ("3", None, None)]
+    assert_same_rows(delimited.read_cleaned(spark, cleaned).select("num_acc", "adr", "hrmn"), expected)
+
+
 def test_the_combined_file_keeps_every_column(spark, downloads, tmp_path):
     report = combine_files(spark, downloads, f"{tmp_path}/combined")
     filled = {"Num_Acc": 2, "adr": 2, "hrmn": 2, "dep": 1, "long": 1, "note": 1}

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from roadlake.operators.joins import Lookup, attach_group_value, join_back
+from roadlake.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, attach_group_value, join_back
 from roadlake.operators.profile import describe_numeric
 from roadlake.operators.ranking import top_rows, with_total_before
 from roadlake.session import preferring
@@ -33,6 +33,13 @@ def test_a_small_lookup_is_broadcast(skewed):
     assert Counter(row[-1] for row in rows_of(joined)) == {720: 720, 1: 80}
 
 
+def test_a_few_wide_rows_are_too_large_to_broadcast(spark):
+    with preferring(spark, {BROADCAST_LIMIT_SETTING: "10000"}):
+        wide = Lookup.of(spark.range(3).withColumn("texts", F.array(F.repeat(F.lit("x"), 5000))))
+        assert wide.n_rows == 3 and not wide.fits_broadcast
+        assert wide.select("id").fits_broadcast and wide.where(F.col("id") == 1).fits_broadcast
+
+
 @pytest.mark.parametrize(
     "join",
     [
