@@ -16,6 +16,8 @@ _AXES = ("lat", "lon")
 # Patches about a twentieth as wide as they are far from the anchor misstate a distance by under 0.03%.
 _PATCH_ANGLE = 2 * math.pi / 128
 _MOST_PASSES = 20
+# A coordinate cannot be written more exactly than this many degrees.
+_PRECISION = 1e-13
 
 
 def _squared_distance(lat: str, lon: str) -> Column:
@@ -23,10 +25,14 @@ def _squared_distance(lat: str, lon: str) -> Column:
     return north * north + east * east
 
 
-def _move_centres(points: DataFrame, centres: Lookup, by: str, zones: range) -> DataFrame:
-    """One k-means step. A group's centres are the columns ``lat_<zone>`` and ``lon_<zone>`` of one row."""
+def _nearest_zone(zones: range) -> Column:
+    """The zone of a point that has its group's centres in the columns ``lat_<zone>`` and ``lon_<zone>``."""
     distances = F.array(*[_squared_distance(f"lat_{zone}", f"lon_{zone}") for zone in zones])
-    assigned = centres.attach(points, [by]).withColumn("zone", F.array_position(distances, F.array_min(distances)))
+    return F.array_position(distances, F.array_min(distances))
+
+
+def _moved_centres(zones: range) -> list[Column]:
+    """Aggregates over a group's points for each zone's count and new centre."""
     moved = []
     for zone in zones:
         weight = F.when(F.col("zone") == zone, F.col("weight"))
@@ -34,7 +40,7 @@ def _move_centres(points: DataFrame, centres: Lookup, by: str, zones: range) ->
         for axis in _AXES:
             mean = F.sum(weight * F.col(axis)) / F.sum(weight)
             moved.append(F.coalesce(mean, F.max(f"{axis}_{zone}")).alias(f"{axis}_{zone}"))
-    return assigned.groupBy(by).agg(*moved)
+    return moved
 
 
 def zone_centres(accidents: DataFrame, by: str, n_zones: int, n_iterations: int) -> DataFrame:
@@ -52,8 +58,9 @@ def zone_centres(accidents: DataFrame, by: str, n_zones: int, n_iterations: int)
         F.max(F.when(F.col("zone") == zone, F.col(axis))).alias(f"{axis}_{zone}") for zone in zones for axis in _AXES
     ]
     centres = top_rows(points, ["first_num_acc"], n_zones, "zone", [by]).groupBy(by).agg(*starts)
+    nearest, moved = _nearest_zone(zones), _moved_centres(zones)
     for _ in range(n_iterations):
-        centres = _move_centres(points, Lookup.of(centres), by, zones)
+        centres = Lookup.of(centres).attach(points, [by]).withColumn("zone", nearest).groupBy(by).agg(*moved)
     described = [
         F.struct(
             F.lit(zone).alias("zone_no"),
@@ -99,7 +106,7 @@ def median_centres(accidents: DataFrame, by: str, tolerance: float = 0.001) -> D
             (extent / F.count("*") * tolerance / 100).alias("resolution"),
         )
     )
-    is_proven = F.col("mean_distance") <= F.col("lower_bound") * (1 + tolerance)
+    is_proven = F.col("mean_distance") <= F.col("lower_bound") * (1 + tolerance) + _PRECISION
     proven = []
     for _ in range(_MOST_PASSES):
         candidates = Lookup.of(move_to_medians(_patches(points, anchors, by), anchors.table.columns))

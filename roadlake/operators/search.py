@@ -47,6 +47,10 @@ def _latitude_band(lat: Column) -> Column:
     return F.floor(F.least(F.greatest(lat, F.lit(-90.0)), F.lit(90.0)))
 
 
+def _within(value: Column, low: str, high: str) -> Column:
+    return (F.col(low).isNull() | (value >= F.col(low))) & (F.col(high).isNull() | (value <= F.col(high)))
+
+
 def _filed_searches(searches: DataFrame) -> Lookup:
     """Each saved search under the keys of its most telling condition, one of which every hit has."""
 
@@ -54,7 +58,7 @@ def _filed_searches(searches: DataFrame) -> Lookup:
         return F.transform(values, lambda value: _key(kind, value))
 
     south, north = F.col("box.south"), F.col("box.north")
-    bands = F.sequence(_latitude_band(south), _latitude_band(F.coalesce(north, F.lit(90.0))))
+    bands = F.sequence(_latitude_band(F.coalesce(south, F.lit(-90.0))), _latitude_band(F.coalesce(north, F.lit(90.0))))
     hours = F.filter(
         F.array_append(F.sequence(F.lit(0), F.lit(23)), F.lit(None).cast("int")),
         lambda hour: _within(hour, "hour_from", "hour_to"),
@@ -69,10 +73,6 @@ def _filed_searches(searches: DataFrame) -> Lookup:
     return Lookup.of(parsed.withColumn("key", F.explode(filing)))
 
 
-def _within(value: Column, low: str, high: str) -> Column:
-    return (F.col(low).isNull() | (value >= F.col(low))) & (F.col(high).isNull() | (value <= F.col(high)))
-
-
 def _is_first_shared_word() -> Column:
     """An address meets a search once per shared word; this picks one of these meetings."""
     return F.col("key") == F.array_min(F.array_intersect("terms", "address_words"))

@@ -125,6 +125,7 @@ def test_median_centres_are_within_a_thousandth_of_the_best_point(spark):
         "wide angle": [(40.0, 1.0), (40.0, 3.0), (40.5773, 2.0)],
         "black spot": [(45.0, 5.0)] * 40 + blob(45, 46, 6, 0.5),
         "two towns": blob(51, 44, 1, 1e-4) + blob(50, 48, -3, 1e-4) + blob(2, 49, 7, 1),
+        "far from the start": blob(45, 45, 2, 0.01) + blob(28, 47, 3, 0.01) + blob(27, 43, 3, 0.01),
         None: blob(150, 48.8, 2.3, 0.02) + blob(5, 2.3, 48.8, 0.02),
     }
     rows = [dict(dep=dep, lat=lat, lon=lon) for dep, points in groups.items() for lat, lon in points]
@@ -136,3 +137,9 @@ def test_median_centres_are_within_a_thousandth_of_the_best_point(spark):
         least = least_of(lambda y: least_of(lambda x: mean_distance(points, y, x), -9, 60), 0, 80)
         assert distance == pytest.approx(mean_distance(points, lat, lon)) and distance <= least * 1.001
         assert distance_to_mean == pytest.approx(mean_distance(points, *points.mean(axis=0)))
+
+
+def test_points_that_differ_only_in_their_last_digit_have_a_median(spark):
+    lat, lon = math.nextafter(45.0, 90), math.nextafter(40.0, 90)
+    accidents = accidents_of(spark, [dict(lat=45.0, lon=40.0), dict(lat=lat, lon=40.0), dict(lat=45.0, lon=lon)])
+    assert_same_rows(centres.median_centres(accidents, "dep"), [(None, 3, 45.0, 40.0, 0.0, 0.0)])
