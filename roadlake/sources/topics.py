@@ -12,6 +12,9 @@ from roadlake.sources import files
 from roadlake.sources.zones import stream_parquet
 from roadlake.workspace import counting
 
+# Decoding costs far more than reading, and small row groups let more tasks share it.
+_ROW_GROUP_BYTES = 2 << 20
+
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -44,7 +47,7 @@ class FolderTopic:
                 "payload",
             )
         )
-        messages.write.mode("append").parquet(self.path)
+        messages.write.option("parquet.block.size", _ROW_GROUP_BYTES).mode("append").parquet(self.path)
         return n_sent()
 
 

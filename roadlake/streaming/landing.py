@@ -17,6 +17,7 @@ from roadlake.operators.frames import empty_frame
 from roadlake.operators.messages import DEAD_LETTER_TYPES, dead_letters, decode_json, mark_readable, open_messages
 from roadlake.operators.records import normalize_records
 from roadlake.schema import MESSAGE_ID, MESSAGE_TYPES, RAW_TYPES
+from roadlake.session import preferring
 from roadlake.sources import files
 from roadlake.sources.editions import current_edition, new_edition
 from roadlake.sources.topics import Topic
@@ -28,6 +29,8 @@ log = logging.getLogger(__name__)
 LANDED_TYPES = {name: MESSAGE_TYPES[name] for name in MESSAGE_ID} | {"year": "int"} | RAW_TYPES
 # The checkpoint and the dead letters lie hidden inside the zone, so that they cannot part from its rows.
 _STATE = "_landing"
+# A batch is cached only until it is written; compressing it would take a third as long as parsing it.
+_BRIEF_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
 # Over how many tasks the copies of one payload are thinned out before they meet in one.
 _REPEAT_LANES = 64
 
@@ -55,7 +58,8 @@ def _route(marked: DataFrame, write_readable: Callable[[DataFrame, int], None],
         reports.append(BatchReport(batch_id, *counts))
         log.info("%s", reports[-1])
 
-    drain_stream(marked.writeStream.foreachBatch(write), f"{folder}/checkpoint")
+    with preferring(marked.sparkSession, _BRIEF_CACHE):
+        drain_stream(marked.writeStream.foreachBatch(write), f"{folder}/checkpoint")
     return reports
 
 
