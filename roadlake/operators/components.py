@@ -2,13 +2,39 @@
 
 In each pass every node merges into the neighbour, or itself, that comes first in a fresh random order.
 That shrinks the graph by a constant factor on average whatever its shape, so a chain of a million cells
-takes a few dozen ever cheaper passes where spreading labels along it would take a million.
+takes a few ever cheaper passes where spreading labels along it would take a million. Once the counted
+edges fit one task, the remaining passes run in its memory.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlake.workspace import materialize, materialize_counted
+from roadlake.operators.joins import join_salted, rows_per_task
+from roadlake.workspace import materialize, materialize_counted, send_with_tasks
+
+send_with_tasks(__name__)
+
+
+def least_connected(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For the nodes 0 to ``n_nodes`` - 1, the least node that the edges ``a``-``b`` connect each with."""
+    label = np.arange(n_nodes)
+    while (apart := a != b).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(label, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(label, further := label[label]):
+            label = further
+        a, b = label[a], label[b]
+    return label
+
+
+def _label_in_memory(batches):
+    ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
+    if ends:
+        nodes, numbered = np.unique(np.concatenate(ends, axis=1).ravel(), return_inverse=True)
+        label = least_connected(*numbered.reshape(2, -1), len(nodes))
+        yield pa.record_batch({"node": nodes, "component": nodes[label]})
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
@@ -17,15 +43,18 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
 
 
 def _merges(edges: DataFrame, seed: int) -> DataFrame:
-    """For each ``node`` of the edges, the ``component`` it merges into."""
+    """For each ``node`` of the edges, the ``component`` it merges into and its ``degree``."""
     first_end = F.when(F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b"), F.col("a")).otherwise(F.col("b"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("offer"))
-    return offers.groupBy("node").agg(F.min_by("offer", F.xxhash64(F.lit(seed), "offer")).alias("component"))
+    first_offer = F.min_by("offer", F.xxhash64(F.lit(seed), "offer"))
+    return offers.groupBy("node").agg(first_offer.alias("component"), F.count("*").alias("degree"))
 
 
-def _follow(frame: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by what they merge into, if anything."""
-    moved = frame.join(merges.select(F.col("node").alias(column), F.col("component").alias("_into")), column, "left")
+def _follow(frame: DataFrame, column: str, merges: DataFrame, size: str | None = None) -> DataFrame:
+    """Replace the nodes in a column by what they merge into, if anything; ``size`` bounds how often each occurs."""
+    moves = merges.select(F.col("node").alias(column), F.col("component").alias("_into"))
+    sizes = merges.select(F.col("node").alias(column), size) if size else None
+    moved = join_salted(frame, moves, [column], "left", sizes)
     return moved.withColumn(column, F.coalesce("_into", column)).drop("_into")
 
 
@@ -34,19 +63,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A label is one of the component's own nodes. Nodes linked to nothing but themselves are left out.
     """
-    remaining = materialize(edges.where(F.col("a") != F.col("b")).select("a", "b"))
+    proper = edges.where(F.col("a") != F.col("b")).select(F.col("a").cast("long"), F.col("b").cast("long"))
+    remaining, n_edges = materialize_counted(proper)
     passes = []
-    while True:
+    while n_edges > rows_per_task(edges):
         merges = materialize(_merges(remaining, seed=len(passes)))
-        passes.append(merges)
-        merged = _follow(_follow(remaining, "a", merges), "b", merges)
+        passes.append(merges.drop("degree"))
+        merged = _follow(_follow(remaining, "a", merges, "degree"), "b", merges, "degree")
         remaining, n_edges = materialize_counted(_distinct_edges(merged))
-        if n_edges == 0:
-            break
-    labels = passes.pop()
+    labels = materialize(remaining.coalesce(1).mapInArrow(_label_in_memory, "node long, component long"))
     while passes:
-        labels = _follow(passes.pop(), "component", labels)
-    return materialize(labels.select("node", "component"))
+        labels = materialize(_follow(passes.pop(), "component", labels))
+    return labels
 
 
 def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:

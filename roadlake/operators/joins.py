@@ -41,15 +41,21 @@ def _join_in_shares(rows: DataFrame, table: DataFrame, keys: Sequence[str], how:
     return join_groups(dealt, copies, [*keys, _SALT], how).drop(_SALT)
 
 
-def _join_salting_hot_keys(rows: DataFrame, table: DataFrame, sizes: DataFrame, how: str) -> DataFrame:
-    """Salt only the keys too large for one task, each as widely as it needs; ``sizes`` is keys, then count."""
-    *keys, size = sizes.columns
+def join_salted(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", sizes: DataFrame | None = None
+) -> DataFrame:
+    """Join, null matching null, salting only the keys too large for one task, each as widely as it needs.
+
+    ``sizes`` holds all or some of the keys and then their number of ``rows``; without it they are counted.
+    """
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size")) if sizes is None else sizes
+    *counted, size = sizes.columns
     largest = sizes.where(F.col(size) > rows_per_task(rows)).orderBy(F.desc(size)).limit(_MOST_HOT_KEYS)
     n_shares = F.ceil(F.col(size) / rows_per_task(rows)).cast("int")
-    hot, n_hot = materialize_counted(largest.select(*keys, n_shares.alias(_SHARES)))
+    hot, n_hot = materialize_counted(largest.select(*counted, n_shares.alias(_SHARES)))
     if n_hot == 0:
         return join_groups(rows, table, keys, how)
-    rows, table = (join_groups(side, F.broadcast(hot), keys, "left").fillna({_SHARES: 1}) for side in (rows, table))
+    rows, table = (join_groups(side, F.broadcast(hot), counted, "left").fillna({_SHARES: 1}) for side in (rows, table))
     return _join_in_shares(rows, table, keys, how)
 
 
@@ -92,7 +98,7 @@ class Lookup:
         if rows.isStreaming:
             rows, table = (side.withColumn(_SHARES, F.lit(_SHARES_IN_A_STREAM)) for side in (rows, self.table))
             return _join_in_shares(rows, table, keys, how)
-        return _join_salting_hot_keys(rows, self.table, rows.groupBy(*keys).count(), how)
+        return join_salted(rows, self.table, keys, how)
 
 
 def attach_group_value(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
@@ -106,7 +112,7 @@ def join_back(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str
     ``groups`` has one row per key, and in ``size`` the number of rows with that key, by which the hot keys
     are salted. It is read twice, so it should be stored.
     """
-    return _join_salting_hot_keys(rows, groups, groups.select(*keys, size), "left")
+    return join_salted(rows, groups, keys, "left", groups.select(*keys, size))
 
 
 def fetch_matches(few: DataFrame, many: DataFrame, key: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import sys
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from uuid import uuid4
 
 from pyspark import cloudpickle
@@ -47,14 +47,14 @@ def counting(frame: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
     return frame.observe(observation, F.count("*").alias("n_rows")), lambda: observation.get["n_rows"]
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once and cut its lineage by writing it as a table.
+def materialize(frame: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute a frame once and cut its lineage by writing it as a table, with these Parquet ``options``.
 
     Unlike an RDD checkpoint, the table is columnar and gives the optimizer its true size.
     """
     spark = frame.sparkSession
     path = scratch_path(spark, "table")
-    frame.write.parquet(path)
+    frame.write.options(**(options or {})).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
@@ -64,6 +64,11 @@ def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     return materialize(observed), n_rows()
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark free the shuffle files of finished steps now. It does so on collecting garbage, else twice an hour."""
+    spark._jvm.System.gc()
+
+
 def send_with_tasks(module_name: str) -> None:
-    """Pack a module's code into the tasks that use it, so executors need not have the library."""
+    """Pack a module's or a package's code into the tasks that use it, so executors need not have the library."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
