@@ -3,14 +3,21 @@
 Each applies one operator to a whole table, and reports digests in place of texts and ids.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake.llm.decontamination import contamination
+from roadlake.llm.near_duplicates import near_duplicate_classes
 from roadlake.llm.packing import cut_pieces, pack
+from roadlake.llm.pii import SpanClassifier, find_personal_data
+from roadlake.llm.pii_labelers import BASE_KINDS
 from roadlake.llm.quality import quality_report
+from roadlake.llm.repeats import remove_repeats
+from roadlake.llm.site_tree import extract_main_text
 from roadlake.llm.token_files import read_tokens, write_tokens
 from roadlake.llm.tokenizing import tokenizer_file
+from roadlake.llm.toxicity import TOXIC_SCORE, Lexicon, learn_lexicon, toxicity_scores
+from roadlake.llm.unigram import count_tokens, read_pieces
 from roadlake.sources.tables import table_path
 from roadlake.workspace import scratch_path
 
@@ -20,6 +27,34 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") ->
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its personal data as ``kind:start:end``, with counts and a digest of the four base kinds."""
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    docs = corpus_table(spark, data_dir)
+    return find_personal_data(docs, SpanClassifier.fit(docs)).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS],
+        F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the tokens of its likeliest segmentation into a vocabulary of 32,000 pieces."""
+    return count_tokens(corpus_table(spark, data_dir), read_pieces(tokenizer_file("piece_bpe_32k.model")))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per web page, its article without the site's template."""
+    return extract_main_text(corpus_table(spark, data_dir, "pages"))
+
+
 def packing_plan(docs: DataFrame) -> DataFrame:
     """The place of every piece of the documents in sequences of 2,048 tokens, with a checksum of its ids."""
     pieces = cut_pieces(docs, tokenizer_file("word_bpe_49k.json"))
@@ -31,6 +66,17 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_plan(corpus_table(spark, data_dir))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much of it lies in repeated 200-byte strings, and a digest of the rest."""
+    return remove_repeats(corpus_table(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many of its words lie in 13-word windows of which benchmark items."""
     found = contamination(corpus_table(spark, data_dir), corpus_table(spark, data_dir, "benchmark"))
@@ -45,6 +91,28 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its class of texts linked by a similarity of 0.8 or more on five-word shingles."""
+    return near_duplicate_classes(corpus_table(spark, data_dir))
+
+
+def _is_held_out() -> Column:
+    """A fixed third of the ids, whose labels no model may see. A null id has no label and is not held out."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
+
+def toxicity_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
+    """The lexicon learned from the labelled documents that are not held out."""
+    return learn_lexicon(corpus_table(spark, data_dir), corpus_table(spark, data_dir, "labels").where(~_is_held_out()))
+
+
+def lexicon_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its toxicity score and verdict, and whether its label was held out."""
+    scores = toxicity_scores(corpus_table(spark, data_dir), toxicity_lexicon(spark, data_dir))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    return scores.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
+
+
 def line_frequency_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its word and repeat counts and whether it survives the loss of its source's common lines."""
     report = quality_report(corpus_table(spark, data_dir))

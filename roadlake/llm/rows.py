@@ -34,6 +34,13 @@ def with_findings(
     return join_salted(docs.select(*row_key(), *columns), findings, [*ROW_KEY, *also_on], how, repeats)
 
 
+def one_per_finding(docs: DataFrame, columns: Sequence[Column | str], findings: DataFrame) -> DataFrame:
+    """Each finding, of which there is one per ``ROW_KEY``, with ``columns`` of one document that has this key."""
+    matched = with_findings(docs, columns, findings, "inner")
+    ids_are_unique = docs.groupBy(row_key()[0]).count().where(F.col("count") > 1).count() == 0
+    return matched if ids_are_unique else matched.dropDuplicates(ROW_KEY)
+
+
 def with_new_text(wrapped: DataFrame, text: Column) -> DataFrame:
     """The documents in the struct ``row`` with another text. Null stays null, and ``n_chars`` follows a change."""
     renewed = wrapped.select("row", F.when(F.col("row.text").isNotNull(), text).alias("text"))
