@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Spark fuses a stage into one method, but the JVM only interprets those that are longer than this.
 COMPILABLE_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
@@ -14,6 +14,8 @@ ONE_LISTING_JOB = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4",
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",
 }
+# Spark otherwise keeps the shuffle files of a finished step until it happens to collect its garbage.
+BRIEF_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -25,6 +27,7 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     **ONE_LISTING_JOB,
     **COMPILABLE_METHODS,
+    **BRIEF_SHUFFLES,
 }
 
 
@@ -34,6 +37,26 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def tuned_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of a session with some tuning values, except where it has values of its own. The original is untouched."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    if not unset:
+        return spark
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name in unset:
+        copy.conf.set(name, settings[name])
+    return copy
+
+
+def tuned(frame: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same batch or stream, to be run in a ``tuned_session``."""
+    session = tuned_session(frame.sparkSession, settings)
+    if session is frame.sparkSession:
+        return frame
+    datasets = getattr(session._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(session._jsparkSession, frame._jdf.logicalPlan()), session)
+
+
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Use some tuning values for the work inside, except where the session has values of its own."""

@@ -9,6 +9,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from roadlake.session import BRIEF_SHUFFLES, tuned
 from roadlake.sources.files import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -50,11 +51,12 @@ def counting(frame: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
 def materialize(frame: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute a frame once and cut its lineage by writing it as a table, with these Parquet ``options``.
 
-    Unlike an RDD checkpoint, the table is columnar and gives the optimizer its true size.
+    Unlike an RDD checkpoint, the table is columnar and gives the optimizer its true size. The shuffle files
+    that led to it are freed at once.
     """
     spark = frame.sparkSession
     path = scratch_path(spark, "table")
-    frame.write.options(**(options or {})).parquet(path)
+    tuned(frame, BRIEF_SHUFFLES).write.options(**(options or {})).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
