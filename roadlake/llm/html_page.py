@@ -138,7 +138,7 @@ class Page:
             node.has_title = node.has_title or tag == "h1"
         elif is_hidden or tag in _UNREAD or (not _FURNITURE_NAMES.isdisjoint(names) and not self._depth(("pre",))):
             is_hidden = True
-        else:
+        elif not self._depths.get(tag):
             return
         self._depths.setdefault(tag, []).append(len(self._open))
         self._open.append((tag, node, is_unread or is_hidden))
