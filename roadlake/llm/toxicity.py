@@ -19,10 +19,12 @@ TOXIC_SCORE = 0.7
 MAX_LABELLED_ROWS = 200_000
 MAX_TERMS = 20_000
 
-_SHORT_TEXT_WORDS = 100
+_SHORT_TEXT_WORDS, _LENGTH_POWER = 100, 0.75
 _STEM_LETTERS = range(4, 8)
 _MIN_ODDS_RATIO, _MIN_EVIDENCE = 5.0, 4.0
 _MIN_HARMLESS_USES = 3
+# Before the fit, a term with this much evidence is expected to have a weight of about 1.
+_EVIDENCE_PER_WEIGHT = 7.0
 
 
 @dataclass(frozen=True)
@@ -35,9 +37,11 @@ class Lexicon:
 
 
 def _length_norm(folded: str) -> float:
-    """What a text's summed weights are divided by. A root keeps chance hits in long texts from adding up,
-    without letting an abusive paragraph vanish in one."""
-    return (1 + (folded.count(" ") - 1) / _SHORT_TEXT_WORDS) ** 0.5
+    """What a text's summed weights are divided by.
+
+    It keeps chance hits in a long text from adding up, but grows too slowly to hide an abusive paragraph there.
+    """
+    return (1 + (folded.count(" ") - 1) / _SHORT_TEXT_WORDS) ** _LENGTH_POWER
 
 
 def _score(docs: DataFrame, lexicon: Lexicon) -> Column:
@@ -119,7 +123,7 @@ def _harmless_phrases(examples: DataFrame, terms: list[str], max_phrases: int) -
 
 
 def _weigh(examples: DataFrame, evidence: dict[str, float], exceptions: list[str], max_rows: int) -> Lexicon:
-    """Fit the weights together, so that a word gets none for merely standing beside abuse."""
+    """Fit all weights together, so that no word gets one for standing beside abuse. Both classes weigh the same."""
     matcher = per_worker(examples.sparkSession, Matcher, list(evidence), exceptions)
     entry = pa.struct([("term", pa.int32()), ("amount", pa.float64())])
 
@@ -135,13 +139,16 @@ def _weigh(examples: DataFrame, evidence: dict[str, float], exceptions: list[str
     table = rows.orderBy("order").limit(max_rows).toArrow()
     listed = table["hits"].combine_chunks()
     terms, values = (field.to_numpy() for field in listed.flatten().flatten())
+    toxic = table["toxic"].to_numpy()
     weights, bias = fit_logistic(
         (listed.value_parent_indices().to_numpy(), terms, values),
-        targets=table["toxic"].to_numpy(),
-        penalties=_MIN_EVIDENCE / np.array(list(evidence.values())) ** 2,
+        targets=toxic,
+        penalties=(_EVIDENCE_PER_WEIGHT / np.array(list(evidence.values()))) ** 2,
+        row_weights=np.where(toxic, (len(toxic) - toxic.sum() + 1) / (toxic.sum() + 1), 1.0),
         lowest=0.0,
     )
-    return Lexicon({term: weight for term, weight in zip(evidence, weights.tolist(), strict=True) if weight}, exceptions, bias)
+    useful = {term: weight for term, weight in zip(evidence, weights.tolist(), strict=True) if weight}
+    return Lexicon(useful, exceptions, bias)
 
 
 def learn_lexicon(
