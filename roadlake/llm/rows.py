@@ -27,11 +27,18 @@ def whole_row() -> Column:
 
 
 def with_findings(
-    docs: DataFrame, columns: Sequence[Column | str], findings: DataFrame, how: str = "left", also_on: Sequence[str] = ()
+    docs: DataFrame,
+    columns: Sequence[Column | str],
+    findings: DataFrame,
+    how: str = "left",
+    also_on: Sequence[str] = (),
 ) -> DataFrame:
-    """Some ``columns`` of the documents, joined with findings by ``ROW_KEY``. A much repeated id is salted."""
+    """Some ``columns`` of the documents, joined with findings by ``ROW_KEY``. A much repeated id is salted.
+
+    Findings grow with the corpus, so they are never broadcast, and a small corpus runs the plan of a large one.
+    """
     repeats = docs.groupBy(row_key()[0]).count()
-    return join_salted(docs.select(*row_key(), *columns), findings, [*ROW_KEY, *also_on], how, repeats)
+    return join_salted(docs.select(*row_key(), *columns), findings.hint("merge"), [*ROW_KEY, *also_on], how, repeats)
 
 
 def one_per_finding(docs: DataFrame, columns: Sequence[Column | str], findings: DataFrame) -> DataFrame:
