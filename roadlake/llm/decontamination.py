@@ -86,9 +86,12 @@ def contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, percent: int = CONTAMINATED_PERCENT
 ) -> DataFrame:
-    """The documents that ``contamination`` does not find contaminated, unchanged."""
+    """The documents that ``contamination`` does not find contaminated, unchanged.
+
+    No text is shuffled as long as the measured list of the others is small enough to broadcast.
+    """
     contaminated = _hits(docs, benchmark, window_words).where(_is_contaminated(percent)).select(*ROW_KEY)
-    return with_findings(docs, [whole_row()], contaminated, "left_anti").select("row.*")
+    return Lookup.of(contaminated).attach(docs.select(*row_key(), whole_row()), ROW_KEY, "left_anti").select("row.*")
 
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
