@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from roadlake.functions.geo import chord_length, globe_position, is_located
 from roadlake.operators.components import with_component
 from roadlake.operators.frames import union_by_name
-from roadlake.operators.joins import join_back
+from roadlake.operators.joins import join_back, join_salted
 from roadlake.operators.proximity import AXES, CUBE, CUBE_CAPACITY, cube_of, touching_cubes, within_reach
 from roadlake.operators.ranking import Order, number_in_order
 from roadlake.operators.records import accident_date
@@ -63,7 +63,7 @@ def precursors_nearby(
         )
     )
     names = sites.select(F.col("site").alias("last_site"), F.col("first_num_acc").alias("last_precursor"))
-    named = found.join(names, "last_site").drop("last_site")
+    named = join_salted(materialize(found), names, ["last_site"], "inner").drop("last_site")
     answers = sites.select("site", "lat", "lon", "day", "n_accidents").join(named, "site", "left")
     return join_back(points, materialize(answers), ["lat", "lon", "day"], "n_accidents").select(
         "num_acc", F.coalesce("n_precursors", F.lit(0)).alias("n_precursors"), "last_precursor", "days_since"

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlake.operators.frames import union_by_name
-from roadlake.operators.joins import Lookup, join_groups
+from roadlake.operators.joins import Lookup, join_groups, join_salted
 from roadlake.workspace import materialize, materialize_counted
 
 AXES = ("x", "y", "z")
@@ -131,11 +131,11 @@ def within_reach(
         width /= _CUT
         visits = _descend(visits, _cut_cubes(points, cube, width), cube, reach)
 
-    # A cube has a bounded number of rows here, and adaptive execution splits the visitors of a popular one.
+    # A cube has a bounded number of rows here, and the visitors of a popular one are salted.
     # Totals have no position: a probe still visiting a cut cube has all of it in reach.
     found = union_by_name(contents).withColumnsRenamed({axis: f"found_{axis}" for axis in AXES})
     return (
-        join_groups(visits, found, cube)
+        join_salted(visits, found, cube, "inner")
         .where(F.col("found_x").isNull() | (_squared_distance("", "found_") <= reach**2))
         .select(*probes.columns, *classes, *measures)
     )
@@ -186,8 +186,8 @@ def touching_cubes(points: DataFrame, reach: float, width: float, keys: Sequence
         links.append(candidates.where(do_touch).select("a", "b").distinct())
         unsettled, n_unsettled = materialize_counted(candidates.join(links[-1], ["a", "b"], "left_anti"))
         if n_unsettled == 0:
-            break
+            return union_by_name(links)
         involved = points.join(unsettled.select(F.explode(F.array("a", "b")).alias(label)), label, "left_semi")
         width /= 2
         pairs = _halve(unsettled, _boxes(involved, width, keys, label))
-    return union_by_name(links)
+    raise ArithmeticError("some points lie so nearly at the limit of the reach that their contact cannot be decided")
