@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 
 from roadlake.operators.joins import Lookup, rows_per_task
 from roadlake.workspace import materialize, materialize_counted
@@ -23,6 +24,11 @@ def top_rows(frame: DataFrame, order: Order, k: int, rank: str, by: Sequence[str
     return frame.withColumn(rank, place).where(F.col(rank) <= k)
 
 
+def smallest(value: str, k: int) -> Column:
+    """Aggregate to the ``k`` smallest values in order, holding no more than those at any time."""
+    return F.sort_array(InternalFunction.collect_top_k(F.col(value), k, True))
+
+
 def most_frequent(value: str, count: str = "n_rows", null_can_win: bool = True) -> Column:
     """Aggregate value counts to the value with the highest; ties go to the smallest value, null last."""
     is_null, fewest = F.col(value).isNull(), -F.col(count)

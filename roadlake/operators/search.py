@@ -11,7 +11,7 @@ from roadlake.functions.geo import is_valid_point
 from roadlake.functions.text import words
 from roadlake.operators.frames import with_costly_column
 from roadlake.operators.joins import Lookup
-from roadlake.operators.ranking import top_rows
+from roadlake.operators.ranking import smallest, top_rows
 from roadlake.operators.records import with_hour
 
 # BM25: how soon repeats of a word stop adding to the score, and how much a long address is marked down.
@@ -19,6 +19,8 @@ SATURATION = 1.2
 LENGTH_WEIGHT = 0.75
 # Scores that agree to this many decimals are ties.
 SCORE_DECIMALS = 9
+# Saved searches are filed under whole degrees and years within these ranges.
+_BAND_RANGES = {"lat": (-90, 90), "lon": (-180, 180), "an": (1999, 2099)}
 
 
 def search_documents(
@@ -43,8 +45,10 @@ def _key(kind: str, value: Column) -> Column:
     return F.concat_ws("", F.lit(f"{kind}:"), value.cast("string"))
 
 
-def _latitude_band(lat: Column) -> Column:
-    return F.floor(F.least(F.greatest(lat, F.lit(-90.0)), F.lit(90.0)))
+def _band(name: str, value: Column) -> Column:
+    """A whole degree or year. Values beyond the usual range share the band at its end."""
+    lowest, highest = _BAND_RANGES[name]
+    return F.floor(F.least(F.greatest(value, F.lit(lowest)), F.lit(highest)))
 
 
 def _within(value: Column, low: str, high: str) -> Column:
@@ -57,8 +61,11 @@ def _filed_searches(searches: DataFrame) -> Lookup:
     def keys(kind: str, values: Column) -> Column:
         return F.transform(values, lambda value: _key(kind, value))
 
-    south, north = F.col("box.south"), F.col("box.north")
-    bands = F.sequence(_latitude_band(F.coalesce(south, F.lit(-90.0))), _latitude_band(F.coalesce(north, F.lit(90.0))))
+    def bands(name: str, low: str, high: str) -> tuple[Column, Column]:
+        ends = (F.coalesce(bound, F.lit(end)) for bound, end in zip((low, high), _BAND_RANGES[name]))
+        is_bounded = F.col(low).isNotNull() | F.col(high).isNotNull()
+        return is_bounded, keys(name, F.sequence(*[_band(name, end) for end in ends]))
+
     hours = F.filter(
         F.array_append(F.sequence(F.lit(0), F.lit(23)), F.lit(None).cast("int")),
         lambda hour: _within(hour, "hour_from", "hour_to"),
@@ -66,7 +73,9 @@ def _filed_searches(searches: DataFrame) -> Lookup:
     filing = (
         F.when(F.col("terms").isNotNull(), F.col("terms"))
         .when(F.array_size("deps") > 0, keys("dep", F.array_distinct(F.array_compact("deps"))))
-        .when(south.isNotNull() | north.isNotNull(), keys("lat", bands))
+        .when(*bands("lat", "box.south", "box.north"))
+        .when(*bands("lon", "box.west", "box.east"))
+        .when(*bands("an", "an_from", "an_to"))
         .otherwise(keys("hour", hours))
     )
     parsed = searches.withColumn("terms", F.array_distinct(words(F.col("words")))).drop("words")
@@ -81,9 +90,10 @@ def _is_first_shared_word() -> Column:
 def saved_search_hits(accidents: DataFrame, searches: DataFrame) -> DataFrame:
     """Every pair of ``search_id`` and ``num_acc`` in which the accident meets all the search's conditions.
 
-    An accident is tried only against the searches filed under its words, department, latitude or hour.
+    An accident is tried only against the searches filed under its words, department, place, year or hour.
     """
-    own_keys = [_key("dep", F.col("dep")), _key("lat", _latitude_band(F.col("lat"))), _key("hour", F.col("hour"))]
+    own_keys = [_key(name, F.col(name)) for name in ("dep", "hour")]
+    own_keys += [_key(name, _band(name, F.col(name))) for name in _BAND_RANGES]
     keyed = (
         with_hour(accidents.where(is_valid_point()))
         .select("num_acc", "dep", "an", "hour", "lat", "lon", "adr")
@@ -104,14 +114,9 @@ def saved_search_hits(accidents: DataFrame, searches: DataFrame) -> DataFrame:
 
 def run_saved_searches(accidents: DataFrame, searches: DataFrame, n_first: int) -> DataFrame:
     """Per saved search: ``n_hits``, and the smallest accident numbers among them as ``first_hits``."""
-    hits = saved_search_hits(accidents, searches)
-    counts = hits.groupBy("search_id").agg(F.count("*").alias("n_hits"))
-    firsts = (
-        top_rows(hits, ["num_acc"], n_first, "place", ["search_id"])
-        .groupBy("search_id")
-        .agg(F.array_join(F.sort_array(F.collect_list("num_acc")), ",").alias("first_hits"))
-    )
-    answers = searches.select("search_id").join(counts.join(firsts, "search_id"), "search_id", "left")
+    first_hits = F.array_join(smallest("num_acc", n_first), ",").alias("first_hits")
+    found = saved_search_hits(accidents, searches).groupBy("search_id").agg(F.count("*").alias("n_hits"), first_hits)
+    answers = searches.select("search_id").join(found, "search_id", "left")
     return answers.fillna({"n_hits": 0, "first_hits": ""})
 
 

@@ -42,15 +42,15 @@ def distinct_sketches(rows: DataFrame, by: Sequence[str], columns: Mapping[str,
 def roll_up_sketches(sketches: DataFrame, by: Sequence[str]) -> DataFrame:
     """Distinct counts for the groups of ``distinct_sketches`` and every coarser level, from these alone."""
     names = [name for name, kind in sketches.dtypes if kind == "binary"]
-    return (
-        sketches.rollup(*by)
-        .agg(
-            grouping_label(by).alias("grouped_by"),
-            F.sum("n_rows").alias("n_rows"),
-            *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in names],
-        )
-        .select("grouped_by", *by, "n_rows", *names)
-    )
+    totals = [
+        F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"),
+        *[F.coalesce(F.hll_sketch_estimate(F.hll_union_agg(name)), F.lit(0)).alias(name) for name in names],
+    ]
+    levels = sketches.groupingSets([by[: depth + 1] for depth in range(len(by))], *by)
+    # Unlike a rollup, an aggregate without groups has its row even if there is no input.
+    overall = sketches.agg(F.lit("all").alias("grouped_by"), *totals)
+    stacked = levels.agg(grouping_label(by).alias("grouped_by"), *totals).unionByName(overall, allowMissingColumns=True)
+    return stacked.select("grouped_by", *by, "n_rows", *names)
 
 
 def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame:
