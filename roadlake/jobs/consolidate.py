@@ -28,7 +28,7 @@ class ConsolidationReport(NamedTuple):
 def quarantine_lines(rejected: DataFrame, quarantine: str) -> DataFrame:
     """Store rejected ``lines``, and their ``counts`` per file and reason; give the stored lines."""
     spark, reader = rejected.sparkSession, rejected.sparkSession.read.schema(rejected.schema)
-    with new_edition(spark, quarantine) as folder:
+    with new_edition(spark, quarantine, "quarantined lines") as folder:
         rejected.write.parquet(f"{folder}/lines")
         group_counts(reader.parquet(f"{folder}/lines"), ["file_name", "reason"]).write.json(f"{folder}/counts")
     return reader.parquet(f"{current_edition(spark, quarantine)}/lines")
@@ -62,7 +62,8 @@ def combine_files(spark: SparkSession, downloads: str, combined: str, pattern: s
         return empty_frame(spark, _COLUMN_REPORT_TYPES)
     write_delimited(yearly.stack(list(n_files)), combined)
 
-    written = read_delimited(spark, combined, [f"c{position}" for position in range(len(n_files))], lineSep="\n")
+    names = [f"c{position}" for position in range(len(n_files))]
+    written = read_delimited(spark, combined, names, lineSep="\n", multiLine=False)
     columns = [
         F.struct(F.lit(name), F.lit(n_files[name]).cast("long"), F.count("*"), F.count(column))
         for name, column in zip(n_files, written.columns)

@@ -6,12 +6,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlake.jobs.checks import require_equal_counts
+from roadlake.operators.audit import audit_batch_log
 from roadlake.operators.merge import keep_best_copies
 from roadlake.operators.messages import encode_json
 from roadlake.sources.delimited import read_cleaned
-from roadlake.sources.editions import new_edition
 from roadlake.sources.topics import Topic
-from roadlake.sources.zones import read_partitioned, read_raw_zone, write_partitioned
+from roadlake.sources.zones import RAW_ZONE, read_partitioned, read_raw_zone, replacing, write_partitioned
 from roadlake.streaming.landing import RawZoneLoader, copy_position
 
 log = logging.getLogger(__name__)
@@ -56,13 +56,20 @@ def ingest(spark: SparkSession, source: DataFrame | str, topic: Topic, raw: str)
     return land_and_check(accidents, topic, raw)
 
 
+def land_and_audit(spark: SparkSession, topic: Topic, raw: str, rows_per_file: int = 5000) -> DataFrame:
+    """Land the topic's new messages, and tell from the saved log how far and how fast each partition was consumed."""
+    loader = RawZoneLoader(spark, topic, raw, rows_per_file)
+    loader.land()
+    return audit_batch_log(loader.batch_log())
+
+
 def repair_raw_zone(spark: SparkSession, raw: DataFrame | str, repaired: str) -> DataFrame:
     """Rewrite a raw zone, or rows from one, with each accident once and under its own year; give the result.
 
-    The old files are only read, and the new zone appears when it is complete, so both may have one path.
+    Both may have one path: the old files are then only read, and the new zone becomes an edition beside them.
     """
     kept = keep_best_copies(read_raw_zone(spark, raw) if isinstance(raw, str) else raw)
-    with new_edition(spark, repaired) as folder:
+    with replacing(kept, repaired, RAW_ZONE) as folder:
         log.info("kept %d rows", write_partitioned(kept, folder, ["year"]))
         if isinstance(raw, str):
             copy_position(spark, raw, folder)

@@ -1,19 +1,19 @@
 """From the raw zone to the processed zone, and the statistics that later jobs reuse."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlake.jobs.checks import require_equal_counts
-from roadlake.operators.encode import Vocabulary, fit_vocabulary, index_categories, one_hot, vocabulary_of
-from roadlake.operators.fill_values import FillValues
+from roadlake.operators.encode import Vocabulary, index_categories, one_hot, vocabulary_of
+from roadlake.operators.fill_values import CONSTANT_FILLS, FillValues, zone_sums_and_categories
 from roadlake.operators.records import restore_types, with_hour
 from roadlake.schema import ONE_HOT_FIELDS, PARTITION_COLUMNS, PROCESSED_TYPES
-from roadlake.sources.editions import current_edition, new_edition
-from roadlake.sources.zones import read_raw_zone, replace_table, write_partitioned
+from roadlake.sources.editions import current_edition
+from roadlake.sources.zones import read_raw_zone, replace_table, replacing, write_partitioned
 
 log = logging.getLogger(__name__)
 
@@ -32,16 +32,20 @@ def with_features(filled: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return one_hot(with_hour(filled), vocabulary).withColumn("year", filled["an"]).select(*PROCESSED_TYPES)
 
 
-def build_processed_zone(spark: SparkSession, raw: str, processed: str) -> PreprocessReport:
+def build_processed_zone(
+    spark: SparkSession, raw: str, processed: str, constants: Mapping[str, str] = CONSTANT_FILLS
+) -> PreprocessReport:
     """Replace the processed zone with the raw zone typed, filled and encoded.
 
-    The rows are shuffled once, to be written.
+    One scan learns all statistics, and a second one shuffles the rows once, to be written.
     """
     typed = restore_types(read_raw_zone(spark, raw))
-    fill_values = FillValues.learn(typed)
-    add_features = partial(with_features, vocabulary=fit_vocabulary(typed, ONE_HOT_FIELDS))
-    with new_edition(spark, processed) as folder:
-        n_written = write_partitioned(fill_values.apply(typed), folder, PARTITION_COLUMNS, widen=add_features)
+    sums, categories = zone_sums_and_categories(typed, ONE_HOT_FIELDS)
+    fill_values = FillValues.from_sums(sums)
+    filled = fill_values.apply(typed, constants=constants)
+    add_features = partial(with_features, vocabulary=vocabulary_of(categories, ONE_HOT_FIELDS))
+    with replacing(typed, processed, "processed zone") as folder:
+        n_written = write_partitioned(filled, folder, PARTITION_COLUMNS, widen=add_features)
         report = PreprocessReport(fill_values.n_rows, n_written)
         require_equal_counts(**report._asdict())
     log.info("%s", report)

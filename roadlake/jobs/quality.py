@@ -46,7 +46,7 @@ def explore(
         "sample_rows": [row.asDict() for row in stringify(preview(accidents, accidents.columns[0])).collect()],
         "accidents_per_hour": dict(sorted(hours)),
     }
-    with new_edition(spark, report) as folder:
+    with new_edition(spark, report, "report") as folder:
         files.create_json(spark, f"{folder}/report.json", summary)
     return statistics
 

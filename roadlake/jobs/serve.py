@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake.functions.geo import is_valid_point
+from roadlake.jobs.preprocess import PreprocessReport, build_processed_zone
+from roadlake.operators.audit import points_by_file
 from roadlake.operators.documents import INDEX_NAME, SEARCHED_FIELDS, index_mapping, to_documents, with_location
 from roadlake.operators.hotspots import dashboard_panels
+from roadlake.operators.records import with_hour
 from roadlake.schema import NARROW_COLUMNS, PARTITION_COLUMNS, PROCESSED_TYPES
-from roadlake.session import preferring
+from roadlake.session import tuned
 from roadlake.sources import bulk, catalog, files
 from roadlake.sources.editions import new_edition
 from roadlake.sources.search_service import ACCEPTED, SearchService, ensure_index, send_batches
-from roadlake.sources.zones import read_partitioned, read_processed_zone, write_partitioned
+from roadlake.sources.zones import read_partitioned, read_processed_zone, replace_table, write_partitioned
 from roadlake.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -62,6 +65,21 @@ def publish_tables(
     return names
 
 
+def refresh_table(spark: SparkSession, raw: str, processed: str, table: str) -> PreprocessReport:
+    """Rebuild the processed zone from a raw zone, and have its table show exactly the new partitions."""
+    report = build_processed_zone(spark, raw, processed)
+    catalog.register_table(spark, table, PROCESSED_TYPES, processed, PARTITION_COLUMNS)
+    return report
+
+
+def audit_processed_files(spark: SparkSession, processed: str, report: str) -> DataFrame:
+    """Store each processed file's rows before and after the coordinate filter, and give their sums per partition."""
+    by_file = replace_table(points_by_file(read_processed_zone(spark, processed)), report)
+    counts = [name for name in by_file.columns if name.startswith("n_")]
+    totals = [F.sum(name).alias(name) for name in counts]
+    return by_file.groupBy(*PARTITION_COLUMNS).agg(F.count("*").alias("n_files"), *totals)
+
+
 def batches_folder(export: str) -> str:
     """Where an export keeps its bulk batches."""
     return f"{export}/batches"
@@ -77,9 +95,9 @@ def export_documents(
     rows = read_processed_zone(spark, processed).observe(
         seen, F.count("*").alias("n_read"), F.count_if(is_valid_point()).alias("n_valid")
     )
-    entry = bulk.bulk_entry(index, F.col("num_acc"), F.struct("*"))
-    with preferring(spark, _TASKS_BY_BYTES), new_edition(spark, batches_folder(export)) as folder:
-        bulk.write_batches(to_documents(rows), entry, folder, batch_size)
+    entry = bulk.index_entry(index, F.col("num_acc"), F.struct("*"))
+    with new_edition(spark, batches_folder(export), "bulk batches") as folder:
+        bulk.write_batches(tuned(to_documents(rows), _TASKS_BY_BYTES), entry, folder, batch_size)
     n_read, n_valid = seen.get["n_read"], seen.get["n_valid"]
     report = ExportReport(n_read, n_read - n_valid, n_valid)
     log.info("%s", report)
@@ -89,14 +107,20 @@ def export_documents(
 def export_changes(changes: DataFrame, export: str, index: str = INDEX_NAME) -> DataFrame:
     """Write ``document_changes`` as bulk batches with their ``_counts.json``, and give the changes.
 
-    New and changed documents are both indexed whole, so that sending a batch twice does no harm.
+    A changed document is updated in part, so it keeps the fields that a change does not carry. Sending a batch
+    twice does no harm.
     """
     changes = materialize(changes)
-    document = F.when(F.col("index_action") != "delete", F.struct("num_acc", *SEARCHED_FIELDS, "location"))
-    entry = bulk.bulk_entry(index, F.col("num_acc"), document)
+    action, doc_id = F.col("index_action"), F.col("num_acc")
+    document = F.struct("num_acc", *SEARCHED_FIELDS, "hour", "location")
+    entry = (
+        F.when(action == "create", bulk.index_entry(index, doc_id, document))
+        .when(action == "update", bulk.update_entry(index, doc_id, document))
+        .otherwise(bulk.delete_entry(index, doc_id))
+    )
     counts = dict(changes.groupBy("index_action").count().collect())
-    with new_edition(changes.sparkSession, batches_folder(export)) as folder:
-        bulk.write_batches(with_location(changes), entry, folder)
+    with new_edition(changes.sparkSession, batches_folder(export), "bulk batches") as folder:
+        bulk.write_batches(with_location(with_hour(changes)), entry, folder)
         files.create_json(changes.sparkSession, f"{folder}/_counts.json", counts)
     log.info("index actions: %s", counts)
     return changes
@@ -121,6 +145,6 @@ def load_search_service(
 def refresh_dashboard(processed: DataFrame, output: str) -> DataFrame:
     """Store the data of the three dashboard panels in place of the earlier data, and give what was stored."""
     panels = dashboard_panels(processed)
-    with new_edition(processed.sparkSession, output) as folder:
+    with new_edition(processed.sparkSession, output, "dashboard") as folder:
         write_partitioned(panels, folder, ["panel"])
     return read_partitioned(processed.sparkSession, output, dict(panels.dtypes))

@@ -129,3 +129,25 @@ def reconcile_topic_with_file(accidents: DataFrame, messages: DataFrame) -> Data
         F.coalesce("n_messages", F.lit(0)).alias("n_messages"),
         F.when(status == "changed", F.col("differences")).alias("changed_fields"),
     )
+
+
+def audit_batch_log(entries: DataFrame) -> DataFrame:
+    """From a landing log, per topic partition: its totals, and its batches' last offsets, rows and seconds in order."""
+    partitions = entries.groupBy("topic_partition").agg(
+        F.sum("n_readable").alias("n_landed"),
+        F.sum("n_unreadable").alias("n_set_aside"),
+        F.max("last_offset").alias("last_offset"),
+        F.sort_array(F.collect_list(F.struct("batch_id", "last_offset", "n_readable", "seconds"))).alias("batches"),
+    )
+    lists = {"batch_last_offsets": "last_offset", "batch_rows": "n_readable", "batch_seconds": "seconds"}
+    return partitions.withColumns({name: F.col("batches")[field] for name, field in lists.items()}).drop("batches")
+
+
+def points_by_file(processed: DataFrame) -> DataFrame:
+    """Per file of a processed zone: its partition, its rows, and what the coordinate filter makes of them."""
+    files = processed.groupBy("an", "dep", F.col("_metadata.file_path").alias("file_name")).agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(is_valid_point()).alias("n_valid_point"),
+        F.count_if(F.col("lat").isNull() | F.col("lon").isNull()).alias("n_no_point"),
+    )
+    return files.withColumn("n_out_of_range", F.col("n_rows") - F.col("n_valid_point") - F.col("n_no_point"))

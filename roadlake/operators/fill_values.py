@@ -6,6 +6,7 @@ value is that of the column *after* its department step. Chaining the operators
 same result in five scans; here everything follows from one small aggregate by department and zone.
 """
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,13 +27,25 @@ _LEARNED = (*COORDINATES, "gps")
 _COUNTED = (*_LEARNED, *CONSTANT_FILLS)
 
 
-def zone_sums(typed: DataFrame) -> DataFrame:
-    """Counts and coordinate sums per department and zone. They add up, so a stream can keep them."""
-    return typed.groupBy("dep", "gps").agg(
+def _sums() -> list[Column]:
+    return [
         F.count("*").alias("n_rows"),
         *[F.count(name).alias(f"n_{name}") for name in _COUNTED],
         *[F.sum(name).alias(f"sum_{name}") for name in COORDINATES],
-    )
+    ]
+
+
+def zone_sums(typed: DataFrame) -> DataFrame:
+    """Counts and coordinate sums per department and zone. They add up, so a stream can keep them."""
+    return typed.groupBy("dep", "gps").agg(*_sums())
+
+
+def zone_sums_and_categories(typed: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The ``zone_sums``, and ``n_rows`` per ``column_name`` and ``category`` of further columns, from one scan."""
+    groups = typed.groupingSets([["dep", "gps"], *([name] for name in columns)], "dep", "gps", *columns)
+    stored = materialize(groups.agg(*_sums(), (F.grouping("dep") == 0).alias("is_zone")))
+    categories = stored.where(~F.col("is_zone")).unpivot(["n_rows"], list(columns), "column_name", "category")
+    return stored.where("is_zone").drop("is_zone", *columns), categories.where(F.col("category").isNotNull())
 
 
 def department_statistics(sums: DataFrame) -> DataFrame:
@@ -85,14 +98,18 @@ class FillValues:
     @classmethod
     def learn(cls, typed: DataFrame) -> "FillValues":
         """Learn from typed, unfilled records."""
-        sums = materialize(zone_sums(typed))
+        return cls.from_sums(materialize(zone_sums(typed)))
+
+    @classmethod
+    def from_sums(cls, sums: DataFrame) -> "FillValues":
+        """Learn from stored ``zone_sums``."""
         departments = Lookup.of(department_statistics(sums))
         return cls(departments, _overall_values(sums, departments.table))
 
     def save(self, output: str) -> None:
-        """Store the values for later jobs, as the output's new edition."""
+        """Store the values for later jobs, in place of the output's earlier ones."""
         spark = self.departments.table.sparkSession
-        with new_edition(spark, output) as folder:
+        with new_edition(spark, output, "fill values") as folder:
             self.departments.table.write.parquet(f"{folder}/departments")
             files.create_json(spark, f"{folder}/overall.json", self.overall)
 
@@ -122,7 +139,9 @@ class FillValues:
             .otherwise(last_resort if self.overall[name] is None else "overall")
         )
 
-    def apply(self, typed: DataFrame, with_sources: bool = False) -> DataFrame:
+    def apply(
+        self, typed: DataFrame, with_sources: bool = False, constants: Mapping[str, str] = CONSTANT_FILLS
+    ) -> DataFrame:
         """Fill a batch or a stream of typed records; values that are present never change.
 
         ``with_sources`` adds ``lat_source``, ``lon_source`` and ``gps_source``, which name the rule used.
@@ -131,7 +150,7 @@ class FillValues:
         sources = {f"{name}_source": self._source(name) for name in _LEARNED} if with_sources else {}
         learned = {name: F.coalesce(name, self._fill(name)) for name in _LEARNED}
         filled = needed.attach(typed, ["dep"]).withColumns(learned | sources).select(*typed.columns, *sources)
-        return impute_constants(filled, CONSTANT_FILLS | {"dep": self._fallback("dep")})
+        return impute_constants(filled, {"dep": self._fallback("dep"), **constants})
 
     def report(self) -> DataFrame:
         """Per department before filling: how many values are missing, and what takes their place."""

@@ -50,9 +50,9 @@ def typed_messages(messages: DataFrame, fields: Sequence[str] = FIELDS) -> DataF
     return restore_types(decode_json(messages, fields)).drop("payload")
 
 
-def landed_messages(messages: DataFrame) -> DataFrame:
+def landed_messages(messages: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """Like ``typed_messages``, with the values that a trip through the raw zone would give."""
-    return restore_types(normalize_records(decode_json(messages))).drop("payload", "year")
+    return restore_types(normalize_records(decode_json(messages, fields))).drop("payload", "year")
 
 
 def latest_reports(reports: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Row-by-row cleaning of accident records. Everything here works on batches and streams alike."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,14 +30,16 @@ def restore_types(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: typed_field(name) for name in FIELDS if name in present})
 
 
-def normalize_records(rows: DataFrame) -> DataFrame:
-    """Bring year, time and commune of all-text rows to their landed form, and add the integer ``year``."""
-    landed = {
-        "year": clock.normalize_year(F.col("an")),
-        "hrmn": clock.normalize_clock(F.col("hrmn")),
-        "com": pad_code(F.col("com")),
-    }
-    return rows.withColumns(landed).withColumn("an", F.col("year").cast("string"))
+def normalize_records(rows: DataFrame, defaults: Mapping[str, str] | None = None) -> DataFrame:
+    """Bring year, time and commune of all-text rows, where present, to their landed form; add the integer ``year``.
+
+    ``defaults`` gives other values for missing fields than year 0, time ``0000`` and commune ``0000``.
+    """
+    rows = rows.fillna(dict(defaults)) if defaults else rows
+    forms = {"an": clock.normalize_year, "hrmn": clock.normalize_clock, "com": pad_code}
+    landed = rows.withColumns({name: form(F.col(name)) for name, form in forms.items() if name in rows.columns})
+    year = {"year": F.col("an"), "an": F.col("an").cast("string")}
+    return landed.withColumns(year) if "an" in rows.columns else landed
 
 
 def accident_hour() -> Column:

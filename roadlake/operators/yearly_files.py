@@ -14,6 +14,7 @@ from roadlake.functions.text import matches_glob, null_if_empty, text_array
 from roadlake.operators.frames import quarantine_rows, with_costly_column
 from roadlake.operators.joins import Lookup
 from roadlake.schema import FIELDS, SOURCE_NAMES
+from roadlake.workspace import materialize
 
 # The names under which the yearly accident files are published.
 FILE_PATTERN = "caracteristique-*.csv"
@@ -115,16 +116,20 @@ class YearlyFiles:
     def clean(self, mend_addresses: bool = False) -> tuple[DataFrame, DataFrame]:
         """The accident fields of every usable line as text, and the other data lines with a ``reason``.
 
-        With ``mend_addresses``, the lines that ``repair_split_addresses`` recovers are usable too.
+        With ``mend_addresses``, the lines that ``repair_split_addresses`` recovers are usable too. The lines are
+        parsed once, into a table from which both results are read.
         """
-        is_usable = _is_well_formed() & _has_id()
-        kept, rejected = quarantine_rows(self._data_lines(), is_usable | (_can_be_mended() & mend_addresses))
+        is_usable = (_is_well_formed() & _has_id()) | (_can_be_mended() & mend_addresses)
+        reason = F.when(is_usable, None).when(_is_well_formed(), "missing_id").otherwise("malformed")
+        lines, is_kept = self._data_lines().withColumn("reason", reason), F.col("reason").isNull()
         values = {field: _mended_value(field) if mend_addresses else _value_at(_place(field)) for field in FIELDS}
-        reason = F.when(_is_well_formed(), "missing_id").otherwise("malformed")
-        return (
-            kept.select(*[value.alias(field) for field, value in values.items()]),
-            rejected.select(*self._position, reason.alias("reason"), "line_text"),
+        parsed = lines.select(
+            "reason",
+            *[F.when(is_kept, value).alias(field) for field, value in values.items()],
+            *[F.when(~is_kept, F.col(name)).alias(name) for name in (*self._position, "line_text")],
         )
+        kept, rejected = quarantine_rows(materialize(parsed), is_kept)
+        return kept.select(*FIELDS), rejected.select(*self._position, "reason", "line_text")
 
     def repair_split_addresses(self) -> DataFrame:
         """Read each line with too many fields as if a bare delimiter had split its address."""

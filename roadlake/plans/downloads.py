@@ -24,7 +24,7 @@ def consolidate_yearly_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one cleaned 16-column CSV made from yearly files of differing delimiters and layouts."""
     output = scratch_path(spark, "consolidated")
     consolidate_files(spark, _download_folder(spark, data_dir), f"{output}/cleaned.csv", f"{output}/quarantine")
-    return read_delimited(spark, f"{output}/cleaned.csv", FIELDS, lineSep="\n")
+    return read_delimited(spark, f"{output}/cleaned.csv", FIELDS, lineSep="\n", multiLine=False)
 
 
 def combine_yearly_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,4 +57,4 @@ def export_cleaned_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accidents as they read back, typed, after being handed on as a Latin-1 CSV."""
     path = f"{scratch_path(spark, 'cleaned')}.csv"
     write_delimited(read_table(spark, data_dir, "accidents").withColumnsRenamed(SOURCE_NAMES), path)
-    return read_cleaned(spark, read_delimited(spark, path, multiLine=True))
+    return read_cleaned(spark, path)

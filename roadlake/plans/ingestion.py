@@ -9,9 +9,10 @@ from roadlake.operators import audit
 from roadlake.operators.messages import decode_json
 from roadlake.plans.common import message_topic, messages_to_decode
 from roadlake.schema import FIELD_TYPES, FIELDS, SOURCE_NAMES, ddl
+from roadlake.sources.editions import new_edition
 from roadlake.sources.tables import read_table
 from roadlake.sources.topics import FolderTopic
-from roadlake.sources.zones import write_partitioned
+from roadlake.sources.zones import RAW_ZONE, write_partitioned
 from roadlake.streaming.landing import RawZoneLoader
 from roadlake.workspace import scratch_path
 
@@ -42,7 +43,8 @@ def reload_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts per year of a copy of the raw zone, after its content has been replaced by the whole topic."""
     raw = scratch_path(spark, "raw")
     earlier = read_table(spark, data_dir, "raw_zone").select(*FIELDS, F.col("folder_year").alias("year"))
-    write_partitioned(earlier, raw, ["year"])
+    with new_edition(spark, raw, RAW_ZONE) as folder:
+        write_partitioned(earlier, folder, ["year"])
     loader = RawZoneLoader(spark, message_topic(data_dir), raw)
     loader.reload()
     return (
@@ -70,6 +72,11 @@ def audit_topic_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.audit_topic_delivery(read_table(spark, data_dir, "topic_messages"))
 
 
+def audit_landed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition, the rows, offsets and seconds of the batches in which it was landed."""
+    return ingest.land_and_audit(spark, message_topic(data_dir), scratch_path(spark, "raw"))
+
+
 def audit_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw file: its rows, the misfiled ones, and those that the coordinate filter keeps or drops."""
     return audit.audit_raw_files(read_table(spark, data_dir, "raw_zone"))

@@ -2,20 +2,21 @@
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake.jobs import serve
 from roadlake.jobs.workflow import run_workflow
 from roadlake.operators.documents import DOCUMENT_TYPES, INDEX_NAME
-from roadlake.operators.frames import literal_frame
+from roadlake.operators.frames import literal_frame, union_by_name
 from roadlake.operators.records import with_hour
-from roadlake.plans.common import filled_records, processed_zone
+from roadlake.plans.common import filled_records, message_topic, processed_zone
 from roadlake.sources.bulk import read_entries
-from roadlake.sources.catalog import query_table
-from roadlake.sources.search_service import DryRun, HttpSearchService
-from roadlake.sources.tables import read_table
-from roadlake.workspace import scratch_path
+from roadlake.sources.catalog import create_namespace, query_table
+from roadlake.sources.search_service import HttpSearchService
+from roadlake.sources.tables import read_table, table_path
+from roadlake.streaming.landing import RawZoneLoader
+from roadlake.workspace import materialize, scratch_path
 
 SEARCH_URL_SETTING = "spark.roadlake.searchUrl"
 
@@ -69,6 +70,33 @@ def query_published_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return query_table(spark, MONTHLY_NIGHT_SHARE, _published(spark, data_dir).table)
 
 
+def refresh_published_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts per partition before and after the table's zone is rebuilt, in place, from the topic."""
+    schema, processed, reloaded = _new_schema_name(), scratch_path(spark, "processed"), scratch_path(spark, "raw")
+    table = f"{schema}.{serve.TABLE_NAME}"
+
+    def per_partition(rows: DataFrame, count: str, *figures: Column) -> DataFrame:
+        return rows.groupBy("an", "dep").agg(F.count("*").alias(count), *figures)
+
+    create_namespace(spark, schema, scratch_path(spark, "schema"))
+    serve.refresh_table(spark, table_path(data_dir, "raw_zone"), processed, table)
+    before = materialize(per_partition(spark.table(table), "n_before"))
+    RawZoneLoader(spark, message_topic(data_dir), reloaded).reload()
+    serve.refresh_table(spark, reloaded, processed, table)
+
+    figures = F.avg("lat").alias("mean_lat"), F.max(F.size("atm_ohe")).alias("atm_slots")
+    in_table = per_partition(spark.table(table), "n_in_table", *figures)
+    at_location = per_partition(spark.read.schema("an int, dep string").parquet(processed), "n_at_location")
+    counts = ["n_before", "n_in_table", "n_at_location"]
+    merged = [F.max(name).alias(name) for name in (*counts, "mean_lat", "atm_slots")]
+    return union_by_name([before, in_table, at_location]).groupBy("an", "dep").agg(*merged).fillna(0, counts)
+
+
+def audit_processed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per processed partition: its files, and its rows before and after the search export's coordinate filter."""
+    return serve.audit_processed_files(spark, processed_zone(spark, data_dir), scratch_path(spark, "audit"))
+
+
 def export_search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The search documents of the processed zone, as they read back from the bulk batches."""
     shown = ("an", "dep", "gps", "com", "adr", "hrmn", "hour", "lum_ohe")
@@ -85,15 +113,16 @@ def export_search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_search_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row on how the service at ``spark.roadlake.searchUrl`` took the exported documents.
 
-    Without that setting nothing is sent: the batches are only checked, and ``is_dry_run`` is true.
+    Without that setting there is no service to accept any, so all documents are reported as unsent.
     """
-    url = spark.conf.get(SEARCH_URL_SETTING, None)
     export, exported = _exported(spark, data_dir)
-    loaded = serve.load_search_service(spark, export, HttpSearchService(url) if url else DryRun())
-    types = {"index_name": "string", "is_dry_run": "boolean", "index_created": "boolean"}
-    types |= dict.fromkeys(("n_exported", "n_accepted", "n_failed"), "bigint")
-    row = (INDEX_NAME, not url, loaded.index_created, exported.n_exported, loaded.n_accepted, loaded.n_failed)
-    return literal_frame(spark, [row], types)
+    outcome = False, exported.n_exported, 0, 0, exported.n_exported
+    if url := spark.conf.get(SEARCH_URL_SETTING, None):
+        loaded = serve.load_search_service(spark, export, HttpSearchService(url))
+        outcome = loaded.index_created, exported.n_exported, loaded.n_accepted, loaded.n_failed, 0
+    types = {"index_name": "string", "index_created": "boolean"}
+    types |= dict.fromkeys(("n_exported", "n_accepted", "n_failed", "n_unsent"), "bigint")
+    return literal_frame(spark, [(INDEX_NAME, *outcome)], types)
 
 
 def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:

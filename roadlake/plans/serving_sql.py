@@ -4,12 +4,14 @@ from roadlake.plans.common_sql import (
     CATEGORIES,
     FILLED_RAW_ZONE,
     INGESTED_ACCIDENTS,
+    LANDED_MESSAGES,
     PROCESSED_ZONE,
     VALID_POINT,
     each,
     geohash,
     typed,
     with_gaps_filled,
+    with_types,
 )
 
 REGISTER_PROCESSED_TABLE = f"""
@@ -25,6 +27,15 @@ SELECT an, dep, mois, count(*) AS n_rows, count(*) FILTER (hour NOT BETWEEN 6 AN
        n_night / nullif(count(hour), 0) AS night_share, count(nullif(atm, '1')) AS n_bad_weather
 FROM {FILLED_RAW_ZONE} WHERE an BETWEEN 2015 AND 2020 AND dep IN ('75', '01', '2A') GROUP BY an, dep, mois"""
 
+REFRESH_PUBLISHED_TABLE = f"""
+WITH reloaded AS (FROM {with_gaps_filled(with_types(LANDED_MESSAGES))})
+SELECT an, dep, count(*) FILTER (is_old) AS n_before, count(*) FILTER (NOT is_old) AS n_in_table,
+       n_in_table AS n_at_location, avg(lat) FILTER (NOT is_old) AS mean_lat,
+       CASE WHEN count(*) FILTER (NOT is_old) > 0 THEN (SELECT count(DISTINCT atm)::INTEGER FROM reloaded) END
+           AS atm_slots
+FROM (SELECT an, dep, lat, true AS is_old FROM {FILLED_RAW_ZONE} UNION ALL SELECT an, dep, lat, false FROM reloaded)
+GROUP BY an, dep"""
+
 EXPORT_SEARCH_DOCUMENTS = f"""
 SELECT 'accidents' AS index_name, num_acc AS doc_id, an, dep, gps, com, adr, hrmn, hour, lum_ohe,
        lat AS location_lat, lon AS location_lon

@@ -1,7 +1,6 @@
 """A session for running the jobs on their own. The library works in any other session as well."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,23 +47,14 @@ def tuned_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSess
     return copy
 
 
-def tuned(frame: DataFrame, settings: Mapping[str, str]) -> DataFrame:
-    """The same batch or stream, to be run in a ``tuned_session``."""
-    session = tuned_session(frame.sparkSession, settings)
-    if session is frame.sparkSession:
+def in_session(frame: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same batch or stream, to be run in another session of the same application."""
+    if spark is frame.sparkSession:
         return frame
-    datasets = getattr(session._jvm, "org.apache.spark.sql.classic.Dataset")
-    return DataFrame(datasets.ofRows(session._jsparkSession, frame._jdf.logicalPlan()), session)
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(spark._jsparkSession, frame._jdf.logicalPlan()), spark)
 
 
-@contextmanager
-def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Use some tuning values for the work inside, except where the session has values of its own."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def tuned(frame: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same batch or stream, to be run in a ``tuned_session``."""
+    return in_session(frame, tuned_session(frame.sparkSession, settings))

@@ -1,51 +1,49 @@
 """Bulk files for a search service: lines of JSON, each action followed by its document if it has one."""
 
-import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake.functions.json_text import json_with_nulls
-from roadlake.operators.frames import count_splits, row_in_task
 from roadlake.schema import ddl
 from roadlake.sources.editions import current_edition
 
 BATCH_SIZE = 1000
-# A full task yields some two thousand batches, so this keeps an export near a hundred thousand files.
-TASKS_WITH_SINGLE_BATCH_FILES = 64
 
 _ACTION_TYPE = "map<string, struct<_index: string, _id: string>>"
-_BETWEEN_ENTRIES = r'\n(?=\{"(?:index|delete)":\{"_index")'
+_BETWEEN_ENTRIES = r'\n(?=\{"(?:index|update|delete)":\{"_index")'
 
 
-def bulk_entry(index: str, doc_id: Column, document: Column) -> Column:
-    """The lines that index a document, or delete it if it is null. A null id is left to the service."""
+def _action(verb: str, index: str, doc_id: Column) -> Column:
     target = F.struct(F.lit(index).alias("_index"), doc_id.alias("_id"))
+    return F.to_json(F.struct(target.alias(verb)), {"ignoreNullFields": "true"})
 
-    def action(verb: str) -> Column:
-        return F.to_json(F.struct(target.alias(verb)), {"ignoreNullFields": "true"})
 
-    indexing = F.concat(action("index"), F.lit("\n"), json_with_nulls(document))
-    return F.when(document.isNull(), action("delete")).otherwise(indexing)
+def index_entry(index: str, doc_id: Column, document: Column) -> Column:
+    """The lines that store a whole document. A null id is left to the service."""
+    return F.concat_ws("\n", _action("index", index, doc_id), json_with_nulls(document))
 
 
-def write_batches(rows: DataFrame, entry: Column, folder: str, batch_size: int = BATCH_SIZE) -> None:
-    """Write one ``bulk_entry`` per row of a scan to a new folder, without a shuffle.
+def update_entry(index: str, doc_id: Column, fields: Column) -> Column:
+    """The lines that set some fields of a document, and leave its others as they are."""
+    change = F.struct(fields.alias("doc"), F.lit(True).alias("doc_as_upsert"))
+    return F.concat_ws("\n", _action("update", index, doc_id), json_with_nulls(change))
+
+
+def delete_entry(index: str, doc_id: Column) -> Column:
+    """The line that deletes a document."""
+    return _action("delete", index, doc_id)
 
-    Each file is one batch. Where that would make millions of files, each holds several with an empty line
-    between them.
-    """
-    per_file = batch_size * max(math.ceil(count_splits(rows) / TASKS_WITH_SINGLE_BATCH_FILES), 1)
-    numbered = rows.select(entry.alias("entry"), (row_in_task() % per_file).alias("in_file"))
-    opens_further_batch = (F.col("in_file") > 0) & (F.col("in_file") % batch_size == 0)
-    text = numbered.select(F.concat(F.when(opens_further_batch, "\n").otherwise(""), "entry"))
-    text.write.option("maxRecordsPerFile", per_file).text(folder)
+
+def write_batches(rows: DataFrame, entry: Column, folder: str, batch_size: int = BATCH_SIZE) -> None:
+    """Write one entry per row, without a shuffle. Each file is one batch of at most ``batch_size`` entries."""
+    rows.select(entry).write.mode("append").option("maxRecordsPerFile", batch_size).text(folder)
 
 
 def read_batches(spark: SparkSession, folder: str) -> DataFrame:
     """The ``body`` of each batch."""
-    return spark.read.text(current_edition(spark, folder), lineSep="\n\n").toDF("body")
+    return spark.read.text(current_edition(spark, folder), wholetext=True).toDF("body").where(F.col("body") != "")
 
 
 def read_entries(spark: SparkSession, folder: str, document_types: Mapping[str, str]) -> DataFrame:

@@ -41,6 +41,7 @@ def register_table(spark: SparkSession, name: str, types: Mapping[str, str], out
         f"PARTITIONED BY ({', '.join(map(_quoted_name, by))}) LOCATION {_quoted_text(folder)}"
     )
     spark.sql(f"MSCK REPAIR TABLE {table} SYNC PARTITIONS")
+    spark.catalog.refreshTable(table)
 
 
 def register_view(spark: SparkSession, name: str, table: str, columns: Sequence[str]) -> None:

@@ -9,8 +9,9 @@ from roadlake.functions.numbers import parse_integer, parse_number
 from roadlake.functions.text import matches_glob, to_latin1_characters
 from roadlake.operators.yearly_files import FILE_PATTERN, YearlyFiles
 from roadlake.schema import CLEANED_TYPES, SOURCE_NAMES, ddl
-from roadlake.session import ALL_CORES_WRITE, COMPILABLE_METHODS, ONE_LISTING_JOB, preferring
-from roadlake.sources.editions import current_edition, new_edition
+from roadlake.session import ALL_CORES_WRITE, COMPILABLE_METHODS, ONE_LISTING_JOB, in_session, tuned, tuned_session
+from roadlake.sources.editions import current_edition
+from roadlake.sources.zones import replacing
 from roadlake.workspace import counting
 
 ENCODING = "ISO-8859-1"
@@ -26,22 +27,31 @@ DIALECT = {
 }
 
 
+def _has_line_ends_in_values(spark: SparkSession, path: str) -> bool:
+    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return spark.read.text(path).where(n_quotes % 2 == 1).count() > 0
+
+
 def read_delimited(spark: SparkSession, path: str, columns: Sequence[str] | None = None, **options) -> DataFrame:
     """A CSV file or folder as text columns, named by ``columns`` in order or else by the header.
 
-    ``options`` override the ``DIALECT``; pass ``multiLine=True`` if values may hold line ends.
+    Quoted values may hold line ends. A first scan tells whether any does, because only then must each file be read
+    by a single task; giving ``multiLine`` saves it. All ``options`` override the ``DIALECT``.
     """
+    path = current_edition(spark, path)
+    if "multiLine" not in options:
+        options["multiLine"] = _has_line_ends_in_values(spark, path)
     reader = spark.read.options(**(DIALECT | {"mode": "FAILFAST"} | options))
     if columns is not None:
         reader = reader.schema(ddl(dict.fromkeys(columns, "string")))
-    return reader.csv(current_edition(spark, path))
+    return reader.csv(path)
 
 
 def write_delimited(rows: DataFrame, output: str) -> int:
-    """Write quoted CSV as an output's new edition, with ``?`` for what Latin-1 lacks; give the row count."""
+    """Replace an output with quoted CSV, with ``?`` for what Latin-1 lacks; give the row count."""
     written, n_rows = counting(rows)
-    with preferring(rows.sparkSession, COMPILABLE_METHODS), new_edition(rows.sparkSession, output) as folder:
-        written.write.options(**DIALECT, quoteAll=True).csv(folder)
+    with replacing(rows, output, "CSV") as folder:
+        tuned(written, COMPILABLE_METHODS).write.mode("append").options(**DIALECT, quoteAll=True).csv(folder)
     return n_rows()
 
 
@@ -76,8 +86,7 @@ def read_mixed_delimited(spark: SparkSession, folder: str, pattern: str = FILE_P
 
     The folder holds plain files, or the folders of numbered pieces that ``write_line_files`` makes.
     """
-    with preferring(spark, ONE_LISTING_JOB):
-        stored = spark.read.text(folder, lineSep="\n")
+    stored = in_session(tuned_session(spark, ONE_LISTING_JOB).read.text(folder, lineSep="\n"), spark)
     name = F.col("file_name").cast("string") if "file_name" in stored.columns else F.col("_metadata.file_name")
     lines = stored.where(matches_glob(name, pattern)).select(name.alias("file_name"), "value", "_metadata")
     piece = F.col("_metadata.file_name")
@@ -94,5 +103,4 @@ def write_line_files(lines: DataFrame, folder: str) -> None:
     """Unpack a table of numbered lines into Latin-1 files, each a folder of pieces written in parallel."""
     text = F.encode(to_latin1_characters(F.col("line_text")), ENCODING).cast("string")
     ordered = lines.withColumn("line_text", text).orderBy("file_name", "line_no").drop("line_no")
-    with preferring(lines.sparkSession, ALL_CORES_WRITE):
-        ordered.write.partitionBy("file_name").text(folder, lineSep="\r\n")
+    tuned(ordered, ALL_CORES_WRITE).write.partitionBy("file_name").text(folder, lineSep="\r\n")

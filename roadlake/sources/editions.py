@@ -1,14 +1,16 @@
-"""Outputs that every run replaces.
+"""Outputs that every run replaces, written in place by Spark's tasks.
 
-A run writes a new edition, ``<output>/edition-<n>``, which takes the place of the earlier content for all
-readers at the moment it is complete. Overwriting would delete first: a failed run would leave nothing, and a
-mistyped path would cost whatever lay there. Superseded editions are left to the owner of the folder.
+New content goes straight to the output's path, where any reader finds it, if that path is empty or holds only
+what this very process wrote there as the same kind of output. The library removes nothing else, so a mistyped
+path costs nothing. Beside any other content it writes ``<output>/edition-<n>`` instead, which a small marker file
+makes current for the library's readers. What that supersedes is left to the owner of the folder.
 """
 
 import logging
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -17,30 +19,66 @@ from roadlake.sources import files
 log = logging.getLogger(__name__)
 
 _EDITION = re.compile(r"/edition-([0-9]+)$")
+_MARKER = "_edition.json"
+# By folder and kind of output: the entries that this process made there, each as it left them.
+_own_entries: dict[tuple[str, str], dict[str, tuple]] = {}
 
 
-def edition_number(spark: SparkSession, output: str) -> int:
-    """The number of an output's current edition; 0 if it is a plain file or folder, or absent."""
-    file_system, pattern = files.locate(spark, re.sub(r"[][{}*?\\]", r"\\\g<0>", output) + "/edition-*")
-    found = (_EDITION.search(status.getPath().toString()) for status in file_system.globStatus(pattern) or [])
-    return max((int(edition[1]) for edition in found if edition), default=0)
+def _highest_number(spark: SparkSession, output: str, having: str = "") -> int:
+    file_system, pattern = files.locate(spark, re.sub(r"[][{}*?\\]", r"\\\g<0>", output) + f"/edition-*{having}")
+    paths = (status.getPath().toString().removesuffix(having) for status in file_system.globStatus(pattern) or [])
+    return max((int(edition[1]) for edition in map(_EDITION.search, paths) if edition), default=0)
 
 
 def current_edition(spark: SparkSession, output: str) -> str:
-    """Where an output's current content lies: in its latest edition, or else in the path itself."""
-    number = edition_number(spark, output)
+    """Where an output's current content lies: in its latest complete edition folder, or else in the path itself."""
+    number = _highest_number(spark, output, having=f"/{_MARKER}")
     return f"{output.rstrip('/')}/edition-{number}" if number else output
 
 
+def edition_id(spark: SparkSession, output: str) -> str:
+    """A name that changes whenever the output is replaced."""
+    marker = f"{current_edition(spark, output)}/{_MARKER}"
+    return files.read_json(spark, marker) if files.exists(spark, marker) else "0"
+
+
 def output_of(path: str) -> str:
     """The output that a path from ``current_edition`` belongs to."""
     return _EDITION.sub("", path)
 
 
+def _still_own(spark: SparkSession, folder: str, kind: str) -> set[str]:
+    """The entries of a folder that this process made, and that nobody has touched since."""
+    made = _own_entries.get((files.qualified(spark, folder), kind), {})
+    present = made.keys() & files.list_entries(spark, folder)
+    return {name for name in present if files.fingerprint(spark, f"{folder}/{name}") == made[name]}
+
+
+@contextmanager
+def adding_to(spark: SparkSession, folder: str, kind: str) -> Iterator[None]:
+    """Note the entries that the block adds to a folder as this process's own, which ``new_edition`` may replace."""
+    foreign = files.list_entries(spark, folder) - _still_own(spark, folder, kind)
+    try:
+        yield
+    finally:
+        made = files.list_entries(spark, folder) - foreign
+        fingerprints = {name: files.fingerprint(spark, f"{folder}/{name}") for name in made}
+        _own_entries[files.qualified(spark, folder), kind] = fingerprints
+
+
 @contextmanager
-def new_edition(spark: SparkSession, output: str) -> Iterator[str]:
-    """A folder to write into, which replaces the output's content when the block ends without an error."""
-    edition = f"{output.rstrip('/')}/edition-{edition_number(spark, output) + 1}"
-    with files.new_folder(spark, edition) as draft:
-        yield draft
-    log.info("%s is now current", edition)
+def new_edition(spark: SparkSession, output: str, kind: str, is_also_input: bool = False) -> Iterator[str]:
+    """An empty or absent folder to append to, which is the output's content when the block ends without an error."""
+    present = files.list_entries(spark, output)
+    own = set() if is_also_input else _still_own(spark, output, kind)
+    if present == own:
+        for name in own:
+            files.remove(spark, f"{output}/{name}")
+        with adding_to(spark, output, kind):
+            yield output
+            files.create_json(spark, f"{output}/{_MARKER}", uuid4().hex)
+        return
+    edition = f"{output.rstrip('/')}/edition-{_highest_number(spark, output) + 1}"
+    yield edition
+    files.create_json(spark, f"{edition}/{_MARKER}", uuid4().hex)
+    log.warning("%s holds earlier files, which stay; other tools must now read %s", output, edition)

@@ -27,13 +27,30 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, without those Spark treats as hidden; none if it is absent."""
+def list_entries(spark: SparkSession, folder: str) -> set[str]:
+    """The names in a folder; none if it is absent."""
     file_system, location = locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    statuses = file_system.listStatus(location) if file_system.exists(location) else []
+    return {status.getPath().getName() for status in statuses}
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder, without those Spark treats as hidden."""
+    return sorted(name for name in list_entries(spark, folder) if not name.startswith(("_", ".")))
+
+
+def fingerprint(spark: SparkSession, path: str) -> tuple[int, ...]:
+    """Figures that change when a file or folder is replaced, or anything is put beneath it."""
+    file_system, location = locate(spark, path)
+    content, status = file_system.getContentSummary(location), file_system.getFileStatus(location)
+    return status.getModificationTime(), content.getDirectoryCount(), content.getFileCount(), content.getLength()
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder, which must be one that this run has made."""
+    file_system, location = locate(spark, path)
+    if not file_system.delete(location, True) and file_system.exists(location):
+        raise OSError(f"could not remove {path}")
 
 
 def _draft_path(path: str) -> str:

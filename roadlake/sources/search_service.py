@@ -56,21 +56,6 @@ class HttpSearchService:
             return refusal.code, refusal.read().decode(errors="replace")
 
 
-class DryRun:
-    """Sends nothing, and accepts every entry that is well-formed JSON: a rehearsal of a load."""
-
-    def request(self, method: str, path: str, body: str | None = None) -> tuple[int, str]:
-        """The answer of a service that has the index and stores nothing."""
-        items = []
-        for entry in split_entries(body) if path.endswith("_bulk") else []:
-            try:
-                json.loads(entry.partition("\n")[2] or "null")
-                items.append({"index": {"status": HTTPStatus.OK}})
-            except ValueError:
-                items.append({"index": {"status": HTTPStatus.BAD_REQUEST, "error": {"type": "malformed_json"}}})
-        return HTTPStatus.OK, json.dumps({"items": items})
-
-
 def split_entries(body: str) -> list[str]:
     """The entries of a batch: an action line each, and a document line unless it deletes."""
     lines = iter(body.removesuffix("\n").split("\n"))

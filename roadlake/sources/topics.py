@@ -1,7 +1,8 @@
 """Message topics: a Kafka topic, or a folder that stands in for one. Both give the same columns."""
 
-from dataclasses import dataclass
-from urllib.parse import urlsplit
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,14 +54,22 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic on a Kafka cluster. The session needs the ``spark-sql-kafka`` package."""
+    """A topic on a Kafka cluster. The session needs the ``spark-sql-kafka`` package.
+
+    ``client_options`` go to the Kafka client under its own names, such as ``group.id`` or ``sasl.mechanism``.
+    """
 
     servers: str
     name: str
     messages_per_batch: int = 50_000_000
+    client_options: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    def _client(self, **defaults: str) -> dict[str, str]:
+        options = {"bootstrap.servers": self.servers, **defaults, **self.client_options}
+        return {f"kafka.{name}": value for name, value in options.items()}
 
     def _load(self, reader) -> DataFrame:
-        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": "earliest"}
+        options = self._client() | {"subscribe": self.name, "startingOffsets": "earliest"}
         return from_kafka_records(reader.format("kafka").options(**options).load())
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -77,7 +86,7 @@ class KafkaTopic:
 
     def send(self, payloads: DataFrame) -> int:
         """Send unkeyed messages and give their number. One that is not acknowledged fails the job."""
-        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, "kafka.acks": "all"}
+        options = self._client(acks="all") | {"topic": self.name}
         messages, n_sent = counting(payloads.select(F.col("payload").alias("value")))
         messages.write.format("kafka").options(**options).save()
         return n_sent()
@@ -97,6 +106,8 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 def open_topic(address: str) -> Topic:
-    """The topic at ``kafka://<servers>/<name>``; any other address is a folder."""
+    """The topic at ``kafka://<servers>/<name>?<client option>=<value>&...``; any other address is a folder."""
     parts = urlsplit(address)
-    return KafkaTopic(parts.netloc, parts.path.strip("/")) if parts.scheme == "kafka" else FolderTopic(address)
+    if parts.scheme != "kafka":
+        return FolderTopic(address)
+    return KafkaTopic(parts.netloc, parts.path.strip("/"), client_options=dict(parse_qsl(parts.query)))

@@ -1,33 +1,24 @@
 """A partitioned Parquet table whose loads are atomic and whose earlier states stay readable.
 
-A load writes only its own rows, to a new folder, and then a manifest: the list of loads that make up the
-new version. No file is ever altered, so readers see whole versions and a load that stops leaves nothing
-behind that matters. Corrections are scattered over all partitions; rewriting those would copy the table for
-every load, so readers leave out the superseded rows instead. Loads are made one at a time.
+A load writes the partitions that it changes, whole, to a new folder, and then a manifest that tells for every
+partition of the new version which folder holds it. Reading is thus a pruned scan, without a join. No file is
+ever altered, so readers see whole versions and a load that stops leaves nothing behind that matters. Loads are
+made one at a time.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+import json
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from roadlake.functions.json_text import json_with_nulls
+from roadlake.functions.text import text_array
 from roadlake.operators.frames import empty_frame, union_by_name
 from roadlake.sources import files
 from roadlake.sources.zones import read_partitioned, write_partitioned
-
-# A version that would consist of more loads than this is written out whole, so that reading stays cheap.
-MOST_LOADS = 16
-
-
-@dataclass(frozen=True)
-class _Load:
-    """A folder of rows, and the earlier rows it supersedes: those with its keys, or in some partitions."""
-
-    folder: str
-    by_key: bool = False
-    by_partition: dict[str, list] = field(default_factory=dict)
+from roadlake.workspace import materialize
 
 
 class VersionedTable:
@@ -45,54 +36,58 @@ class VersionedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the latest."""
-        return self._rows(self._manifest(max(self.versions(), default=-1) if version is None else version))
+        manifest = self._manifest(max(self.versions(), default=-1) if version is None else version)
+        parts = [self._stored(folder).where(self._lies_in(partitions)) for folder, partitions in manifest.items()]
+        return union_by_name(parts) if parts else empty_frame(self._spark, self._types)
 
     def replace_all(self, rows: DataFrame) -> int:
         """Make the rows the table's whole content."""
-        return self._commit(rows)
+        return self._commit(rows, is_replaced=lambda partition: True)
 
     def upsert(self, rows: DataFrame) -> int:
         """Add the rows in place of any with the same key, in whichever partition those are."""
-        return self._commit(rows, by_key=True)
+        rows, current = materialize(rows.select(*self._types)), self.read()
+        affected = rows.unionByName(current.join(rows, self._key, "left_semi")).select(*self._partition_by).distinct()
+        touched = {partition for (partition,) in affected.select(self._partition()).collect()}
+        unchanged = current.where(self._lies_in(touched)).join(rows, self._key, "left_anti")
+        return self._commit(unchanged.unionByName(rows), is_replaced=touched.__contains__)
 
     def replace_partitions(self, rows: DataFrame, column: str, values: Iterable) -> int:
         """Put those of the rows that have one of the values in place of all that the table has with them."""
         values = list(values)
-        return self._commit(rows.where(F.col(column).isin(values)), by_partition={column: values})
-
-    def _manifest(self, version: int) -> list[_Load]:
-        loads = files.read_json(self._spark, f"{self._root}/versions/{version}.json") if version >= 0 else []
-        return [_Load(**load) for load in loads]
-
-    def _stored(self, load: _Load) -> DataFrame:
-        if load.folder not in self._listed:
-            self._listed[load.folder] = read_partitioned(self._spark, f"{self._root}/{load.folder}", self._types)
-        return self._listed[load.folder]
-
-    def _rows(self, loads: Sequence[_Load]) -> DataFrame:
-        rows, newer_keys = empty_frame(self._spark, self._types), []
-        for place, load in enumerate(loads):
-            for column, values in load.by_partition.items():
-                rows = rows.where(F.col(column).isNull() | ~F.col(column).isin(values))
-            added = self._stored(load).withColumn("_place", F.lit(place))
-            rows = union_by_name([rows, added])
-            if load.by_key:
-                newer_keys.append(added.select(self._key, "_place").toDF("_newer_key", "_newer_place"))
-        if newer_keys:
-            is_superseded = (F.col(self._key) == F.col("_newer_key")) & (F.col("_place") < F.col("_newer_place"))
-            rows = rows.join(union_by_name(newer_keys), is_superseded, "left_anti")
-        return rows.drop("_place")
-
-    def _write(self, rows: DataFrame, version: int) -> str:
-        folder = f"data/{version}-{uuid4().hex}"
-        write_partitioned(rows.select(*self._types), f"{self._root}/{folder}", self._partition_by)
-        return folder
+        chosen = rows.where(F.col(column).isin(values))
+        return self._commit(chosen, is_replaced=lambda partition: json.loads(partition)[column] in values)
+
+    def _partition(self) -> Column:
+        """A row's partition, as a manifest names it."""
+        return json_with_nulls(F.struct(*self._partition_by))
 
-    def _commit(self, rows: DataFrame, **supersedes) -> int:
+    def _lies_in(self, partitions: Iterable[str]) -> Column:
+        return F.array_contains(text_array(sorted(partitions)), self._partition())
+
+    def _manifest(self, version: int) -> dict[str, list[str]]:
+        return files.read_json(self._spark, f"{self._root}/versions/{version}.json") if version >= 0 else {}
+
+    def _stored(self, folder: str) -> DataFrame:
+        if folder not in self._listed:
+            self._listed[folder] = read_partitioned(self._spark, f"{self._root}/{folder}", self._types)
+        return self._listed[folder]
+
+    def _write(self, rows: DataFrame, folder: str) -> list[str]:
+        """Write a load, and give the partitions that it has."""
+        seen, partitions = Observation(), F.collect_set(self._partition()).alias("partitions")
+        path, rows = f"{self._root}/{folder}", rows.select(*self._types)
+        write_partitioned(rows, path, self._partition_by, widen=lambda ordered: ordered.observe(seen, partitions))
+        return sorted(seen.get["partitions"])
+
+    def _commit(self, rows: DataFrame, is_replaced: Callable[[str], bool]) -> int:
         version = max(self.versions(), default=-1) + 1
-        earlier = self._manifest(version - 1) if supersedes else []
-        loads = [*earlier, _Load(self._write(rows, version), **supersedes)]
-        if len(loads) > MOST_LOADS:
-            loads = [_Load(self._write(self._rows(loads), version))]
-        files.create_json(self._spark, f"{self._root}/versions/{version}.json", [asdict(load) for load in loads])
+        manifest = {
+            folder: [partition for partition in partitions if not is_replaced(partition)]
+            for folder, partitions in self._manifest(version - 1).items()
+        }
+        folder = f"data/{version}-{uuid4().hex}"
+        manifest[folder] = self._write(rows, folder)
+        in_use = {folder: partitions for folder, partitions in manifest.items() if partitions}
+        files.create_json(self._spark, f"{self._root}/versions/{version}.json", in_use)
         return version

@@ -1,15 +1,20 @@
 """The partitioned Parquet zones: raw (all text, by year) and processed (typed, by year and department)."""
 
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake.schema import PROCESSED_TYPES, RAW_TYPES, ddl
-from roadlake.session import ALL_CORES_WRITE, COMPILABLE_METHODS, ONE_LISTING_JOB, preferring
+from roadlake.session import ALL_CORES_WRITE, COMPILABLE_METHODS, ONE_LISTING_JOB, in_session, tuned, tuned_session
+from roadlake.sources import files
 from roadlake.sources.editions import current_edition, new_edition
 from roadlake.workspace import counting
 
+RAW_ZONE = "raw zone"
+
 # A file stream skips files that look old; a copy that kept its date must not be lost to that.
 _ANY_AGE = "36500d"
 # Enough shuffle partitions for a hot key to have one nearly to itself; Spark merges the others again.
@@ -18,10 +23,21 @@ _LEAST_SHUFFLE_PARTITIONS = 256
 _LEAST_TASK_BYTES, _MOST_TASK_BYTES = 8 << 20, 256 << 20
 
 
+def _reads_from(rows: DataFrame, folder: str) -> bool:
+    inside = f"{urlsplit(files.qualified(rows.sparkSession, folder)).path}/"
+    return any(unquote(urlsplit(path).path).startswith(inside) for path in rows.inputFiles())
+
+
+def replacing(rows: DataFrame, output: str, kind: str) -> AbstractContextManager[str]:
+    """``new_edition`` for an output that these rows, which may come from it, are to replace."""
+    spark = rows.sparkSession
+    return new_edition(spark, output, kind, is_also_input=files.exists(spark, output) and _reads_from(rows, output))
+
+
 def replace_table(rows: DataFrame, output: str) -> DataFrame:
     """Make the rows the new edition of an unpartitioned table, and give them as stored."""
-    with new_edition(rows.sparkSession, output) as folder:
-        rows.write.parquet(folder)
+    with replacing(rows, output, "table") as folder:
+        rows.write.mode("append").parquet(folder)
     return read_partitioned(rows.sparkSession, output, dict(rows.dtypes))
 
 
@@ -35,24 +51,28 @@ def _task_sizes(rows: DataFrame) -> dict[str, str]:
 
 
 def write_partitioned(
-    rows: DataFrame, folder: str, by: Sequence[str], widen: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    rows: DataFrame,
+    folder: str,
+    by: Sequence[str],
+    widen: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    options: Mapping[str, str | int] | None = None,
 ) -> int:
-    """Write a new folder of partitions, and give the row count.
+    """Add partitions to a folder with these writer ``options``, and give the row count.
 
     Rebalancing gives a small partition one file and splits a hot one over as many tasks as it needs. Bulky
     columns that follow from the others are best added by ``widen``, which runs after the shuffle and sort.
     """
     n_partitions = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _LEAST_SHUFFLE_PARTITIONS)
     written, n_rows = counting(widen(rows.hint("rebalance", n_partitions, *by).sortWithinPartitions(*by)))
-    with preferring(rows.sparkSession, _task_sizes(rows) | COMPILABLE_METHODS):
-        written.write.partitionBy(*by).parquet(folder)
+    writer = tuned(written, _task_sizes(rows) | COMPILABLE_METHODS).write.options(**(options or {}))
+    writer.mode("append").partitionBy(*by).parquet(folder)
     return n_rows()
 
 
 def read_partitioned(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
     """A zone with its partition columns. Declaring the types keeps department ``01`` from becoming 1."""
-    with preferring(spark, ONE_LISTING_JOB):
-        return spark.read.schema(ddl(types)).parquet(current_edition(spark, path)).select(*types)
+    reader = tuned_session(spark, ONE_LISTING_JOB).read.schema(ddl(types))
+    return in_session(reader.parquet(current_edition(spark, path)), spark).select(*types)
 
 
 def read_processed_zone(spark: SparkSession, path: str) -> DataFrame:

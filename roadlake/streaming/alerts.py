@@ -7,7 +7,7 @@ from roadlake.functions.geo import geohash, is_located
 from roadlake.operators.messages import typed_messages
 from roadlake.operators.ranking import top_rows
 from roadlake.sources.topics import Topic
-from roadlake.streaming.sinks import KeyedStore, drain_stream, state_on_disk
+from roadlake.streaming.sinks import KeyedStore, drain_stream, stream_writer
 
 CELL_TYPES = {
     "cell": "string",
@@ -63,6 +63,6 @@ def hotspot_alerts(spark: SparkSession, topic: Topic, folder: str, length: int =
         finally:
             changed.unpersist()
 
-    with state_on_disk(spark):
-        drain_stream(sightings.writeStream.outputMode("update").foreachBatch(write), f"{folder}/checkpoint")
+    writer = stream_writer(sightings, state_grows=True).outputMode("update").foreachBatch(write)
+    drain_stream(writer, f"{folder}/checkpoint")
     return store.read().drop("earliest")

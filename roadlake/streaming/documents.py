@@ -9,7 +9,7 @@ from roadlake.operators.messages import landed_messages, latest_reports
 from roadlake.operators.records import accident_hour
 from roadlake.schema import MESSAGE_ORDER
 from roadlake.sources.topics import Topic
-from roadlake.streaming.sinks import keep_aggregate, state_on_disk
+from roadlake.streaming.sinks import keep_aggregate
 
 
 def index_documents(spark: SparkSession, topic: Topic, folder: str) -> DataFrame:
@@ -18,7 +18,8 @@ def index_documents(spark: SparkSession, topic: Topic, folder: str) -> DataFrame
     The state remembers each accident's newest message even if that has no valid point, so that an older
     message arriving later cannot bring a deleted document back.
     """
-    reports = landed_messages(topic.stream(spark)).select("num_acc", *MESSAGE_ORDER, *SEARCHED_FIELDS)
+    fields = ["num_acc", *SEARCHED_FIELDS]
+    reports = landed_messages(topic.stream(spark), fields).select(*MESSAGE_ORDER, *fields)
     documents = latest_reports(reports).select(
         F.col("num_acc").alias("doc_id"),
         "sent_at",
@@ -28,5 +29,4 @@ def index_documents(spark: SparkSession, topic: Topic, folder: str) -> DataFrame
         F.col("lon").alias("location_lon"),
         F.coalesce(~is_valid_point(), F.lit(True)).alias("is_deleted"),
     )
-    with state_on_disk(spark):
-        return keep_aggregate(documents, ["doc_id"], folder).where(~F.col("is_deleted")).drop("is_deleted")
+    return keep_aggregate(documents, ["doc_id"], folder).where(~F.col("is_deleted")).drop("is_deleted")

@@ -1,11 +1,13 @@
 """From the topic into the raw zone, with unreadable messages set aside.
 
-Each batch writes to folders named after it. A batch that is replayed after a stop thus sees what its first
-try achieved in either output and does only the rest, so no message is lost or repeated.
+Tasks write each batch straight to its folders in the zone, and a small log entry then marks it as done. A batch
+that is replayed after a stop sees what its first try achieved and does only the rest, so no message is lost or
+repeated.
 """
 
 import logging
-from collections.abc import Callable
+import time
+from collections.abc import Callable, Mapping
 from functools import partial
 from typing import NamedTuple
 
@@ -16,61 +18,85 @@ from roadlake.functions.text import digest
 from roadlake.operators.frames import empty_frame
 from roadlake.operators.messages import DEAD_LETTER_TYPES, dead_letters, decode_json, mark_readable, open_messages
 from roadlake.operators.records import normalize_records
-from roadlake.schema import MESSAGE_ID, MESSAGE_TYPES, RAW_TYPES
-from roadlake.session import preferring
+from roadlake.schema import MESSAGE_ID, MESSAGE_TYPES, RAW_TYPES, ddl
+from roadlake.session import tuned
 from roadlake.sources import files
-from roadlake.sources.editions import current_edition, new_edition
+from roadlake.sources.editions import adding_to, current_edition, new_edition
 from roadlake.sources.topics import Topic
-from roadlake.sources.zones import read_partitioned, read_raw_zone, write_partitioned
-from roadlake.streaming.sinks import append_stream, drain_stream, state_on_disk, write_batch
+from roadlake.sources.zones import RAW_ZONE, read_partitioned, read_raw_zone, write_partitioned
+from roadlake.streaming.sinks import append_stream, drain_stream, write_batch
+from roadlake.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-LANDED_TYPES = {name: MESSAGE_TYPES[name] for name in MESSAGE_ID} | {"year": "int"} | RAW_TYPES
-# The checkpoint and the dead letters lie hidden inside the zone, so that they cannot part from its rows.
+_ID_TYPES = {name: MESSAGE_TYPES[name] for name in MESSAGE_ID}
+LANDED_TYPES = _ID_TYPES | {"year": "int"} | RAW_TYPES
+_PROGRESS = "topic_partition: int, n_readable: bigint, n_unreadable: bigint, first_offset: bigint, last_offset: bigint"
+_LOG_TYPES = {"batch_id": "bigint", "seconds": "double", "partitions": f"array<struct<{_PROGRESS}>>"}
+# The checkpoint, the log and the dead letters lie hidden inside the zone, so that they cannot part from its rows.
 _STATE = "_landing"
 # A batch is cached only until it is written; compressing it would take a third as long as parsing it.
 _BRIEF_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+# Each task puts its own files in place, so no later job can commit what a stopped one left unfinished.
+_TASKS_COMMIT = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 # Over how many tasks the copies of one payload are thinned out before they meet in one.
 _REPEAT_LANES = 64
 
 
 class BatchReport(NamedTuple):
-    """What became of the messages of one batch."""
+    """What became of the messages of one batch, and how long that took."""
 
     batch_id: int
     n_readable: int
     n_unreadable: int
+    seconds: float
+
+
+def _progress(batch: DataFrame) -> list[dict]:
+    """The counts and offsets of each topic partition in a batch."""
+    partitions = batch.groupBy("topic_partition").agg(
+        F.count_if("is_readable").alias("n_readable"),
+        F.count_if(~F.col("is_readable")).alias("n_unreadable"),
+        F.min("msg_offset").alias("first_offset"),
+        F.max("msg_offset").alias("last_offset"),
+    )
+    return [row.asDict() for row in partitions.collect()]
 
 
 def _route(marked: DataFrame, write_readable: Callable[[DataFrame, int], None], folder: str) -> list[BatchReport]:
-    """Drain messages marked ``is_readable`` to a writer, and the others to ``<folder>/unreadable``."""
-    reports = []
+    """Drain messages marked ``is_readable`` to a writer and the others to ``<folder>/unreadable``, with a log."""
+    spark, reports = marked.sparkSession, []
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        entry, began = f"{folder}/log/{batch_id}.json", time.perf_counter()
+        if files.exists(spark, entry):
+            return
         batch.persist()
         try:
             write_readable(batch.where("is_readable"), batch_id)
             write_batch(dead_letters(batch), f"{folder}/unreadable", batch_id)
-            counts = batch.agg(F.count_if("is_readable"), F.count_if(~F.col("is_readable"))).first()
+            partitions = _progress(batch)
         finally:
             batch.unpersist()
-        reports.append(BatchReport(batch_id, *counts))
+        seconds = time.perf_counter() - began
+        files.create_json(spark, entry, {"batch_id": batch_id, "seconds": seconds, "partitions": partitions})
+        counts = (sum(partition[name] for partition in partitions) for name in ("n_readable", "n_unreadable"))
+        reports.append(BatchReport(batch_id, *counts, seconds))
         log.info("%s", reports[-1])
 
-    with preferring(marked.sparkSession, _BRIEF_CACHE):
-        drain_stream(marked.writeStream.foreachBatch(write), f"{folder}/checkpoint")
+    drain_stream(tuned(marked, _BRIEF_CACHE).writeStream.foreachBatch(write), f"{folder}/checkpoint")
     return reports
 
 
-def _append_by_year(zone: str, readable: DataFrame, batch_id: int) -> None:
-    """Write a batch whole and out of sight, then move its years into the zone. A replay moves what is left."""
-    spark, written = readable.sparkSession, f"{zone}/{_STATE}/written/{batch_id}"
-    if not files.exists(spark, written):
-        with files.new_folder(spark, written) as draft:
-            write_partitioned(normalize_records(readable).select(*LANDED_TYPES), draft, ["year"])
-    for year in files.list_names(spark, written):
-        files.publish(spark, f"{written}/{year}", f"{zone}/{year}/batch={batch_id}")
+def _not_yet_landed(rows: DataFrame, zone: str, batch_id: int) -> DataFrame:
+    """Those of a batch's rows that no earlier try has put into the zone."""
+    spark, begun = rows.sparkSession, f"{zone}/{_STATE}/begun/{batch_id}.json"
+    if not files.exists(spark, begun):
+        files.create_json(spark, begun, batch_id)
+        return rows
+    folders = [f"{zone}/{year}/batch={batch_id}" for year in files.list_names(spark, zone)]
+    landed = spark.read.schema(ddl(_ID_TYPES)).parquet(*[folder for folder in folders if files.exists(spark, folder)])
+    return materialize(rows.join(landed, list(MESSAGE_ID), "left_anti"))
 
 
 def _read_output(spark: SparkSession, folder: str, types: dict[str, str]) -> DataFrame:
@@ -78,26 +104,49 @@ def _read_output(spark: SparkSession, folder: str, types: dict[str, str]) -> Dat
 
 
 class RawZoneLoader:
-    """Lands a topic in the raw zone at ``raw``."""
+    """Lands a topic in the raw zone at ``raw``.
 
-    def __init__(self, spark: SparkSession, topic: Topic, raw: str):
+    ``rows_per_file`` bounds the files, which 0 leaves to Spark; ``defaults`` are those of ``normalize_records``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        topic: Topic,
+        raw: str,
+        rows_per_file: int = 0,
+        defaults: Mapping[str, str] | None = None,
+    ):
         self._spark, self._topic, self._raw = spark, topic, raw
+        self._options, self._defaults = _TASKS_COMMIT | {"maxRecordsPerFile": rows_per_file}, defaults
+
+    def _append_by_year(self, zone: str, readable: DataFrame, batch_id: int) -> None:
+        rows = _not_yet_landed(normalize_records(readable, self._defaults).select(*LANDED_TYPES), zone, batch_id)
+        write_partitioned(rows.withColumn("batch", F.lit(batch_id)), zone, ["year", "batch"], options=self._options)
 
     def _land_in(self, zone: str) -> list[BatchReport]:
         opened = open_messages(self._topic.stream(self._spark))
         # Only dead letters keep their payload, which halves what a batch holds in memory.
         opened = opened.withColumn("payload", F.when(~F.col("is_readable"), F.col("payload")))
-        return _route(opened, partial(_append_by_year, zone), f"{zone}/{_STATE}")
+        return _route(opened, partial(self._append_by_year, zone), f"{zone}/{_STATE}")
 
     def land(self) -> list[BatchReport]:
         """Append the messages not yet landed, each under its own year, and stop."""
-        return self._land_in(current_edition(self._spark, self._raw))
+        with adding_to(self._spark, self._raw, RAW_ZONE):
+            return self._land_in(current_edition(self._spark, self._raw))
 
     def reload(self) -> list[BatchReport]:
-        """Replace the zone with a new edition that holds the whole topic; ``land`` goes on from there."""
-        with new_edition(self._spark, self._raw) as zone:
+        """Replace the zone's content with the whole topic; ``land`` goes on from there."""
+        with new_edition(self._spark, self._raw, RAW_ZONE) as zone:
             return self._land_in(zone)
 
+    def batch_log(self) -> DataFrame:
+        """Since the last reload, per batch and topic partition: counts, offsets and the whole batch's seconds."""
+        folder = f"{current_edition(self._spark, self._raw)}/{_STATE}/log"
+        paths = [folder] if files.exists(self._spark, folder) else []
+        entries = self._spark.read.schema(ddl(_LOG_TYPES)).json(paths, multiLine=True)
+        return entries.select("batch_id", "seconds", F.inline("partitions"))
+
     def landed(self) -> DataFrame:
         """The rows in the zone, each with the message it came from."""
         in_files = {name: kind for name, kind in LANDED_TYPES.items() if name != "year"}
@@ -143,5 +192,5 @@ def drop_repeats(spark: SparkSession, topic: Topic, folder: str) -> DataFrame:
         .dropDuplicates(["digest", "lane"])
         .dropDuplicates(["digest"])
     )
-    with state_on_disk(spark):
-        return append_stream(decode_json(distinct, ["num_acc"]).select("payload", "num_acc", "sent_at"), folder)
+    decoded = decode_json(distinct, ["num_acc"]).select("payload", "num_acc", "sent_at")
+    return append_stream(decoded, folder, state_grows=True)

@@ -14,7 +14,7 @@ from roadlake.operators.fill_values import department_statistics, zone_sums
 from roadlake.operators.messages import landed_messages, open_messages
 from roadlake.operators.records import restore_types, with_hour
 from roadlake.schema import RAW_TYPES
-from roadlake.sources.editions import current_edition, edition_number
+from roadlake.sources.editions import current_edition, edition_id
 from roadlake.sources.topics import Topic
 from roadlake.sources.zones import stream_parquet
 from roadlake.streaming.sinks import KeyedStore, drain_stream, keep_aggregate
@@ -89,7 +89,7 @@ def load_sessions(spark: SparkSession, topic: Topic, folder: str, idle_seconds:
 def dashboard_counts(spark: SparkSession, topic: Topic, folder: str) -> DataFrame:
     """Per department and hour: the readable messages, those with a valid point, and their centre."""
     counts = (
-        with_hour(landed_messages(topic.stream(spark)))
+        with_hour(landed_messages(topic.stream(spark), ["dep", "hrmn", "lat", "lon"]))
         .groupBy("dep", "hour")
         .agg(
             F.count("*").alias("n_messages"),
@@ -97,7 +97,7 @@ def dashboard_counts(spark: SparkSession, topic: Topic, folder: str) -> DataFram
             *[F.avg(F.when(is_valid_point(), F.col(axis))).alias(f"centre_{axis}") for axis in ("lat", "lon")],
         )
     )
-    return keep_aggregate(counts, ["dep", "hour"], folder)
+    return keep_aggregate(counts, ["dep", "hour"], folder, state_grows=False)
 
 
 def fill_statistics(spark: SparkSession, raw: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -105,7 +105,7 @@ def fill_statistics(spark: SparkSession, raw: str, folder: str, files_per_batch:
 
     A reloaded zone holds the old rows in new files, so each of its editions is counted from scratch.
     """
-    folder = f"{folder}/of-edition-{edition_number(spark, raw)}"
+    folder = f"{folder}/of-edition-{edition_id(spark, raw)}"
     sums = zone_sums(restore_types(stream_parquet(spark, current_edition(spark, raw), RAW_TYPES, files_per_batch)))
     store = KeyedStore(spark, f"{folder}/rows", dict(department_statistics(sums).dtypes), ["dep"])
 

@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Sequence
-from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,22 +9,20 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from roadlake.operators.frames import empty_frame
 from roadlake.schema import ddl
-from roadlake.session import preferring
+from roadlake.session import tuned
 from roadlake.sources import files
 
 log = logging.getLogger(__name__)
 
 SNAPSHOT_EVERY = 32
 
+# Spark's default store holds all state on the heap, which will not do for state that grows with the data.
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def state_on_disk(spark: SparkSession) -> AbstractContextManager:
-    """Streams started inside keep their state in RocksDB, unless the session names a store itself.
-
-    Spark's default holds all state on the heap, which will not do for state that grows with the data.
-    """
-    return preferring(spark, {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB})
+def stream_writer(stream: DataFrame, state_grows: bool = False) -> DataStreamWriter:
+    """A stream's writer. State that grows is kept on disk, unless the session names a store itself."""
+    return tuned(stream, {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB} if state_grows else {}).writeStream
 
 
 def drain_stream(writer: DataStreamWriter, checkpoint: str) -> None:
@@ -39,9 +36,10 @@ def drain_stream(writer: DataStreamWriter, checkpoint: str) -> None:
         log.info("batch %d: %d rows in %d ms", progress.batchId, progress.numInputRows, progress.batchDuration)
 
 
-def append_stream(stream: DataFrame, folder: str) -> DataFrame:
+def append_stream(stream: DataFrame, folder: str, state_grows: bool = False) -> DataFrame:
     """Drain a stream into ``<folder>/rows``, each row exactly once, and give all rows stored there."""
-    drain_stream(stream.writeStream.format("parquet").option("path", f"{folder}/rows"), f"{folder}/checkpoint")
+    writer = stream_writer(stream, state_grows).format("parquet").option("path", f"{folder}/rows")
+    drain_stream(writer, f"{folder}/checkpoint")
     return stream.sparkSession.read.schema(stream.schema).parquet(f"{folder}/rows")
 
 
@@ -96,11 +94,12 @@ class KeyedStore:
         write_batch(rows, self._folder, batch_id)
 
 
-def keep_aggregate(aggregate: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:
+def keep_aggregate(aggregate: DataFrame, keys: Sequence[str], folder: str, state_grows: bool = True) -> DataFrame:
     """Drain a streaming aggregate into a store that is current after every batch, and give its rows.
 
     There is no watermark: a message counts however late it comes.
     """
     store = KeyedStore(aggregate.sparkSession, f"{folder}/rows", dict(aggregate.dtypes), keys)
-    drain_stream(aggregate.writeStream.outputMode("update").foreachBatch(store.upsert), f"{folder}/checkpoint")
+    writer = stream_writer(aggregate, state_grows).outputMode("update").foreachBatch(store.upsert)
+    drain_stream(writer, f"{folder}/checkpoint")
     return store.read()

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake.session import BRIEF_SHUFFLES, tuned
-from roadlake.sources.files import locate
+from roadlake.sources.files import remove
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _RUN_NAME = f"roadlake-{uuid4().hex}"
@@ -35,8 +35,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def clear_scratch(spark: SparkSession) -> None:
     """Remove what this run stored under ``scratch_path``. Frames that read from there become invalid."""
-    file_system, run_folder = locate(spark, f"{shared_folder(spark)}/{_RUN_NAME}")
-    file_system.delete(run_folder, True)
+    remove(spark, f"{shared_folder(spark)}/{_RUN_NAME}")
 
 
 def counting(frame: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
@@ -66,11 +65,6 @@ def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     return materialize(observed), n_rows()
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Have Spark free the shuffle files of finished steps now. It does so on collecting garbage, else twice an hour."""
-    spark._jvm.System.gc()
-
-
 def send_with_tasks(module_name: str) -> None:
     """Pack a module's or a package's code into the tasks that use it, so executors need not have the library."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

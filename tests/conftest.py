@@ -1,9 +1,10 @@
 import pytest
 
 from roadlake.operators.joins import BROADCAST_LIMIT_SETTING, ROWS_PER_TASK_SETTING
-from roadlake.session import build_session, preferring
+from roadlake.session import build_session
 from roadlake.workspace import clear_scratch
 from tests.awkward_tables import awkward_rows, write_tables
+from tests.helpers import with_settings
 
 
 @pytest.fixture(scope="session")
@@ -31,5 +32,5 @@ def awkward_dir(spark, tmp_path_factory):
 def as_if_huge(spark):
     """No side table may be broadcast and a group of four rows is too large for a task, so the fallbacks run."""
     limits = {BROADCAST_LIMIT_SETTING: "0", ROWS_PER_TASK_SETTING: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with preferring(spark, limits):
+    with with_settings(spark, limits):
         yield

@@ -3,6 +3,7 @@
 import math
 import os
 import random
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -25,6 +26,19 @@ def shared_tables(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
+@contextmanager
+def with_settings(spark, settings: dict[str, str]):
+    """Give the session values, for a while, of settings that it leaves unset."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def arrow_table(types: dict[str, str], rows) -> pa.Table:
     """A table from tuples, or from dicts in which absent columns are null."""
     records = [row if isinstance(row, dict) else dict(zip(types, row, strict=True)) for row in rows]

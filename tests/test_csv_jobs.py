@@ -8,10 +8,9 @@ import pytest
 from roadlake.jobs.consolidate import combine_files, consolidate_files
 from roadlake.jobs.quality import explore, validate
 from roadlake.schema import SOURCE_NAMES
-from roadlake.session import preferring
 from roadlake.sources import delimited
 from roadlake.sources.tables import TABLE_TYPES
-from tests.helpers import accidents_of, assert_same_rows, frame, rows_of
+from tests.helpers import accidents_of, assert_same_rows, frame, rows_of, with_settings
 
 
 @pytest.fixture
@@ -38,7 +37,7 @@ def test_files_of_different_layouts_become_one_latin1_file(spark, downloads, cle
     consolidate_files(spark, downloads, cleaned, f"{tmp_path}/rejected")
     typed = delimited.read_cleaned(spark, cleaned).select("num_acc", "adr", "dep", "lon")
     assert_same_rows(typed, [("1", 'é "b"; c', None, None), ("3", None, "01", -2.5)])
-    written = b"".join(path.read_bytes() for path in tmp_path.glob("cleaned.csv/edition-2/part-*"))
+    written = b"".join(path.read_bytes() for path in tmp_path.glob("cleaned.csv/part-*"))
     assert written.startswith(";".join(f'"{name}"' for name in SOURCE_NAMES.values()).encode())
     assert b'"\xe9 ""b""; c"' in written
 
@@ -49,8 +48,8 @@ def test_rejected_lines_keep_their_file_and_text(spark, cleaned, tmp_path):
         ("caracteristique-2005.csv", "missing_id", ",x,5"),
         ("caracteristique-2019.csv", "malformed", '"2A;1;4;'),
     ]
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/rejected/edition-1/lines"), expected)
-    counts = spark.read.json(f"{tmp_path}/rejected/edition-1/counts").select("file_name", "reason", "n_rows")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/rejected/lines"), expected)
+    counts = spark.read.json(f"{tmp_path}/rejected/counts").select("file_name", "reason", "n_rows")
     assert_same_rows(counts, [(name, reason, 1) for name, reason, _ in expected])
 
 
@@ -72,7 +71,7 @@ def test_a_file_cut_into_pieces_and_blocks_keeps_its_header(spark, tmp_path):
     lines = [("caracteristique-1.csv", at, f"x;{at}" if at else "adr;Num_Acc") for at in range(5000)]
     random.Random(10).shuffle(lines)
     small_tasks = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxPartitionBytes": "999"}
-    with preferring(spark, small_tasks):
+    with with_settings(spark, small_tasks):
         delimited.write_line_files(frame(spark, TABLE_TYPES["yearly_lines"], lines), f"{tmp_path}/files")
         kept, rejected = delimited.read_mixed_delimited(spark, f"{tmp_path}/files").clean()
         assert len(list(tmp_path.rglob("part-*"))) > 1 and rejected.isEmpty()
@@ -83,12 +82,12 @@ def test_any_text_survives_being_written_and_read(spark, tmp_path):
     draw = random.Random(11)
     rows = [tuple("".join(draw.choices(' a;,"\\\t\n#ÿ', k=draw.randint(1, 6))) for _ in "ab") for _ in range(2000)]
     delimited.write_delimited(frame(spark, {"a": "string", "b": "string"}, [*rows, ("œ😀", None)]), f"{tmp_path}/t")
-    assert_same_rows(delimited.read_delimited(spark, f"{tmp_path}/t", multiLine=True), [*rows, ("??", None)])
+    assert_same_rows(delimited.read_delimited(spark, f"{tmp_path}/t"), [*rows, ("??", None)])
 
 
 def test_the_report_on_a_csv_names_the_key_columns_it_lacks(spark, cleaned, tmp_path):
     statistics = {row["column_name"]: row for row in explore(spark, cleaned, f"{tmp_path}/report").collect()}
-    summary = json.loads((tmp_path / "report" / "edition-1" / "report.json").read_text())
+    summary = json.loads((tmp_path / "report" / "report.json").read_text())
     assert (summary["n_rows"], summary["absent_key_columns"], summary["accidents_per_hour"]) == (2, ["grav"], {"9": 1})
     assert [row["num_acc"] for row in summary["sample_rows"]] == ["1", "3"]
     assert list(SOURCE_NAMES) == summary["columns"] and set(summary["columns"]) == set(statistics)
@@ -106,4 +105,4 @@ def test_validation_stores_each_row_once(spark, tmp_path):
     accidents = accidents_of(spark, [sound, sound | {"an": 2015, "lat": 91.0}]).drop("grav")
     failing = validate(accidents, f"{tmp_path}/passed", f"{tmp_path}/failed")
     assert rows_of(failing.select("num_acc", "broken_rules")) == [("000001", ["date", "coordinates"])]
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/passed/edition-1"), accidents.where("an = 2016"))
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/passed"), accidents.where("an = 2016"))

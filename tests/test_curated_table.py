@@ -1,10 +1,12 @@
 """Loads of the curated table are whole, repeatable and leave untouched files alone."""
 
+import re
+
 import pytest
 
 from roadlake.jobs.curate import CuratedTable
-from roadlake.sources import files, versioned
-from tests.helpers import accidents_of, assert_same_rows, data_files, messages_of
+from roadlake.sources import files
+from tests.helpers import accidents_of, assert_same_rows, data_files, messages_of, physical_plan
 
 LOADED = [("000000", 2018, "01", 4, "kept"), ("000001", 2019, "2A", 1, "kept"), ("000002", None, None, None, "kept")]
 MOVE = '{"Num_Acc":"000001","an":2020,"dep":75}'
@@ -71,10 +73,10 @@ def test_an_accident_that_moved_into_a_replaced_year_does_not_return_to_its_old_
     assert_same_rows(content(table), [LOADED[0], LOADED[2]])
 
 
-def test_many_loads_are_folded_into_one_and_history_stays(spark, table, monkeypatch):
-    monkeypatch.setattr(versioned, "MOST_LOADS", 2)
+def test_reading_after_several_merges_is_a_plain_scan_and_history_stays(spark, table, as_if_huge):
     table.merge_messages(messages_of(spark, [MOVE]))
     table.merge_messages(messages_of(spark, ['{"Num_Acc":7}'], first_offset=1))
-    assert all("/data/2-" in path for path in table.read().inputFiles())
+    assert not re.search("Join|Exchange", physical_plan(table.read()))
     assert_same_rows(content(table), [*MOVED, ("7", None, None, None, "inserted")])
     assert_same_rows(content(table, version=1), MOVED)
+    assert_same_rows(content(table, version=0), LOADED)

@@ -7,14 +7,19 @@ from types import SimpleNamespace
 import pytest
 
 from roadlake import workspace
+from roadlake.operators.fill_values import zone_sums_and_categories
 from roadlake.operators.frames import count_splits, spread
 from roadlake.operators.messages import latest_reports, typed_messages
+from roadlake.operators.yearly_files import YearlyFiles
 from roadlake.plans import charts, downloads, ingestion, places, preprocessing, searches
-from roadlake.session import preferring
+from roadlake.plans.common import message_topic, typed_records
+from roadlake.schema import SOURCE_NAMES
+from roadlake.session import tuned
 from roadlake.sources import files
 from roadlake.sources.tables import read_table
 from roadlake.sources.zones import write_partitioned
-from tests.helpers import data_files, physical_plan
+from roadlake.streaming import monitors
+from tests.helpers import data_files, physical_plan, with_settings
 
 
 def session_without_shared_folder(master):
@@ -39,12 +44,29 @@ def test_clearing_removes_this_runs_tables_but_not_the_shared_folder(spark):
     assert not files.exists(spark, stored) and files.exists(spark, workspace.shared_folder(spark))
 
 
-def test_preferences_yield_to_the_session_and_end_with_the_work(spark):
+def test_tuning_yields_to_the_session_and_leaves_it_untouched(spark):
     chosen, open_to_choice = "spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes"
-    with pytest.raises(KeyError), preferring(spark, {chosen: "3", open_to_choice: "99"}):
-        assert (spark.conf.get(chosen), spark.conf.get(open_to_choice)) == ("8", "99")
-        raise KeyError
-    assert (spark.conf.get(chosen), spark.conf.get(open_to_choice, None)) == ("8", None)
+    rows = tuned(spark.range(2), {chosen: "3", open_to_choice: "99"})
+    assert (rows.sparkSession.conf.get(chosen), rows.sparkSession.conf.get(open_to_choice)) == ("8", "99")
+    assert (spark.conf.get(chosen), spark.conf.get(open_to_choice, None), rows.count()) == ("8", None, 2)
+
+
+def test_saved_searches_scan_the_accidents_once(spark, awkward_dir):
+    assert physical_plan(searches.run_saved_searches(spark, awkward_dir)).count("FileScan parquet [num_acc") == 1
+
+
+def test_kept_and_rejected_lines_and_all_statistics_each_come_from_one_pass(spark, awkward_dir):
+    yearly = YearlyFiles.from_numbered_lines(read_table(spark, awkward_dir, "yearly_lines"))
+    for one, other in (yearly.clean(), zone_sums_and_categories(typed_records(spark, awkward_dir), ["lum", "atm"])):
+        assert set(one.inputFiles()) == set(other.inputFiles())
+        assert not any(awkward_dir in path for path in one.inputFiles())
+
+
+def test_the_dashboard_stream_decodes_only_the_fields_it_needs(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(monitors, "keep_aggregate", lambda counts, *_, **__: counts)
+    plan = monitors.dashboard_counts(spark, message_topic(awkward_dir), "")._jdf.queryExecution().analyzed().toString()
+    decoded = set(re.findall(r"StructField\((\w+),", plan)) & set(SOURCE_NAMES.values())
+    assert decoded == {"dep", "hrmn", "lat", "long"}
 
 
 def test_a_hot_partition_is_written_by_several_tasks_and_a_small_one_by_one(spark, tmp_path):
@@ -57,7 +79,7 @@ def test_a_hot_partition_is_written_by_several_tasks_and_a_small_one_by_one(spar
 
 
 def test_search_conditions_reach_the_scan(spark, awkward_dir):
-    with preferring(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+    with with_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         plan = physical_plan(searches.search_accidents(spark, awkward_dir))
     [pushed] = re.findall(r"PushedFilters: (.*), ReadSchema", plan)
     assert all(condition in pushed for condition in ("In(dep", "EqualTo(gps,M)", "(an,2008)", "(lat,48.8)"))

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from roadlake.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, attach_group_value, join_back
 from roadlake.operators.profile import describe_numeric
 from roadlake.operators.ranking import top_rows, with_total_before
-from roadlake.session import preferring
-from tests.helpers import assert_same_rows, frame, physical_plan, rows_of
+from tests.helpers import assert_same_rows, frame, physical_plan, rows_of, with_settings
 
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -34,7 +33,7 @@ def test_a_small_lookup_is_broadcast(skewed):
 
 
 def test_a_few_wide_rows_are_too_large_to_broadcast(spark):
-    with preferring(spark, {BROADCAST_LIMIT_SETTING: "10000"}):
+    with with_settings(spark, {BROADCAST_LIMIT_SETTING: "10000"}):
         wide = Lookup.of(spark.range(3).withColumn("texts", F.array(F.repeat(F.lit("x"), 5000))))
         assert wide.n_rows == 3 and not wide.fits_broadcast
         assert wide.select("id").fits_broadcast and wide.where(F.col("id") == 1).fits_broadcast
@@ -49,7 +48,7 @@ def test_a_few_wide_rows_are_too_large_to_broadcast(spark):
     ids=["lookup", "join_back"],
 )
 def test_a_hot_key_is_spread_when_the_table_may_not_be_broadcast(spark, skewed, as_if_huge, join):
-    with preferring(spark, UNCOALESCED):
+    with with_settings(spark, UNCOALESCED):
         joined = join(skewed, skewed.groupBy("key").count()).where(F.col("count") > 0)
         assert re.search("SortMergeJoin .*_salt", physical_plan(joined))
         assert Counter(row[-1] for row in rows_of(joined)) == {720: 720, 1: 80}
@@ -68,7 +67,7 @@ def test_top_rows_are_cut_before_the_shuffle(skewed):
 
 
 def test_running_totals_carry_over_ranges(spark, skewed, as_if_huge):
-    with preferring(spark, UNCOALESCED):
+    with with_settings(spark, UNCOALESCED):
         totals = with_total_before(skewed, ["key"], [F.desc("id")], F.col("id"), "before")
         assert largest_task(totals.where(F.col("before") >= 0)) < 400
         hot = [at for at in range(800) if at % 10]
@@ -80,7 +79,7 @@ def test_quartiles_are_exact_across_ranges(spark, as_if_huge):
     draw = random.Random(4)
     values = [draw.choice([7.0, draw.gauss(0, 9), draw.gauss(0, 9)]) for _ in range(1002)]
     rows = frame(spark, {"x": "double"}, [(value,) for value in [*values, None, np.nan, np.inf]])
-    with preferring(spark, UNCOALESCED):
+    with with_settings(spark, UNCOALESCED):
         described = rows_of(describe_numeric(rows, ["x"]))
     statistics = [np.mean(values), np.std(values, ddof=1), *np.quantile(values, [0, 0.25, 0.5, 0.75, 1])]
     assert_same_rows(described, [("x", 1002, *map(float, statistics))])

@@ -2,6 +2,7 @@
 
 from importlib import import_module
 
+import pyarrow as pa
 import pytest
 
 from roadlake.plans.listing import named_queries
@@ -17,9 +18,17 @@ STATEMENTS = {
 every_statement = pytest.mark.parametrize("name", STATEMENTS)
 
 
+def plain_type(kind):
+    """A type without what differs between engines: time zones and the names of list items."""
+    if pa.types.is_list(kind):
+        return [plain_type(kind.value_type)]
+    return "timestamp" if pa.types.is_timestamp(kind) else str(kind)
+
+
 def check(spark, name, data_dir):
     actual, expected = QUERIES[name](spark, data_dir).toArrow(), run_sql(data_dir, STATEMENTS[name])
     assert actual.column_names == expected.column_names
+    assert list(map(plain_type, actual.schema.types)) == list(map(plain_type, expected.schema.types))
     assert_same_rows(actual, expected)
     return actual
 

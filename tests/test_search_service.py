@@ -10,7 +10,7 @@ from roadlake.jobs.serve import load_search_service
 from roadlake.plans import serving
 from roadlake.plans.serving_sql import EXPORT_SEARCH_DOCUMENTS
 from roadlake.sources import search_service
-from roadlake.sources.search_service import DryRun, HttpSearchService, ensure_index, send_batch
+from roadlake.sources.search_service import HttpSearchService, ensure_index, send_batch, split_entries
 from tests.helpers import rows_of, run_sql
 
 ENTRIES = ['{"index":{"_id":"1"}}\n{"an":1}\n', '{"delete":{"_id":"2"}}\n', '{"index":{}}\n{"adr":" "}\n']
@@ -69,13 +69,20 @@ def test_http_requests_carry_body_and_headers(monkeypatch):
 
 
 def test_a_load_adds_up_the_outcomes_of_all_batches(spark, tmp_path):
+    class RefusingCutDocuments:
+        def request(self, method, path, body=None):
+            refusal = {"status": 400, "error": {"type": "malformed_json"}}
+            entries = split_entries(body) if body else []
+            results = [{"index": refusal if '"cut' in entry else {"status": 200}} for entry in entries]
+            return 200, json.dumps({"items": results})
+
     (tmp_path / "batches").mkdir()
     for number, body in enumerate(["".join(ENTRIES), '{"index":{}}\n{"cut\n', ""]):
         (tmp_path / "batches" / f"part-{number}.txt").write_text(body)
-    assert load_search_service(spark, str(tmp_path), DryRun()) == (False, 3, 1, {"malformed_json": 1})
+    assert load_search_service(spark, str(tmp_path), RefusingCutDocuments()) == (False, 3, 1, {"malformed_json": 1})
 
 
-def test_without_an_address_the_query_only_rehearses(spark, awkward_dir):
+def test_without_an_address_all_documents_are_unsent(spark, awkward_dir):
     n_documents = run_sql(awkward_dir, EXPORT_SEARCH_DOCUMENTS).num_rows
     report = rows_of(serving.load_search_service(spark, awkward_dir))
-    assert report == [("accidents", True, False, n_documents, n_documents, 0)]
+    assert report == [("accidents", False, n_documents, 0, 0, n_documents)]

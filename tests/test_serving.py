@@ -1,6 +1,7 @@
 """SQL tables and search exports over a processed zone."""
 
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,7 +48,8 @@ def test_a_rebuilt_zone_shows_only_its_new_partitions(spark, processed, tmp_path
     names = serve.publish_tables(spark, build(spark, tmp_path, [dict(an="2020", dep="75")]), "rebuilt")
     for name in names:
         assert rows_of(spark.table(name).select("an", "dep")) == [(2020, "75")]
-    assert len(data_files(f"{processed}/edition-1")) == 3
+    assert rows_of(spark.read.parquet(processed).select("an", "dep")) == [(2020, 75)]
+    assert [path.name for path in Path(processed).glob("an=*")] == ["an=2020"]
 
 
 def test_a_name_that_means_other_files_is_refused(spark, processed, tmp_path):
@@ -68,7 +70,7 @@ def test_an_export_has_small_batches_and_a_rerun_adds_nothing(spark, processed,
     export = tmp_path / "export"
     for _ in range(2):
         assert serve.export_documents(spark, processed, str(export), batch_size=2) == (7, 1, 6)
-    paths = export.glob("batches/edition-2/part-*")
+    paths = export.glob("batches/part-*")
     batches = [[json.loads(line) for line in path.read_text().splitlines()] for path in paths]
     assert max(map(len, batches)) == 4
     entries = [entry for batch in batches for entry in zip(batch[::2], batch[1::2])]
@@ -79,14 +81,22 @@ def test_an_export_has_small_batches_and_a_rerun_adds_nothing(spark, processed,
     assert bulk.read_entries(spark, serve.batches_folder(export), {"adr": "string"}).count() == 6
 
 
-def test_a_huge_export_puts_several_batches_into_each_file(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(bulk, "TASKS_WITH_SINGLE_BATCH_FILES", 1)
-    entry = bulk.bulk_entry("accidents", F.col("id").cast("string"), F.struct("id"))
-    bulk.write_batches(spark.range(0, 21, numPartitions=3), entry, f"{tmp_path}/bulk", batch_size=2)
-    sizes = [len(split_entries(body)) for (body,) in rows_of(bulk.read_batches(spark, f"{tmp_path}/bulk"))]
-    assert len(data_files(tmp_path)) == 6 and sorted(sizes) == [1] * 3 + [2] * 9
+def test_an_export_from_many_splits_has_one_batch_per_file(spark, tmp_path):
+    entry = bulk.index_entry("accidents", F.col("id").cast("string"), F.struct("id"))
+    bulk.write_batches(spark.range(0, 210, numPartitions=70), entry, f"{tmp_path}/bulk", batch_size=2)
+    sizes = [len(split_entries(path.read_text())) for path in tmp_path.rglob("part-*")]
+    assert sorted(sizes) == [1] * 70 + [2] * 70
     entries = bulk.read_entries(spark, f"{tmp_path}/bulk", {"id": "int"}).select("doc_id", "document.id")
-    assert_same_rows(entries, [(str(at), at) for at in range(21)])
+    assert_same_rows(entries, [(str(at), at) for at in range(210)])
+
+
+def test_the_audit_counts_each_files_rows_before_and_after_the_filter(spark, processed, tmp_path):
+    before = data_files(processed)
+    partitions = serve.audit_processed_files(spark, processed, f"{tmp_path}/audit")
+    assert_same_rows(partitions, [(2015, "01", 1, 5, 5, 0, 0), (2015, "1", 1, 1, 1, 0, 0), (None, "2A", 1, 1, 0, 0, 1)])
+    assert data_files(processed) == before and spark.read.parquet(f"{tmp_path}/audit").count() == 3
+    pointless = build(spark, tmp_path, [dict(an="0", dep="75", lat="1")])
+    assert rows_of(serve.audit_processed_files(spark, pointless, f"{tmp_path}/audit")) == [(0, "75", 1, 1, 0, 1, 0)]
 
 
 def test_the_mapping_is_written_once(spark, processed, tmp_path):
@@ -99,13 +109,15 @@ def test_the_mapping_is_written_once(spark, processed, tmp_path):
     assert path.stat().st_mtime_ns == written_at
 
 
-def test_changes_become_index_and_delete_entries(spark, tmp_path):
+def test_changes_become_index_update_and_delete_entries(spark, tmp_path):
     located = {"lat": 1.0, "lon": 2.0}
     old = accidents_of(spark, [located, located, {}, located])
     new = accidents_of(spark, [{}, located | {"adr": "rue"}, located, located | {"lum": "5"}])
     serve.export_changes(document_changes(old, new), str(tmp_path))
-    entries = bulk.read_entries(spark, serve.batches_folder(tmp_path), {"adr": "string"}).drop("index_name")
-    expected = [("delete", "000000", None), ("index", "000001", {"adr": "rue"}), ("index", "000002", {"adr": None})]
-    assert_same_rows(entries, expected)
+    types = {"num_acc": "string", "doc": "struct<adr: string>"}
+    entries = bulk.read_entries(spark, serve.batches_folder(tmp_path), types)
+    expected = [("delete", "000000", None, None), ("update", "000001", None, "rue")]
+    expected.append(("index", "000002", "000002", None))
+    assert_same_rows(entries.select("verb", "doc_id", "document.num_acc", "document.doc.adr"), expected)
     [counts] = tmp_path.rglob("_counts.json")
     assert json.loads(counts.read_text()) == {"create": 1, "update": 1, "delete": 1}

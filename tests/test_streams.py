@@ -5,9 +5,9 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from roadlake.jobs.ingest import land_and_audit
 from roadlake.jobs.preprocess import save_fill_values
 from roadlake.plans import ingestion_sql, streams_sql
-from roadlake.sources import files
 from roadlake.sources.tables import table_path
 from roadlake.sources.topics import FolderTopic
 from roadlake.sources.zones import read_raw_zone
@@ -106,7 +106,8 @@ def test_landing_reports_each_batch_and_files_each_row_under_its_own_year(spark,
     loader = landing.RawZoneLoader(spark, topic, f"{tmp_path}/raw")
     assert loader.land() == [] and loader.landed().isEmpty()
     send(spark, topic, ['{"an":2019.0}', "cut {", '{"an":"2020"}', "{}"])
-    assert loader.land() == [(0, 3, 1)] and loader.land() == []
+    [report] = loader.land()
+    assert report[:3] == (0, 3, 1) and report.seconds > 0 and loader.land() == []
     assert_same_rows(loader.unreadable().select("payload", "reason"), [("cut {", "malformed")])
     filed = read_raw_zone(spark, f"{tmp_path}/raw").select("an", "folder_year")
     assert_same_rows(filed, [("2019", 2019), ("2020", 2020), ("0", 0)])
@@ -131,17 +132,39 @@ def test_a_reload_shows_nothing_old_and_landing_goes_on_from_it(spark, topic, tm
     assert years_after(loader.land) == [2019, 2020]
 
 
-def test_a_batch_that_stops_between_two_years_is_finished_on_resuming(spark, topic, tmp_path, monkeypatch):
-    def stop_at_2020(session, draft, path, publish=files.publish):
-        if "year=2020" in path:
-            raise OSError("stopped")
-        publish(session, draft, path)
+def test_a_reload_of_a_zone_landed_in_this_run_leaves_no_old_folder(spark, topic, tmp_path):
+    send(spark, topic, ['{"an":2019}'])
+    land(spark, topic, tmp_path)
+    other = FolderTopic(f"{tmp_path}/other")
+    send(spark, other, ["{}"])
+    landing.RawZoneLoader(spark, other, f"{tmp_path}/raw", defaults={"an": "2020", "hrmn": "1200"}).reload()
+    assert rows_of(spark.read.parquet(f"{tmp_path}/raw").select("year", "hrmn", "com")) == [(2020, "1200", "0000")]
+    assert not (tmp_path / "raw" / "year=2019").exists()
+
+
+def test_the_log_has_each_batch_once(spark, topic, tmp_path):
+    raw = f"{tmp_path}/raw"
+    assert land_and_audit(spark, topic, raw).isEmpty()
+    for offset, payloads in [(0, ["{}", "{}", "{}", None]), (7, ["cut {"])]:
+        send(spark, topic, payloads, offset)
+        land_and_audit(spark, topic, raw, rows_per_file=2)
+    [(*counts, seconds)] = rows_of(land_and_audit(spark, topic, raw))
+    assert counts == [0, 3, 2, 7, [3, 7], [3, 0]] and len(seconds) == 2 and min(seconds) > 0
+    assert len(list(Path(raw).glob("year=0/*/part-*"))) == 2
+
+
+@pytest.mark.parametrize("landed_first", ["year = 2019", "false", "true"])
+def test_a_batch_that_stops_half_way_is_finished_on_resuming(spark, topic, tmp_path, monkeypatch, landed_first):
+    def stop_half_way(rows, *arguments, write=landing.write_partitioned, **options):
+        write(rows.where(landed_first), *arguments, **options)
+        raise OSError("stopped")
 
     send(spark, topic, ['{"an":2019}', '{"an":2020}'])
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-        patched.setattr(files, "publish", stop_at_2020)
+        patched.setattr(landing, "write_partitioned", stop_half_way)
         land(spark, topic, tmp_path)
     assert_same_rows(land(spark, topic, tmp_path).select("year"), [(2019,), (2020,)])
+    assert rows_of(land_and_audit(spark, topic, f"{tmp_path}/raw").select("batch_rows")) == [([2],)]
 
 
 def test_landing_goes_on_beside_the_files_of_an_earlier_loader(spark, topic, tmp_path):

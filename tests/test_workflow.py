@@ -67,6 +67,8 @@ def test_counts_that_disagree_fail_the_ingestion(spark, accidents, tmp_path):
 
 def test_kafka_addresses_and_records(spark):
     assert open_topic("kafka://a.invalid:1,b.invalid:2/accidents") == KafkaTopic("a.invalid:1,b.invalid:2", "accidents")
+    client = open_topic("kafka://a.invalid:1/accidents?group.id=loaders&acks=1")._client(acks="all")
+    assert client == {"kafka.bootstrap.servers": "a.invalid:1", "kafka.group.id": "loaders", "kafka.acks": "1"}
     assert open_topic("file:///topic") == FolderTopic("file:///topic")
     types = {"partition": "int", "offset": "bigint", "timestamp": "timestamp", "value": "binary"}
     assert_same_rows(from_kafka_records(frame(spark, types, [(0, 0, START, "é".encode())])), messages_of(spark, ["é"]))
@@ -125,10 +127,35 @@ def test_a_mistyped_output_path_costs_nothing_that_lies_there(spark, tmp_path):
     assert before.items() < data_files(tmp_path).items()
 
 
-def test_a_failed_rerun_leaves_the_earlier_edition_current(spark, tmp_path):
-    replace_table(spark.range(1), str(tmp_path))
-    with pytest.raises(OSError), new_edition(spark, str(tmp_path)) as folder:
+def test_a_rerun_replaces_its_own_output_at_the_same_path(spark, tmp_path):
+    for size in (5, 2):
+        replace_table(spark.range(size), str(tmp_path))
+        assert spark.read.parquet(str(tmp_path), recursiveFileLookup=True).count() == size
+
+
+def test_files_that_this_run_did_not_make_stay_and_a_failed_edition_never_counts(spark, tmp_path):
+    spark.range(1).write.mode("append").parquet(str(tmp_path))
+    before = data_files(tmp_path)
+    with pytest.raises(OSError), new_edition(spark, str(tmp_path), "table") as folder:
         spark.range(2).write.parquet(folder)
         raise OSError("stopped")
     assert read_partitioned(spark, str(tmp_path), {"id": "bigint"}).count() == 1
     assert replace_table(spark.range(3), str(tmp_path)).count() == 3
+    assert before.items() < data_files(tmp_path).items()
+
+
+def test_an_output_is_not_cleared_once_somebody_has_added_to_it(spark, tmp_path):
+    frame(spark, {"an": "string"}, [("2019",)]).write.parquet(f"{tmp_path}/raw/year=2019")
+    build_processed_zone(spark, f"{tmp_path}/raw", f"{tmp_path}/processed")
+    note = tmp_path / "processed" / "an=2019" / "dep=Unknown" / "_note.txt"
+    note.write_text("keep me")
+    build_processed_zone(spark, f"{tmp_path}/raw", f"{tmp_path}/processed")
+    assert note.exists()
+
+
+def test_an_output_is_not_cleared_for_another_kind_or_while_it_is_read(spark, tmp_path):
+    stored = replace_table(spark.range(3), f"{tmp_path}/one")
+    assert replace_table(stored.where("id > 0"), f"{tmp_path}/one").count() == 2
+    other = replace_table(spark.range(3), f"{tmp_path}/other")
+    with new_edition(spark, f"{tmp_path}/other", "report"):
+        assert other.count() == 3
