@@ -16,7 +16,7 @@ from roadlake.operators.merge import curated_reports
 from roadlake.operators.records import restore_types
 from roadlake.operators.yearly_files import YearlyFiles
 from roadlake.plans.common import messages_to_decode
-from roadlake.schema import CLEANED_TYPES, PARTITION_COLUMNS
+from roadlake.schema import CLEANED_TYPES
 from roadlake.sources.tables import read_table
 from roadlake.workspace import scratch_path
 
@@ -29,8 +29,8 @@ LOAD_TIMES = (
 REISSUED_YEARS = (2019, 2020)
 
 
-def _new_table(spark: SparkSession, data_dir: str, partition_by: tuple[str, ...] = PARTITION_COLUMNS) -> CuratedTable:
-    table = CuratedTable(spark, scratch_path(spark, "curated"), partition_by)
+def _new_table(spark: SparkSession, data_dir: str) -> CuratedTable:
+    table = CuratedTable(spark, scratch_path(spark, "curated"))
     table.load_accidents(read_table(spark, data_dir, "accidents"))
     return table
 
@@ -44,8 +44,7 @@ def upsert_curated_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curated_table_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Figures per department from every version of the table, all read after the last load."""
-    # Every load adds a file to each partition, so a table with frequent loads is cut by year only.
-    table = _new_table(spark, data_dir, partition_by=("an",))
+    table = _new_table(spark, data_dir)
     for start, end in pairwise([None, *LOAD_TIMES, None]):
         messages = messages_to_decode(spark, data_dir)
         messages = messages.where(F.col("sent_at") >= start) if start else messages
