@@ -20,6 +20,6 @@ def fill_messages(spark: SparkSession, topic: Topic, fill_values: str, folder: s
 def score_severity(spark: SparkSession, topic: Topic, model: str, folder: str) -> DataFrame:
     """Append the saved model's ``prediction`` and ``p_fatal`` for each readable message; give all so far."""
     classifier = Classifier.load(spark, model)
-    scored = classifier.predict(typed_messages(topic.stream(spark)))
+    scored = classifier.predict(typed_messages(topic.stream(spark), ["num_acc", *classifier.task.fields]))
     p_fatal = classifier.probability_of(FATAL).alias("p_fatal")
     return append_stream(scored.select(*MESSAGE_ID, "num_acc", "prediction", p_fatal), folder)
