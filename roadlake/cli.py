@@ -15,7 +15,7 @@ from roadlake.operators.records import restore_types
 from roadlake.plans.listing import named_queries
 from roadlake.session import build_session
 from roadlake.sources.delimited import read_cleaned, read_mixed_delimited
-from roadlake.sources.search_service import DryRun, HttpSearchService
+from roadlake.sources.search_service import HttpSearchService
 from roadlake.sources.topics import open_topic
 from roadlake.sources.zones import read_processed_zone, read_raw_zone
 from roadlake.streaming import alerts, documents, enrich, landing, monitors
@@ -73,6 +73,11 @@ def _audit_topic(spark: SparkSession, topic: str):
     return audit_topic_delivery(open_topic(topic).read(spark))
 
 
+def _audit_landing(spark: SparkSession, topic: str, raw: str, rows_per_file: int = 5000):
+    """Land the topic's new messages, and show the rows, offsets and seconds of all batches so far."""
+    return ingest.land_and_audit(spark, open_topic(topic), raw, rows_per_file)
+
+
 def _audit_raw(spark: SparkSession, raw: str):
     """Show each raw file's rows, misfiled rows and usable points."""
     return audit_raw_files(read_raw_zone(spark, raw))
@@ -84,9 +89,9 @@ def _register(spark: SparkSession, processed: str, schema: str, sql: str = ""):
     return spark.sql(sql) if sql else names
 
 
-def _load(spark: SparkSession, export: str, url: str, dry_run: bool = False):
+def _load(spark: SparkSession, export: str, url: str):
     """Send an export's batches to a search service."""
-    return serve.load_search_service(spark, export, DryRun() if dry_run else HttpSearchService(url))
+    return serve.load_search_service(spark, export, HttpSearchService(url))
 
 
 def _dashboard(spark: SparkSession, processed: str, folder: str):
@@ -158,10 +163,13 @@ COMMANDS: dict[str, Callable] = {
     "ingest": _ingest,
     "audit-topic": _audit_topic,
     "audit-raw": _audit_raw,
+    "audit-landing": _audit_landing,
+    "audit-processed": serve.audit_processed_files,
     "repair": ingest.repair_raw_zone,
     "preprocess": preprocess.build_processed_zone,
     "learn-fills": preprocess.save_fill_values,
     "register": _register,
+    "refresh": serve.refresh_table,
     "export": serve.export_documents,
     "load": _load,
     "dashboard": _dashboard,
@@ -170,6 +178,7 @@ COMMANDS: dict[str, Callable] = {
     "reissue": _reissue,
     "train": _train,
     "tune": _tune,
+    "compare": train.compare_models,
     "stream": _stream,
     "fill": _fill,
     "score": _score,

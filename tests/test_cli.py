@@ -10,12 +10,20 @@ from roadlake.plans.listing import named_queries
 from tests.helpers import shared_tables
 
 
-def test_the_commands_take_each_others_output(spark, tmp_path, capsys):
+def test_the_commands_take_each_others_output(spark, tmp_path, capsys, monkeypatch):
     (tmp_path / "downloads").mkdir()
     (tmp_path / "downloads" / "caracteristique-2019.csv").write_text(
         "Num_Acc;an;dep;lat;long;hrmn\n1;2019;01;45,5;4;930\n2;2019;01;;;\n"
     )
 
+    class AcceptingService:
+        """Stands in for a search service; its answers are made up."""
+
+        def request(self, method, path, body=None):
+            return 200, '{"items": [{"index": {"status": 201}}]}'
+
+    monkeypatch.setattr(cli, "HttpSearchService", lambda url: AcceptingService())
+
     def run(line, *more):
         cli.main([word.replace("@", f"{tmp_path}/") for word in line.split()] + list(more))
         return capsys.readouterr().out
@@ -28,7 +36,10 @@ def test_the_commands_take_each_others_output(spark, tmp_path, capsys):
     assert "91.0" in run("register @processed from_cli --sql", "SELECT sum(lat) FROM from_cli.accidents_narrow")
     assert "heatmap" in run("dashboard @processed @panels")
     assert "n_exported=2" in run("export @processed @export --batch-size 1")
-    assert "n_accepted=2" in run("load @export https://search.invalid --dry-run")
+    assert "n_accepted=2" in run("load @export https://search.invalid")
+    assert "n_valid_point" in run("audit-processed @processed @audit")
+    assert "batch_seconds" in run("audit-landing @topic @raw")
+    assert "n_written=2" in run("refresh @raw @processed from_cli.accidents_processed")
     assert "n_messages" in run("stream throughput @topic @throughput")
     loads = ["curate @cleaned.csv @curated", "merge @topic @curated", "reissue @downloads @curated 2019,2020"]
     assert [run(line) for line in loads] == ["0\n", "1\n", "2\n"]
