@@ -34,6 +34,11 @@ def portions(texts: pa.Array, n_bytes: int) -> Iterator[slice]:
         first = last
 
 
+def in_portions(batches: Iterator[pa.RecordBatch], column: str, n_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The batches, cut into ``portions`` of a text column."""
+    return (batch[part] for batch in batches for part in portions(batch[column], n_bytes))
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """The bounds, from 0, of stretches with these lengths laid end to end."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

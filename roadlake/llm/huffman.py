@@ -41,7 +41,8 @@ class HuffmanCode:
         self._left_aligned = np.zeros(len(lengths), np.uint64)
         self._left_aligned[used] = (np.cumsum(n_slots) - n_slots).astype(np.uint64) << np.uint64(64 - self._width)
         # For every run of bits: the symbol whose code it begins with, and in the low five bits that code's length.
-        self._table = np.resize(np.repeat((used << 5 | self._lengths[used]).astype(np.uint32), n_slots), 1 << self._width)
+        entries = (used << 5 | self._lengths[used]).astype(np.uint32)
+        self._table = np.resize(np.repeat(entries, n_slots), 1 << self._width)
 
     def encode(self, symbols: np.ndarray) -> tuple[bytes, np.ndarray]:
         """The bit stream of one or more symbols, and the bit offset at which each block begins."""

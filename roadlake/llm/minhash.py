@@ -136,7 +136,8 @@ class Shingles:
         both = shared * shared.T
         ceilings = both / np.maximum(shared + shared.T - both, np.float32(_ROUNDING))
         for text in range(1, len(self)):
-            others = np.flatnonzero((ceilings[text, :text] > threshold - _BOUND_SLACK) & (classes[:text] != classes[text]))
+            may_link = ceilings[text, :text] > threshold - _BOUND_SLACK
+            others = np.flatnonzero(may_link & (classes[:text] != classes[text]))
             others = others[np.argsort(-ceilings[text, others])]
             while len(others):
                 other, others = others[0], others[1:]

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlake.llm.batches import from_text, portions, whole_groups
+from roadlake.llm.batches import from_text, in_portions, whole_groups
 from roadlake.llm.minhash import Shingles
 from roadlake.llm.rows import ROW_KEY, one_per_finding, row_key, whole_row, whole_text
 from roadlake.operators.components import connected_components
@@ -117,12 +117,10 @@ def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The nodes with so much mass on shingles of their own component alone that no other of these texts is similar."""
 
     def shingle(batches):
-        for part in (batch[part] for batch in batches for part in portions(batch["text"], _PORTION_BYTES)):
+        for part in in_portions(batches, "text", _PORTION_BYTES):
             shingles = Shingles.of(part["text"], similarity.shingle_words)
-            holders = part.select(["node", "component"]).take(shingles.owners)
-            yield holders.append_column("shingle", pa.array(shingles.hashes.view(np.int64))).append_column(
-                "mass", pa.array(shingles.masses)
-            )
+            holders = {name: part[name].take(shingles.owners) for name in ("node", "component")}
+            yield pa.record_batch(holders | {"shingle": shingles.hashes.view(np.int64), "mass": shingles.masses})
 
     shingles = materialize(texts.mapInArrow(shingle, "node long, component long, shingle long, mass double"))
     holders = shingles.groupBy("shingle").agg(
@@ -138,7 +136,8 @@ def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _unsettled(members: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The members of buckets that span several components, but for the loners in crowded ones."""
     labelled = materialize(members.select("bucket", "node").join(nodes.select("node", "component"), "node"))
-    counts = labelled.groupBy("bucket").agg(F.count_distinct("component").alias("n_classes"), F.count("*").alias("size"))
+    n_classes = F.count_distinct("component").alias("n_classes")
+    counts = labelled.groupBy("bucket").agg(n_classes, F.count("*").alias("size"))
     mixed = materialize(counts.where(F.col("n_classes") > 1))
     unsettled = materialize(join_salted(labelled, mixed, ["bucket"], "inner", mixed.drop("n_classes")))
     is_crowded = F.col("n_classes") > similarity.crowded_classes

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlake.llm.batches import bounds_of, cut_bytes, places_within, portions
+from roadlake.llm.batches import bounds_of, cut_bytes, in_portions, places_within
 from roadlake.llm.rows import whole_row, whole_text
 from roadlake.llm.tokenizing import PORTION_BYTES, shared_encoder
 from roadlake.workspace import materialize, materialize_counted
@@ -35,20 +35,19 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TO
     encoder = shared_encoder(docs.sparkSession, tokenizer_path, end_id)
 
     def cut(batches):
-        for batch in batches:
-            for part in portions(batch["text"], PORTION_BYTES):
-                ids, n_ids = encoder().encode(batch["text"][part])
-                document, piece = places_within(-(-n_ids // capacity))
-                length = np.minimum(capacity, n_ids[document] - piece * capacity)
-                yield pa.record_batch(
-                    {
-                        "doc_id": batch["doc_id"][part].take(document),
-                        "piece": piece.astype(np.int32),
-                        "start": piece * capacity,
-                        "length": length,
-                        "ids": cut_bytes(ids.astype("<u4"), bounds_of(length)),
-                    }
-                )
+        for batch in in_portions(batches, "text", PORTION_BYTES):
+            ids, n_ids = encoder().encode(batch["text"])
+            document, piece = places_within(-(-n_ids // capacity))
+            length = np.minimum(capacity, n_ids[document] - piece * capacity)
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"].take(document),
+                    "piece": piece.astype(np.int32),
+                    "start": piece * capacity,
+                    "length": length,
+                    "ids": cut_bytes(ids.astype("<u4"), bounds_of(length)),
+                }
+            )
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
@@ -129,7 +128,5 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     """From packed pieces with their ``ids``, each ``sequence_id`` with its ``ids``, ``doc_ids`` and ``offsets``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
-    sequences = packed.groupBy("sequence_id").agg(pieces)
-    return sequences.select(
-        "sequence_id", ids.alias("ids"), F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias("offsets")
-    )
+    origins = F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias("offsets")
+    return packed.groupBy("sequence_id").agg(pieces).select("sequence_id", ids.alias("ids"), *origins)

@@ -27,7 +27,9 @@ _SHARED_MAILBOXES = frozenset("admin contact info noreply sales support webmaste
 _STREET_TYPES = "Avenue Ave Boulevard Blvd Court Drive Lane Road Rd Street St Way".split()
 _KEY_PREFIXES = ("AIza", "AKIA", "eyJ", "ghp_", "glpat-", "sk-", "sk_live_", "xoxb-", "xoxp-")
 # Words that announce a number or code which belongs to no person.
-_COUNTER_CUES = frozenset("build checksum commit hash invoice isbn md order release revision serial sha version".split())
+_COUNTER_CUES = frozenset(
+    "build checksum commit hash invoice isbn md order release revision serial sha version".split()
+)
 
 
 class Span(NamedTuple):

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from roadlake.llm.batches import bounds_of, cut_bytes, portions, raw_bytes, whole_groups
+from roadlake.llm.batches import bounds_of, cut_bytes, in_portions, raw_bytes, whole_groups
 from roadlake.llm.rows import ROW_KEY, let, one_per_finding, row_key, whole_text, with_findings
 from roadlake.llm.suffix_array import EnhancedSuffixArray, cut_segments, may_repeat_itself, merge_spans
 from roadlake.operators.joins import Lookup, join_salted
@@ -57,7 +57,7 @@ class _Search:
     report: _Report
 
     def _cut(self, batches):
-        for texts in (batch[part] for batch in batches for part in portions(batch["data"], _PORTION_BYTES)):
+        for texts in in_portions(batches, "data", _PORTION_BYTES):
             data, bounds = raw_bytes(texts["data"])
             owners, starts, ends, anchors = cut_segments(data, bounds, self.min_bytes, self.anchor_bytes)
             text, variants, doubled = data.tobytes(), [], []
@@ -154,7 +154,7 @@ def repeat_groups(
 
 
 def _cut_away(batches):
-    for docs in (batch[part] for batch in batches for part in portions(batch["data"], 4 * _PORTION_BYTES)):
+    for docs in in_portions(batches, "data", 4 * _PORTION_BYTES):
         data, bounds = raw_bytes(docs["data"])
         owners = np.repeat(np.arange(len(docs)), docs["spans"].value_lengths().fill_null(0).to_numpy())
         starts, ends = (places.to_numpy() + bounds[owners] for places in docs["spans"].flatten().flatten())

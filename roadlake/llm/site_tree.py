@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from roadlake.llm.batches import portions
+from roadlake.llm.batches import in_portions
 from roadlake.llm.html_page import Node, Page
 from roadlake.llm.rows import whole_text
 from roadlake.operators.joins import Lookup
@@ -49,7 +49,7 @@ def _host() -> Column:
 
 def _observe(batches):
     """A row for each node's layout, with no characters, and for each of its distinct blocks."""
-    for pages in (batch[part] for batch in batches for part in portions(batch["html"], _PORTION_BYTES)):
+    for pages in in_portions(batches, "html", _PORTION_BYTES):
         rows = []
         for host, html in zip(pages["host"].to_pylist(), pages["html"].to_pylist(), strict=True):
             page = Page(html)
@@ -128,11 +128,13 @@ def _branch_importances(page: Page, known: dict[Node, _Importance]) -> dict[Node
 def main_text(page: Page, tree: dict[int, _Importance], min_importance: float = MIN_IMPORTANCE) -> str:
     """A page's blocks without the branches below ``min_importance`` times that of its best sizeable node."""
     possible = _possible_content(page)
-    known = {node: tree.get(node.path, _Importance(1.0, 1.0, 1, node.n_chars)) for node in page.nodes if node in possible}
+    in_order = (node for node in page.nodes if node in possible)
+    known = {node: tree.get(node.path, _Importance(1.0, 1.0, 1, node.n_chars)) for node in in_order}
     if not known:
         return ""
     sizeable_chars = _SIZEABLE_SHARE * max(importance.mean_chars for importance in known.values())
-    core = max((node for node in known if known[node].mean_chars >= sizeable_chars), key=lambda node: known[node].content)
+    sizeable = (node for node in known if known[node].mean_chars >= sizeable_chars)
+    core = max(sizeable, key=lambda node: known[node].content)
     threshold, branches, kept = min_importance * known[core].content, _branch_importances(page, known), set()
     while core:
         kept.add(core)
@@ -154,7 +156,7 @@ def extract_main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE)
     """
 
     def extract(batches):
-        for some in (batch[part] for batch in batches for part in portions(batch["html"], _PORTION_BYTES)):
+        for some in in_portions(batches, "html", _PORTION_BYTES):
             trees, texts = {}, []
             for host, html, nodes in zip(some["host"].to_pylist(), some["html"].to_pylist(), some["tree"], strict=True):
                 if host not in trees:

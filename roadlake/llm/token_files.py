@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.llm.batches import bounds_of, cut_bytes, per_worker, portions
+from roadlake.llm.batches import bounds_of, cut_bytes, in_portions, per_worker, portions
 from roadlake.llm.huffman import HuffmanCode, code_lengths
 from roadlake.llm.rows import whole_text
 from roadlake.llm.tokenizing import PORTION_BYTES, shared_encoder
@@ -45,12 +45,11 @@ def _plain_frames(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFram
     encoder = shared_encoder(docs.sparkSession, tokenizer_path, end_id)
 
     def encoded(batches):
-        for batch in batches:
-            for part in portions(batch["text"], PORTION_BYTES):
-                ids, doc_tokens = encoder().encode(batch["text"][part])
-                bounds = bounds_of(doc_tokens)
-                for frame in portions(cut_bytes(ids, bounds), _FRAME_BYTES):
-                    yield batch["doc_id"][part][frame], doc_tokens[frame], ids[bounds[frame.start] : bounds[frame.stop]]
+        for batch in in_portions(batches, "text", PORTION_BYTES):
+            ids, doc_tokens = encoder().encode(batch["text"])
+            bounds = bounds_of(doc_tokens)
+            for frame in portions(cut_bytes(ids, bounds), _FRAME_BYTES):
+                yield batch["doc_id"][frame], doc_tokens[frame], ids[bounds[frame.start] : bounds[frame.stop]]
 
     def to_frames(batches):
         start = 0

@@ -41,7 +41,7 @@ def base_spans(text):
     ]
     if not re.search("[0-9@]", text or ""):
         return []
-    found = [(kind, *match.span()) for kind, pattern, ok in rules for match in re.finditer(pattern, text) if ok(match[0])]
+    found = [(kind, *hit.span()) for kind, pattern, ok in rules for hit in re.finditer(pattern, text) if ok(hit[0])]
     return sorted(found, key=lambda span: span[1])
 
 
@@ -100,7 +100,9 @@ def shingle_weights(text):
 def probability_jaccard(x, y):
     pairs = Counter((x.get(shingle, 0), y.get(shingle, 0)) for shingle in x.keys() | y.keys())
     return sum(
-        n / sum(m * max(xj / xi, yj / yi) for (xj, yj), m in pairs.items()) for (xi, yi), n in pairs.items() if xi and yi
+        n / sum(m * max(xj / xi, yj / yi) for (xj, yj), m in pairs.items())
+        for (xi, yi), n in pairs.items()
+        if xi and yi
     )
 
 
@@ -126,7 +128,8 @@ def best_segmentation(word, pieces):
             return 0.0, 0
         n_bytes = len(word[end - 1].encode())
         options = [(best(end - 1)[0] + n_bytes * per_byte, best(end - 1)[1] + n_bytes)]
-        options += [(best(at)[0] + pieces[word[at:end]], best(at)[1] + 1) for at in range(end) if word[at:end] in pieces]
+        starts = [at for at in range(end) if word[at:end] in pieces]
+        options += [(best(at)[0] + pieces[word[at:end]], best(at)[1] + 1) for at in starts]
         return max(options, key=lambda option: (option[0], -option[1]))
 
     return best(len(word))

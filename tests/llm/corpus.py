@@ -54,7 +54,8 @@ def documents(spark, rows, clashing=True):
 
 def given_rows(table, *columns, scale="sf0.001"):
     """Columns of one of the given tables, as tuples."""
-    return [tuple(row.values()) for row in pq.read_table(f"{shared_tables(scale)}/{table}.parquet").select(columns).to_pylist()]
+    rows = pq.read_table(f"{shared_tables(scale)}/{table}.parquet").select(columns)
+    return [tuple(row.values()) for row in rows.to_pylist()]
 
 
 def bag(frame, *columns):

@@ -5,7 +5,8 @@ from tests.llm import brute_force
 from tests.llm.corpus import bag, documents, odd_documents, prose
 
 QUESTION, UNNAMED = prose(20, "question"), prose(13, "unnamed")
-ITEMS = [(10, QUESTION), (10, QUESTION), (9, f"{QUESTION} too"), (2, "Two, Words"), (None, UNNAMED), (3, None), (4, "?")]
+ITEMS = [(10, QUESTION), (10, QUESTION), (9, f"{QUESTION} too"), (2, "Two, Words")]
+ITEMS += [(None, UNNAMED), (3, None), (4, "?")]
 ROWS = [
     (1, f"Before: {QUESTION.replace('b', 'B').replace(' ', ', ')}! After."),
     (2, f"{prose(247, 2)} {UNNAMED}"),

@@ -72,8 +72,9 @@ def test_no_link_is_lost_when_groups_span_many_tiles(spark):
 
 def test_exactly_one_row_of_each_class_stays(spark):
     base = prose(200, "base")
-    rows = [(None, base), (7, edited(base, 1, 1)), (3, base), (3, base), (3, edited(base, 2, 2)), (3, "other"), (5, None)]
-    docs = documents(spark, [*rows, (6, "")])
+    rows = [(None, base), (7, edited(base, 1, 1)), (3, base), (3, base), (3, edited(base, 2, 2))]
+    rows += [(3, "other"), (5, None), (6, "")]
+    docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     found = kept.collect()
     assert kept.dtypes == docs.dtypes and sorted(row.doc_id for row in found) == [3, 3, 5]

@@ -12,7 +12,7 @@ from roadlake.llm.pii_labelers import BASE_KINDS, candidates
 from tests.llm.brute_force import base_spans
 from tests.llm.corpus import bag, documents, odd_documents
 
-PARTS = [*"a@.+- (1)é_", "255", "256", "0001.", "1.2.", "b.c", "x@y.", "4111 1111 1111 1111", "+1 555 0100 123", "000000"]
+PARTS = [*"a@.+- (1)é_", *"255 256 0001. 1.2. b.c x@y. 000000".split(), "4111 1111 1111 1111", "+1 555 0100 123"]
 REDACTED = {
     "😀 write to jo@example.org or 203.0.113.9.": "😀 write to <EMAIL> or <IP>.",
     "Pay 4111-1111-1111-1111, call +1 (202) 555-0100.": "Pay <CARD>, call <PHONE>.",
@@ -24,7 +24,8 @@ REDACTED = {
     "IBAN DE89 3704 0044 0532 0130 00 or jo [at] example [dot] org": "IBAN <IBAN> or <SPELLED_EMAIL>",
     "phone (202) 555-0100": "phone <LOCAL_PHONE>",
 }
-HARMLESS = ["4111 1111 1111 1112 and 1.2.3.456", "The Green Valley opened on 01/02/1990", "order 123456789", "1" * 30_000]
+HARMLESS = ["4111 1111 1111 1112 and 1.2.3.456", "The Green Valley opened on 01/02/1990", "order 123456789"]
+HARMLESS.append("1" * 30_000)
 
 
 @settings(max_examples=600, deadline=None)

@@ -16,15 +16,15 @@ SITE = [
 
 
 def test_statistics_agree_with_brute_force(spark):
-    repetitive = ["a a a a a", "a a a a a a", "a b c d e x a b c d e f", "#*$%&|<> é\nl\n \n \nl\nl\r\nl", "ab " * 30_000]
-    rows = [*enumerate(repetitive), *odd_documents()]
+    repetitive = ["a a a a a", "a a a a a a", "a b c d e x a b c d e f", "#*$%&|<> é\nl\n \n \nl\nl\r\nl"]
+    rows = [*enumerate(repetitive), (4, "ab " * 30_000), *odd_documents()]
     wanted = Counter((doc_id, *brute_force.text_statistics(text)) for doc_id, text in rows)
     assert bag(quality_report(documents(spark, rows)), "doc_id", *STATISTICS) == wanted
 
 
 def test_base_limits_are_exact(spark):
     refrain = prose(5, "refrain")
-    texts = [prose(9, 0), prose(10, 1), f"{refrain} {prose(40, 2)} {refrain}", f"{refrain} {prose(39, 3)} {refrain}", None]
+    texts = [prose(9, 0), prose(10, 1), *[f"{refrain} {prose(n, n)} {refrain}" for n in (40, 39)], None]
     report = quality_report(documents(spark, list(enumerate(texts))))
     verdicts = [(row.base_failed, row.kept) for row in sorted(report.collect())]
     assert verdicts == [(True, False), (False, True), (False, True), (True, False), (True, False)]

@@ -112,7 +112,7 @@ def test_every_stage_takes_effect_and_spares_clean_documents(spark):
     toxic = next(text for doc_id, text, lang in given if labels.get(doc_id) and lang == "en")
     clean, item = prose(200, "clean"), given_rows("benchmark", "text", scale="sf0.01")[0][0]
     # The e-mail address is made up.
-    planted = [(1, toxic), (2, clean), (3, clean), (4, f"{clean} more"), (5, f"{prose(40, 5)} {item}"), (6, "a@b.example")]
+    planted = list(enumerate([toxic, clean, clean, f"{clean} more", f"{prose(40, 5)} {item}", "a@b.example"], 1))
     docs = documents(spark, planted + odd_documents())
     columns, losses = docs.dtypes, []
     for _, stage in corpus_pipeline.STAGES[:-1]:

@@ -16,7 +16,8 @@ PASSAGE = prose(70, "passage")
 
 def expected(rows, width):
     results = repeated_spans([text for _, text in rows], width)
-    return Counter((doc_id, len((text or "").encode()), *rest) for (doc_id, text), rest in zip(rows, results, strict=True))
+    sizes = [(doc_id, len((text or "").encode())) for doc_id, text in rows]
+    return Counter((*size, *rest) for size, rest in zip(sizes, results, strict=True))
 
 
 @settings(deadline=None, max_examples=300)

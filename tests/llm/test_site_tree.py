@@ -30,8 +30,8 @@ def unmarked_page(article, visitors):
         ("<nav>m</nav><header>h</header><article><header><h1>T</h1></header><p>a</article><div>x</div>", "T\na"),
         ("<main><p>a<aside>s</aside><div class='ad-slot'>x</div><p>b<form>f</form></main><footer>f", "a\nb"),
         ("<article><h1>T</h1></article><div id=userComments><article>a long comment</article></div>", "T"),
-        ("<form><div class=has-sidebar><h1>T</h1><p>the text</p><div class=sidebar>s</div></div></form>", "T\nthe text"),
-        ("<ul><li><a href=1>one</a><li><a href=2>two</a></ul><div>some <a href='a>b'>text</a> here</div>", "some text here"),
+        ("<form><div class=has-sidebar><h1>T</h1><p>a text</p><div class=sidebar>s</div></div></form>", "T\na text"),
+        ("<ul><li><a href=1>one</a><li><a href=2>two</a></ul><div>some <a href='a>b'>text</a></div>", "some text"),
         ("<article><table><tr><td>a<td>b<tr><td>c</table><ul><li>d<ul><li>e</ul><li>f</ul>", "a\nb\nc\nd\ne\nf"),
         ("<p hidden>x<p>a<span style='display: none'>x</span><button>x</button>b", "ab"),
         ("<p>a<span hidden>x<span>y</span>z</span>b", "ab"),
@@ -44,7 +44,10 @@ def test_markup_alone(html, text):
     assert main_text(Page(html), {}) == text
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> <svg> </svg> <article> <h1> </h2> < a &#0; <!--".split())))
+SOUP = "<p> </p> <div> </div> <li> <td> <svg> </svg> <article> <h1> </h2> < a &#0; <!--".split()
+
+
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_trimmed_blocks(parts):
     text = main_text(Page(" ".join(parts)), {})
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))
@@ -52,7 +55,7 @@ def test_any_tag_soup_gives_trimmed_blocks(parts):
 
 def test_entropy_removes_a_template_that_the_markup_hides(spark, as_if_huge):
     articles = {at: prose(40, at) for at in range(12)} | dict.fromkeys(range(20, 24), prose(40, "copied"))
-    rows = [(at, unmarked_page(article, at), f"https://site{at // 20}.example/{at}") for at, article in articles.items()]
+    rows = [(at, unmarked_page(text, at), f"https://site{at // 20}.example/{at}") for at, text in articles.items()]
     texts = {row.page_id: row.text for row in extract_main_text(pages(spark, rows)).collect()}
     assert all(texts[at] == f"{articles[at][:30]}.\n{articles[at]}\nThanks for reading." for at in range(12))
     assert articles[20] in texts[20]
