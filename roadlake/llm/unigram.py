@@ -5,6 +5,7 @@ the prefix's node in the trie, however many words begin that way. Each word's co
 remembered by the worker, so the corpus is scanned once and never shuffled.
 """
 
+from itertools import zip_longest
 from math import log
 from pathlib import Path
 
@@ -40,6 +41,13 @@ def read_pieces(model_path: str) -> dict[str, float]:
     return {piece: -log(rank * total) for rank, piece in enumerate(sorted(scores, key=scores.get, reverse=True), 1)}
 
 
+def _n_shared(word: str, other: str) -> int:
+    for place, (own, theirs) in enumerate(zip(word, other, strict=False)):
+        if own != theirs:
+            return place
+    return min(len(word), len(other))
+
+
 class UnigramModel:
     """Finds the likeliest segmentations of words. A character that no piece covers costs one token per byte."""
 
@@ -76,21 +84,21 @@ class UnigramModel:
     def terminals(self, words: list[str]) -> pa.Array:
         """The token count and log probability of each word; of equally likely segmentations, the shortest.
 
-        Words are inserted in sorted order, so a branch is never visited again and only the current path is held.
+        Words are inserted in sorted order, so a branch is never visited again. Only the nodes that the next word
+        shares are held.
         """
         results: list[tuple] = [()] * len(words)
-        path, previous = [self._child([(self._pieces, 0.0, 0)], WORD_START)], ""
-        for at in sorted(range(len(words)), key=words.__getitem__):
-            word, n_shared = words[at], 0
-            for own, other in zip(word, previous, strict=False):
-                if own != other:
-                    break
-                n_shared += 1
+        order = sorted(range(len(words)), key=words.__getitem__)
+        path = [self._child([(self._pieces, 0.0, 0)], WORD_START)]
+        for at, following in zip_longest(order, (words[at] for at in order[1:]), fillvalue=""):
+            word, node, n_shared = words[at], path[-1], _n_shared(words[at], following)
+            for depth in range(len(path) - 1, len(word)):
+                node = self._child(node, word[depth])
+                if depth < n_shared:
+                    path.append(node)
             del path[n_shared + 1 :]
-            for character in word[n_shared:]:
-                path.append(self._child(path[-1], character))
-            _, score, count = path[-1][-1]
-            results[at], previous = (count, score), word
+            _, score, count = node[-1]
+            results[at] = count, score
         return pa.array(results, _TERMINAL)
 
 
