@@ -33,6 +33,9 @@ _FURNITURE_NAMES = frozenset(
     copyright disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup
     promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe widget""".split()
 )
+# Names like "has-sidebar" describe a layout, and a "post-header" heads an article rather than the site.
+_LAYOUT_NAMES = frozenset("has no with without".split())
+_ARTICLE_NAMES = frozenset("article entry post story".split())
 _NUMBERED_SIBLINGS = 8
 
 _MARKUP = re.compile(
@@ -47,13 +50,16 @@ class Node:
     """An element with a style of its own. Nodes of a site's pages with the same ``path`` are one node of its tree.
 
     ``is_furniture`` says that the markup declares it to be no content, ``looks_like_furniture`` that its name
-    suggests so. ``n_chars`` and ``n_link_chars`` measure its own blocks, not those of its children.
+    suggests so, and ``in_landmark`` that it is or lies in an article or the main element. ``n_chars`` and
+    ``n_link_chars`` measure its own blocks, not those of its children.
     """
 
-    def __init__(self, parent: "Node | None", tag: str, label: str):
-        self.parent, self.tag = parent, tag
+    def __init__(self, parent: "Node | None", style: str, label: str):
+        self.parent, self.style = parent, style
         self.path = xxh3_64_intdigest(label.encode(), parent.path if parent else 0) >> 1
         self.in_article = bool(parent and parent.in_article)
+        self.in_landmark = bool(parent and parent.in_landmark)
+        self.in_named_article = bool(parent and parent.in_named_article)
         self.is_main = self.is_furniture = self.looks_like_furniture = self.has_title = False
         self.children: dict[str, Node] = {}
         self.n_alike: dict[str, int] = {}
@@ -136,7 +142,7 @@ class Page:
         if is_block:
             node = self._node_for(node, tag, names, attributes.get("role", ""))
             node.has_title = node.has_title or tag == "h1"
-        elif is_hidden or tag in _UNREAD or (not _FURNITURE_NAMES.isdisjoint(names) and not self._depth(("pre",))):
+        elif is_hidden or tag in _UNREAD or (_names_furniture(names) and not self._depth(("pre",))):
             is_hidden = True
         elif not self._depths.get(tag):
             return
@@ -145,20 +151,22 @@ class Page:
 
     def _node_for(self, parent: Node, tag: str, names: list[str], role: str) -> Node:
         """An element's node. Plain paragraphs, and plain structure inside an article, are their parent's text."""
-        is_outer_header = not parent.in_article and (tag == "header" or "header" in names)
         is_furniture = tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES
-        if not (names or role or is_furniture or tag == "form") and (tag in _FLOW or parent.in_article):
+        if not (names or role or is_furniture or tag in ("article", "form")) and (tag in _FLOW or parent.in_article):
             return parent
-        label = f"{tag}.{'.'.join(names)}"
+        style = label = f"{tag}.{'.'.join(names)}"
         if tag in _CONTAINERS:
-            parent.n_alike[label] = parent.n_alike.get(label, 0) + 1
-            label += f"[{min(parent.n_alike[label], _NUMBERED_SIBLINGS)}]"
+            parent.n_alike[style] = parent.n_alike.get(style, 0) + 1
+            label += f"[{min(parent.n_alike[style], _NUMBERED_SIBLINGS)}]"
         if label not in parent.children:
-            node = parent.children[label] = Node(parent, tag, label)
-            node.is_main = "main" in (tag, role)
-            node.in_article = parent.in_article or node.is_main or "article" in (tag, role)
-            node.is_furniture = is_furniture
-            node.looks_like_furniture = tag == "form" or is_outer_header or not _FURNITURE_NAMES.isdisjoint(names)
+            node = parent.children[label] = Node(parent, style, label)
+            node.is_main, node.is_furniture = "main" in (tag, role), is_furniture
+            node.in_article |= "article" in (tag, role)
+            node.in_landmark |= node.is_main or node.in_article
+            node.in_named_article |= node.in_landmark or not _ARTICLE_NAMES.isdisjoint(names)
+            is_site_header = "header" in (tag, *names) and not node.in_named_article
+            is_comment = tag == "article" and parent.in_article
+            node.looks_like_furniture = tag == "form" or is_site_header or is_comment or _names_furniture(names)
             self.nodes.append(node)
         return parent.children[label]
 
@@ -170,6 +178,10 @@ class Page:
         return totals
 
 
+def _names_furniture(names: list[str]) -> bool:
+    return not _FURNITURE_NAMES.isdisjoint(names) and _LAYOUT_NAMES.isdisjoint(names)
+
+
 def _described(raw_attributes: str) -> tuple[dict[str, str], list[str], bool]:
     """An element's attributes, the words of its id and classes, and whether it is hidden."""
     attributes = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(raw_attributes)}

@@ -96,11 +96,12 @@ def _possible_content(page: Page) -> set[Node]:
     n_cores = page.branch_totals({node: node.is_main or (node.in_article and node.has_title) for node in page.nodes})
     root, possible = page.nodes[0], {page.nodes[0]}
     for node in page.nodes[1:]:
-        is_wrapper = n_cores[node] or (n_titles[node] and 2 * n_chars[node] > n_chars[root] and not n_cores[root])
+        holds_page = n_chars[node] > n_chars[root] / 2 if n_titles[node] else n_chars[node] == n_chars[root]
+        is_wrapper = n_cores[node] or (holds_page and node.children and not n_cores[root])
         if node.parent in possible and not node.is_furniture and (is_wrapper or not node.looks_like_furniture):
             possible.add(node)
 
-    article = {node for node in possible if node.in_article}
+    article = {node for node in possible if node.in_landmark}
     is_sizeable = sum(node.n_chars for node in article) > _SIZEABLE_SHARE * sum(node.n_chars for node in possible)
     if is_sizeable or any(node.is_main or node.has_title for node in article):
         possible = article
@@ -108,7 +109,7 @@ def _possible_content(page: Page) -> set[Node]:
 
 
 def _is_link_list(node: Node) -> bool:
-    is_article_or_title = node.has_title or (node.in_article and not node.parent.in_article)
+    is_article_or_title = node.has_title or node.is_main or (node.in_article and not node.parent.in_article)
     return node.n_link_chars > _MOSTLY_LINKS * node.n_chars and not is_article_or_title
 
 
@@ -125,6 +126,31 @@ def _branch_importances(page: Page, known: dict[Node, _Importance]) -> dict[Node
     return branches
 
 
+def _lineage(node: Node) -> list[Node]:
+    """A node and its ancestors, from the node up."""
+    nodes = [node]
+    while nodes[-1].parent:
+        nodes.append(nodes[-1].parent)
+    return nodes
+
+
+def _article_root(page: Page, important: list[Node], known: dict[Node, _Importance]) -> Node:
+    """The least branch that joins the title with the longest text, and cuts neither an article nor a row of like parts.
+
+    What varies outside it, such as unmarked comments or teasers, is not the article.
+    """
+    titles = [node for node in important if node.has_title]
+    if not titles:
+        return page.nodes[0]
+    longest = max(important, key=lambda node: known[node].mean_chars)
+    n_joined = page.branch_totals(dict.fromkeys([*titles, longest], 1))
+    for node in _lineage(longest)[:-1]:
+        is_part = node.parent.in_article or node.parent.n_alike.get(node.style) != 1
+        if n_joined[node] == n_joined[page.nodes[0]] and not is_part:
+            return node
+    return page.nodes[0]
+
+
 def main_text(page: Page, tree: dict[int, _Importance], min_importance: float = MIN_IMPORTANCE) -> str:
     """A page's blocks without the branches below ``min_importance`` times that of its best sizeable node."""
     possible = _possible_content(page)
@@ -135,15 +161,18 @@ def main_text(page: Page, tree: dict[int, _Importance], min_importance: float =
     sizeable_chars = _SIZEABLE_SHARE * max(importance.mean_chars for importance in known.values())
     sizeable = (node for node in known if known[node].mean_chars >= sizeable_chars)
     core = max(sizeable, key=lambda node: known[node].content)
-    threshold, branches, kept = min_importance * known[core].content, _branch_importances(page, known), set()
-    while core:
-        kept.add(core)
-        core = core.parent
+    threshold, branches = min_importance * known[core].content, _branch_importances(page, known)
+    kept = set(_lineage(core))
     for node in page.nodes:
         if node.parent in kept and branches[node] >= threshold:
             kept.add(node)
-    wanted = {node for node in kept & possible if known[node].content >= threshold}
-    return "\n".join(text for node, text in page.blocks if node in wanted)
+    important = [node for node in known if node in kept and known[node].content >= threshold]
+    article = {_article_root(page, important, known)}
+    for node in page.nodes:
+        if node.parent in article:
+            article.add(node)
+    article.intersection_update(important)
+    return "\n".join(text for node, text in page.blocks if node in article)
 
 
 def extract_main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE) -> DataFrame:

@@ -36,6 +36,11 @@ def unmarked_page(article, visitors):
         ("<p hidden>x<p>a<span style='display: none'>x</span><button>x</button>b", "ab"),
         ("<p>a<span hidden>x<span>y</span>z</span>b", "ab"),
         ("<nav>m</nav><article><h1></h1></article><div>x</div>", ""),
+        ("<main><article><h1>T</h1><p>text<article>me too</article></article><section>no</section>", "T\ntext"),
+        ("<div class=a><div><h1>T</h1></div><div class=b>the text</div></div><div class=c>me too</div>", "T\nthe text"),
+        ("<div class=s><h1>T</h1><p>first part</div><div class=s>more</div>", "T\nfirst part\nmore"),
+        ("<header>site</header><div class=post><header><h1>T</h1></header><p>text</div>", "T\ntext"),
+        ("<form><nav>m</nav><p>text</form>", "text"),
         ("plain text", "plain text"),
         pytest.param("<div>" * 20_000 + "deep" + "<a b='" * 5000, "deep", id="deep and unclosed"),
     ],
