@@ -2,16 +2,23 @@
 
 Each stage takes what its predecessor kept, and all but the last return the columns they were given, whatever
 further ones those include. A null text is treated as empty and stays null. An empty table stays empty.
+
+    python corpus_pipeline.py <data folder> <new output folder>
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlake.llm.decontamination import drop_contaminated
 from roadlake.llm.near_duplicates import drop_near_duplicates
+from roadlake.llm.packing import assemble_sequences, cut_pieces, pack
 from roadlake.llm.pii import SpanClassifier, redact_personal_data
-from roadlake.llm.queries import corpus_table, packing_plan, toxicity_lexicon
+from roadlake.llm.queries import PACKING_TOKENIZER, corpus_table, packing_plan, toxicity_lexicon
+from roadlake.llm.tokenizing import tokenizer_file
 from roadlake.llm.toxicity import drop_toxic
-from roadlake.workspace import materialize
+from roadlake.session import build_session
+from roadlake.workspace import clear_scratch, materialize
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,9 +55,35 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is stored as Parquet and read back for the next."""
+def _apply(spark: SparkSession, stages: list[tuple], sf_dir: str) -> DataFrame:
     docs = corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is stored as Parquet and read back for the next."""
+    return _apply(spark, STAGES, sf_dir)
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Like ``run``, but write the sequences' ids to a new Parquet folder instead of giving the pieces' places."""
+    pieces = cut_pieces(_apply(spark, STAGES[:-1], sf_dir), tokenizer_file(PACKING_TOKENIZER))
+    assemble_sequences(pack(pieces)).write.parquet(output)
+
+
+def main() -> None:
+    """Write the sequences, and remove the run's intermediate tables."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("sf_dir", metavar="data_dir", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the sequences")
+    arguments, spark = parser.parse_args(), build_session()
+    try:
+        write_sequences(spark, **vars(arguments))
+    finally:
+        clear_scratch(spark)
+
+
+if __name__ == "__main__":
+    main()

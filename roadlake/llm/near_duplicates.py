@@ -193,8 +193,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
     A class holds all documents that a chain of links connects. Its representative is the one with the least
     ``doc_id``, which is also the ``class_id``; null ids come last, and equal ids go by the hashes of their texts.
-    Texts without a word match only their exact copies, and null is a copy of the empty text. Each repeated
-    document gets its own row.
+    Two classes share a ``class_id`` only if their representatives share an id. Texts without a word match only
+    their exact copies, and null is a copy of the empty text. Each repeated document gets its own row.
     """
     sketches = materialize(_sketches(docs, similarity))
     texts = _text_classes(docs, sketches, similarity)

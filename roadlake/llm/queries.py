@@ -21,6 +21,8 @@ from roadlake.llm.unigram import count_tokens, read_pieces
 from roadlake.sources.tables import table_path
 from roadlake.workspace import scratch_path
 
+PACKING_TOKENIZER = "word_bpe_49k.json"
+
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """A table of the data folder."""
@@ -57,7 +59,7 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_plan(docs: DataFrame) -> DataFrame:
     """The place of every piece of the documents in sequences of 2,048 tokens, with a checksum of its ids."""
-    pieces = cut_pieces(docs, tokenizer_file("word_bpe_49k.json"))
+    pieces = cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER))
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 

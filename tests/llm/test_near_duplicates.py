@@ -35,7 +35,7 @@ def expected(rows):
     return wanted
 
 
-@settings(deadline=None, max_examples=200)
+@settings(max_examples=200)
 @given(TEXTS, TEXTS)
 def test_similarity_follows_its_definition_and_the_bound_hides_no_link(one, other):
     shingles = Shingles.of(pa.array([one, other]), 5)

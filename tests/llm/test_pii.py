@@ -28,7 +28,7 @@ HARMLESS = ["4111 1111 1111 1112 and 1.2.3.456", "The Green Valley opened on 01/
 HARMLESS.append("1" * 30_000)
 
 
-@settings(max_examples=600, deadline=None)
+@settings(max_examples=600)
 @given(st.lists(st.sampled_from(PARTS), max_size=16).map("".join))
 def test_base_spans_follow_their_patterns(text):
     found = [span for kind in BASE_KINDS for span in candidates(text, kind)]

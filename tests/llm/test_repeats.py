@@ -20,7 +20,7 @@ def expected(rows, width):
     return Counter((*size, *rest) for size, rest in zip(sizes, results, strict=True))
 
 
-@settings(deadline=None, max_examples=300)
+@settings(max_examples=300)
 @given(st.lists(st.tuples(st.text("a\0", min_size=8, max_size=24), st.integers(1, 2)), min_size=1, max_size=5))
 def test_the_scan_finds_every_maximal_repeat_with_all_occurrences(segments):
     places = defaultdict(list)

@@ -19,7 +19,7 @@ def encoder(name):
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-@settings(deadline=None, max_examples=400)
+@settings(max_examples=400)
 @given(st.lists(st.lists(st.sampled_from(PARTS), max_size=20).map("".join) | st.text(), min_size=1, max_size=6))
 def test_encoding_word_by_word_equals_encoding_whole_texts(name, texts):
     ids, lengths = encoder(name).encode(pa.array(texts))
