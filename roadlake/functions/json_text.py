@@ -25,8 +25,11 @@ _GAP = f"[{WHITE_SPACE}]*+"
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 # A quote right after a letter is neither escaped nor opens a string, so with a colon it ends a key.
 _NUMBER_AFTER_KEY = rf'"(?<=\w"){_GAP}:{_GAP}({_NUMBER})'
-# Text that opens with a brace and ends at the first closing one has no inner object and nothing trailing.
-_ONE_PAIR_OF_BRACES = rf"^{_GAP}\x7B[^\x7D]*+\x7D{_GAP}\z"
+# Text that opens with a brace and ends at the first closing bracket has no inner value and nothing trailing.
+_ONE_PAIR_OF_BRACES = rf"^{_GAP}\x7B[^\x5D\x7D]*+\x7D{_GAP}\z"
+# Nested numbers pass the parser as strings that begin with this code point, which Unicode keeps for such uses.
+_NUMBER_MARK = "﷐"
+_NEXT_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)({_NUMBER})'
 
 
 def trim_white_space(text: Column) -> Column:
@@ -48,7 +51,7 @@ def _parse(text: Column, keys: Sequence[str]) -> Column:
 def json_fields(text: Column, keys: Sequence[str]) -> Column:
     """A struct with the text of some top-level keys, or null unless the text is exactly one JSON object.
 
-    Numbers keep the form they were written in, and nested values become compact JSON.
+    Numbers keep the form they were written in, also inside nested values, which become compact JSON.
     """
     exact = _parse(F.regexp_replace(text, _NUMBER_AFTER_KEY, '":"$1"') if keys else text, keys)
 
@@ -56,18 +59,18 @@ def json_fields(text: Column, keys: Sequence[str]) -> Column:
         return F.json_array_length(F.concat(F.lit("["), text, F.lit(ending)))
 
     def restore_nested(parses: Column) -> Column:
-        # Putting numbers in quotes also reaches into nested objects, so these are taken from a plain parse.
+        marked = parses["marked"]
+        unmarked = {key: F.regexp_replace(marked[key], f'"{_NUMBER_MARK}([^"]*)"', "$1") for key in [*keys, _BROKEN]}
         values = [
-            F.when(F.left(parses["plain"][key], F.lit(1)).isin(*"[{"), parses["plain"][key])
-            .otherwise(parses["exact"][key])
-            .alias(key)
-            for key in [*keys, _BROKEN]
+            F.when(F.left(marked[key], F.lit(1)).isin(*"[{"), nested).otherwise(parses["exact"][key]).alias(key)
+            for key, nested in unmarked.items()
         ]
-        return F.when(parses["plain"].isNotNull(), F.struct(*values))
+        return F.when(marked.isNotNull() & parses["exact"].isNotNull(), F.struct(*values))
 
     # The parser reaches what is appended only if nothing follows the text's first value.
     is_one_object = trim_white_space(text).startswith("{") & (n_values("]") == 1) & (n_values(",0]") == 2)
-    parses = F.struct(exact.alias("exact"), _parse(text, keys).alias("plain"))
+    marked_text = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"') if keys else text
+    parses = F.struct(exact.alias("exact"), _parse(marked_text, keys).alias("marked"))
     return F.when(text.rlike(_ONE_PAIR_OF_BRACES), exact).when(is_one_object, _once(parses, restore_nested))
 
 

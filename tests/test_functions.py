@@ -113,6 +113,10 @@ def test_json_values_keep_their_written_form(spark):
         '{"an":"x\\":1.50}"}': 'x":1.50}',
         '{"an":":1.50"}': ":1.50",
         '{"an": {"an": 1, "b": [2, "c"]}}': '{"an":1,"b":[2,"c"]}',
+        '{"an":[1.50, 1e2, "3.0", {"k1": -0.0}]}': '[1.50,1e2,"3.0",{"k1":-0.0}]',
+        '{"an":[1.50]}': "[1.50]",
+        '{"an":[01]}': "unreadable",
+        '{"an":{1:2}}': "unreadable",
         '{"x":{"an":2},"an":1.50}': "1.50",
         '{"an":NaN}': "unreadable",
         '{"an":1}] {"an":2}': "unreadable",
