@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from roadlake.operators import centres
 from roadlake.operators.components import connected_components
 from roadlake.operators.hotspots import hotspot_regions
+from roadlake.operators.joins import ROWS_PER_TASK_SETTING
 from roadlake.operators.neighbourhoods import density_clusters, precursors_nearby
 from roadlake.operators.proximity import within_reach
-from tests.helpers import accidents_of, assert_same_rows, frame, rows_of
+from tests.helpers import accidents_of, assert_same_rows, frame, rows_of, with_settings
 
 METRE = 180 / math.pi / 6_371_000
 
@@ -86,6 +87,29 @@ def test_a_crowd_wholly_in_reach_is_counted_without_pairs(spark):
     assert rows_of(found.groupBy("n").count()) == [(20_000, 20_000)]
 
 
+def test_the_visitors_of_a_popular_place_are_spread_over_tasks(spark):
+    position = ["if(id % 3 = 0, 40D, id * 80 + 40D) AS x", "40D AS y", "40D AS z"]
+    probes = spark.range(0, 2400, numPartitions=8).selectExpr("id", *position)
+    points = probes.drop("id").distinct().withColumn("weight", F.lit(1))
+    small_tasks = {
+        ROWS_PER_TASK_SETTING: "100",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with with_settings(spark, small_tasks):
+        found = within_reach(probes, points, 10, [], [], {"weight": F.sum})
+        tasks = rows_of(found.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("id") % 3 == 0)))
+    assert sum(n_hot for _, n_hot in tasks) == 800 and max(n_hot for _, n_hot in tasks) <= 400
+
+
+def test_a_graph_too_large_for_one_task_is_contracted_first(spark):
+    chain = spark.range(400).selectExpr("id AS a", "id + 1 AS b")
+    star = spark.range(1001, 1301).selectExpr("1000L AS a", "id AS b")
+    with with_settings(spark, {ROWS_PER_TASK_SETTING: "150"}):
+        components = connected_components(chain.union(star)).groupBy("component")
+    assert_same_rows(components.agg(F.min("node"), F.count("*")).drop("component"), [(0, 401), (1000, 301)])
+
+
 def test_components_of_long_chains_and_a_star(spark):
     edges = [(at, at + 1) for at in range(3000) if at != 999] + [(-1, -at) for at in range(2, 500)] + [(9999, 9999)]
     labelled = connected_components(frame(spark, {"a": "bigint", "b": "bigint"}, edges))
