@@ -1,6 +1,7 @@
 """Tokenizing whole texts at the cost of their distinct words."""
 
 import os
+import re
 from collections.abc import Callable
 from pathlib import Path
 
@@ -15,10 +16,13 @@ from roadlake.llm.batches import bounds_of, cut_bytes, per_worker, raw_bytes
 PORTION_BYTES = 6 << 20
 
 _MEMO_BYTES = 64 << 20
-_WORDS_PER_CALL = 2000
+_WORDS_AT_ONCE = 500
 # In UTF-8, every white space beyond ASCII has one of these as its second last byte.
 _BEFORE_END_OF_WIDE_SPACE = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
-_PROBE = "It's  a\n\n word-by-word\tprobe: 12 345 cafés. \n"
+_LATIN_LETTERS = "".join(chr(code) for code in range(256) if chr(code).isalpha())
+_PLAIN_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
+_IS_ASCII_LETTER = np.array([byte < 128 and chr(byte).isalpha() for byte in range(256)])
+_PROBE = f"It's  a\n\n word-by-word\tprobe, or test: 12 345 cafés... {_LATIN_LETTERS} \n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -52,12 +56,14 @@ class WordMemo:
 
 
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Cut between texts, and before each space or line end that certainly follows no other white space."""
+    """Cut between texts, before white space that surely follows none, and between a letter and a comma or stop."""
     gaps = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
     last, second_last = data[gaps - 1], data[gaps - 2]
     may_follow_space = (last <= ord(" ")) | ((last >= 0x80) & np.isin(second_last, _BEFORE_END_OF_WIDE_SPACE))
+    marks = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord("."))) + 1
     is_bound = np.zeros(len(data) + 1, bool)
     is_bound[gaps[~may_follow_space]] = True
+    is_bound[marks[_IS_ASCII_LETTER[data[marks - 1]]]] = True
     is_bound[text_bounds] = True
     return np.flatnonzero(is_bound)
 
@@ -65,26 +71,45 @@ def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
 class TextEncoder:
     """Gives the ids that the ``tokenizers`` library gives for whole texts, but asks it only about new words.
 
-    That is exact for tokenizers whose tokens never reach from a word into the white space after it.
+    That is exact for tokenizers whose tokens never reach from a word into the white space or punctuation after it.
     """
 
     def __init__(self, definition: str, end_id: int):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer, self._end_id = Tokenizer.from_str(definition), end_id
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._id_type = pa.uint16() if max(self._tokenizer.get_vocab_size(), end_id) < 1 << 16 else pa.uint32()
+        self._spellings = self._plain_spellings()
         self._memo = WordMemo(self._encode_words)
         if self.encode(pa.array([_PROBE]))[0][:-1].tolist() != self._encode_words([_PROBE])[0].as_py():
-            raise ValueError("this tokenizer does not split texts at white space")
+            raise ValueError("this tokenizer cannot be applied word by word")
+
+    def _plain_spellings(self) -> dict[int, str] | None:
+        """How the model spells each Latin letter and a leading space, if a word of these is always one pre-token."""
+
+        def pre_tokens(text: str) -> list[str]:
+            normal = text if self._tokenizer.normalizer is None else self._tokenizer.normalizer.normalize_str(text)
+            return [piece for piece, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if self._tokenizer.pre_tokenizer is None or any(_PLAIN_WORD.fullmatch(token.content) for token in added):
+            return None
+        spellings = {ord(character): "".join(pre_tokens(character)) for character in f" {_LATIN_LETTERS}"}
+        holds = all(pre_tokens(word) == [word.translate(spellings)] for word in (_LATIN_LETTERS, f" {_LATIN_LETTERS}"))
+        return spellings if holds else None
 
     def _encode_words(self, words: list[str]) -> pa.Array:
-        parts = [pa.array([], pa.list_(self._id_type))]
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some_words = words[first : first + _WORDS_PER_CALL]
-            encodings = self._tokenizer.encode_batch_fast(some_words, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], pa.list_(self._id_type)))
-        return pa.concat_arrays(parts)
+        """Plain words go straight to the tokenizer's model, which takes a third of the time of its whole pipeline."""
+        tokenize, spellings = self._tokenizer.model.tokenize, self._spellings
+
+        def ids(word: str) -> list[int]:
+            if spellings and _PLAIN_WORD.fullmatch(word):
+                return [token.id for token in tokenize(word.translate(spellings))]
+            return self._tokenizer.encode(word, add_special_tokens=False).ids
+
+        firsts = range(0, len(words) + 1, _WORDS_AT_ONCE)
+        lists = pa.list_(self._id_type)
+        return pa.concat_arrays([pa.array(map(ids, words[at : at + _WORDS_AT_ONCE]), lists) for at in firsts])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each text closed by the end id, and how many each text has."""

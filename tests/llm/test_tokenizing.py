@@ -10,7 +10,7 @@ from roadlake.llm.tokenizing import TextEncoder, WordMemo, tokenizer_file
 from tests.llm.brute_force import token_ids
 
 SPACES = [chr(code) for code in range(0x3001) if chr(code).isspace()]
-PARTS = [*SPACES, *" " * 12, *"\n" * 4, *"aZé'sΣ1.", "́", "᠎", "😀", "漢", "<|endoftext|>", "'ll"]
+PARTS = [*SPACES, *" " * 12, *"\n" * 4, *"aaZéÉßµ'sΣ1.,", "́", "᠎", "😀", "漢", "<|endoftext|>", "'ll"]
 
 
 @cache
