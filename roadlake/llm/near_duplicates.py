@@ -71,7 +71,8 @@ def _members(texts: DataFrame) -> DataFrame:
     banded = texts.select("node", F.explode("buckets").alias("bucket"))
     buckets = banded.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
     shared = materialize(buckets.where(F.col("size") > 1))
-    return materialize(join_salted(banded, shared.drop("size"), ["bucket"], "inner", shared.drop("leader")))
+    leaders = shared.drop("size").hint("merge")
+    return materialize(join_salted(banded, leaders, ["bucket"], "inner", shared.drop("leader")))
 
 
 def _with_blocks(nodes: DataFrame, group: str, similarity: Similarity) -> DataFrame:
