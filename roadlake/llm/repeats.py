@@ -11,6 +11,7 @@ same steps again, cut into single windows, each of which is its own anchor.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,10 @@ MIN_REPEAT_BYTES = 200
 VARIANTS_PER_ARRAY = 2000
 
 _PORTION_BYTES = 1 << 20
+_VARIANTS_AT_ONCE = 500
 _VARIANT = ["anchor", "variant"]
 _SEGMENT = "id_key long, text_key long, copies int, at int, size int, anchor long, variant long, weight int"
+_FOUND = "anchor long, variant long, start long, end long, group_id long"
 _SPANS = "array<struct<start: long, end: long>>"
 
 # Tells, of the segments in a suffix array, the columns owner, start, end and group of some spans.
@@ -49,6 +52,35 @@ def _every_occurrence(array: EnhancedSuffixArray) -> Iterator[tuple[np.ndarray,
         yield owners, starts, starts + length, group.view(np.int64)
 
 
+def _cut(min_bytes: int, anchor_bytes: int, batches):
+    for texts in in_portions(batches, "data", _PORTION_BYTES):
+        data, bounds = raw_bytes(texts["data"])
+        owners, starts, ends, anchors = cut_segments(data, bounds, min_bytes, anchor_bytes)
+        text, variants, doubled = data.tobytes(), [], []
+        for start, end in zip(starts.tolist(), ends.tolist(), strict=True):
+            segment = text[start:end]
+            variants.append(xxh3_64_intdigest(segment))
+            doubled.append(may_repeat_itself(segment, min_bytes))
+        yield pa.record_batch(
+            {
+                **{name: texts[name].take(owners) for name in (*ROW_KEY, "copies")},
+                "at": (starts - bounds[owners]).astype(np.int32),
+                "size": (ends - starts).astype(np.int32),
+                "anchor": anchors.view(np.int64),
+                "variant": np.array(variants, np.uint64).view(np.int64),
+                "weight": texts["copies"].to_numpy()[owners] + np.array(doubled, np.int32),
+            }
+        )
+
+
+def _scan(min_bytes: int, report: _Report, batches):
+    for variants in whole_groups(batches, "anchor", _VARIANTS_AT_ONCE):
+        array = EnhancedSuffixArray(variants["data"], variants["copies"].to_numpy(), min_bytes)
+        for owners, *spans in report(array):
+            keys = variants.select(_VARIANT).take(owners).columns
+            yield pa.record_batch([*keys, *spans], [*_VARIANT, "start", "end", "group_id"])
+
+
 @dataclass(frozen=True)
 class _Search:
     min_bytes: int
@@ -56,36 +88,9 @@ class _Search:
     variants_per_array: int
     report: _Report
 
-    def _cut(self, batches):
-        for texts in in_portions(batches, "data", _PORTION_BYTES):
-            data, bounds = raw_bytes(texts["data"])
-            owners, starts, ends, anchors = cut_segments(data, bounds, self.min_bytes, self.anchor_bytes)
-            text, variants, doubled = data.tobytes(), [], []
-            for start, end in zip(starts.tolist(), ends.tolist(), strict=True):
-                segment = text[start:end]
-                variants.append(xxh3_64_intdigest(segment))
-                doubled.append(may_repeat_itself(segment, self.min_bytes))
-            yield pa.record_batch(
-                {
-                    **{name: texts[name].take(owners) for name in (*ROW_KEY, "copies")},
-                    "at": (starts - bounds[owners]).astype(np.int32),
-                    "size": (ends - starts).astype(np.int32),
-                    "anchor": anchors.view(np.int64),
-                    "variant": np.array(variants, np.uint64).view(np.int64),
-                    "weight": texts["copies"].to_numpy()[owners] + np.array(doubled, np.int32),
-                }
-            )
-
-    def _scan(self, batches):
-        for variants in whole_groups(batches, "anchor", self.variants_per_array // 4):
-            array = EnhancedSuffixArray(variants["data"], variants["copies"].to_numpy(), self.min_bytes)
-            for owners, *spans in self.report(array):
-                keys = variants.select(_VARIANT).take(owners).columns
-                yield pa.record_batch([*keys, *spans], [*_VARIANT, "start", "end", "group_id"])
-
     def _candidates(self, texts: DataFrame) -> DataFrame:
         """The segments whose anchor is not unique."""
-        segments = materialize(texts.mapInArrow(self._cut, _SEGMENT))
+        segments = materialize(texts.mapInArrow(partial(_cut, self.min_bytes, self.anchor_bytes), _SEGMENT))
         weights = segments.groupBy("anchor").agg(F.sum("weight").alias("weight"))
         shared = materialize(weights.where(F.col("weight") > 1))
         return materialize(join_salted(segments.drop("weight"), shared.drop("weight"), ["anchor"], "left_semi", shared))
@@ -106,7 +111,7 @@ class _Search:
         filled = _with_bytes(crowded.attach(variants, ["anchor"]), fetch)
 
         ordered = filled.where(F.col("is_crowded").isNull()).repartition("anchor").sortWithinPartitions("anchor")
-        found = ordered.mapInArrow(self._scan, "anchor long, variant long, start long, end long, group_id long")
+        found = ordered.mapInArrow(partial(_scan, self.min_bytes, self.report), _FOUND)
         if crowded.n_rows:
             rest = filled.where("is_crowded").select(*_VARIANT, "copies", "data").toDF(*ROW_KEY, "copies", "data")
             by_window = replace(self, anchor_bytes=self.min_bytes)

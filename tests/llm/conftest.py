@@ -1,5 +1,22 @@
+from types import FunctionType
+
+import pytest
 from hypothesis import HealthCheck, settings
+from pyspark import cloudpickle
 
 # Generated cases share the machine with Spark, so their timing says nothing; fixed seeds make failures repeatable.
 settings.register_profile("corpus", deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow])
 settings.load_profile("corpus")
+
+
+@pytest.fixture(autouse=True)
+def tasks_bring_all_their_code(monkeypatch):
+    """Fail on any task that would have to import the library, which executors need not have."""
+    reduce = cloudpickle.Pickler.reducer_override
+
+    def checked(pickler, value):
+        if isinstance(value, FunctionType | type) and (value.__module__ or "").startswith("roadlake"):
+            assert value.__module__.startswith(("roadlake.llm", "roadlake.operators.components")), value
+        return reduce(pickler, value)
+
+    monkeypatch.setattr(cloudpickle.Pickler, "reducer_override", checked)
