@@ -11,7 +11,7 @@ from roadlake.operators.groups import group_counts
 from roadlake.operators.yearly_files import FILE_PATTERN
 from roadlake.schema import SOURCE_NAMES
 from roadlake.sources.delimited import read_delimited, read_mixed_delimited, write_delimited
-from roadlake.sources.editions import current_edition, new_edition
+from roadlake.sources.editions import Output, current_edition, new_edition
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +28,7 @@ class ConsolidationReport(NamedTuple):
 def quarantine_lines(rejected: DataFrame, quarantine: str) -> DataFrame:
     """Store rejected ``lines``, and their ``counts`` per file and reason; give the stored lines."""
     spark, reader = rejected.sparkSession, rejected.sparkSession.read.schema(rejected.schema)
-    with new_edition(spark, quarantine, "quarantined lines") as folder:
+    with new_edition(spark, quarantine, Output.QUARANTINED_LINES) as folder:
         rejected.write.parquet(f"{folder}/lines")
         group_counts(reader.parquet(f"{folder}/lines"), ["file_name", "reason"]).write.json(f"{folder}/counts")
     return reader.parquet(f"{current_edition(spark, quarantine)}/lines")

@@ -10,8 +10,9 @@ from roadlake.operators.audit import audit_batch_log
 from roadlake.operators.merge import keep_best_copies
 from roadlake.operators.messages import encode_json
 from roadlake.sources.delimited import read_cleaned
+from roadlake.sources.editions import Output
 from roadlake.sources.topics import Topic
-from roadlake.sources.zones import RAW_ZONE, read_partitioned, read_raw_zone, replacing, write_partitioned
+from roadlake.sources.zones import read_partitioned, read_raw_zone, replacing, write_partitioned
 from roadlake.streaming.landing import RawZoneLoader, copy_position
 
 log = logging.getLogger(__name__)
@@ -69,7 +70,7 @@ def repair_raw_zone(spark: SparkSession, raw: DataFrame | str, repaired: str) ->
     Both may have one path: the old files are then only read, and the new zone becomes an edition beside them.
     """
     kept = keep_best_copies(read_raw_zone(spark, raw) if isinstance(raw, str) else raw)
-    with replacing(kept, repaired, RAW_ZONE) as folder:
+    with replacing(kept, repaired, Output.RAW_ZONE) as folder:
         log.info("kept %d rows", write_partitioned(kept, folder, ["year"]))
         if isinstance(raw, str):
             copy_position(spark, raw, folder)

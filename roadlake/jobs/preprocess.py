@@ -12,7 +12,7 @@ from roadlake.operators.encode import Vocabulary, index_categories, one_hot, voc
 from roadlake.operators.fill_values import CONSTANT_FILLS, FillValues, zone_sums_and_categories
 from roadlake.operators.records import restore_types, with_hour
 from roadlake.schema import ONE_HOT_FIELDS, PARTITION_COLUMNS, PROCESSED_TYPES
-from roadlake.sources.editions import current_edition
+from roadlake.sources.editions import Output, current_edition
 from roadlake.sources.zones import read_raw_zone, replace_table, replacing, write_partitioned
 
 log = logging.getLogger(__name__)
@@ -44,7 +44,7 @@ def build_processed_zone(
     fill_values = FillValues.from_sums(sums)
     filled = fill_values.apply(typed, constants=constants)
     add_features = partial(with_features, vocabulary=vocabulary_of(categories, ONE_HOT_FIELDS))
-    with replacing(typed, processed, "processed zone") as folder:
+    with replacing(typed, processed, Output.PROCESSED_ZONE) as folder:
         n_written = write_partitioned(filled, folder, PARTITION_COLUMNS, widen=add_features)
         report = PreprocessReport(fill_values.n_rows, n_written)
         require_equal_counts(**report._asdict())

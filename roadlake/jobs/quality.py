@@ -16,7 +16,7 @@ from roadlake.operators.sketches import distinct_sketches, roll_up_sketches
 from roadlake.schema import KEY_COLUMNS, PARTITION_COLUMNS
 from roadlake.sources import files
 from roadlake.sources.delimited import read_cleaned
-from roadlake.sources.editions import new_edition
+from roadlake.sources.editions import Output, new_edition
 from roadlake.sources.zones import replace_table
 from roadlake.workspace import materialize
 
@@ -46,7 +46,7 @@ def explore(
         "sample_rows": [row.asDict() for row in stringify(preview(accidents, accidents.columns[0])).collect()],
         "accidents_per_hour": dict(sorted(hours)),
     }
-    with new_edition(spark, report, "report") as folder:
+    with new_edition(spark, report, Output.REPORT) as folder:
         files.create_json(spark, f"{folder}/report.json", summary)
     return statistics
 

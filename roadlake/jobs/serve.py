@@ -16,7 +16,7 @@ from roadlake.operators.records import with_hour
 from roadlake.schema import NARROW_COLUMNS, PARTITION_COLUMNS, PROCESSED_TYPES
 from roadlake.session import tuned
 from roadlake.sources import bulk, catalog, files
-from roadlake.sources.editions import new_edition
+from roadlake.sources.editions import Output, new_edition
 from roadlake.sources.search_service import ACCEPTED, SearchService, ensure_index, send_batches
 from roadlake.sources.zones import read_partitioned, read_processed_zone, replace_table, write_partitioned
 from roadlake.workspace import materialize
@@ -96,7 +96,7 @@ def export_documents(
         seen, F.count("*").alias("n_read"), F.count_if(is_valid_point()).alias("n_valid")
     )
     entry = bulk.index_entry(index, F.col("num_acc"), F.struct("*"))
-    with new_edition(spark, batches_folder(export), "bulk batches") as folder:
+    with new_edition(spark, batches_folder(export), Output.BULK_BATCHES) as folder:
         bulk.write_batches(tuned(to_documents(rows), _TASKS_BY_BYTES), entry, folder, batch_size)
     n_read, n_valid = seen.get["n_read"], seen.get["n_valid"]
     report = ExportReport(n_read, n_read - n_valid, n_valid)
@@ -119,7 +119,7 @@ def export_changes(changes: DataFrame, export: str, index: str = INDEX_NAME) ->
         .otherwise(bulk.delete_entry(index, doc_id))
     )
     counts = dict(changes.groupBy("index_action").count().collect())
-    with new_edition(changes.sparkSession, batches_folder(export), "bulk batches") as folder:
+    with new_edition(changes.sparkSession, batches_folder(export), Output.BULK_BATCHES) as folder:
         bulk.write_batches(with_location(with_hour(changes)), entry, folder)
         files.create_json(changes.sparkSession, f"{folder}/_counts.json", counts)
     log.info("index actions: %s", counts)
@@ -145,6 +145,6 @@ def load_search_service(
 def refresh_dashboard(processed: DataFrame, output: str) -> DataFrame:
     """Store the data of the three dashboard panels in place of the earlier data, and give what was stored."""
     panels = dashboard_panels(processed)
-    with new_edition(processed.sparkSession, output, "dashboard") as folder:
+    with new_edition(processed.sparkSession, output, Output.DASHBOARD) as folder:
         write_partitioned(panels, folder, ["panel"])
     return read_partitioned(processed.sparkSession, output, dict(panels.dtypes))

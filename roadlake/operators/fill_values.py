@@ -16,7 +16,7 @@ from roadlake.operators.impute import UNKNOWN, impute_constants
 from roadlake.operators.joins import Lookup
 from roadlake.operators.ranking import most_frequent
 from roadlake.sources import files
-from roadlake.sources.editions import current_edition, new_edition
+from roadlake.sources.editions import Output, current_edition, new_edition
 from roadlake.workspace import materialize
 
 # What a missing address and a missing commune become.
@@ -109,7 +109,7 @@ class FillValues:
     def save(self, output: str) -> None:
         """Store the values for later jobs, in place of the output's earlier ones."""
         spark = self.departments.table.sparkSession
-        with new_edition(spark, output, "fill values") as folder:
+        with new_edition(spark, output, Output.FILL_VALUES) as folder:
             self.departments.table.write.parquet(f"{folder}/departments")
             files.create_json(spark, f"{folder}/overall.json", self.overall)
 

@@ -9,10 +9,10 @@ from roadlake.operators import audit
 from roadlake.operators.messages import decode_json
 from roadlake.plans.common import message_topic, messages_to_decode
 from roadlake.schema import FIELD_TYPES, FIELDS, SOURCE_NAMES, ddl
-from roadlake.sources.editions import new_edition
+from roadlake.sources.editions import Output, new_edition
 from roadlake.sources.tables import read_table
 from roadlake.sources.topics import FolderTopic
-from roadlake.sources.zones import RAW_ZONE, write_partitioned
+from roadlake.sources.zones import write_partitioned
 from roadlake.streaming.landing import RawZoneLoader
 from roadlake.workspace import scratch_path
 
@@ -43,7 +43,7 @@ def reload_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts per year of a copy of the raw zone, after its content has been replaced by the whole topic."""
     raw = scratch_path(spark, "raw")
     earlier = read_table(spark, data_dir, "raw_zone").select(*FIELDS, F.col("folder_year").alias("year"))
-    with new_edition(spark, raw, RAW_ZONE) as folder:
+    with new_edition(spark, raw, Output.RAW_ZONE) as folder:
         write_partitioned(earlier, folder, ["year"])
     loader = RawZoneLoader(spark, message_topic(data_dir), raw)
     loader.reload()

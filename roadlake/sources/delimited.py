@@ -10,7 +10,7 @@ from roadlake.functions.text import matches_glob, to_latin1_characters
 from roadlake.operators.yearly_files import FILE_PATTERN, YearlyFiles
 from roadlake.schema import CLEANED_TYPES, SOURCE_NAMES, ddl
 from roadlake.session import ALL_CORES_WRITE, COMPILABLE_METHODS, ONE_LISTING_JOB, in_session, tuned, tuned_session
-from roadlake.sources.editions import current_edition
+from roadlake.sources.editions import Output, current_edition
 from roadlake.sources.zones import replacing
 from roadlake.workspace import counting
 
@@ -50,7 +50,7 @@ def read_delimited(spark: SparkSession, path: str, columns: Sequence[str] | None
 def write_delimited(rows: DataFrame, output: str) -> int:
     """Replace an output with quoted CSV, with ``?`` for what Latin-1 lacks; give the row count."""
     written, n_rows = counting(rows)
-    with replacing(rows, output, "CSV") as folder:
+    with replacing(rows, output, Output.CSV) as folder:
         tuned(written, COMPILABLE_METHODS).write.mode("append").options(**DIALECT, quoteAll=True).csv(folder)
     return n_rows()
 

@@ -10,6 +10,7 @@ import logging
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from enum import Enum
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -20,8 +21,26 @@ log = logging.getLogger(__name__)
 
 _EDITION = re.compile(r"/edition-([0-9]+)$")
 _MARKER = "_edition.json"
+_BOOKKEEPING = (_MARKER, "_SUCCESS", "_temporary")
+
+
+class Output(Enum):
+    """The kinds of output, each with a pattern for the names that it puts into its folder."""
+
+    TABLE = r"part-.*\.parquet"
+    CSV = r"part-.*\.csv"
+    BULK_BATCHES = r"part-.*\.txt|_counts\.json"
+    RAW_ZONE = r"year=.*|_landing"
+    PROCESSED_ZONE = r"an=.*"
+    DASHBOARD = r"panel=.*"
+    QUARANTINED_LINES = r"lines|counts"
+    FILL_VALUES = r"departments|overall\.json"
+    MODEL = r"model|encoding|classifier\.json|scores\.json"
+    REPORT = r"report\.json"
+
+
 # By folder and kind of output: the entries that this process made there, each as it left them.
-_own_entries: dict[tuple[str, str], dict[str, tuple]] = {}
+_own_entries: dict[tuple[str, Output], dict[str, tuple]] = {}
 
 
 def _highest_number(spark: SparkSession, output: str, having: str = "") -> int:
@@ -47,7 +66,7 @@ def output_of(path: str) -> str:
     return _EDITION.sub("", path)
 
 
-def _still_own(spark: SparkSession, folder: str, kind: str) -> set[str]:
+def _still_own(spark: SparkSession, folder: str, kind: Output) -> set[str]:
     """The entries of a folder that this process made, and that nobody has touched since."""
     made = _own_entries.get((files.qualified(spark, folder), kind), {})
     present = made.keys() & files.list_entries(spark, folder)
@@ -55,19 +74,20 @@ def _still_own(spark: SparkSession, folder: str, kind: str) -> set[str]:
 
 
 @contextmanager
-def adding_to(spark: SparkSession, folder: str, kind: str) -> Iterator[None]:
+def adding_to(spark: SparkSession, folder: str, kind: Output) -> Iterator[None]:
     """Note the entries that the block adds to a folder as this process's own, which ``new_edition`` may replace."""
     foreign = files.list_entries(spark, folder) - _still_own(spark, folder, kind)
     try:
         yield
     finally:
-        made = files.list_entries(spark, folder) - foreign
+        added = files.list_entries(spark, folder) - foreign
+        made = [name for name in added if name in _BOOKKEEPING or re.fullmatch(kind.value, name)]
         fingerprints = {name: files.fingerprint(spark, f"{folder}/{name}") for name in made}
         _own_entries[files.qualified(spark, folder), kind] = fingerprints
 
 
 @contextmanager
-def new_edition(spark: SparkSession, output: str, kind: str, is_also_input: bool = False) -> Iterator[str]:
+def new_edition(spark: SparkSession, output: str, kind: Output, is_also_input: bool = False) -> Iterator[str]:
     """An empty or absent folder to append to, which is the output's content when the block ends without an error."""
     present = files.list_entries(spark, output)
     own = set() if is_also_input else _still_own(spark, output, kind)

@@ -10,11 +10,9 @@ from pyspark.sql import functions as F
 from roadlake.schema import PROCESSED_TYPES, RAW_TYPES, ddl
 from roadlake.session import ALL_CORES_WRITE, COMPILABLE_METHODS, ONE_LISTING_JOB, in_session, tuned, tuned_session
 from roadlake.sources import files
-from roadlake.sources.editions import current_edition, new_edition
+from roadlake.sources.editions import Output, current_edition, new_edition
 from roadlake.workspace import counting
 
-RAW_ZONE = "raw zone"
-
 # A file stream skips files that look old; a copy that kept its date must not be lost to that.
 _ANY_AGE = "36500d"
 # Enough shuffle partitions for a hot key to have one nearly to itself; Spark merges the others again.
@@ -28,7 +26,7 @@ def _reads_from(rows: DataFrame, folder: str) -> bool:
     return any(unquote(urlsplit(path).path).startswith(inside) for path in rows.inputFiles())
 
 
-def replacing(rows: DataFrame, output: str, kind: str) -> AbstractContextManager[str]:
+def replacing(rows: DataFrame, output: str, kind: Output) -> AbstractContextManager[str]:
     """``new_edition`` for an output that these rows, which may come from it, are to replace."""
     spark = rows.sparkSession
     return new_edition(spark, output, kind, is_also_input=files.exists(spark, output) and _reads_from(rows, output))
@@ -36,7 +34,7 @@ def replacing(rows: DataFrame, output: str, kind: str) -> AbstractContextManager
 
 def replace_table(rows: DataFrame, output: str) -> DataFrame:
     """Make the rows the new edition of an unpartitioned table, and give them as stored."""
-    with replacing(rows, output, "table") as folder:
+    with replacing(rows, output, Output.TABLE) as folder:
         rows.write.mode("append").parquet(folder)
     return read_partitioned(rows.sparkSession, output, dict(rows.dtypes))
 

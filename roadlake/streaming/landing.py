@@ -21,9 +21,9 @@ from roadlake.operators.records import normalize_records
 from roadlake.schema import MESSAGE_ID, MESSAGE_TYPES, RAW_TYPES, ddl
 from roadlake.session import tuned
 from roadlake.sources import files
-from roadlake.sources.editions import adding_to, current_edition, new_edition
+from roadlake.sources.editions import Output, adding_to, current_edition, new_edition
 from roadlake.sources.topics import Topic
-from roadlake.sources.zones import RAW_ZONE, read_partitioned, read_raw_zone, write_partitioned
+from roadlake.sources.zones import read_partitioned, read_raw_zone, write_partitioned
 from roadlake.streaming.sinks import append_stream, drain_stream, write_batch
 from roadlake.workspace import materialize
 
@@ -132,12 +132,12 @@ class RawZoneLoader:
 
     def land(self) -> list[BatchReport]:
         """Append the messages not yet landed, each under its own year, and stop."""
-        with adding_to(self._spark, self._raw, RAW_ZONE):
+        with adding_to(self._spark, self._raw, Output.RAW_ZONE):
             return self._land_in(current_edition(self._spark, self._raw))
 
     def reload(self) -> list[BatchReport]:
         """Replace the zone's content with the whole topic; ``land`` goes on from there."""
-        with new_edition(self._spark, self._raw, RAW_ZONE) as zone:
+        with new_edition(self._spark, self._raw, Output.RAW_ZONE) as zone:
             return self._land_in(zone)
 
     def batch_log(self) -> DataFrame:

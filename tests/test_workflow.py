@@ -11,7 +11,7 @@ from roadlake.jobs.checks import CountMismatch
 from roadlake.jobs.preprocess import build_processed_zone
 from roadlake.plans.ingestion import publish_messages
 from roadlake.schema import FIELDS, SOURCE_NAMES
-from roadlake.sources.editions import new_edition
+from roadlake.sources.editions import Output, new_edition
 from roadlake.sources.tables import read_table
 from roadlake.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, open_topic
 from roadlake.sources.zones import read_partitioned, read_raw_zone, replace_table
@@ -136,7 +136,7 @@ def test_a_rerun_replaces_its_own_output_at_the_same_path(spark, tmp_path):
 def test_files_that_this_run_did_not_make_stay_and_a_failed_edition_never_counts(spark, tmp_path):
     spark.range(1).write.mode("append").parquet(str(tmp_path))
     before = data_files(tmp_path)
-    with pytest.raises(OSError), new_edition(spark, str(tmp_path), "table") as folder:
+    with pytest.raises(OSError), new_edition(spark, str(tmp_path), Output.TABLE) as folder:
         spark.range(2).write.parquet(folder)
         raise OSError("stopped")
     assert read_partitioned(spark, str(tmp_path), {"id": "bigint"}).count() == 1
@@ -157,5 +157,11 @@ def test_an_output_is_not_cleared_for_another_kind_or_while_it_is_read(spark, tm
     stored = replace_table(spark.range(3), f"{tmp_path}/one")
     assert replace_table(stored.where("id > 0"), f"{tmp_path}/one").count() == 2
     other = replace_table(spark.range(3), f"{tmp_path}/other")
-    with new_edition(spark, f"{tmp_path}/other", "report"):
+    with new_edition(spark, f"{tmp_path}/other", Output.REPORT):
         assert other.count() == 3
+
+
+def test_a_file_that_somebody_adds_during_a_write_is_never_taken_for_its_own(spark, tmp_path):
+    with new_edition(spark, str(tmp_path), Output.TABLE):
+        (tmp_path / "note.txt").write_text("keep me")
+    assert replace_table(spark.range(3), str(tmp_path)).count() == 3 and (tmp_path / "note.txt").exists()
