@@ -14,7 +14,7 @@ from roadlake.operators.documents import INDEX_NAME, SEARCHED_FIELDS, index_mapp
 from roadlake.operators.hotspots import dashboard_panels
 from roadlake.operators.records import with_hour
 from roadlake.schema import NARROW_COLUMNS, PARTITION_COLUMNS, PROCESSED_TYPES
-from roadlake.session import tuned
+from roadlake.session import tuned_session
 from roadlake.sources import bulk, catalog, files
 from roadlake.sources.editions import Output, new_edition
 from roadlake.sources.search_service import ACCEPTED, SearchService, ensure_index, send_batches
@@ -92,12 +92,12 @@ def export_documents(
     if not files.exists(spark, f"{export}/mapping.json"):
         files.create_json(spark, f"{export}/mapping.json", index_mapping())
     seen = Observation()
-    rows = read_processed_zone(spark, processed).observe(
+    rows = read_processed_zone(tuned_session(spark, _TASKS_BY_BYTES), processed).observe(
         seen, F.count("*").alias("n_read"), F.count_if(is_valid_point()).alias("n_valid")
     )
     entry = bulk.index_entry(index, F.col("num_acc"), F.struct("*"))
     with new_edition(spark, batches_folder(export), Output.BULK_BATCHES) as folder:
-        bulk.write_batches(tuned(to_documents(rows), _TASKS_BY_BYTES), entry, folder, batch_size)
+        bulk.write_batches(to_documents(rows), entry, folder, batch_size)
     n_read, n_valid = seen.get["n_read"], seen.get["n_valid"]
     report = ExportReport(n_read, n_read - n_valid, n_valid)
     log.info("%s", report)
