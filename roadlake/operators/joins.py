@@ -8,7 +8,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from roadlake.workspace import materialize, materialize_counted
+from roadlake.workspace import hold_first, materialize
 
 BROADCAST_LIMIT_SETTING = "spark.roadlake.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
@@ -50,9 +50,9 @@ def join_salted(
     """
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size")) if sizes is None else sizes
     *counted, size = sizes.columns
-    largest = sizes.where(F.col(size) > rows_per_task(rows)).orderBy(F.desc(size)).limit(_MOST_HOT_KEYS)
+    largest = sizes.where(F.col(size) > rows_per_task(rows)).orderBy(F.desc(size))
     n_shares = F.ceil(F.col(size) / rows_per_task(rows)).cast("int")
-    hot, n_hot = materialize_counted(largest.select(*counted, n_shares.alias(_SHARES)))
+    hot, n_hot = hold_first(largest.select(*counted, n_shares.alias(_SHARES)), _MOST_HOT_KEYS)
     if n_hot == 0:
         return join_groups(rows, table, keys, how)
     rows, table = (join_groups(side, F.broadcast(hot), counted, "left").fillna({_SHARES: 1}) for side in (rows, table))

@@ -65,6 +65,16 @@ def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     return materialize(observed), n_rows()
 
 
+def hold_first(frame: DataFrame, n_rows: int) -> tuple[DataFrame, int]:
+    """The first ``n_rows`` of a frame, computed once and kept in the plan itself, and how many there are.
+
+    For a few narrow rows this saves writing and reading a table, and they still depend on no executor.
+    """
+    spark = frame.sparkSession
+    rows = tuned(frame.limit(n_rows), BRIEF_SHUFFLES)._jdf.collectAsList()
+    return DataFrame(spark._jsparkSession.createDataFrame(rows, frame._jdf.schema()), spark), rows.size()
+
+
 def send_with_tasks(module_name: str) -> None:
     """Pack a module's or a package's code into the tasks that use it, so executors need not have the library."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from roadlake.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, attach_group_value, join_back
+from roadlake.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, attach_group_value, join_back, join_salted
 from roadlake.operators.profile import describe_numeric
 from roadlake.operators.ranking import top_rows, with_total_before
 from tests.helpers import assert_same_rows, frame, physical_plan, rows_of, with_settings
@@ -55,6 +55,12 @@ def test_a_hot_key_is_spread_when_the_table_may_not_be_broadcast(spark, skewed,
         assert largest_task(joined) < 400
 
 
+def test_the_hot_keys_are_read_from_no_table(skewed, as_if_huge):
+    joined = join_salted(skewed, skewed.groupBy("key").count(), ["key"])
+    assert Counter(row[-1] for row in rows_of(joined)) == {720: 720, 1: 80}
+    assert "_salt" in physical_plan(joined) and not joined.inputFiles()
+
+
 def test_a_null_key_gets_no_group_value(skewed):
     joined = attach_group_value(skewed, skewed.groupBy("key").count(), "key")
     assert Counter(row[-1] for row in rows_of(joined)) == {None: 720, 1: 80}
