@@ -1,8 +1,6 @@
 """Small control files (markers, manifests, reports) on any file system that Spark can reach."""
 
 import json
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
@@ -58,7 +56,7 @@ def _draft_path(path: str) -> str:
     return f"{folder}{separator}_draft-{uuid4().hex}"
 
 
-def publish(spark: SparkSession, draft: str, path: str) -> None:
+def _publish(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished draft its final name, which must be free. Readers see all of it or nothing."""
     file_system, location = locate(spark, path)
     if file_system.exists(location):
@@ -68,16 +66,6 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
         raise OSError(f"could not rename {draft} to {path}")
 
 
-@contextmanager
-def new_folder(spark: SparkSession, path: str) -> Iterator[str]:
-    """A hidden place to write to, which becomes ``path`` when the block ends without an error."""
-    if exists(spark, path):
-        raise FileExistsError(path)
-    draft = _draft_path(path)
-    yield draft
-    publish(spark, draft, path)
-
-
 def copy_folder(spark: SparkSession, source: str, target: str) -> None:
     """Copy a small folder to a new place, leaving the original."""
     copy = spark._jvm.org.apache.hadoop.fs.FileUtil.copy
@@ -93,7 +81,7 @@ def create_json(spark: SparkSession, path: str, content: Any) -> None:
         stream.write(json.dumps(content, indent=1).encode())
     finally:
         stream.close()
-    publish(spark, draft, path)
+    _publish(spark, draft, path)
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

@@ -24,7 +24,7 @@ from roadlake.sources import files
 from roadlake.sources.editions import Output, adding_to, current_edition, new_edition
 from roadlake.sources.topics import Topic
 from roadlake.sources.zones import read_partitioned, read_raw_zone, write_partitioned
-from roadlake.streaming.sinks import append_stream, drain_stream, write_batch
+from roadlake.streaming.sinks import TASKS_COMMIT, append_stream, drain_stream, write_batch
 from roadlake.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -37,8 +37,6 @@ _LOG_TYPES = {"batch_id": "bigint", "seconds": "double", "partitions": f"array<s
 _STATE = "_landing"
 # A batch is cached only until it is written; compressing it would take a third as long as parsing it.
 _BRIEF_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
-# Each task puts its own files in place, so no later job can commit what a stopped one left unfinished.
-_TASKS_COMMIT = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 # Over how many tasks the copies of one payload are thinned out before they meet in one.
 _REPEAT_LANES = 64
 
@@ -74,7 +72,7 @@ def _route(marked: DataFrame, write_readable: Callable[[DataFrame, int], None],
         batch.persist()
         try:
             write_readable(batch.where("is_readable"), batch_id)
-            write_batch(dead_letters(batch), f"{folder}/unreadable", batch_id)
+            write_batch(dead_letters(batch), f"{folder}/unreadable", batch_id, MESSAGE_ID)
             partitions = _progress(batch)
         finally:
             batch.unpersist()
@@ -118,7 +116,7 @@ class RawZoneLoader:
         defaults: Mapping[str, str] | None = None,
     ):
         self._spark, self._topic, self._raw = spark, topic, raw
-        self._options, self._defaults = _TASKS_COMMIT | {"maxRecordsPerFile": rows_per_file}, defaults
+        self._options, self._defaults = TASKS_COMMIT | {"maxRecordsPerFile": rows_per_file}, defaults
 
     def _append_by_year(self, zone: str, readable: DataFrame, batch_id: int) -> None:
         rows = _not_yet_landed(normalize_records(readable, self._defaults).select(*LANDED_TYPES), zone, batch_id)
@@ -170,7 +168,7 @@ def quarantine_messages(spark: SparkSession, topic: Topic, folder: str) -> tuple
     """Sort new messages, unchanged, into a ``readable`` and an ``unreadable`` folder; give both in full."""
 
     def write_readable(rows: DataFrame, batch_id: int) -> None:
-        write_batch(rows.select(*MESSAGE_TYPES), f"{folder}/readable", batch_id)
+        write_batch(rows.select(*MESSAGE_TYPES), f"{folder}/readable", batch_id, MESSAGE_ID)
 
     _route(mark_readable(topic.stream(spark)), write_readable, folder)
     return (

@@ -8,14 +8,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from roadlake.operators.frames import empty_frame
+from roadlake.operators.joins import join_groups
 from roadlake.schema import ddl
 from roadlake.session import tuned
 from roadlake.sources import files
+from roadlake.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 SNAPSHOT_EVERY = 32
+# Each task puts its own files in place, so no later job can commit what a stopped one left unfinished.
+TASKS_COMMIT = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
+_COMPLETE = "_complete.json"
 # Spark's default store holds all state on the heap, which will not do for state that grows with the data.
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -43,15 +48,21 @@ def append_stream(stream: DataFrame, folder: str, state_grows: bool = False) ->
     return stream.sparkSession.read.schema(stream.schema).parquet(f"{folder}/rows")
 
 
-def write_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
-    """Write a batch's rows to ``<folder>/batch=<id>``, whole or not at all, unless an earlier try did."""
+def write_batch(rows: DataFrame, folder: str, batch_id: int, keys: Sequence[str]) -> None:
+    """Write a batch's rows straight to ``<folder>/batch=<id>``, and then mark it as complete.
+
+    A replay adds only the rows whose ``keys`` no earlier try has written.
+    """
     spark, path = rows.sparkSession, f"{folder}/batch={batch_id}"
-    if files.exists(spark, path):
+    if files.exists(spark, f"{path}/{_COMPLETE}"):
         # A replayed batch has to be computed all the same, or the stream's state would not advance.
         rows.write.format("noop").mode("append").save()
         return
-    with files.new_folder(spark, path) as draft:
-        rows.write.parquet(draft)
+    if files.list_names(spark, path):
+        written = spark.read.schema(rows.schema).parquet(path).select(*keys)
+        rows = materialize(join_groups(rows, written, keys, "left_anti"))
+    rows.write.options(**TASKS_COMMIT).mode("append").parquet(path)
+    files.create_json(spark, f"{path}/{_COMPLETE}", batch_id)
 
 
 class KeyedStore:
@@ -64,12 +75,13 @@ class KeyedStore:
         self._spark, self._folder, self._types, self._keys = spark, folder, types, keys
 
     def _changes(self, before: int | None) -> tuple[DataFrame, int]:
-        """The rows of the batches since the last snapshot, and how many batches those are."""
+        """The rows of the complete batches since the last snapshot, and how many batches those are."""
         batches = sorted(int(name.removeprefix("batch=")) for name in files.list_names(self._spark, self._folder))
         paths = []
         for batch_id in reversed(batches):
-            if before is None or batch_id < before:
-                paths.append(f"{self._folder}/batch={batch_id}")
+            path = f"{self._folder}/batch={batch_id}"
+            if (before is None or batch_id < before) and files.exists(self._spark, f"{path}/{_COMPLETE}"):
+                paths.append(path)
                 if batch_id % SNAPSHOT_EVERY == 0:
                     break
         types = self._types | {"batch": "bigint"}
@@ -91,7 +103,7 @@ class KeyedStore:
         rows = rows.select(*self._types)
         if batch_id and batch_id % SNAPSHOT_EVERY == 0:
             rows = self._latest(self._changes(batch_id)[0].union(rows.withColumn("batch", F.lit(batch_id))))
-        write_batch(rows, self._folder, batch_id)
+        write_batch(rows, self._folder, batch_id, self._keys)
 
 
 def keep_aggregate(aggregate: DataFrame, keys: Sequence[str], folder: str, state_grows: bool = True) -> DataFrame:

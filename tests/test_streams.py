@@ -190,3 +190,16 @@ def test_a_store_reads_from_its_last_snapshot_and_skips_an_unfinished_batch(spar
     assert_same_rows(store.read(), [(1, 2), (2, 1), (3, 3), (None, 3)])
     assert {Path(path).parent.name for path in store.read().inputFiles()} == {"batch=2", "batch=3"}
     assert_same_rows(store.read(before=2), [(1, 0), (2, 1), (None, 0)])
+
+
+def test_a_half_written_batch_is_unseen_until_its_replay_adds_the_rest(spark, tmp_path):
+    types = {"key": "int", "value": "int"}
+    store = sinks.KeyedStore(spark, str(tmp_path), types, ["key"])
+    frame(spark, types, [(1, 10), (None, 20)]).write.parquet(f"{tmp_path}/batch=0")
+    first_try = set(tmp_path.glob("batch=0/part-*"))
+    assert store.read().isEmpty()
+    for _ in range(2):
+        store.upsert(frame(spark, types, [(1, 10), (None, 20), (3, 30)]), 0)
+        assert sorted(row.value for row in store.read().collect()) == [10, 20, 30]
+    assert first_try < set(tmp_path.glob("batch=0/part-*"))
+    assert [path.name for path in tmp_path.iterdir()] == ["batch=0"]
