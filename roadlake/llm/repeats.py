@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from roadlake.llm.batches import bounds_of, cut_bytes, in_portions, raw_bytes, whole_groups
+from roadlake.llm.repeat_growth import grow_to_maximal
 from roadlake.llm.rows import ROW_KEY, let, one_per_finding, row_key, whole_text, with_findings
 from roadlake.llm.suffix_array import EnhancedSuffixArray, cut_segments, may_repeat_itself, merge_spans
 from roadlake.operators.joins import Lookup, join_salted
@@ -149,12 +150,17 @@ def _find(docs: DataFrame, min_bytes: int, variants_per_array: int, report: _Rep
 def repeat_groups(
     docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES, variants_per_array: int = VARIANTS_PER_ARRAY
 ) -> DataFrame:
-    """All occurrences of the repeats of at least ``min_bytes``: ``group_id``, ``doc_id``, ``start`` and ``end``.
+    """Maximal repeats of at least ``min_bytes``, one row per occurrence: ``group_id``, ``doc_id``, ``start``, ``end``.
 
-    The occurrences of a group hold the same UTF-8 bytes. A repeat is maximal within the segments that hold it, so
-    a longer passage appears as a chain of overlapping groups. Each repeated document has its own occurrences.
+    The occurrences of a group hold the same UTF-8 bytes, and no further byte on either side is common to them all.
+    The groups cover exactly what ``remove_repeats`` removes. Each lists all its occurrences, except inside long
+    runs of one short pattern. A repeat that merely bridges two listed, more frequent ones may be left out.
+
+    Null, empty and shorter texts have no occurrence. Each repeated document has its own occurrences.
     """
-    occurrences = materialize(_find(docs, min_bytes, variants_per_array, _every_occurrence).distinct())
+    seeds = materialize(_find(docs, min_bytes, variants_per_array, _every_occurrence).distinct())
+    texts = materialize(one_per_finding(docs, [_data()], seeds.select(*ROW_KEY).distinct()))
+    occurrences = materialize(grow_to_maximal(seeds, texts))
     return with_findings(docs, ["doc_id"], occurrences, "inner").select("group_id", "doc_id", "start", "end")
 
 

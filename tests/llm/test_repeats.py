@@ -1,3 +1,4 @@
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -86,6 +87,34 @@ def test_groups_list_all_occurrences(spark):
         assert sorted(occurrences) == [(doc_id, occurrences[0][1]) for doc_id in range(5)]
 
 
+def test_groups_are_maximal_in_the_whole_texts(spark, as_if_huge):
+    passage = prose(500, "long")
+    quoted = [f"{prose(20, at)}{at // 2}{passage}{at}" for at in range(4)]
+    twice = f"{prose(60, 'twice')}+{prose(60, 'twice')}"
+    rows = [*enumerate([*quoted, f"<{passage[1000:1600]}>", twice, None, ""]), *[(9, prose(150, "row"))] * 2]
+    texts = [(doc_id, (text or "").encode()) for doc_id, text in rows]
+    groups, covered = defaultdict(list), defaultdict(set)
+    for group_id, doc_id, start, end in repeat_groups(documents(spark, rows)).collect():
+        groups[group_id, dict(texts)[doc_id][start:end]].append((doc_id, start))
+        covered[doc_id].update(range(start, end))
+
+    repeats = [repeat for _, repeat in groups]
+    assert len(set(repeats)) == len({group_id for group_id, _ in groups}) == len(groups)
+    assert {text.encode() for text in (passage, passage[1000:1600], rows[-1][1])} <= set(repeats)
+    for (_, repeat), places in groups.items():
+        pattern = re.compile(b"(?=" + re.escape(repeat) + b")")
+        found = [(doc_id, text, match.start()) for doc_id, text in texts for match in pattern.finditer(text)]
+        assert sorted(places) == [(doc_id, start) for doc_id, _, start in found]
+        for beside in zip(*[(text[:at][-1:], text[at + len(repeat) :][:1]) for _, text, at in found], strict=True):
+            assert len(set(beside)) > 1 or b"" in beside
+    for (doc_id, _), (spans, _) in zip(rows, repeated_spans([text for _, text in rows], 200), strict=True):
+        assert covered[doc_id] == {at for span in spans for at in range(*span)}
+
+
+def test_no_repeats_give_no_groups(spark):
+    assert repeat_groups(documents(spark, [(1, None), (2, "short")])).collect() == []
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "short")]])
 def test_nothing_to_search(spark, rows):
     assert bag(remove_repeats(documents(spark, rows))) == expected(rows, 200)
