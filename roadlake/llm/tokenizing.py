@@ -22,7 +22,11 @@ _BEFORE_END_OF_WIDE_SPACE = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
 _LATIN_LETTERS = "".join(chr(code) for code in range(256) if chr(code).isalpha())
 _PLAIN_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
 _IS_ASCII_LETTER = np.array([byte < 128 and chr(byte).isalpha() for byte in range(256)])
-_PROBE = f"It's  a\n\n word-by-word\tprobe, or test: 12 345 cafés... {_LATIN_LETTERS} \n"
+# In UTF-8, the accented Latin letters are this byte and one more.
+_ACCENT_LEAD = 0xC3
+_IS_ACCENT_END = np.array([0x80 <= byte < 0xC0 and chr(byte + 0x40).isalpha() for byte in range(256)])
+_CLOSING_MARKS = list(b'!"#$%&)*,.:;?')
+_PROBE = f"It's  a\n\n word-by-word\tprobe, or\ntest: 12 345 (cafés)... {_LATIN_LETTERS}?! \n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -55,15 +59,26 @@ class WordMemo:
         return self._values.take(slots).take(coded.indices)
 
 
+def _ends_letter(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether the byte at each place, which is not the first, is the last of a Latin letter."""
+    return _IS_ASCII_LETTER[data[places]] | ((data[places - 1] == _ACCENT_LEAD) & _IS_ACCENT_END[data[places]])
+
+
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Cut between texts, before white space that surely follows none, and between a letter and a comma or stop."""
+    """Cut between texts, before white space that surely follows none, and between a letter and a closing mark.
+
+    A lone line end is cut from the word after it as well, so that most words are plain.
+    """
     gaps = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
     last, second_last = data[gaps - 1], data[gaps - 2]
     may_follow_space = (last <= ord(" ")) | ((last >= 0x80) & np.isin(second_last, _BEFORE_END_OF_WIDE_SPACE))
-    marks = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord("."))) + 1
+    gaps = gaps[~may_follow_space]
+    lines = gaps[(data[gaps] == ord("\n")) & (gaps + 1 < len(data))] + 1
+    marks = np.flatnonzero((data[2:] > ord(" ")) & (data[2:] <= max(_CLOSING_MARKS))) + 2
     is_bound = np.zeros(len(data) + 1, bool)
-    is_bound[gaps[~may_follow_space]] = True
-    is_bound[marks[_IS_ASCII_LETTER[data[marks - 1]]]] = True
+    is_bound[gaps] = True
+    is_bound[lines[_IS_ASCII_LETTER[data[lines]] | (data[lines] == _ACCENT_LEAD)]] = True
+    is_bound[marks[np.isin(data[marks], _CLOSING_MARKS) & _ends_letter(data, marks - 1)]] = True
     is_bound[text_bounds] = True
     return np.flatnonzero(is_bound)
 

@@ -1,4 +1,5 @@
 from functools import cache
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -10,7 +11,7 @@ from roadlake.llm.tokenizing import TextEncoder, WordMemo, tokenizer_file
 from tests.llm.brute_force import token_ids
 
 SPACES = [chr(code) for code in range(0x3001) if chr(code).isspace()]
-PARTS = [*SPACES, *" " * 12, *"\n" * 4, *"aaZéÉßµ'sΣ1.,", "́", "᠎", "😀", "漢", "<|endoftext|>", "'ll"]
+PARTS = [*SPACES, *" " * 12, *"\n" * 4, *"aaZéÉßµ×'sΣ1.,!#)", "́", "᠎", "😀", "漢", "<|endoftext|>", "'ll"]
 
 
 @cache
@@ -27,6 +28,12 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(name, texts):
     assert (ids.tolist(), lengths.tolist()) == (sum(wanted, []), list(map(len, wanted)))
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_no_cut_beside_a_line_end_or_mark_changes_the_ids(name):
+    texts = ["so" + "".join(parts) for parts in product([*"\n \u00a0sé×'!.7", "<|endoftext|>"], repeat=4)]
+    assert encoder(name).encode(pa.array(texts))[0].tolist() == [at for text in texts for at in token_ids(name, text)]
+
+
 def test_the_memo_asks_once_and_stays_right_when_it_forgets():
     asked = []
 
