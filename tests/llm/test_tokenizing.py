@@ -45,3 +45,26 @@ def test_the_memo_asks_once_and_stays_right_when_it_forgets():
     for words in (["a", "bb", "a"], ["bb", "ccc"], ["d" * n for n in range(1, 20)], ["a", "d" * 19], []):
         assert memo.look_up(pa.array(words, pa.string())).to_pylist() == list(map(len, words))
     assert (asked.count("a"), asked.count("bb"), asked.count("d" * 19)) == (1, 1, 2)
+
+
+WORDS = st.builds(str.__add__, st.sampled_from(["", "a" * 7, "a" * 30]), st.text("a\x00ÿ😀", max_size=4))
+
+
+@given(st.lists(st.lists(WORDS, max_size=40), max_size=8), st.sampled_from([0, 500, 10**6]))
+def test_the_memo_never_confuses_words_that_begin_alike(asked, capacity_bytes):
+    memo = WordMemo(lambda words: pa.array(words, pa.string()), capacity_bytes)
+    for words in asked:
+        assert memo.look_up(pa.array(words, pa.string())).to_pylist() == words
+
+
+def test_the_memo_keeps_every_word_while_it_has_room():
+    asked = []
+
+    def numbers(words):
+        asked.extend(words)
+        return pa.array(map(int, words), pa.int64())
+
+    memo = WordMemo(numbers)
+    for n_words in (10, 1000, 1100, 50_000, 50_000):
+        assert memo.look_up(pa.array(map(str, range(n_words)))).to_pylist() == list(range(n_words))
+    assert len(asked) == 50_000
