@@ -1,5 +1,7 @@
 """Helpers for tasks that work on Arrow batches of text in bounded memory."""
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterator
 from typing import Any
 
@@ -11,6 +13,13 @@ from pyspark.sql import functions as F
 from roadlake.llm.rows import whole_text
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. A reused worker otherwise stays as large as its largest task made it."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, without a copy, and the bounds between the texts, from 0."""
     texts = texts.cast(pa.large_binary())
@@ -104,7 +113,9 @@ def from_text(compute: Callable[[pa.Array], pa.Array], result_type: str, portion
     """A column that ``compute`` makes from the whole texts, a bounded portion of them at a time."""
 
     def by_portion(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part]) for part in portions(texts, portion_bytes)])
+        results = pa.concat_arrays([compute(texts[part]) for part in portions(texts, portion_bytes)])
+        release_memory()
+        return results
 
     # The mark only keeps the optimizer from running the function a second time for a filter.
     return F.arrow_udf(by_portion, result_type).asNondeterministic()(whole_text())

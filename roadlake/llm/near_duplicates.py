@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlake.llm.batches import from_text, in_portions, whole_groups
+from roadlake.llm.batches import from_text, in_portions, release_memory, whole_groups
 from roadlake.llm.minhash import Shingles
 from roadlake.llm.rows import ROW_KEY, one_per_finding, row_key, whole_row, whole_text
 from roadlake.operators.components import connected_components
@@ -96,6 +96,7 @@ def _verify(tiles: DataFrame, similarity: Similarity) -> DataFrame:
                 links = Shingles.of(tile["text"], similarity.shingle_words).links(classes, similarity.threshold)
                 ends = nodes[np.array(list(links), np.int64).reshape(-1, 2)]
                 yield pa.record_batch({"a": ends[:, 0], "b": ends[:, 1]})
+        release_memory()
 
     ordered = tiles.select("tile", "node", "component", "text").repartition("tile").sortWithinPartitions("tile")
     return materialize(ordered.mapInArrow(link, "a long, b long"))

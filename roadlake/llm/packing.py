@@ -13,9 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlake.llm.batches import bounds_of, cut_bytes, in_portions, places_within
+from roadlake.llm.batches import bounds_of, cut_bytes, in_portions, places_within, release_memory
 from roadlake.llm.rows import whole_row, whole_text
-from roadlake.llm.tokenizing import PORTION_BYTES, shared_encoder
+from roadlake.llm.tokenizing import shared_encoder
 from roadlake.workspace import materialize, materialize_counted
 
 SEQUENCE_TOKENS = 2048
@@ -23,6 +23,7 @@ ITEMS_PER_TASK = 25_000
 
 _NEARLY_FULL = 0.98
 _FAN_IN = 16
+_PORTION_BYTES = 2 << 20
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS, end_id: int = 0) -> DataFrame:
@@ -35,8 +36,9 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TO
     encoder = shared_encoder(docs.sparkSession, tokenizer_path, end_id)
 
     def cut(batches):
-        for batch in in_portions(batches, "text", PORTION_BYTES):
+        for batch in in_portions(batches, "text", _PORTION_BYTES):
             ids, n_ids = encoder().encode(batch["text"])
+            release_memory()
             document, piece = places_within(-(-n_ids // capacity))
             length = np.minimum(capacity, n_ids[document] - piece * capacity)
             yield pa.record_batch(
