@@ -8,6 +8,7 @@ Entropy cannot tell reader comments or rotating adverts from an article, and it
 one page. So a node's importance is also weighted by what the markup says about it.
 """
 
+from math import log
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -18,19 +19,22 @@ from xxhash import xxh3_64_intdigest
 from roadlake.llm.batches import in_portions
 from roadlake.llm.html_page import Node, Page
 from roadlake.llm.rows import whole_text
-from roadlake.operators.joins import Lookup
+from roadlake.operators.joins import Lookup, join_salted
 from roadlake.workspace import materialize
 
 MIN_IMPORTANCE = 0.35
 
-# A node is evidence of a template only if this many of a host's pages, and this share of them, have it.
-_MIN_PAGES, _MIN_PAGE_SHARE = 3, 0.02
+# A node is evidence of a template only if this many of a host's distinct pages have it.
+_MIN_PAGES = 3
+# A node of lower content importance says much the same on all of its pages.
+_VARYING = 0.35
 # With each further layout of a node, its own entropy counts more and its children's importance less.
 _ATTENUATION = 0.9
 _SIZEABLE_SHARE = 0.2
 _MOSTLY_LINKS = 0.7
 _PORTION_BYTES = 1 << 21
-_OBSERVATION = pa.struct([(name, pa.int64()) for name in ("host", "path", "value", "n_chars")])
+_OBSERVATION = pa.struct([(name, pa.int64()) for name in ("path", "value", "n_chars")])
+_PAGE_KEY = ["host", "html_key"]
 
 
 class _Importance(NamedTuple):
@@ -40,6 +44,7 @@ class _Importance(NamedTuple):
     content: float
     n_layouts: int
     mean_chars: float
+    n_pages: int = 1
 
 
 def _host() -> Column:
@@ -47,26 +52,32 @@ def _host() -> Column:
     return F.when(name != "", F.xxhash64(name)).alias("host")
 
 
+def _keyed(pages: DataFrame, *columns: Column | str) -> DataFrame:
+    html = whole_text("html")
+    return pages.select(*columns, _host(), F.xxhash64(html).alias("html_key"), html.alias("html"))
+
+
 def _observe(batches):
-    """A row for each node's layout, with no characters, and for each of its distinct blocks."""
+    """Per page, an observation of each node's layout, with no characters, and of each of its distinct blocks."""
     for pages in in_portions(batches, "html", _PORTION_BYTES):
-        rows = []
-        for host, html in zip(pages["host"].to_pylist(), pages["html"].to_pylist(), strict=True):
-            page = Page(html)
+        observed, paths = [], []
+        for page in map(Page, pages["html"].to_pylist()):
             seen = [(node, " ".join(node.children), 0) for node in page.nodes]
             seen += [(node, text, len(text)) for node, text in set(page.blocks)]
-            rows += [(host, node.path, xxh3_64_intdigest(value.encode()) >> 1, size) for node, value, size in seen]
-        yield pa.RecordBatch.from_struct_array(pa.array(rows, _OBSERVATION))
+            observed.append([(node.path, xxh3_64_intdigest(value.encode()) >> 1, size) for node, value, size in seen])
+            paths.append([node.path for node in _possible_content(page)])
+        outlines = pages.select(_PAGE_KEY).append_column("observed", pa.array(observed, pa.list_(_OBSERVATION)))
+        yield outlines.append_column("paths", pa.array(paths, pa.list_(pa.int64())))
 
 
-def site_style_trees(pages: DataFrame) -> DataFrame:
-    """The recurring nodes of each ``host``, by ``path``, with their presentation and content importance.
+def _outlines(pages: DataFrame) -> DataFrame:
+    """A row per ``_PAGE_KEY``, with what was ``observed`` on that page and the ``paths`` of its possible content."""
+    schema = "host long, html_key long, observed array<struct<path long, value long, n_chars long>>, paths array<long>"
+    return _keyed(pages).where(F.col("host").isNotNull()).mapInArrow(_observe, schema).dropDuplicates(_PAGE_KEY)
 
-    Presentation is the entropy of a node's layouts. Content is one minus the mean entropy with which its blocks
-    are spread over the host's pages. Counts are combined within tasks first, so a hot host is no hot key.
-    """
-    sited = pages.select(_host(), whole_text("html").alias("html")).where(F.col("host").isNotNull())
-    observed = sited.mapInArrow(_observe, "host long, path long, value long, n_chars long")
+
+def _recurring_nodes(outlines: DataFrame) -> DataFrame:
+    observed = outlines.select("host", F.inline("observed"))
     values = observed.groupBy("host", "path", "value", "n_chars").agg(F.count("*").alias("n"))
     n_with_layout, block_chars = F.when(F.col("n_chars") == 0, F.col("n")), F.col("n") * F.col("n_chars")
     merged = values.groupBy("host", "path").agg(
@@ -76,19 +87,37 @@ def site_style_trees(pages: DataFrame) -> DataFrame:
         F.sum(block_chars).alias("n_chars"),
         F.sum(block_chars * F.log("n")).alias("block_sameness"),
     )
-    nodes = materialize(merged.where(F.col("n_pages") >= _MIN_PAGES))
-    sized = Lookup.of(nodes.groupBy("host").agg(F.max("n_pages").alias("n_host_pages"))).attach(nodes, ["host"])
-    block_entropy = F.try_divide("block_sameness", F.col("n_chars") * F.log("n_host_pages"))
-    return sized.where(F.col("n_pages") >= _MIN_PAGE_SHARE * F.col("n_host_pages")).select(
+    block_entropy = F.try_divide("block_sameness", F.col("n_chars") * F.log("n_pages"))
+    return merged.where(F.col("n_pages") >= _MIN_PAGES).select(
         "host",
         "path",
         F.round(1 - F.col("layout_sameness") / (F.col("n_pages") * F.log("n_pages")), 6).alias("presentation"),
         F.round(1 - F.coalesce(block_entropy, F.lit(0)), 6).alias("content"),
         "n_layouts",
         (F.col("n_chars") / F.col("n_pages")).alias("mean_chars"),
+        "n_pages",
     )
 
 
+def site_style_trees(pages: DataFrame) -> DataFrame:
+    """The recurring nodes of each ``host``, by ``path``, with their presentation and content importance.
+
+    Presentation is the entropy of a node's layouts. Content is one minus the mean entropy with which its blocks
+    are spread over the ``n_pages`` that have the node, so a section is judged alike on a host of any size. Exact
+    copies count as one page. Counts are combined within tasks first, so a hot host is no hot key.
+    """
+    return _recurring_nodes(_outlines(pages))
+
+
+def _page_trees(pages: DataFrame) -> DataFrame:
+    """By ``_PAGE_KEY``, the page's own part of its host's ``tree``, which is thus never larger than the page."""
+    outlines = materialize(_outlines(pages))
+    paths = outlines.select(*_PAGE_KEY, F.explode("paths").alias("path"))
+    nodes = Lookup.of(_recurring_nodes(outlines)).attach(paths, ["host", "path"], "inner")
+    tree = F.collect_list(F.struct("path", *_Importance._fields)).alias("tree")
+    return materialize(nodes.groupBy(*_PAGE_KEY).agg(tree))
+
+
 def _possible_content(page: Page) -> set[Node]:
     """The nodes that the markup does not rule out. A furniture name is ignored on a wrapper of the whole content."""
     n_chars = page.branch_totals({node: node.n_chars for node in page.nodes})
@@ -151,6 +180,31 @@ def _article_root(page: Page, important: list[Node], known: dict[Node, _Importan
     return page.nodes[0]
 
 
+def _seems_copied(known: dict[Node, _Importance], sizeable: list[Node]) -> bool:
+    """Whether a page seems one of several near copies, whose article may be as constant as a template.
+
+    Either nothing sizeable varies, or what varies has no title, and a rarer, constant node has one or is longer.
+    """
+    varying = [node for node in sizeable if known[node].content >= _VARYING]
+    if not varying:
+        return True
+    longest = max((known[node] for node in varying), key=lambda own: own.mean_chars)
+    rivals = [node for node, own in known.items() if own.content < _VARYING and own.n_pages < longest.n_pages]
+    title_varies = any(node.has_title and own.content >= _VARYING for node, own in known.items())
+    return not any(node.has_title for node in varying) and any(
+        (node.has_title and not title_varies) or known[node].mean_chars > longest.mean_chars for node in rivals
+    )
+
+
+def _spread_over(known: dict[Node, _Importance], n_pages: int) -> dict[Node, _Importance]:
+    """The importances with block entropy taken over at least ``n_pages``, among which a copied article is rare."""
+    return known | {
+        node: own._replace(content=1 - (1 - own.content) * log(own.n_pages, n_pages))
+        for node, own in known.items()
+        if own.n_pages < n_pages
+    }
+
+
 def main_text(page: Page, tree: dict[int, _Importance], min_importance: float = MIN_IMPORTANCE) -> str:
     """A page's blocks without the branches below ``min_importance`` times that of its best sizeable node."""
     possible = _possible_content(page)
@@ -159,7 +213,9 @@ def main_text(page: Page, tree: dict[int, _Importance], min_importance: float =
     if not known:
         return ""
     sizeable_chars = _SIZEABLE_SHARE * max(importance.mean_chars for importance in known.values())
-    sizeable = (node for node in known if known[node].mean_chars >= sizeable_chars)
+    sizeable = [node for node in known if known[node].mean_chars >= sizeable_chars]
+    if _seems_copied(known, sizeable):
+        known = _spread_over(known, max(known[node].n_pages for node in sizeable))
     core = max(sizeable, key=lambda node: known[node].content)
     threshold, branches = min_importance * known[core].content, _branch_importances(page, known)
     kept = set(_lineage(core))
@@ -179,23 +235,21 @@ def extract_main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE)
     """Per page of ``page_id``, ``url`` and ``html``: the first two, the main ``text`` and its ``n_chars``.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are joined by line
-    ends. Null or empty markup gives an empty text. A page without a URL, or of a host with under three pages, is
-    judged by its markup alone. Importance is relative, so a host that has only copies of one article keeps it.
+    ends. Null or empty markup gives an empty text. A page without a URL, or of a host with under three distinct pages,
+    is judged by its markup alone. Importance is relative, so a host that has only copies of one article keeps it.
     Each repeated page gets its own row.
     """
 
     def extract(batches):
         for some in in_portions(batches, "html", _PORTION_BYTES):
-            trees, texts = {}, []
-            for host, html, nodes in zip(some["host"].to_pylist(), some["html"].to_pylist(), some["tree"], strict=True):
-                if host not in trees:
-                    trees[host] = {node.pop("path"): _Importance(**node) for node in nodes.as_py() or ()}
-                texts.append(main_text(Page(html), trees[host], min_importance))
+            texts = []
+            for html, nodes in zip(some["html"].to_pylist(), some["tree"], strict=True):
+                tree = {node.pop("path"): _Importance(**node) for node in nodes.as_py() or ()}
+                texts.append(main_text(Page(html), tree, min_importance))
             yield some.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
-    # Every node is on a fixed share of its host's pages, so a tree is at most a fixed multiple of a mean page.
-    tree = F.collect_list(F.struct("path", *_Importance._fields)).alias("tree")
-    trees = Lookup.of(site_style_trees(pages).groupBy("host").agg(tree))
-    sited = pages.select(F.col("page_id").cast("long"), "url", _host(), whole_text("html").alias("html"))
-    extracted = trees.attach(sited, ["host"]).mapInArrow(extract, "page_id long, url string, text string")
+    # The pages' trees grow with the corpus, so they are never broadcast. A much copied page is salted.
+    keyed = _keyed(pages, F.col("page_id").cast("long"), "url")
+    joined = join_salted(keyed, _page_trees(pages).hint("merge"), _PAGE_KEY)
+    extracted = joined.mapInArrow(extract, "page_id long, url string, text string")
     return extracted.withColumn("n_chars", F.length("text").cast("long"))

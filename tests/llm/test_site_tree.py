@@ -66,6 +66,42 @@ def test_entropy_removes_a_template_that_the_markup_hides(spark, as_if_huge):
     assert articles[20] in texts[20]
 
 
+def texts_of_one_host(spark, htmls):
+    rows = [(at, html, f"https://large.example/{at}") for at, html in enumerate(htmls)]
+    return [row.text for row in sorted(extract_main_text(pages(spark, rows)).collect())]
+
+
+@pytest.mark.parametrize("plans", ["spark", "as_if_huge"])
+def test_small_sections_of_a_large_host_lose_their_own_templates(spark, request, plans):
+    request.getfixturevalue(plans)
+    layouts = ["tiny"] * 3 + ["small"] * 9 + ["modest"] * 20 + ["usual"] * 568
+    articles = [prose(40, at) for at in range(len(layouts))]
+    htmls = [unmarked_page(articles[at], at).replace("class=k", f"class={name}") for at, name in enumerate(layouts)]
+    wanted = [f"{article[:30]}.\n{article}\nThanks for reading." for article in articles]
+    assert texts_of_one_host(spark, htmls + htmls[:1] * 9) == wanted + wanted[:1] * 9
+
+
+def test_a_notice_on_few_pages_of_the_usual_layout_is_removed(spark):
+    notice = f"<div class=n>{prose(60, 'notice')}</div>"
+    htmls = [f"<div class=a><h1>Title</h1><p>{prose(40, at)}{notice * (at < 3)}</div>" for at in range(200)]
+    assert texts_of_one_host(spark, htmls) == [f"Title\n{prose(40, at)}" for at in range(200)]
+
+
+@pytest.mark.parametrize(
+    ("heading", "teaser_words", "is_exact"), [("h2", 50, True), ("h2", 0, False), ("h2", 15, False), ("h1", 50, False)]
+)
+def test_a_copied_article_with_a_style_of_its_own_is_no_template(spark, heading, teaser_words, is_exact):
+    def page(style, article, at):
+        teaser = f"<div class=t>{prose(teaser_words, f'teaser {at}')}</div>"
+        return f"""<div class={style}><{heading}>Title</{heading}><p>{article}</div>{teaser}
+            <div class=x><p>{prose(60, "terms")}<p>{at} online</div>"""
+
+    copied = prose(40, "copied")
+    copies = [page("special", copied, 0 if is_exact else at) for at in range(3)]
+    texts = texts_of_one_host(spark, copies + [page("usual", prose(40, at), at) for at in range(3, 200)])
+    assert all(copied in text and prose(60, "terms") not in text for text in texts[:3])
+
+
 def test_importance_is_entropy(spark):
     rows = [(at, f"<div>{at // 2}<div class={'abcd'[at]}></div></div>", "http://A.example:80/") for at in range(4)]
     importances = bag(site_style_trees(pages(spark, rows)), "presentation", "content", "n_layouts")
