@@ -23,9 +23,12 @@ class QualityRules:
     """The limits for lines and documents.
 
     A line is boilerplate on a host if it is in more than ``max_line_documents`` and in more than
-    ``max_line_share`` of the host's distinct texts. A document fails the base rules with fewer than ``min_words``
-    words, or with over ``max_repeat_percent`` of them in repeated five-word windows. It is depleted if the loss
-    of its boilerplate leaves fewer than ``min_words`` words, or under ``min_kept_share`` of them.
+    ``max_line_share`` of the host's distinct texts. The share spares the few near copies of an article on a large
+    host, but never amounts to more than ``line_share_ceiling`` texts, however large the host is.
+
+    A document fails the base rules with fewer than ``min_words`` words, or with over ``max_repeat_percent`` of them
+    in repeated five-word windows. It is depleted if the loss of its boilerplate leaves fewer than ``min_words``
+    words, or under ``min_kept_share`` of them.
     """
 
     max_line_documents: int = 3
@@ -33,6 +36,7 @@ class QualityRules:
     min_words: int = 10
     max_repeat_percent: int = 20
     min_kept_share: float = 0.3
+    line_share_ceiling: int = 15
 
 
 def _host(name: str) -> Column:
@@ -96,7 +100,8 @@ def _boilerplate(docs: DataFrame, rules: QualityRules, host: str) -> DataFrame:
     host_sizes = Lookup.of(lines.groupBy("host").agg(F.count_distinct("text_key").alias("n_host_texts")))
     counts = lines.groupBy("host", "hash").agg(F.count_distinct("text_key").alias("n_texts"))
     shared = host_sizes.attach(counts.where(F.col("n_texts") > rules.max_line_documents), ["host"])
-    frequent = shared.where(F.col("n_texts") > rules.max_line_share * F.col("n_host_texts")).select("host", "hash")
+    n_spared = F.least(rules.max_line_share * F.col("n_host_texts"), F.lit(rules.line_share_ceiling))
+    frequent = shared.where(F.col("n_texts") > n_spared).select("host", "hash")
 
     removed = Lookup.of(frequent).attach(lines, ["host", "hash"], "inner")
     by_document = removed.groupBy(*ROW_KEY, "host").agg(F.collect_set(F.struct("line_no", "n_words")).alias("lines"))

@@ -69,7 +69,8 @@ counted AS (
 losses AS (
     SELECT doc, count(*) - count(DISTINCT line) AS n_again, count(*) FILTER (is_common) AS n_lost_lines,
         sum(n_line_words) FILTER (is_common) AS n_lost_words
-    FROM (SELECT *, n_texts > 3 AND 200 * n_texts > n_host_texts AS is_common FROM counted) GROUP BY doc
+    FROM (SELECT *, n_texts > 3 AND (200 * n_texts > n_host_texts OR n_texts > 15) AS is_common FROM counted)
+    GROUP BY doc
 ),
 measured AS (
     SELECT doc_id, len(words) AS n_words, length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,

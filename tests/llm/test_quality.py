@@ -36,6 +36,17 @@ def test_lines_are_counted_by_host_and_distinct_text(spark, as_if_huge):
     assert [report[doc_id] for doc_id in (0, 4, 5, 10, 20)] == wanted
 
 
+def test_the_share_spares_lines_of_large_hosts_only_up_to_the_ceiling(spark):
+    sizes_and_limits = {"small": (100, 3), "large": (2000, 10), "huge": (5000, 15)}
+    rows, wanted = [], Counter()
+    for host, (n_texts, limit) in sizes_and_limits.items():
+        for at in range(n_texts):
+            at_limit, over_limit = "See you soon" * (at < limit), FOOTER.format(at) * (at <= limit)
+            wanted[len(rows), (2,) if over_limit else (), at == 0] += 1
+            rows.append((len(rows), f"{prose(20 if at else 4, at)}\n{at_limit}\n{over_limit}", host))
+    assert bag(quality_report(documents(spark, rows)), "doc_id", "removed_lines", "depleted") == wanted
+
+
 def test_kept_documents_lose_their_boilerplate(spark):
     docs = documents(spark, [*SITE, SITE[0], (99, None, None)])
     kept = keep_quality(docs)

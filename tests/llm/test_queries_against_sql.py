@@ -36,3 +36,13 @@ def test_on_odd_tables_with_the_plans_for_huge_ones(spark, name, tmp_path, as_if
     pq.write_table(documents(spark, odd_documents() + with_footers).toArrow(), tmp_path / "documents.parquet")
     pq.write_table(pa.table(items), tmp_path / "benchmark.parquet")
     check(spark, name, tmp_path)
+
+
+def test_line_limits_on_large_sources(spark, tmp_path):
+    def text(at):
+        return "\n".join([prose(12, at), *[prose(4, f"in {n} texts") for n in (3, 4, 10, 11, 15, 16, 21) if at < n]])
+
+    rows = [(size + at, text(at), f"site of {size}") for size in (2000, 4000) for at in range(size)]
+    pq.write_table(documents(spark, rows).toArrow(), tmp_path / "documents.parquet")
+    pq.write_table(pa.table({"item_id": [1], "text": [""]}), tmp_path / "benchmark.parquet")
+    check(spark, "line_frequency_quality", tmp_path)
