@@ -4,6 +4,7 @@
 ``201900000001.0`` becomes ``2.01900000001E11``. ``to_json`` writes small coordinates with an exponent.
 """
 
+import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from itertools import groupby
 
@@ -30,6 +31,8 @@ _ONE_PAIR_OF_BRACES = rf"^{_GAP}\x7B[^\x5D\x7D]*+\x7D{_GAP}\z"
 # Nested numbers pass the parser as strings that begin with this code point, which Unicode keeps for such uses.
 _NUMBER_MARK = "﷐"
 _NEXT_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)({_NUMBER})'
+# A value that stands for itself: a string without escapes, a number or null.
+_PLAIN_VALUE = rf'"[^"\\\x00-\x1F]*+"|{_NUMBER}|null'
 
 
 def trim_white_space(text: Column) -> Column:
@@ -48,11 +51,35 @@ def _parse(text: Column, keys: Sequence[str]) -> Column:
     return _once(parsed, lambda values: F.when(values[_BROKEN].isNull(), values))
 
 
+def _plain_fields(text: Column, keys: Sequence[str]) -> Column:
+    """``json_fields`` of a one-line object of plain values that has each key once and in this order; else null."""
+    other = rf'"(?!(?:{"|".join(keys)})")\w++": ?(?>{_PLAIN_VALUE})'
+    members = ", ?".join(rf'(?:{other}, ?)*+"{key}": ?({_PLAIN_VALUE})' for key in keys)
+    # Any other text matches the second alternative, which leaves all values empty.
+    pattern = rf"(?s)\A(?:\x7B{members}(?:, ?{other})*+\x7D\z|.*+)"
+    lines = F.regexp_replace(text, pattern, "\n".join(f"${at + 1}" for at in range(len(keys))))
+
+    def unquoted(values: Column) -> Column:
+        fields = [F.when(values[at] != "null", F.btrim(values[at], F.lit('"'))) for at in range(len(keys))]
+        named = [field.alias(key) for field, key in zip(fields, keys)]
+        return F.when(values[0] != "", F.struct(*named, F.lit(None).cast("string").alias(_BROKEN)))
+
+    return _once(F.split(lines, "\n"), unquoted)
+
+
 def json_fields(text: Column, keys: Sequence[str]) -> Column:
     """A struct with the text of some top-level keys, or null unless the text is exactly one JSON object.
 
-    Numbers keep the form they were written in, also inside nested values, which become compact JSON.
+    Numbers keep the form they were written in, also inside nested values, which become compact JSON. A flat object
+    without escapes is read by a single match, and only other text goes through the parser.
     """
+    parsed = _parsed_fields(text, keys)
+    are_words = keys and all(re.fullmatch(r"\w+", key, re.ASCII) for key in keys)
+    return F.coalesce(_plain_fields(text, keys), parsed) if are_words else parsed
+
+
+def _parsed_fields(text: Column, keys: Sequence[str]) -> Column:
+    """``json_fields`` of any text."""
     exact = _parse(F.regexp_replace(text, _NUMBER_AFTER_KEY, '":"$1"') if keys else text, keys)
 
     def n_values(ending: str) -> Column:
