@@ -69,8 +69,7 @@ def output_of(path: str) -> str:
 def _still_own(spark: SparkSession, folder: str, kind: Output) -> set[str]:
     """The entries of a folder that this process made, and that nobody has touched since."""
     made = _own_entries.get((files.qualified(spark, folder), kind), {})
-    present = made.keys() & files.list_entries(spark, folder)
-    return {name for name in present if files.fingerprint(spark, f"{folder}/{name}") == made[name]}
+    return {name for name, found in files.fingerprints(spark, folder, made).items() if found == made[name]}
 
 
 @contextmanager
@@ -81,9 +80,8 @@ def adding_to(spark: SparkSession, folder: str, kind: Output) -> Iterator[None]:
         yield
     finally:
         added = files.list_entries(spark, folder) - foreign
-        made = [name for name in added if name in _BOOKKEEPING or re.fullmatch(kind.value, name)]
-        fingerprints = {name: files.fingerprint(spark, f"{folder}/{name}") for name in made}
-        _own_entries[files.qualified(spark, folder), kind] = fingerprints
+        made = {name for name in added if name in _BOOKKEEPING or re.fullmatch(kind.value, name)}
+        _own_entries[files.qualified(spark, folder), kind] = files.fingerprints(spark, folder, made)
 
 
 @contextmanager

@@ -1,6 +1,7 @@
 """Small control files (markers, manifests, reports) on any file system that Spark can reach."""
 
 import json
+from collections.abc import Collection
 from typing import Any
 from uuid import uuid4
 
@@ -25,11 +26,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def _listing(spark: SparkSession, folder: str):
+    """A folder's file system, the statuses of its entries, and their names, which are fetched in one piece."""
+    file_system, location = locate(spark, folder)
+    if not file_system.exists(location):
+        return file_system, [], []
+    statuses = file_system.listStatus(location)
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return file_system, statuses, [path.rpartition("/")[2] for path in joined.split("\0") if path]
+
+
 def list_entries(spark: SparkSession, folder: str) -> set[str]:
     """The names in a folder; none if it is absent."""
-    file_system, location = locate(spark, folder)
-    statuses = file_system.listStatus(location) if file_system.exists(location) else []
-    return {status.getPath().getName() for status in statuses}
+    *_, names = _listing(spark, folder)
+    return set(names)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -37,11 +48,25 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in list_entries(spark, folder) if not name.startswith(("_", ".")))
 
 
+def _fingerprint(file_system, status) -> tuple[int, ...]:
+    if status.isFile():
+        return status.getModificationTime(), 0, 1, status.getLen()
+    content = file_system.getContentSummary(status.getPath())
+    return status.getModificationTime(), content.getDirectoryCount(), content.getFileCount(), content.getLength()
+
+
 def fingerprint(spark: SparkSession, path: str) -> tuple[int, ...]:
     """Figures that change when a file or folder is replaced, or anything is put beneath it."""
     file_system, location = locate(spark, path)
-    content, status = file_system.getContentSummary(location), file_system.getFileStatus(location)
-    return status.getModificationTime(), content.getDirectoryCount(), content.getFileCount(), content.getLength()
+    return _fingerprint(file_system, file_system.getFileStatus(location))
+
+
+def fingerprints(spark: SparkSession, folder: str, names: Collection[str]) -> dict[str, tuple[int, ...]]:
+    """The ``fingerprint`` of those of the named entries that a folder has, from one listing."""
+    if not names:
+        return {}
+    file_system, statuses, present = _listing(spark, folder)
+    return {name: _fingerprint(file_system, statuses[at]) for at, name in enumerate(present) if name in names}
 
 
 def remove(spark: SparkSession, path: str) -> None:
