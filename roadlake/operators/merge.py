@@ -8,7 +8,7 @@ from roadlake.functions.text import null_if_empty
 from roadlake.operators.joins import fetch_matches
 from roadlake.operators.messages import latest_reports, typed_messages
 from roadlake.operators.records import is_gap, typed_field
-from roadlake.schema import CLEANED_TYPES, FIELDS, MESSAGE_ORDER, MESSAGE_TYPES
+from roadlake.schema import CLEANED_TYPES, FIELDS, MESSAGE_ID, MESSAGE_ORDER, MESSAGE_TYPES
 
 # A curated row remembers the message it came from, so that an older one can never replace it.
 CURATED_TYPES = CLEANED_TYPES | {"origin": "string"} | {name: MESSAGE_TYPES[name] for name in MESSAGE_ORDER}
@@ -41,8 +41,11 @@ def as_curated(rows: DataFrame, origin: str) -> DataFrame:
 
 
 def curated_reports(messages: DataFrame) -> DataFrame:
-    """The newest message of each accident in curated form."""
-    return as_curated(latest_reports(typed_messages(messages)), "inserted")
+    """The newest message of each accident in curated form.
+
+    The messages of one load lie together in a log, so they are dealt out first, or a few tasks would decode them all.
+    """
+    return as_curated(latest_reports(typed_messages(messages.hint("rebalance", *MESSAGE_ID))), "inserted")
 
 
 def effective_reports(curated: DataFrame, reports: DataFrame) -> DataFrame:

@@ -34,10 +34,16 @@ def _with_position(stored: DataFrame) -> DataFrame:
     return stored.select(*stored.columns, *[part.alias(name) for part, name in zip(position, (*_STRETCH, _PLACE))])
 
 
+def _as_words(bitmap: Column) -> Column:
+    """A bitmap as 64-bit words. A row reads one of those in place, while binary would be copied whole for each."""
+    starts = F.sequence(F.lit(1), F.length(bitmap), F.lit(8))
+    return F.transform(starts, lambda start: F.conv(F.hex(F.substr(bitmap, start, F.lit(8))), 16, -10).cast("long"))
+
+
 def _is_marked() -> Column:
-    """Whether a row's stretch has a bitmap in which its place is set."""
-    byte = F.substr(F.col(_MARKS), F.shiftright(_PLACE, 3).cast("int") + 1, F.lit(1))
-    return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (F.col(_PLACE) % 8).cast("int")).eqNullSafe(1)
+    """Whether a row's stretch has a bitmap in which its place is set. A word's first byte is its highest."""
+    place = F.col(_PLACE).cast("int")
+    return F.getbit(F.col(_MARKS)[F.shiftright(place, 6)], (place % 64).bitwiseXOR(56)).eqNullSafe(1)
 
 
 class VersionedTable:
@@ -76,7 +82,8 @@ class VersionedTable:
         marks = Lookup.of(replaced.groupBy(*by, *_STRETCH).agg(F.bitmap_construct_agg(_PLACE).alias(_MARKS)))
         affected = rows.select(*by).union(marks.table.select(*by)).distinct()
         touched = {partition for (partition,) in affected.select(self._partition()).collect()}
-        marked = marks.select(*_STRETCH, _MARKS).attach(current.where(self._lies_in(touched)), _STRETCH)
+        words = marks.select(*_STRETCH, _as_words(F.col(_MARKS)).alias(_MARKS))
+        marked = words.attach(current.where(self._lies_in(touched)), _STRETCH)
         unchanged = marked.where(~_is_marked()).select(*self._types)
         return self._commit(unchanged.unionByName(rows), is_replaced=touched.__contains__)
 

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from roadlake.jobs.curate import CuratedTable
+from roadlake.operators.merge import curated_reports
 from roadlake.sources import files
 from tests.helpers import accidents_of, assert_same_rows, data_files, messages_of, physical_plan
 
@@ -80,3 +81,17 @@ def test_reading_after_several_merges_is_a_plain_scan_and_history_stays(spark, t
     assert_same_rows(content(table), [*MOVED, ("7", None, None, None, "inserted")])
     assert_same_rows(content(table, version=1), MOVED)
     assert_same_rows(content(table, version=0), LOADED)
+
+
+def test_the_messages_of_a_load_are_dealt_out_before_they_are_decoded(spark):
+    plan = physical_plan(curated_reports(messages_of(spark, [MOVE]).coalesce(1)))
+    assert "Exchange hashpartitioning(topic_partition" in plan[plan.rindex("from_json") :]
+
+
+def test_a_load_replaces_exactly_its_rows_wherever_they_lie_in_a_large_file(spark, tmp_path):
+    table = CuratedTable(spark, str(tmp_path))
+    table.load_accidents(spark.range(40_000).selectExpr("string(id) AS num_acc", "2020 AS an", "'75' AS dep"))
+    corrected = table.read().where("int(num_acc) % 3 = 0")
+    table.upsert(corrected.withColumn("grav", corrected["an"]))
+    expected = [(str(at), None if at % 3 else 2020) for at in range(40_000)]
+    assert_same_rows(table.read().select("num_acc", "grav"), expected)
