@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from roadlake.operators.frames import row_in_task, spread
 from roadlake.schema import MESSAGE_TYPES, ddl
+from roadlake.session import in_session, tuned_session
 from roadlake.sources import files
 from roadlake.sources.zones import stream_parquet
 from roadlake.workspace import counting
 
 # Decoding costs far more than reading, and small row groups let more tasks share it.
 _ROW_GROUP_BYTES = 2 << 20
+# Decoded messages take several times their stored size, and a task holds its own while it shuffles them.
+_SHORT_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
 
 
 @dataclass(frozen=True)
@@ -30,7 +33,8 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages from the earliest one that the stream's checkpoint has not seen."""
-        return spread(stream_parquet(spark, self.path, MESSAGE_TYPES, self.files_per_batch), self.read(spark))
+        messages = stream_parquet(tuned_session(spark, _SHORT_SPLITS), self.path, MESSAGE_TYPES, self.files_per_batch)
+        return spread(in_session(messages, spark), self.read(spark))
 
     def is_empty(self, spark: SparkSession) -> bool:
         """Whether nothing has been sent yet."""

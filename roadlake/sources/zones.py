@@ -19,6 +19,8 @@ _ANY_AGE = "36500d"
 _LEAST_SHUFFLE_PARTITIONS = 256
 # The bounds on the shuffled bytes that one task writes. They are compressed, and take several times that to sort.
 _LEAST_TASK_BYTES, _MOST_TASK_BYTES = 8 << 20, 64 << 20
+# A task keeps this many partitions' files open, and sorts only the rows that are left once it meets more.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 
 
 def _reads_from(rows: DataFrame, folder: str) -> bool:
@@ -54,15 +56,19 @@ def write_partitioned(
     by: Sequence[str],
     widen: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     options: Mapping[str, str | int] | None = None,
+    few_partitions: bool = False,
 ) -> int:
     """Add partitions to a folder with these writer ``options``, and give the row count.
 
     Rebalancing gives a small partition one file and splits a hot one over as many tasks as it needs. Bulky
     columns that follow from the others are best added by ``widen``, which runs after the shuffle and sort.
+    With ``few_partitions``, rows go straight to their files, so that a task need not hold them all to sort them.
     """
     n_partitions = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _LEAST_SHUFFLE_PARTITIONS)
-    written, n_rows = counting(widen(rows.hint("rebalance", n_partitions, *by).sortWithinPartitions(*by)))
-    writer = tuned(written, _task_sizes(rows) | COMPILABLE_METHODS).write.options(**(options or {}))
+    dealt = rows.hint("rebalance", n_partitions, *by)
+    written, n_rows = counting(widen(dealt if few_partitions else dealt.sortWithinPartitions(*by)))
+    settings = _task_sizes(rows) | COMPILABLE_METHODS | (_OPEN_FILES if few_partitions else {})
+    writer = tuned(written, settings).write.options(**(options or {}))
     writer.mode("append").partitionBy(*by).parquet(folder)
     return n_rows()
 

@@ -120,7 +120,8 @@ class RawZoneLoader:
 
     def _append_by_year(self, zone: str, readable: DataFrame, batch_id: int) -> None:
         rows = _not_yet_landed(normalize_records(readable, self._defaults).select(*LANDED_TYPES), zone, batch_id)
-        write_partitioned(rows.withColumn("batch", F.lit(batch_id)), zone, ["year", "batch"], options=self._options)
+        rows = rows.withColumn("batch", F.lit(batch_id))
+        write_partitioned(rows, zone, ["year", "batch"], options=self._options, few_partitions=True)
 
     def _land_in(self, zone: str) -> list[BatchReport]:
         opened = open_messages(self._topic.stream(self._spark))
